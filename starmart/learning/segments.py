@@ -23,7 +23,7 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
     )
     for attempt in range(ATTEMPTS):
         clustering = KMeans(
-            k=segments, weightCol="dealers", seed=attempt, initSteps=2 + 2 * attempt, maxIter=60, tol=1e-3
+            k=segments, solver="row", weightCol="dealers", seed=attempt, initSteps=2 + 2 * attempt, maxIter=60, tol=1e-3
         )
         model = clustering.setPredictionCol("segment").fit(distinct)
         sizes = model.summary.clusterSizes

@@ -56,7 +56,7 @@ def merge_sales(delivery: DataFrame, table: VersionedTable) -> Merge:
     periods = table.partitions_in(touched)
 
     affected = table.read(partitions=periods)
-    if periods:
+    if periods or len(incoming.columns) > len(stored.columns):
         kept = affected.join(winners, "sale_id", "anti")
         rows = winners.select(*incoming.columns).unionByName(kept, allowMissingColumns=True)
         table.replace_partitions(rows, periods)

@@ -23,7 +23,9 @@ counted AS (
         count(*) FILTER (kind = 'date') AS date_count,
         count(*) FILTER (kind = 'other') AS other_count,
         count(*) FILTER (kind <> 'missing') AS given
-    FROM kinds
+    FROM (DESCRIBE bronze_untyped)
+    LEFT JOIN kinds USING (column_name)
+    WHERE column_type = 'VARCHAR'
     GROUP BY column_name
 )
 SELECT
