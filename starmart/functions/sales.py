@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import as_column
+from starmart.functions.columns import as_column, or_zero
 from starmart.functions.dates import utc_day
 
 MONEY_TOTAL = "decimal(24,2)"
@@ -27,6 +27,11 @@ def money_sum(amount: Column | str = "revenue") -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
+def totals_or_zero() -> tuple[Column, Column]:
+    """The sums of ``units_sold`` and ``revenue`` under their own names, with nulls taken as 0."""
+    return or_zero(F.sum("units_sold")).alias("units_sold"), or_zero(money_sum()).alias("revenue")
+
+
 def is_priced() -> Column:
     """Whether a row is a sale with a usable price: not a return, a giveaway or a gap."""
     return F.expr("revenue > 0 AND units_sold > 0")
@@ -35,3 +40,16 @@ def is_priced() -> Column:
 def is_late(after_days: int = LATE_AFTER_DAYS) -> Column:
     """Whether a row landed more than ``after_days`` after its sale; null without a sale day."""
     return F.datediff(utc_day("ingested_at"), "date_id") > after_days
+
+
+def validation_rules() -> dict[str, Column]:
+    """For each rule, whether a raw row breaks it; null where a value that it needs is null."""
+    no_id = "dealer_id IS NULL OR branch_id IS NULL OR model_id IS NULL OR date_id IS NULL"
+    return {
+        "missing_id": F.expr(f"{no_id} OR model_id = ''"),
+        "missing_measure": F.expr("units_sold IS NULL OR revenue IS NULL"),
+        "zero_units": F.expr("units_sold = 0"),
+        "sign_mismatch": F.expr("sign(units_sold) * sign(revenue) < 0"),
+        "year_mismatch": F.expr("sale_year <> year(date_id)"),
+        "future_date": F.col("date_id") > utc_day("ingested_at"),
+    }

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +62,15 @@ def _snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _learn_risk(examples: DataFrame) -> Column:
+    """The fitted risk as an expression; a constant if all examples had the same outcome."""
     churned, total = examples.selectExpr("count_if(churned)", "count(*)").first()
     if churned in (0, total):
         return F.lit((churned + 1) / (total + 2))
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES)})"))
     training = examples.select(features.alias("features"), F.expr("double(churned) AS label"))
-    model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training)
+    # With so few features, Newton steps need far fewer passes than a gradient method.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
+    model = logistic.fit(training)
     terms = (f"{weight:e}D * {feature}" for weight, feature in zip(model.coefficients, FEATURES))
     return F.expr(f"1 / (1 + exp(-({model.intercept:e}D + {' + '.join(terms)})))")
 

@@ -2,6 +2,8 @@
 
 One category's months are too noisy to show a season, so the trend and the season are fitted to the
 whole market, and each category is expected to keep its recent share of that curve.
+
+Months are counted from the start of the history, so the first forecast one is ``HISTORY_MONTHS``.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import number_array
@@ -20,10 +22,23 @@ from starmart.sources.scratch import materialize
 HISTORY_MONTHS = 48
 SHARE_HALF_LIFE_MONTHS = 4
 
+# A month this many times above or below the year around it is an outage or a flood of copies.
+FREAK_FACTOR = 2.5
+
 # Pulls the yearly trend and the seasonal effects towards none when few months are known.
 TREND_PENALTY, SEASON_PENALTY = 1.0, 0.1
 
 
+def _freak_months(totals: dict[int, int]) -> list[int]:
+    """The months that say nothing about demand; none if that would leave nothing to learn from."""
+    freaks = []
+    for month, units in totals.items():
+        usual = np.median([other for near, other in totals.items() if abs(near - month) <= 6])
+        if not usual / FREAK_FACTOR <= units <= usual * FREAK_FACTOR:
+            freaks.append(month)
+    return freaks if len(freaks) < len(totals) else []
+
+
 def _market_curve(totals: dict[int, int], horizon: int) -> np.ndarray:
     """Expected units of the whole market in each month of the history and then of the horizon."""
     months = np.arange(HISTORY_MONTHS + horizon)
@@ -37,6 +52,18 @@ def _market_curve(totals: dict[int, int], horizon: int) -> np.ndarray:
     return np.exp(terms @ np.linalg.solve(weighted @ known + penalties, weighted @ np.log(units)))
 
 
+def _recent_share(market: np.ndarray, ignored: list[int]) -> Column:
+    """A category's units over the market's, with recent months counting most."""
+    weights = 2 ** (np.arange(HISTORY_MONTHS) / SHARE_HALF_LIFE_MONTHS)
+    weights[ignored] = 0
+    weight = F.get(number_array(weights / (weights @ market), "double"), "month")
+    return F.coalesce(F.sum(F.col("units") * weight), F.lit(0.0))
+
+
+def _units_in(month: int) -> Column:
+    return F.sum(F.when(F.col("month") == month, F.col("units")).otherwise(0))
+
+
 def forecast_demand(sales: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
     """Forecast each category's units for ``horizon`` months from sales dated before them.
 
@@ -49,33 +76,28 @@ def forecast_demand(sales: DataFrame, first_month: date, horizon: int = 3) -> Da
         .groupBy(model_category().alias("model_category"), month.alias("month"))
         .agg(F.sum("units_sold").alias("units"))
     )
-    in_history = F.col("month").between(0, HISTORY_MONTHS - 1)
-    totals = dict(sorted(monthly.where(in_history).groupBy("month").sum("units").collect()))
-    past, future = np.split(_market_curve(totals, horizon), [HISTORY_MONTHS])
-
-    weights = 2 ** (np.arange(HISTORY_MONTHS) / SHARE_HALF_LIFE_MONTHS)
-    weights[: min(totals, default=0)] = 0
-    weights /= weights @ past
-    share = F.sum(F.col("units") * F.get(number_array(weights, "double"), "month"))
-
-    def units_in(month: int) -> str:
-        return f"sum(if(month = {month}, units, 0))"
+    history = monthly.where(F.col("month").between(0, HISTORY_MONTHS - 1))
+    totals = dict(sorted(history.groupBy("month").sum("units").collect()))
+    ignored = [*range(min(totals, default=0)), *_freak_months(totals)]
+    usable = {number: units for number, units in totals.items() if number not in ignored}
+    past, future = np.split(_market_curve(usable, horizon), [HISTORY_MONTHS])
 
-    actual = ", ".join(units_in(HISTORY_MONTHS + ahead) for ahead in range(horizon))
+    actual = F.array(*(_units_in(HISTORY_MONTHS + ahead) for ahead in range(horizon)))
+    forecast = F.col("share") * F.get(number_array(future, "double"), "ahead")
     return (
         monthly.groupBy("model_category")
         .agg(
-            F.coalesce(share, F.lit(0.0)).alias("share"),
-            F.expr(f"array({actual}) AS actual"),
-            F.expr(f"{units_in(HISTORY_MONTHS - 1)} AS baseline_units"),
-            F.min("month").alias("first_month"),
+            _recent_share(past, ignored).alias("share"),
+            actual.alias("actual"),
+            _units_in(HISTORY_MONTHS - 1).alias("baseline_units"),
+            F.min("month").alias("first_sold"),
         )
-        .where(F.col("first_month") < HISTORY_MONTHS)
-        .selectExpr("*", "posexplode(actual) AS (ahead, actual_units)")
+        .where(F.col("first_sold") < HISTORY_MONTHS)
+        .select("*", F.posexplode("actual").alias("ahead", "actual_units"))
         .select(
             "model_category",
             F.add_months(start, "ahead").alias("sale_month"),
-            (F.col("share") * F.get(number_array(future, "double"), "ahead")).alias("forecast_units"),
+            forecast.alias("forecast_units"),
             "actual_units",
             "baseline_units",
         )

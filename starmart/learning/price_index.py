@@ -1,8 +1,8 @@
 """A monthly price index that does not move when only the mix of models does.
 
-It fits ``ln(price) = model effect + month effect`` by least squares. Spark removes the model effects
-by centring each model's prices, which leaves one equation per month, however many sales and models
-there are.
+It fits ``ln(price) = model effect + month effect`` by least squares. Spark removes the model
+effects by centring each model's prices, which leaves one equation per month, however many sales and
+models there are.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from starmart.sources.scratch import materialize
 def _month_equations(cells: DataFrame, months: int) -> tuple[np.ndarray, np.ndarray]:
     """How strongly shared models tie each two months, and each month's centred log prices."""
     shares = F.expr("transform(cells.sales, sold -> sold / sales)")
+    share_per_month = sparse_vector(months, F.col("cells.position"), shares)
     rows = (
         cells.groupBy("model_id")
         .agg(
@@ -28,10 +29,13 @@ def _month_equations(cells: DataFrame, months: int) -> tuple[np.ndarray, np.ndar
             F.expr("sum(sales) AS sales"),
             F.expr("sum(log_prices) / sum(sales) AS mean"),
         )
-        .select("cells", "mean", sparse_vector(months, F.col("cells.position"), shares).alias("shares"))
+        .select("cells", "mean", share_per_month.alias("shares"))
         .select("mean", "shares", F.inline("cells"))
         .groupBy("position")
-        .agg(Summarizer.sum(F.col("shares"), F.expr("double(sales)")), F.expr("sum(log_prices - sales * mean)"))
+        .agg(
+            Summarizer.sum(F.col("shares"), weightCol=F.expr("double(sales)")).alias("ties"),
+            F.expr("sum(log_prices - sales * mean) AS centred"),
+        )
         .collect()
     )
     _, ties, centred = zip(*sorted(rows, key=lambda row: row.position))
@@ -53,7 +57,7 @@ def _index_values(ties: np.ndarray, centred: np.ndarray, base: int) -> list[floa
 
 
 def price_index(sales: DataFrame) -> DataFrame:
-    """The index per month: 100 in the month with most sales, null where no model leads to that."""
+    """The index per month: 100 in the one with most sales, null where no model leads to that."""
     cells = materialize(
         sales.where(is_priced() & F.expr("model_id IS NOT NULL AND date_id IS NOT NULL"))
         .groupBy("model_id", F.trunc("date_id", "month").alias("sale_month"))
@@ -65,7 +69,8 @@ def price_index(sales: DataFrame) -> DataFrame:
         return per_month.withColumn("price_index", F.lit(None).cast("double"))
 
     months, counts = zip(*calendar)
-    position = (F.array_position(number_array(months, "int"), F.unix_date("sale_month")) - 1).cast("int")
+    place = F.array_position(number_array(months, "int"), F.unix_date("sale_month"))
+    position = (place - 1).cast("int")
     ties, centred = _month_equations(cells.withColumn("position", position), len(months))
     values = _index_values(ties, centred, base=counts.index(max(counts)))
     return per_month.withColumn("price_index", F.get(number_array(values, "double"), position))

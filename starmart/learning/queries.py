@@ -38,7 +38,7 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dealer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dealer's risk in mid 2024 of going silent for the rest of the year, and whether it did."""
+    """Each dealer's risk in mid 2024 of going silent for half a year, and whether it did."""
     return churn_scores(Dataset(spark, data_dir).sales(), CHURN_CUTOFF)
 
 

@@ -5,7 +5,7 @@ sold, by its share in their category and by how lately it sold them. A model's s
 the dealer's share in the category times the model's share of the category's votes.
 
 Dealers are never paired with each other or with all models. A dealer that has sold n models of a
-ranking finds its k best unsold ones among the first n + k, so only those are looked at.
+ranking finds its k best unsold ones among the first n + k, so looking at those gives the exact top.
 """
 
 from __future__ import annotations
@@ -23,12 +23,31 @@ RECOMMENDATIONS = 10
 VOTE_HALF_LIFE_DAYS = 60
 
 
+def _sold_models(sales: DataFrame) -> DataFrame:
+    """Per dealer and model: its ``last_day`` of sale and the dealer's ``share`` in its category.
+
+    The windows run over a dealer's distinct models, not over its sales.
+    """
+    in_category = F.sum("sales").over(Window.partitionBy("dealer_id", "model_category"))
+    in_all = F.sum("sales").over(Window.partitionBy("dealer_id"))
+    return (
+        sales.where("dealer_id IS NOT NULL AND model_id IS NOT NULL")
+        .groupBy("dealer_id", "model_id")
+        .agg(F.count("*").alias("sales"), utc_day(F.max("ingested_at")).alias("last_day"))
+        .withColumns({"model_category": model_category(), "dealer_sales": in_all})
+        .withColumn("share", in_category / F.col("dealer_sales"))
+    )
+
+
 def _rank_models(sold: DataFrame) -> tuple[DataFrame, int]:
     """Each model's ``appeal`` and ``position`` in its category, and its ``overall`` position."""
-    age = F.datediff(sold.agg(F.max("last_day")).scalar(), "last_day")
+    # Ages count from a high percentile of the days, as one far-future row would fade all votes.
+    day = F.unix_date("last_day")
+    today = sold.agg(F.percentile_approx(day, 0.99)).scalar()
+    freshness = F.pow(0.5, F.greatest(today - day, F.lit(0)) / VOTE_HALF_LIFE_DAYS)
     category = Window.partitionBy("model_category")
     votes = (
-        sold.withColumn("vote", F.col("share") * F.pow(0.5, age / VOTE_HALF_LIFE_DAYS))
+        sold.withColumn("vote", F.col("share") * freshness)
         .groupBy("model_category", "model_id")
         .agg(F.sum("vote").alias("votes"))
         .select(
@@ -42,34 +61,34 @@ def _rank_models(sold: DataFrame) -> tuple[DataFrame, int]:
     return number_rows(votes, ["most_votes_first", "model_id"], "overall")
 
 
-def recommend_models(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """``count`` unsold models per dealer, or all there are, with ``place`` 1 for the best.
-
-    Where a dealer's own categories have too few left, the models with most votes fill the list.
-    """
-    # Both windows run over a dealer's distinct models, not over its sales.
-    in_category, in_all = (
-        F.sum("sales").over(Window.partitionBy("dealer_id", *more)) for more in (["model_category"], [])
-    )
-    sold = materialize(
-        sales.where("dealer_id IS NOT NULL AND model_id IS NOT NULL")
-        .groupBy("dealer_id", "model_id")
-        .agg(F.count("*").alias("sales"), utc_day(F.max("ingested_at")).alias("last_day"))
-        .withColumns({"model_category": model_category(), "dealer_sales": in_all})
-        .withColumn("share", in_category / F.col("dealer_sales"))
-    )
+def _candidates(sold: DataFrame, count: int) -> DataFrame:
+    """Scored models from the head of each of a dealer's categories and of the overall ranking."""
     ranked, models = _rank_models(sold)
-    positions = F.expr(f"explode(sequence(1, int(least(count + {count:d}, {models})))) AS position")
+    depth = F.least(F.col("count") + count, F.lit(models)).cast("int")
+    positions = F.explode(F.sequence(F.lit(1), depth)).alias("position")
 
     tastes = sold.groupBy("dealer_id", "model_category", "share").count().select("*", positions)
     by_taste = lookup(tastes, ranked, ["model_category", "position"], "inner")
+
     dealers = sold.groupBy("dealer_id").count().select("dealer_id", positions)
-    fillers = lookup(dealers, ranked.selectExpr("int(overall) AS position", "overall", "model_id"), "position")
+    overall = ranked.selectExpr("int(overall) AS position", "overall", "model_id")
+    fillers = lookup(dealers, overall, "position")
 
+    shown = ("dealer_id", "model_id", "overall")
+    return by_taste.selectExpr(*shown, "share * appeal AS score").unionByName(
+        fillers.selectExpr(*shown, "0D AS score")
+    )
+
+
+def recommend_models(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """``count`` unsold models per dealer, or all there are, with ``place`` 1 for the best.
+
+    Where a dealer's own categories have too few left, the models with most votes fill the list.
+    """
+    sold = materialize(_sold_models(sales))
     best_first = Window.partitionBy("dealer_id").orderBy(F.desc("score"), "overall")
     return (
-        by_taste.selectExpr("dealer_id", "model_id", "overall", "share * appeal AS score")
-        .union(fillers.selectExpr("dealer_id", "model_id", "overall", "0D"))
+        _candidates(sold, count)
         .groupBy("dealer_id", "model_id")
         .agg(F.max("score").alias("score"), F.max("overall").alias("overall"))
         .join(sold, ["dealer_id", "model_id"], "anti")

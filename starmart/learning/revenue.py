@@ -10,15 +10,18 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import or_zero
 from starmart.functions.dates import period_of, utc_day
 from starmart.functions.sales import is_priced, model_category, unit_price
 from starmart.operators.lookup import lookup, lookup_each
 from starmart.operators.median import BANDS_PER_LOG_UNIT, log_band, middle_bands
 from starmart.sources.scratch import materialize
 
+# A row takes the median of the first level that knows it, or else that of all sales.
+PRICE_LEVELS = ("model_id", "model_category")
 MARKUP_FACTORS = ("channel", "dealer_id", "quarter")
 
 # A price further than this from its model's median is an error, not a markup.
@@ -34,15 +37,44 @@ def _with_features(sales: DataFrame) -> DataFrame:
     )
 
 
+def _about(columns: tuple[str, ...]) -> Column:
+    """The name of the one column that a row of grouping sets is grouped by, or "all"."""
+    names = (F.when(F.grouping(column) == 0, column) for column in columns)
+    return F.coalesce(*names, F.lit("all")).alias("about")
+
+
 def _per(table: DataFrame, column: str) -> DataFrame:
-    return table.where(F.isnotnull(column)).selectExpr(column, f"bands AS bands_of_{column}")
+    return table.where(F.col("about") == column).selectExpr(column, f"bands AS bands_of_{column}")
+
+
+def _medians(priced: DataFrame) -> DataFrame:
+    sets = [["band"], *([level, "band"] for level in PRICE_LEVELS)]
+    histograms = (
+        priced.groupBy(*PRICE_LEVELS, "band")
+        .count()
+        .groupingSets(sets, *PRICE_LEVELS, "band")
+        .agg(F.sum("count").alias("count"), _about(PRICE_LEVELS))
+    )
+    lower_middle = middle_bands(histograms, ["about", *PRICE_LEVELS]).where("below < low")
+    return lower_middle.selectExpr("about", *PRICE_LEVELS, "band AS bands")
+
+
+def _markups(priced: DataFrame, medians: DataFrame) -> DataFrame:
+    mean = F.sum("markup") / (F.count("*") + PRIOR_SALES)
+    return (
+        lookup(priced, _per(medians, "model_id"), "model_id", "inner")
+        .selectExpr(*MARKUP_FACTORS, "band - bands_of_model_id AS markup")
+        .where(F.abs("markup") <= MAX_MARKUP_BANDS)
+        .groupingSets([[factor] for factor in MARKUP_FACTORS], *MARKUP_FACTORS)
+        .agg(mean.alias("bands"), _about(MARKUP_FACTORS))
+    )
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """Median prices per model, per category and overall, and markups per factor, all in bands.
 
-    In both tables a row has a value in the one column that it is about.
+    In both tables ``about`` names the one column that a row has a value in.
     """
 
     medians: DataFrame
@@ -52,25 +84,8 @@ class PriceModel:
     def fit(cls, sales: DataFrame) -> PriceModel:
         """Learn from the priced sales, in two passes that shuffle only totals."""
         priced = _with_features(sales.where(is_priced())).withColumn("band", log_band(unit_price()))
-        levels = ["model_id", "model_category"]
-        histograms = (
-            priced.groupBy(*levels, "band")
-            .count()
-            .groupingSets([["band"], *([level, "band"] for level in levels)], *levels, "band")
-            .agg(F.sum("count").alias("count"), F.grouping_id().alias("level"))
-            .where("coalesce(model_id, model_category) IS NOT NULL OR level = 6")
-        )
-        medians = materialize(
-            middle_bands(histograms, levels).where("below < low").selectExpr(*levels, "band AS bands")
-        )
-        markups = materialize(
-            lookup(priced, _per(medians, "model_id"), "model_id", "inner")
-            .selectExpr(*MARKUP_FACTORS, "band - bands_of_model_id AS markup")
-            .where(f"abs(markup) <= {MAX_MARKUP_BANDS}")
-            .groupingSets([[factor] for factor in MARKUP_FACTORS], *MARKUP_FACTORS)
-            .agg(F.expr(f"sum(markup) / (count(*) + {PRIOR_SALES}) AS bands"))
-        )
-        return cls(medians, markups)
+        medians = materialize(_medians(priced))
+        return cls(medians, materialize(_markups(priced, medians)))
 
     def estimate(self, sales: DataFrame) -> DataFrame:
         """Add ``estimated_revenue``, without looking at the rows' own revenue.
@@ -78,17 +93,19 @@ class PriceModel:
         An unseen model takes its category's price or else the overall one, an unseen channel or
         dealer has no markup, and a later quarter has that of the last one learned.
         """
-        overall = self.medians.where("model_id IS NULL AND model_category IS NULL")
-        last_quarter = self.markups.agg(F.max("quarter")).first()[0]
-        featured = _with_features(sales).withColumn("quarter", F.least("quarter", F.lit(last_quarter)))
+        # Only the dealers' markups grow with the sales. Set apart, the others can be broadcast.
+        general = materialize(self.markups.where("about <> 'dealer_id'"))
         tables = {
-            **{level: _per(self.medians, level) for level in ("model_id", "model_category")},
-            **{factor: _per(self.markups, factor) for factor in MARKUP_FACTORS},
+            **{level: _per(self.medians, level) for level in PRICE_LEVELS},
+            **{factor: _per(general, factor) for factor in ("channel", "quarter")},
+            "dealer_id": _per(self.markups, "dealer_id"),
         }
-        median = F.coalesce(
-            "bands_of_model_id", "bands_of_model_category", overall.select("bands").scalar(), F.lit(0)
-        )
-        markup = F.expr(" + ".join(f"coalesce(bands_of_{factor}, 0)" for factor in MARKUP_FACTORS))
+        last_quarter = general.agg(F.max("quarter")).scalar()
+        featured = _with_features(sales).withColumn("quarter", F.least("quarter", last_quarter))
+
+        overall = self.medians.where("about = 'all'").select("bands").scalar()
+        median = or_zero(F.coalesce(*(f"bands_of_{level}" for level in PRICE_LEVELS), overall))
+        markup = sum(or_zero(f"bands_of_{factor}") for factor in MARKUP_FACTORS)
         price = F.exp((median + 0.5 + markup) / BANDS_PER_LOG_UNIT)
         estimate = (price * F.col("units_sold")).alias("estimated_revenue")
         return lookup_each(featured, tables).select(*sales.columns, estimate)

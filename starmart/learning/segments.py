@@ -13,37 +13,14 @@ from starmart.operators.slices import number_rows
 from starmart.sources.scratch import materialize
 
 SEGMENTS = 5
-ATTEMPTS = 5
-
-
-def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
-    """Cluster the distinct profiles, weighted by their dealers, leaving no segment empty."""
-    distinct = materialize(
-        profiles.groupBy("categories", "shares").agg(F.first("features").alias("features"), F.count("*").alias("dealers"))
-    )
-    for attempt in range(ATTEMPTS):
-        clustering = KMeans(
-            k=segments, solver="row", weightCol="dealers", seed=attempt, initSteps=2 + 2 * attempt, maxIter=60, tol=1e-3
-        )
-        model = clustering.setPredictionCol("segment").fit(distinct)
-        sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
-            break
-    return model
 
+# A random start can leave a segment empty. Each further attempt searches longer for a good one.
+ATTEMPTS = 5
 
-def segment_dealers(sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each dealer's units, its segment, and how far its mix is from the segment's mean mix."""
-    units = materialize(
-        sales.where("units_sold > 0 AND dealer_id IS NOT NULL AND model_id IS NOT NULL")
-        .groupBy("dealer_id", model_category().alias("model_category"))
-        .agg(F.sum("units_sold").alias("units"))
-    )
-    numbers, size = number_rows(units.select("model_category").distinct(), ["model_category"], "number")
-    if not size:
-        return units.selectExpr("dealer_id", "units AS units_sold", "0 AS segment", "0D AS distance")
 
-    profiles = (
+def _profiles(units: DataFrame, numbers: DataFrame, categories: int) -> DataFrame:
+    """Per dealer: its units, the numbers of the ``categories`` it sells and their ``shares``."""
+    return (
         lookup(units, numbers, "model_category")
         .groupBy("dealer_id")
         .agg(
@@ -56,12 +33,32 @@ def segment_dealers(sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
             "mix.category AS categories",
             "transform(mix.units, units -> units / units_sold) AS shares",
         )
-        .withColumn("features", sparse_vector(size, F.col("categories"), F.col("shares")))
+        .withColumn("features", sparse_vector(categories, F.col("categories"), F.col("shares")))
     )
-    placed = materialize(_fit(profiles, segments).transform(profiles).drop("features"))
 
+
+def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
+    """Cluster the distinct profiles, weighted by their dealers, leaving no segment empty."""
+    distinct = materialize(
+        profiles.groupBy("categories", "shares").agg(
+            F.first("features").alias("features"), F.count("*").alias("dealers")
+        )
+    )
+    clustering = KMeans(
+        k=segments, predictionCol="segment", weightCol="dealers", solver="row", maxIter=60, tol=1e-3
+    )
+    for attempt in range(ATTEMPTS):
+        model = clustering.setSeed(attempt).setInitSteps(2 + 2 * attempt).fit(distinct)
+        sizes = model.summary.clusterSizes
+        if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
+            break
+    return model
+
+
+def _with_distance(placed: DataFrame) -> DataFrame:
+    """Add the Euclidean ``distance`` from each profile to the plain mean of its segment's."""
     # A dealer's shares add up to 1, so those of a segment add up to its number of dealers.
-    means = (
+    one_per_segment = (
         placed.selectExpr("segment", "inline(arrays_zip(categories, shares))")
         .groupBy("segment", "categories")
         .agg(F.sum("shares").alias("total"))
@@ -71,8 +68,30 @@ def segment_dealers(sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
             F.expr("rint(sum(total)) AS dealers"),
         )
     )
-    gaps = """map_values(map_zip_with(map_from_arrays(categories, shares), totals,
-                  (category, own, total) -> coalesce(own, 0) - total / dealers))"""
-    distance = f"sqrt(aggregate({gaps}, 0D, (squares, gap) -> squares + gap * gap)) AS distance"
-    # The means have one row per segment.
-    return placed.join(F.broadcast(means), "segment").selectExpr("dealer_id", "units_sold", "segment", distance)
+    gaps = F.map_zip_with(
+        F.map_from_arrays("categories", "shares"),
+        "totals",
+        lambda _, own, total: F.coalesce(own, F.lit(0.0)) - total / F.col("dealers"),
+    )
+    squares = F.aggregate(F.map_values(gaps), F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+    with_means = placed.join(F.broadcast(one_per_segment), "segment")
+    return with_means.withColumn("distance", F.sqrt(squares))
+
+
+def segment_dealers(sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """Each dealer's units, its segment, and how far its mix is from the segment's mean mix."""
+    units = materialize(
+        sales.where("units_sold > 0 AND dealer_id IS NOT NULL AND model_id IS NOT NULL")
+        .groupBy("dealer_id", model_category().alias("model_category"))
+        .agg(F.sum("units_sold").alias("units"))
+    )
+    sold = units.select("model_category").distinct()
+    numbers, categories = number_rows(sold, ["model_category"], "number")
+    if not categories:
+        return units.selectExpr(
+            "dealer_id", "units AS units_sold", "0 AS segment", "0D AS distance"
+        )
+
+    profiles = _profiles(units, numbers, categories)
+    placed = materialize(_fit(profiles, segments).transform(profiles).drop("features"))
+    return _with_distance(placed).select("dealer_id", "units_sold", "segment", "distance")

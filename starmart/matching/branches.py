@@ -63,7 +63,8 @@ def _candidates(profiles: DataFrame, dealers: DataFrame) -> DataFrame:
     )
 
     # Among a dealer's sites of one generic name, only the one that opened next can have taken over.
-    run_by = lookup(named.dropna(subset="first_sale"), generic, "name", "semi").join(dealers, "branch_id")
+    selling = named.dropna(subset="first_sale")
+    run_by = lookup(dealers, lookup(selling, generic, "name", "semi"), "branch_id", "inner")
     group, order = ["name", "dealer_id"], ["first_sale", "branch_id"]
     sliced = cut_into_slices(run_by.select(*group, *order), [*group, *order])
     successive = (
@@ -77,7 +78,7 @@ def _candidates(profiles: DataFrame, dealers: DataFrame) -> DataFrame:
 
 def _same_site(candidates: DataFrame, profiles: DataFrame, dealers: DataFrame) -> DataFrame:
     sharing = (
-        candidates.join(dealers.toDF("a", "dealer_id"), "a")
+        lookup(dealers.toDF("a", "dealer_id"), candidates, "a", "inner")
         .join(dealers.toDF("b", "dealer_id"), ["b", "dealer_id"], "semi")
         .selectExpr("a", "b", f"{POINTS['shared_dealer']} AS dealer_points")
         .distinct()
@@ -105,7 +106,7 @@ def master_records(sales: DataFrame, stored: DataFrame) -> DataFrame:
     """
     sightings = union_all(
         [
-            sales.select("branch_id", "branch_name", "dealer_id", "date_id", F.lit(1).alias("sale")),
+            sales.selectExpr("branch_id", "branch_name", "dealer_id", "date_id", "1 AS sale"),
             stored.select("branch_id", "branch_name"),
         ]
     )
@@ -113,7 +114,11 @@ def master_records(sales: DataFrame, stored: DataFrame) -> DataFrame:
     activity = materialize(
         sightings.where("branch_id IS NOT NULL")
         .groupBy("branch_id", "branch_name", "dealer_id")
-        .agg(F.count("sale").alias("sales"), F.min(day).alias("first_sale"), F.max(day).alias("last_sale"))
+        .agg(
+            F.count("sale").alias("sales"),
+            F.min(day).alias("first_sale"),
+            F.max(day).alias("last_sale"),
+        )
     )
     profiles = materialize(_branch_profiles(activity))
     dealers = activity.select("branch_id", "dealer_id").dropna().distinct()

@@ -1,4 +1,4 @@
-"""The matching jobs, run on a data folder. The ``sql`` folder states their results in plain SQL."""
+"""The matching jobs, run on a data folder. The ``sql`` folder states the groupings in SQL."""
 
 from __future__ import annotations
 

@@ -6,39 +6,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_day
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import Lookup, lookup_all
 from starmart.sources.scratch import materialize
 
 # A row is compared only with the values in force during its block of days: this many at most.
-BLOCK_DAYS = 128
+BLOCK_DAYS = 64
 
 
 def _block(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / BLOCK_DAYS)
 
 
-def with_value_as_of(
-    rows: DataFrame, sightings: DataFrame, key: str, day: str, value: str, time: str
-) -> DataFrame:
-    """Add ``value_then``, the key's value at the end of each row's UTC day, and ``value_now``.
-
-    ``sightings`` say which non-null ``value`` a key had at a ``time``; the greatest breaks a tie.
-    They are first reduced to one per key and day, so no window is longer than the calendar.
-    """
+def _spans(sightings: DataFrame, key: str, value: str, time: str) -> DataFrame:
+    """The days ``_from`` and ``_to`` which a key had a ``_value``; ``_to`` is null for its last."""
     by_day = Window.partitionBy(key).orderBy("_from")
-    spans = materialize(
+    return (
         sightings.dropna(subset=[key, value])
         .groupBy(key, utc_day(time).alias("_from"))
         .agg(F.max(F.struct(time, value))[value].alias("_value"))
         .withColumn("_before", F.lag("_value").over(by_day))
         .where("NOT _value <=> _before")
         .select(key, "_value", "_from", F.date_sub(F.lead("_from").over(by_day), 1).alias("_to"))
-        .withColumn("_block", F.explode_outer(F.sequence(_block("_from"), _block("_to"))))
     )
+
+
+def with_value_as_of(
+    rows: DataFrame, sightings: DataFrame, key: str, day: str, value: str, time: str
+) -> DataFrame:
+    """Add ``value_then``, the key's value at the end of each row's UTC day, and ``value_now``.
+
+    ``sightings`` say which non-null ``value`` a key had at a ``time``; the greatest breaks a tie.
+    They are first reduced to one per key and day, so no window is longer than the calendar.
+    """
+    blocks = F.explode_outer(F.sequence(_block("_from"), _block("_to")))
+    spans = materialize(_spans(sightings, key, value, time).withColumn("_block", blocks))
     past = spans.where("_to IS NOT NULL")
     current = spans.where("_to IS NULL").selectExpr(key, "_value AS value_now", "_from AS _since")
 
-    with_current = lookup(rows, current, key).withColumn("_block", _block(day))
-    joined = lookup(with_current, past, [key, "_block"], where=F.expr(f"{day} BETWEEN _from AND _to"))
-    then = f"if({day} >= _since, value_now, _value) AS value_then"
-    return joined.selectExpr(*rows.columns, then, "value_now")
+    in_force = F.col(day).between(F.col("_from"), F.col("_to"))
+    joined = lookup_all(
+        rows.withColumn("_block", _block(day)),
+        [Lookup(past, [key, "_block"], where=in_force), Lookup(current, [key])],
+    )
+    then = F.when(F.col(day) >= F.col("_since"), F.col("value_now")).otherwise(F.col("_value"))
+    return joined.select(*rows.columns, then.alias("value_then"), "value_now")

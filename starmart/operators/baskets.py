@@ -1,54 +1,105 @@
-"""Counting how many baskets hold each pair of items."""
+"""Counting how many baskets hold each pair of items, without listing the pairs of any basket.
+
+With a row per basket and a 0/1 column per item, the counts are that matrix times its transpose.
+Each task multiplies its own baskets, and Spark adds up the cells that are not zero. The items are
+cut into blocks, so a task holds one tile of the result at a time however many items there are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
+from starmart.operators.slices import number_rows
 from starmart.session import run_together, shuffle_partitions
 from starmart.sources.scratch import materialize
 
-TILE_ITEMS = 128
+# Items per block, which makes a tile of counts 8 MB.
+TILE_ITEMS = 1024
+BASKETS_PER_PRODUCT = 1024
+
+
+def _tiles(numbered: DataFrame, basket: Sequence[str], items: int, width: int) -> DataFrame:
+    """A row per basket and ``tile`` it reaches, with its item numbers ``a`` and ``b`` there."""
+    pieces = numbered.groupBy(*basket, F.expr(f"number DIV {width} AS block")).agg(
+        F.sort_array(F.collect_list("number")).alias("numbers")
+    )
+    if items <= width:
+        several = pieces.where("size(numbers) > 1")
+        return several.selectExpr("0L AS tile", "numbers AS a", "numbers AS b")
+    # A basket has one piece per block, so this join is small next to the basket itself.
+    left, right = (pieces.toDF(*basket, f"block_{side}", side) for side in "ab")
+    return (
+        left.join(right, list(basket))
+        .where("block_a <= block_b")
+        .selectExpr(f"block_a * {math.ceil(items / width)} + block_b AS tile", "a", "b")
+        .repartition(shuffle_partitions(numbered.sparkSession))
+    )
+
+
+def _multiply(tiles: DataFrame, width: int) -> DataFrame:
+    """Per task, the number of ``baskets`` that hold both item numbers ``a < b``."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            new_tile = np.flatnonzero(np.diff(batch["tile"].to_numpy())) + 1
+            starts = np.union1d(new_tile, np.arange(0, len(batch), BASKETS_PER_PRODUCT))
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield batch.slice(start, end - start)
+
+    def incidence(baskets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        present, columns = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(baskets), len(present)), np.float32)
+        matrix[np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy()), columns] = 1
+        return present, matrix
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_tile in groupby(chunks(batches), lambda chunk: chunk["tile"][0].as_py()):
+            totals = np.zeros((width, width), np.int64)
+            for chunk in of_tile:
+                (a, holds_a), (b, holds_b) = incidence(chunk["a"]), incidence(chunk["b"])
+                totals[np.ix_(a % width, b % width)] += (holds_a.T @ holds_b).astype(np.int64)
+            rows, columns = np.nonzero(totals)
+            cells = {
+                "a": a[0] // width * width + rows,
+                "b": b[0] // width * width + columns,
+                "baskets": totals[rows, columns],
+            }
+            yield pa.record_batch(cells).filter(cells["a"] < cells["b"])
+
+    # Baskets that begin and end alike share most items, which keeps each product small.
+    ordered = tiles.sortWithinPartitions("tile", F.array_min("a"), F.array_max("b"))
+    return ordered.mapInArrow(count, "a bigint, b bigint, baskets bigint")
 
 
 def pair_counts(
     rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int, tile: int = TILE_ITEMS
 ) -> DataFrame:
-    """Pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, with their lift.
-
-    Items in too few baskets cannot be in such a pair and are removed first. A large basket is cut
-    into tiles of bounded size that go to different tasks. Each task counts pairs as it meets them,
-    so only one count per distinct pair and task is shuffled, never the pairs of a basket.
-    """
-    spark = rows.sparkSession
+    """Pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, with their lift."""
     contents = materialize(rows.select(*basket, item).distinct())
-    per_item = contents.groupBy(item).count().where(F.col("count") >= min_baskets)
-    frequent, all_baskets = run_together(
-        spark, [lambda: materialize(per_item), contents.select(*basket).distinct().count]
+    # An item in too few baskets cannot be in such a pair.
+    frequent = contents.groupBy(item).count().where(F.col("count") >= min_baskets)
+    (numbers, items), all_baskets = run_together(
+        rows.sparkSession,
+        [lambda: number_rows(frequent, [item], "place"), contents.select(*basket).distinct().count],
     )
+    numbers = numbers.selectExpr("place - 1 AS number", item, "count")
 
-    tiles = (
-        lookup(contents, frequent.select(item), item, "semi")
-        .groupBy(*basket)
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .where("size(items) > 1")
-        .selectExpr("items", f"explode(sequence(1, size(items), {tile})) AS start_a")
-        .selectExpr("*", f"explode(sequence(start_a, size(items), {tile})) AS start_b")
-        .selectExpr(*(f"slice(items, start_{side}, {tile}) AS items_{side}" for side in "ab"))
-        .repartition(shuffle_partitions(spark))
-    )
+    numbered = lookup(contents, numbers.drop("count"), item, "inner")
     pairs = (
-        tiles.selectExpr("explode(items_a) AS item_a", "items_b")
-        .selectExpr("item_a", "explode(items_b) AS item_b")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("baskets_both"))
+        _multiply(_tiles(numbered, basket, items, tile), tile)
+        .groupBy("a", "b")
+        .agg(F.sum("baskets").alias("baskets_both"))
         .where(F.col("baskets_both") >= min_baskets)
     )
     for side in "ab":
-        pairs = pairs.join(frequent.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+        pairs = pairs.join(numbers.toDF(side, f"item_{side}", f"baskets_{side}"), side)
     lift = f"double(baskets_both) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift"
     return pairs.selectExpr("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b", lift)

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from starmart.operators.lookup import lookup, lookup_each
 from starmart.sources.scratch import materialize
 
+# The first passes follow the lowest id instead of a hash. That folds the holders of a token in one
+# step however many they are, and finishes most groups; only long chains need the hash.
+PASSES_BY_ID = 3
+
 
 def links_by_shared(rows: DataFrame, member: str, token: str) -> DataFrame:
     """Links ``(a, b)`` that connect the members sharing a non-null token.
@@ -31,21 +35,23 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, pass_number: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours."""
     neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    lowest = F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS leader")
-    return materialize(neighbours.groupBy("node").agg(lowest))
+    by_id = pass_number < PASSES_BY_ID
+    rank = F.col("neighbour") if by_id else F.xxhash64(F.lit(pass_number), "neighbour")
+    return materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", rank).alias("leader")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` on a link ``(a, b)``, a ``leader`` that it shares with just its component."""
+    """For each ``node`` on a link ``(a, b)``, a ``leader`` that only its component has."""
     passes = []
     links = _distinct_links(links)
     while not links.isEmpty():
-        leaders = _leaders(links, seed=len(passes))
+        leaders = _leaders(links, len(passes))
         passes.append(leaders)
-        ends = {end: leaders.toDF(end, f"leader_{end}") for end in "ab"}
-        links = _distinct_links(lookup_each(links, ends).selectExpr("leader_a AS a", "leader_b AS b"))
+        led = lookup_each(links, {end: leaders.toDF(end, f"leader_{end}") for end in "ab"})
+        links = _distinct_links(led.selectExpr("leader_a AS a", "leader_b AS b"))
 
     if not passes:
         return links.toDF("node", "leader")
@@ -64,5 +70,6 @@ def with_group_totals(
     grouped = materialize(
         members.join(components, member, "left").withColumn("_group", F.coalesce("_group", member))
     )
-    totals = grouped.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    totals = grouped.groupBy("_group").agg(*named)
     return lookup(grouped.select(member, "_group"), totals, "_group").drop("_group")

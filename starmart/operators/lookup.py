@@ -1,23 +1,49 @@
 """Joining many rows to a lookup table of any size, however unevenly they use its keys.
 
 A table below the session's broadcast threshold is broadcast. A larger one is joined by shuffle,
-with the rows of its most used keys spread over all tasks.
+with the rows of each hot key spread over as many tasks as its share of the rows calls for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import number_array
 from starmart.session import shuffle_partitions
 
-# Keys on a smaller share of the rows are left to adaptive execution. This also bounds the number
-# of hot keys at 1,000 per join.
-MIN_HOT_SHARE = 0.001
+# The share of rows on which hot keys are looked for. It only decides which task joins a row:
+# every row is joined, and the result is the same whichever keys are taken for hot.
+PROBED_SHARE = 0.01
 
-_SALT = "_salt"
+# Bounds what the probe collects. A key that it leaves out is on under 0.1% of the rows.
+MAX_HOT_KEYS = 1000
+
+# Several small pieces per task even out the chance that two of them hash to the same one.
+SALTS_PER_TASK = 8
+
+_ORIGIN, _SALT = "_origin", "_salt"
+
+# The number of salts for the hash of each hot key.
+Salts = Mapping[int, int]
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A join to ``table`` on equally named columns and, if given, a further condition.
+
+    ``how`` is "left", "inner", "semi" or "anti". With ``null_safe``, null matches null.
+    """
+
+    table: DataFrame
+    on: Sequence[str]
+    how: str = "left"
+    null_safe: bool = False
+    where: Column | None = None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -27,58 +53,81 @@ def fits_broadcast(table: DataFrame) -> bool:
     materialize a table that is much smaller than its input.
     """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def frequent_hashes(
-    rows: DataFrame, keys: Sequence[Sequence[str]], share: float
-) -> list[list[int]]:
-    """For each key, hashes of at most ``1 / share`` values, among them all on that share of rows.
-
-    One pass with a fixed number of counters serves all keys. Null is a value like any other.
-    """
-    hashed = rows.select(*(F.xxhash64(*key).alias(f"key_{i}") for i, key in enumerate(keys)))
-    return list(hashed.freqItems(hashed.columns, share).first())
-
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= threshold
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Salts]:
+    """For each key, the values that would fill half a task or more. One pass serves all keys."""
+    hashes = F.array(*(F.xxhash64(*key) for key in keys))
+    commonest = (
+        rows.sample(PROBED_SHARE, seed=0)
+        .select(F.posexplode(hashes).alias("key", "hash"))
+        .groupingSets([["key", "hash"], ["key"]], "key", "hash")
+        .count()
+        .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
+        .take(len(keys) * (MAX_HOT_KEYS + 1))
+    )
+    probed = {key: count for key, value, count in commonest if value is None}
+    all_tasks = shuffle_partitions(rows.sparkSession)
+    hot: list[dict[int, int]] = [{} for _ in keys]
+    for key, value, count in commonest:
+        tasks = all_tasks * count / probed[key]
+        if value is not None and tasks >= 0.5:
+            hot[key][value] = math.ceil(tasks * SALTS_PER_TASK)
+    return hot
+
+
+def _salts_of(key: Sequence[Column | str], hot: Salts) -> Column:
+    """The number of pieces into which the rows of a key are cut: 1 unless it is hot."""
+    hashed = F.xxhash64(*key)
+    salts = F.map_from_arrays(number_array(hot, "bigint"), number_array(hot.values(), "int"))
+    return F.when(hashed.isin(list(hot)), salts[hashed]).otherwise(1)
+
+
+def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], kind: Lookup) -> DataFrame:
+    theirs = {column: f"_their_{column}" for column in on}
+    equals = "<=>" if kind.null_safe else "="
+    matches = F.expr(" AND ".join(f"`{own}` {equals} `{their}`" for own, their in theirs.items()))
+    condition = matches if kind.where is None else matches & kind.where
+    return rows.join(table.withColumnsRenamed(theirs), condition, kind.how).drop(*theirs.values())
 
-def has_hash_in(key: Sequence[Column | str], hashes: Sequence[int]) -> Column:
-    """Whether a key is one of those that ``frequent_hashes`` found."""
-    return F.xxhash64(*key).isin(list(hashes))
 
+def _shuffle_join(rows: DataFrame, join: Lookup, hot: Salts) -> DataFrame:
+    """Give each row of a hot key one of its salts, and each table row of that key all of them."""
+    if not hot:
+        return _join(rows, join.table, join.on, join)
+    # A hash depends on the type, so the table's keys are hashed in the type of the rows'.
+    same_typed = [F.col(column).try_cast(rows.schema[column].dataType) for column in join.on]
+    all_salts = F.sequence(F.lit(0), _salts_of(same_typed, hot) - 1)
+    table = join.table.withColumn(_SALT, F.explode(all_salts))
+    salted = rows.withColumn(_SALT, F.pmod(_ORIGIN, _salts_of(join.on, hot)))
+    return _join(salted, table, [*join.on, _SALT], join).drop(_SALT)
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
-    half_a_task = 0.5 / shuffle_partitions(rows.sparkSession)
-    return frequent_hashes(rows, keys, max(half_a_task, MIN_HOT_SHARE))
 
+def lookup_all(rows: DataFrame, joins: Sequence[Lookup]) -> DataFrame:
+    """Apply joins that do not depend on one another.
 
-def _join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    hot: Sequence[int] | None,
-    how: str = "left",
-    null_safe: bool = False,
-    where: Column | None = None,
-) -> DataFrame:
-    """Join by broadcast if ``hot`` is None, else by a shuffle that salts the hot keys."""
-    if hot is None:
-        table = F.broadcast(table)
-    elif hot:
-        # The salt is the task that reads a row, not its content, so exact copies spread too.
-        # Every salt meets the same table rows, so a retried task gives the same result.
-        salts = shuffle_partitions(rows.sparkSession)
-        own_salt = F.when(has_hash_in(on, hot), F.spark_partition_id() % salts).otherwise(0)
-        same_typed = [F.col(column).try_cast(rows.schema[column].dataType) for column in on]
-        last_salt = F.when(has_hash_in(same_typed, hot), salts - 1).otherwise(0)
-        rows = rows.withColumn(_SALT, own_salt)
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        on = [*on, _SALT]
+    Tables that are too large to broadcast cost, together, one more pass over the key columns.
+    """
+    small, large = [], []
+    for join in joins:
+        (small if fits_broadcast(join.table) else large).append(join)
 
-    theirs = {column: f"_their_{column}" for column in on}
-    equals = "<=>" if null_safe else "="
-    matches = F.expr(" AND ".join(f"`{own}` {equals} `{their}`" for own, their in theirs.items()))
-    condition = matches if where is None else matches & where
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(_SALT, *theirs.values())
+    # Shuffles come first, while the rows are still narrow.
+    if large:
+        hot_keys = _find_hot_keys(rows, [join.on for join in large])
+        # Salts follow from the task that reads a row, so exact copies are spread too. They do not
+        # depend on the order of rows, so a retried task sends each row where it went before.
+        if any(hot_keys):
+            all_keys = F.hash(*sorted({column for join in joins for column in join.on}))
+            rows = rows.withColumn(_ORIGIN, all_keys.cast("bigint") + F.spark_partition_id())
+        for join, hot in zip(large, hot_keys):
+            rows = _shuffle_join(rows, join, hot)
+        rows = rows.drop(_ORIGIN)
+    for join in small:
+        rows = _join(rows, F.broadcast(join.table), join.on, join)
+    return rows
 
 
 def lookup(
@@ -90,21 +139,11 @@ def lookup(
     null_safe: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` on equally named columns and, if given, a further condition.
-
-    ``how`` is "left", "inner", "semi" or "anti". With ``null_safe``, null matches null. A table
-    that is too large to broadcast costs one more pass over the key columns of ``rows``.
-    """
-    on = [on] if isinstance(on, str) else list(on)
-    hot = None if fits_broadcast(table) else _hot_hashes(rows, [on])[0]
-    return _join(rows, table, on, hot, how, null_safe, where)
+    """Join ``rows`` to one table; see ``Lookup`` for the options."""
+    columns = [on] if isinstance(on, str) else on
+    return lookup_all(rows, [Lookup(table, columns, how, null_safe, where)])
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join one table per key column, finding the hot keys of all large ones in one pass."""
-    large = [column for column, table in tables.items() if not fits_broadcast(table)]
-    hot = dict(zip(large, _hot_hashes(rows, [[column] for column in large]))) if large else {}
-    # Shuffles come first, while the rows are still narrow.
-    for column in sorted(tables, key=lambda column: column not in hot):
-        rows = _join(rows, tables[column], [column], hot.get(column))
-    return rows
+    """Left-join one table per key column."""
+    return lookup_all(rows, [Lookup(table, [column]) for column, table in tables.items()])

@@ -25,7 +25,8 @@ def middle_bands(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``low`` and ``high`` are the places of those values, and ``below`` counts the earlier bands.
     """
     group = Window.partitionBy(*keys).orderBy("band")
-    total = F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("count").over(whole_group)
     through = F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, 0))
     return (
         histogram.withColumns({"total": total, "through": through})

@@ -22,6 +22,8 @@ from starmart.sources.scratch import materialize
 
 MAX_EDITS = 2
 PIECES = 6
+
+# The texts filed under a hash are compared directly up to this many, and cut further beyond it.
 CROWDED = 64
 
 # How much longer the other text can be (within the first spoilt piece, in all). A deletion followed
@@ -38,7 +40,11 @@ _SOUGHT_CUTS = [
 
 
 def _cut(entries: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Per cut, fold the unspoilt pieces of ``rest`` into ``hash`` and keep the others as the rest."""
+    """Per cut, fold the unspoilt pieces of ``rest`` into ``hash`` and keep the others as the rest.
+
+    A cut names the ``first`` and ``second`` spoilt piece, the ``shift`` of all that follows the
+    first, and the ``growth`` of the whole text over the one it is looking for.
+    """
 
     def start_of(piece: str) -> str:
         return f"CAST(({piece}) * size DIV {PIECES} AS int)"
@@ -73,7 +79,7 @@ def close_texts(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Pairs ``text_a < text_b`` of a one-column frame's texts, with their edit ``distance``."""
     # Cutting multiplies the rows, so they are spread out before it however few they are.
     unique = texts.toDF("text").dropna().distinct()
-    spread = unique.repartition(shuffle_partitions(texts.sparkSession), "text")
+    spread = materialize(unique).repartition(shuffle_partitions(texts.sparkSession))
     filed = sought = spread.selectExpr("text", "0L AS hash", "text AS rest")
 
     candidates = []
@@ -85,11 +91,13 @@ def close_texts(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
         done = busy.isEmpty()
         quiet = filed if done else lookup(filed, busy, "hash", "anti")
         asking = sought if done else lookup(sought, busy, "hash", "anti")
-        partners = quiet.selectExpr("hash", "text AS other").hint("shuffle_hash")
+        # Spark does not know that cutting multiplies rows, and might otherwise broadcast them.
+        partners = quiet.selectExpr("hash", "text AS other").hint("merge")
         candidates.append(asking.join(partners, "hash").select("text", "other"))
         if done:
             break
-        filed, sought = (materialize(lookup(side, busy, "hash", "semi")) for side in (filed, sought))
+        filed = materialize(lookup(filed, busy, "hash", "semi"))
+        sought = materialize(lookup(sought, busy, "hash", "semi"))
 
     return (
         union_all(candidates)

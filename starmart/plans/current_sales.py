@@ -15,16 +15,37 @@ from starmart.functions.dates import period_of, utc_day
 from starmart.operators.latest import latest_rows
 from starmart.schema import PERIOD
 from starmart.sources.bronze import align
-from starmart.sources.scratch import materialize
-from starmart.sources.tables import VersionedTable
+from starmart.sources.tables import Load, VersionedTable
+
+# The period in which a merged sale's earlier row stood; null for a new sale.
+DISPLACED_FROM = "displaced_from"
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did: the rows it stored, with a ``status``, and the rows they displaced."""
+    """What a merge did: the rows it stored, and the periods in which they displaced others."""
+
+    table: VersionedTable
+    winners: Load
+    rewritten: list[int]
+
+    def added(self) -> DataFrame:
+        """The rows that the merge stored."""
+        return self.table.read_load(self.winners).drop(DISPLACED_FROM)
 
-    added: DataFrame
-    removed: DataFrame
+    def removed(self) -> DataFrame:
+        """The rows that they displaced."""
+        if not self.rewritten:
+            return self.added().limit(0)
+        before = self.table.read(self.winners.base.number, partitions=self.rewritten)
+        return before.join(_displaced_sales(self.table, self.winners), "sale_id", "semi")
+
+    def with_status(self) -> DataFrame:
+        """The whole table after the merge, with each sale "inserted", "replaced" or "kept"."""
+        status = F.when(F.isnull(DISPLACED_FROM), "inserted").otherwise("replaced")
+        merged = self.table.read_load(self.winners).withColumn("status", status)
+        others = self.table.read_except(self.winners).withColumn("status", F.lit("kept"))
+        return others.unionByName(merged.drop(DISPLACED_FROM)).drop(PERIOD)
 
 
 def _latest_sales(delivery: DataFrame) -> DataFrame:
@@ -32,36 +53,40 @@ def _latest_sales(delivery: DataFrame) -> DataFrame:
     return latest.withColumn(PERIOD, period_of(utc_day("ingested_at")))
 
 
-def merge_sales(delivery: DataFrame, table: VersionedTable) -> Merge:
-    """Merge each sale's latest delivered row into a table that is partitioned by ``PERIOD``.
-
-    A new sale is "inserted". A known one is "replaced", as a whole row, unless the stored row
-    landed later. New columns extend the table. Merging a delivery again leaves the same rows.
-    """
+def _winners(delivery: DataFrame, table: VersionedTable) -> DataFrame:
+    """Each sale's latest delivered row, unless the table has a later one."""
     if not table.exists():
-        table.replace(_latest_sales(delivery))
-        stored = table.read()
-        return Merge(stored.withColumn("status", F.lit("inserted")), stored.limit(0))
-
+        return _latest_sales(delivery).withColumn(DISPLACED_FROM, F.lit(None).cast("int"))
     stored = table.read()
     incoming = _latest_sales(align(delivery, stored.drop(PERIOD).schema, "The delivery"))
     # The semi join lets a small delivery filter the table before any of it is shuffled.
     known = stored.join(incoming, "sale_id", "semi").selectExpr(
-        "sale_id", "ingested_at AS stored_at", f"{PERIOD} AS stored_period"
+        "sale_id", "ingested_at AS stored_at", f"{PERIOD} AS {DISPLACED_FROM}"
     )
-    winners = materialize(
-        incoming.join(known, "sale_id", "left").where("stored_at IS NULL OR ingested_at >= stored_at")
-    )
-    touched = winners.select(F.explode(F.array(PERIOD, "stored_period")).alias(PERIOD))
-    periods = table.partitions_in(touched)
-
-    affected = table.read(partitions=periods)
-    if periods or len(incoming.columns) > len(stored.columns):
-        kept = affected.join(winners, "sale_id", "anti")
-        rows = winners.select(*incoming.columns).unionByName(kept, allowMissingColumns=True)
-        table.replace_partitions(rows, periods)
-    status = F.expr("if(stored_at IS NULL, 'inserted', 'replaced') AS status")
-    return Merge(
-        added=winners.select(*incoming.columns, status),
-        removed=affected.join(winners, "sale_id", "semi"),
+    return (
+        incoming.join(known, "sale_id", "left")
+        .where("stored_at IS NULL OR ingested_at >= stored_at")
+        .select(*incoming.columns, DISPLACED_FROM)
     )
+
+
+def _displaced_sales(table: VersionedTable, winners: Load) -> DataFrame:
+    return table.read_load(winners).select("sale_id", DISPLACED_FROM).dropna()
+
+
+def merge_sales(delivery: DataFrame, table: VersionedTable) -> Merge:
+    """Merge each sale's latest delivered row into a table that is partitioned by ``PERIOD``.
+
+    A new sale is inserted. A known one is replaced, as a whole row, unless the stored row landed
+    later. New columns extend the table. Merging a delivery again leaves the same rows.
+    """
+    winners = table.stage(_winners(delivery, table), audit=[DISPLACED_FROM])
+    loads, periods = [winners], []
+    if table.exists():
+        displaced = _displaced_sales(table, winners)
+        periods = displaced.agg(F.collect_set(DISPLACED_FROM)).first()[0]
+        if periods:
+            kept = table.read(partitions=periods).join(displaced, "sale_id", "anti")
+            loads.append(table.stage(kept))
+    table.publish(*loads, replacing=periods)
+    return Merge(table, winners, periods)

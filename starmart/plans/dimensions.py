@@ -14,11 +14,15 @@ from starmart.operators.lookup import lookup
 from starmart.operators.slices import number_rows
 from starmart.operators.star import highest_keys
 from starmart.schema import Dimension
-from starmart.sources.tables import VersionedTable
+from starmart.session import run_together
+from starmart.sources.tables import Notes, VersionedTable
 
 # When the row that gave a member its name landed. Only loads of partial input store it.
 NAMED_AT = "named_at"
 
+# The note in which a restored dimension remembers the highest key that it ever gave out.
+RETIRED_KEYS = "retired_keys_up_to"
+
 
 def current_members(silver: DataFrame, dimension: Dimension, timed: bool = False) -> DataFrame:
     """One row per non-null id in the rows, with its attribute and, if ``timed``, ``NAMED_AT``.
@@ -26,36 +30,49 @@ def current_members(silver: DataFrame, dimension: Dimension, timed: bool = False
     Of several names, the non-null one that landed last counts. The greatest one breaks a tie, and
     decides alone for a source that has no ``ingested_at``.
     """
-    rows = silver.where(F.isnotnull(dimension.natural_key))
     member, name = dimension.natural_key, dimension.attribute
+    rows = silver.where(F.isnotnull(member))
     if not dimension.renameable:
         return rows.select(member, *dimension.attributes).distinct()
     if not timed and "ingested_at" not in rows.columns:
         return rows.groupBy(member).agg(F.max(name).alias(name))
-    latest = latest_value(rows, [member], name, "ingested_at")
-    return latest.withColumnRenamed("ingested_at", NAMED_AT) if timed else latest.drop("ingested_at")
+    latest = latest_value(rows, [member], name, "ingested_at").toDF(member, name, NAMED_AT)
+    return latest if timed else latest.drop(NAMED_AT)
 
 
 def _changed_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The members that are new or would alter a stored row, with ``known`` telling which."""
+    member = dimension.natural_key
     values = [column for column in (NAMED_AT, dimension.attribute) if column in members.columns]
     if not values:
-        return members.join(stored, dimension.natural_key, "anti").withColumn("known", F.lit(False))
+        new = members.join(stored.select(member).distinct(), member, "anti")
+        return new.withColumn("known", F.lit(False))
     # Structs compare field by field, with null equal to null and below any value.
     state = F.struct(*values)
-    before = stored.groupBy(dimension.natural_key).agg(
-        F.min(state).alias("least"), F.max(state).alias("greatest")
-    )
+    before = stored.groupBy(member).agg(F.min(state).alias("least"), F.max(state).alias("greatest"))
     alters = (state != F.col("least")) | (state != F.col("greatest"))
     if NAMED_AT in values:
         alters &= F.isnull(f"greatest.{NAMED_AT}") | (state > F.col("greatest"))
     return (
-        members.join(before, dimension.natural_key, "left")
+        members.join(before, member, "left")
         .where(F.isnull("least") | alters)
         .select(*members.columns, F.isnotnull("least").alias("known"))
     )
 
 
+def _with_updates(stored: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The stored rows, with the changed values on every row of a known member."""
+    member, *values, key = stored.columns
+    if not dimension.attribute:
+        return stored
+    updates = changes.where("known").select(member, F.struct(*values).alias("update"))
+    return (
+        lookup(stored, updates, member)
+        .withColumn("update", F.coalesce("update", F.struct(*values)))
+        .select(member, "update.*", key)
+    )
+
+
 def load_dimension(
     silver: DataFrame,
     table: VersionedTable,
@@ -63,6 +80,7 @@ def load_dimension(
     *,
     keys_above: int = 0,
     partial: bool = False,
+    notes: Notes | None = None,
 ) -> int:
     """Create or upsert a dimension from silver rows and return how many members changed.
 
@@ -74,33 +92,39 @@ def load_dimension(
     """
     members = current_members(silver, dimension, timed=partial)
     member, key = dimension.natural_key, dimension.key
-    values = [column for column in members.columns if column != member]
 
     if not table.exists():
         numbered, count = number_rows(members, [member], key)
-        table.replace(numbered.withColumn(key, F.col(key) + keys_above))
+        table.replace(numbered.withColumn(key, F.col(key) + keys_above), notes)
         return count
 
-    stored = table.read().unionByName(members.limit(0), allowMissingColumns=True)
-    stored = stored.select(member, *values, key)
-    # New members sort first, so their numbers run from 1.
-    changes, count = number_rows(_changed_members(members, stored, dimension), ["known", member], key)
-    if not count:
-        return 0
-
-    last_key = max(highest_keys(stored, key)[key], keys_above)
-    added = changes.where("NOT known").select(member, *values, (F.col(key) + last_key).alias(key))
-    if values:
-        updates = changes.where("known").select(member, F.struct(*values).alias("update"))
-        stored = (
-            lookup(stored, updates, member)
-            .withColumn("update", F.coalesce("update", F.struct(*values)))
-            .select(member, "update.*", key)
-        )
-    table.replace(stored.unionByName(added))
+    stored = table.read()
+    if NAMED_AT in members.columns and NAMED_AT not in stored.columns:
+        stored = stored.withColumn(NAMED_AT, F.lit(None).cast("timestamp"))
+    stored = stored.select(*members.columns, key)
+
+    # New members sort before known ones, so their numbers run from 1.
+    changed = _changed_members(members, stored, dimension)
+    (changes, count), highest = run_together(
+        table.spark,
+        [lambda: number_rows(changed, ["known", member], key), lambda: highest_keys(stored, key)],
+    )
+    if count:
+        last_key = max(highest[key], keys_above, table.current.notes.get(RETIRED_KEYS, 0))
+        added = changes.where("NOT known").drop("known").withColumn(key, F.col(key) + last_key)
+        table.replace(_with_updates(stored, changes, dimension).unionByName(added), notes)
     return count
 
 
+def restore_dimension(table: VersionedTable, dimension: Dimension, version: int) -> None:
+    """Undo the loads after a version, without loading anything again.
+
+    The keys that they gave out are never used again, as fact rows may still bear them.
+    """
+    highest = highest_keys(table.read(), dimension.key)[dimension.key]
+    table.restore(version, {RETIRED_KEYS: max(highest, table.current.notes.get(RETIRED_KEYS, 0))})
+
+
 def compare_versions(after: DataFrame, before: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows of a dimension, each with its ``stored_key`` in an earlier version and a ``status``.
 

@@ -18,13 +18,14 @@ from starmart.operators.lookup import lookup
 from starmart.operators.stack import union_all
 from starmart.operators.star import Dimensions, with_keys
 from starmart.schema import DATE, FACT_COLUMNS, FACT_KEYS, PERIOD
-from starmart.sources.scratch import materialize
-from starmart.sources.tables import VersionedTable
+from starmart.session import run_together
+from starmart.sources.tables import Load, Notes, VersionedTable
 
 
 def with_fact_period(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the storage period to fact rows that come from elsewhere."""
-    periods = dates.select(DATE.key, period_of(DATE.natural_key).alias(PERIOD))
+    day = F.col(DATE.natural_key).try_cast("date")
+    periods = dates.select(DATE.key, period_of(day).alias(PERIOD))
     return lookup(fact, periods, DATE.key).select(*FACT_COLUMNS, or_zero(PERIOD).alias(PERIOD))
 
 
@@ -39,49 +40,46 @@ def fact_rows(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     return as_fact_rows(with_keys(silver, dimensions))
 
 
-def refresh_fact(silver: DataFrame, fact: VersionedTable, dimensions: Dimensions) -> None:
+def refresh_fact(
+    silver: DataFrame, fact: VersionedTable, dimensions: Dimensions, notes: Notes | None = None
+) -> None:
     """Rebuild the fact with one row per silver row, keeping nothing of the old one."""
-    fact.replace(fact_rows(silver, dimensions))
+    fact.replace(fact_rows(silver, dimensions), notes)
 
 
-def merge_fact(silver: DataFrame, fact: VersionedTable, dimensions: Dimensions) -> DataFrame:
-    """Merge sales into the fact on its four keys and return the rows that were merged in.
+def merge_fact(
+    silver: DataFrame, fact: VersionedTable, dimensions: Dimensions, notes: Notes | None = None
+) -> Load:
+    """Merge sales into the fact on its four keys, and return the load with the merged rows.
 
     The sales are summed per combination of keys. Each sum takes the place of all stored rows with
     those keys, null matching null, so the sales must be complete for the combinations they hold.
+    The sums are written once, where they will stay. Only quarters that both sides have are joined.
     """
-    incoming = materialize(
+    incoming = fact.stage(
         fact_rows(silver, dimensions)
         .groupBy(*FACT_KEYS, PERIOD)
         .agg(money_sum().alias("revenue"), F.sum("units_sold").alias("units_sold"))
         .withColumn("unit_price", unit_price())
         .select(*FACT_COLUMNS, PERIOD)
     )
-    if not fact.exists():
-        fact.replace(incoming)
-        return incoming
-    periods = fact.partitions_in(incoming)
-    stored = fact.read(partitions=periods)
-    kept = lookup(stored, incoming.select(*FACT_KEYS), FACT_KEYS, "anti", null_safe=True)
-    fact.replace_partitions(incoming.unionByName(kept), periods)
+    loads = [incoming]
+    shared = set(fact.partitions()) & set(incoming.partitions)
+    if shared:
+        replacing = fact.read_load(incoming, shared).select(*FACT_KEYS)
+        kept = lookup(fact.read(partitions=shared), replacing, FACT_KEYS, "anti", null_safe=True)
+        loads.append(fact.stage(kept))
+    fact.publish(*loads, replacing=shared, notes=notes)
     return incoming
 
 
-def with_merge_status(after: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Mark each row of a merged fact as "inserted", "updated" or "kept" by that merge."""
-    sides = union_all(
-        [
-            incoming.selectExpr(*FACT_KEYS, "true AS merged"),
-            before.selectExpr(*FACT_KEYS, "true AS stored"),
-        ]
-    )
-    statuses = (
-        sides.groupBy(*FACT_KEYS)
-        .agg(F.max("merged").alias("merged"), F.max("stored").alias("stored"))
-        .where("merged")
-        .selectExpr(*FACT_KEYS, "if(stored, 'updated', 'inserted') AS status")
-    )
-    return lookup(after, statuses, FACT_KEYS, null_safe=True).fillna({"status": "kept"})
+def with_merge_status(fact: VersionedTable, merged: Load) -> DataFrame:
+    """Read the fact back after a merge, with each row marked "inserted", "updated" or "kept"."""
+    before = fact.read(merged.base.number, partitions=merged.partitions)
+    stored_keys = before.select(*FACT_KEYS).distinct().withColumn("status", F.lit("updated"))
+    incoming = lookup(fact.read_load(merged), stored_keys, FACT_KEYS, null_safe=True)
+    others = fact.read_except(merged).withColumn("status", F.lit("kept"))
+    return incoming.fillna({"status": "inserted"}).unionByName(others).drop(PERIOD)
 
 
 def merge_preview(sales: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -140,10 +138,17 @@ def backfill_fact(
 
     undated = lookup(sales, dates.select(DATE.natural_key), DATE.natural_key, "anti")
     earlier = [set_aside.read().where(~in_range)] if set_aside.exists() else []
-    set_aside.replace(union_all([*earlier, undated]))
 
     periods = periods_between(first_day, last_day)
     replaced_days = date_keys_between(dates, first_day, last_day)
     kept = lookup(fact.read(partitions=periods), replaced_days, DATE.key, "anti")
     reloaded = fact_rows(sales, dimensions).where(F.isnotnull(DATE.key))
-    fact.replace_partitions(kept.unionByName(reloaded), periods)
+
+    staged, _ = run_together(
+        fact.spark,
+        [
+            lambda: fact.stage(kept.unionByName(reloaded)),
+            lambda: set_aside.replace(union_all([*earlier, undated])),
+        ],
+    )
+    fact.publish(staged, replacing=periods)

@@ -51,9 +51,10 @@ def load_history(
 ) -> None:
     """Close and open versions of a renameable dimension's members for one delivery.
 
-    Both tables are partitioned by ``PERIOD``: the history by the end of a version, so periods that
-    closed before the delivery's earliest row are neither read nor written. The result depends
-    neither on the order of deliveries nor on repeats.
+    The history is partitioned by the ``PERIOD`` in which a version ended, so periods that closed
+    before the delivery's earliest row are neither read nor written. The sightings need no
+    partitions: they are appended roughly in time order, and Parquet's statistics skip the old ones.
+    The result depends neither on the order of deliveries nor on repeats.
     """
     member, name = dimension.natural_key, dimension.attribute
     delivered = (

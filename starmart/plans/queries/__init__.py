@@ -1,5 +1,5 @@
 """Each load run on a data folder, in a sandbox warehouse, returning what it wrote.
 
 Every public function here takes ``(spark, data_dir)``. The ``sql`` folder states the same results
-in plain SQL, where surrogate keys and all, they are fixed.
+in plain SQL, surrogate keys included.
 """

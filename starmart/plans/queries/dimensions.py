@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.stack import stack
-from starmart.plans.dimensions import compare_versions, load_dimension
+from starmart.plans.dimensions import compare_versions, load_dimension, restore_dimension
 from starmart.plans.history import load_history
 from starmart.plans.key_table import load_keys
 from starmart.plans.silver import to_silver
@@ -60,17 +60,17 @@ def dim_date_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_model_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model dimension after an upsert of the raw sales, and what happened to each row."""
+    """The stored model dimension after an upsert of the raw sales, with each row's status."""
     return _upsert(Dataset(spark, data_dir), MODEL)
 
 
 def dim_branch_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored branch dimension after an upsert of the raw sales, and what happened to each row."""
+    """The stored branch dimension after an upsert of the raw sales, with each row's status."""
     return _upsert(Dataset(spark, data_dir), BRANCH)
 
 
 def dim_dealer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dealer dimension after an upsert of the raw sales, and what happened to each row."""
+    """The stored dealer dimension after an upsert of the raw sales, with each row's status."""
     return _upsert(Dataset(spark, data_dir), DEALER)
 
 
@@ -88,7 +88,7 @@ def dim_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (data.sales(), data.increment()):
         load_dimension(to_silver(delivery), table, BRANCH)
         states.append(table.current.number)
-    table.restore(states[1])
+    restore_dimension(table, BRANCH, states[1])
     states.append(table.current.number)
     versions = stack("version_number", dict(enumerate(map(table.read, states))))
     return compare_versions(versions, table.read(version=0), BRANCH).drop("status")
@@ -98,7 +98,7 @@ def dim_dealer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name each dealer has had and when, built from the raw sales and then the increment."""
     data, warehouse = Dataset(spark, data_dir), _empty_warehouse(spark)
     history = warehouse.gold_table("dim_dealer_history", PERIOD)
-    sightings = warehouse.silver_table("dealer_name_sightings", PERIOD)
+    sightings = warehouse.silver_table("dealer_name_sightings")
     for delivery in (data.sales(), data.increment()):
         load_history(delivery, history, sightings, DEALER)
     return history.read().drop(PERIOD)

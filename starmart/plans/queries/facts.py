@@ -18,10 +18,20 @@ from starmart.plans.facts import (
     with_fact_period,
     with_merge_status,
 )
-from starmart.plans.repair import rekey, repair_duplicates
+from starmart.plans.held_sales import (
+    loaded_and_held,
+    release_held,
+    resolved,
+    waiting,
+    with_waiting_for,
+)
+from starmart.plans.repair import adopt_orphans, repair_duplicates
 from starmart.plans.silver import build_silver, to_silver
+from starmart.plans.star_job import load_dimensions
 from starmart.plans.warehouse import Warehouse
-from starmart.schema import BRANCH, DATE, DEALER, FACT_KEYS, FACT_MEASURES, PERIOD
+from starmart.quality.star_audit import integrity
+from starmart.schema import BRANCH, DATE, DEALER, DIMENSIONS, FACT_KEYS, FACT_MEASURES, PERIOD
+from starmart.session import run_together
 from starmart.sources.dataset import Dataset
 from starmart.sources.scratch import scratch_path
 from starmart.sources.tables import VersionedTable
@@ -49,9 +59,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the raw sales were merged into it, and what happened to each row."""
     data = Dataset(spark, data_dir)
     fact = VersionedTable.named(spark, _with_stored_fact(data).fact.name)
-    before = fact.read()
-    incoming = merge_fact(to_silver(data.sales()), fact, data.dimensions())
-    return with_merge_status(fact.read_by_name().drop(PERIOD), before, incoming)
+    return with_merge_status(fact, merge_fact(to_silver(data.sales()), fact, data.dimensions()))
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +83,34 @@ def dim_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
     warehouse.copy_in(data.dimensions(DEALER, BRANCH, DATE), data.fact())
     warehouse.create_schemas()
-    before = warehouse.fact.read().drop(PERIOD)
-    return rekey(before, repair_duplicates(warehouse, [DEALER, BRANCH]), [DEALER, BRANCH])
+    return repair_duplicates(warehouse, [DEALER, BRANCH]).fact.drop(PERIOD)
+
+
+def dim_orphan_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrity of the stored star after every orphan key of the fact got a dimension row."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
+    warehouse.copy_in(data.dimensions(), data.fact())
+    warehouse.create_schemas()
+    adopt_orphans(warehouse, DIMENSIONS)
+    return integrity(warehouse.fact.read(), warehouse.read_dimensions())
+
+
+def held_sales_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The increment's sales, loaded or still held, after the stored dimensions have caught up.
+
+    The increment is first keyed by the stored dimensions, which lag behind. Then they take in the
+    members of the raw sales, and the held sales that waited only for those are released.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
+    warehouse.copy_in(data.dimensions())
+    warehouse.create_schemas()
+    fact, held = warehouse.fact, warehouse.silver_table("held_sales")
+    keyed = with_waiting_for(to_silver(data.increment()), warehouse.read_dimensions())
+    run_together(spark, [lambda: fact.append(resolved(keyed)), lambda: held.append(waiting(keyed))])
+
+    load_dimensions(to_silver(data.sales()), warehouse, keys_above={})
+    release_held(held, fact, warehouse.read_dimensions())
+    return loaded_and_held(fact, held)
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:

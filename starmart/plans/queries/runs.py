@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
 from starmart.operators.star import with_members
+from starmart.plans.deliveries import load_delivery
 from starmart.plans.star_job import INCREMENTAL, REBUILD, JobStopped, run_star_job, stop_after
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.star_audit import member_usage
@@ -30,7 +31,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_number in (1, 2):
         known = [table for table, existed in warehouse.set_up().items() if existed]
         existed = F.col("table_name").isin(known).alias("existed")
-        runs[run_number] = warehouse.inventory().select("table_name", existed, "row_count", "max_key")
+        inventory = warehouse.inventory()
+        runs[run_number] = inventory.select("table_name", existed, "row_count", "max_key")
     return stack("run_number", runs)
 
 
@@ -50,6 +52,14 @@ def star_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_with_members(warehouse).select(*_MEMBERS, "date_id", "revenue", "units_sold")
 
 
+def star_delivery_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact and its members after each delivery was added without reading the other again."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
+    for name in (SALES, INCREMENT):
+        load_delivery(data.as_delivered(name), warehouse, name)
+    return _fact_with_members(warehouse).select(*_MEMBERS, "date_id", *FACT_MEASURES)
+
+
 def star_scheduled_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of three scheduled runs; the increment lands between the first two."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)

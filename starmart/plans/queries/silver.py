@@ -30,8 +30,8 @@ def _delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_deliveries(spark, Dataset(spark, data_dir).path(name), NEEDED_COLUMNS)
 
 
-def _derived_last(silver: DataFrame) -> DataFrame:
-    derived = ("model_category", "unit_price")
+def _derived_last(silver: DataFrame, *more: str) -> DataFrame:
+    derived = ("model_category", "unit_price", *more)
     return silver.select(*(column for column in silver.columns if column not in derived), *derived)
 
 
@@ -63,11 +63,7 @@ def silver_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     current = Warehouse.sandbox(spark).silver_table("current_sales", PERIOD)
     merge_sales(to_silver(_delivery(spark, data_dir, SALES)), current)
     merge = merge_sales(to_silver(_delivery(spark, data_dir, INCREMENT)), current)
-    return (
-        _derived_last(current.read().drop(PERIOD))
-        .join(merge.added.select("sale_id", "status"), "sale_id", "left")
-        .fillna({"status": "kept"})
-    )
+    return _derived_last(merge.with_status(), "status")
 
 
 def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:

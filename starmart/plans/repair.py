@@ -1,15 +1,16 @@
-"""Collapsing members that earlier loads stored under several surrogate keys."""
+"""Mending what earlier loads left behind: members under several keys, and keys without a member."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup, lookup_each
-from starmart.operators.stack import stack
+from starmart.operators.stack import stack, union_all
 from starmart.operators.star import key_per_member
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import Dimension
@@ -18,6 +19,14 @@ from starmart.session import run_together
 KEY_MAP_TABLE = "removed_keys"
 
 
+@dataclass(frozen=True)
+class Repair:
+    """All keys removed so far with their survivors, and the new fact with a ``rekeyed`` flag."""
+
+    key_map: DataFrame
+    fact: DataFrame
+
+
 def _surplus_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
     lowest = key_per_member(members, dimension).withColumnRenamed(dimension.key, "surviving_key")
     return (
@@ -33,8 +42,7 @@ def _keys_of(key_map: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def rekey(fact: DataFrame, key_map: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Point fact rows at the surviving keys; ``rekeyed`` tells whether any key of a row changed."""
+def _rekey(fact: DataFrame, key_map: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     survivors = {dimension.key: f"surviving_{dimension.key}" for dimension in dimensions}
     keys = {key: F.coalesce(survivor, key) for key, survivor in survivors.items()}
     return (
@@ -44,11 +52,11 @@ def rekey(fact: DataFrame, key_map: DataFrame, dimensions: Sequence[Dimension])
     )
 
 
-def repair_duplicates(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Keep each id's row with the lowest key, and return the map of all keys removed so far.
+def repair_duplicates(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> Repair:
+    """Keep only each id's row with the lowest key, and point the fact at it.
 
-    The map is published first, then the fact, and only then do the dimensions lose rows. Wherever
-    the job stops, no fact row points at a removed key, and running it again finishes it.
+    The key map is published first, then the fact, and only then do the dimensions lose rows.
+    Wherever the job stops, no fact row points at a removed key, and running it again finishes it.
     """
     members = {dimension: warehouse.dimension(dimension).read() for dimension in dimensions}
     surplus = stack(
@@ -60,7 +68,8 @@ def repair_duplicates(warehouse: Warehouse, dimensions: Sequence[Dimension]) ->
     key_map = removed.read()
 
     fact = warehouse.fact
-    fact.replace(rekey(fact.read(), key_map, dimensions).drop("rekeyed"))
+    rekeyed = fact.stage(_rekey(fact.read(), key_map, dimensions), audit=["rekeyed"])
+    fact.publish(rekeyed, replacing=None)
 
     def drop_surplus(dimension: Dimension) -> None:
         rows = members[dimension]
@@ -68,4 +77,20 @@ def repair_duplicates(warehouse: Warehouse, dimensions: Sequence[Dimension]) ->
         warehouse.dimension(dimension).replace(survivors.select(*rows.columns))
 
     run_together(warehouse.spark, (partial(drop_surplus, dimension) for dimension in dimensions))
-    return key_map
+    return Repair(key_map, fact.read_load(rekeyed))
+
+
+def adopt_orphans(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> None:
+    """Add a dimension row without id or attribute for every fact key that leads nowhere.
+
+    A tool that joins the star with inner joins then no longer drops those sales. The fact is only
+    read, and running it again adds nothing.
+    """
+    fact = warehouse.fact.read()
+
+    def adopt(dimension: Dimension) -> None:
+        table = warehouse.dimension(dimension)
+        used = fact.select(dimension.key).dropna().distinct()
+        table.replace(union_all([table.read(), used.join(table.read(), dimension.key, "anti")]))
+
+    run_together(warehouse.spark, (partial(adopt, dimension) for dimension in dimensions))

@@ -63,6 +63,7 @@ def dimension_changes(warehouse: Warehouse, since: Mapping[str, int]) -> DataFra
 def log_run(warehouse: Warehouse, since: Mapping[str, int], run_log: VersionedTable) -> None:
     """Append one row per star table to the log, under the next run number."""
     run_number = run_log.current.notes.get(RUN_NUMBER, 0) + 1
-    fact = warehouse.fact.read().selectExpr(f"'{FACT_TABLE}' AS table_name", "count(*) AS row_count")
+    fact_size = warehouse.fact.read().selectExpr("count(*) AS row_count")
+    fact = stack("table_name", {FACT_TABLE: fact_size})
     entries = union_all([dimension_changes(warehouse, since), fact])
     run_log.append(stack(RUN_NUMBER, {run_number: entries}), notes={RUN_NUMBER: run_number})

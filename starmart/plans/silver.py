@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import names_of_true
-from starmart.functions.dates import utc_day
-from starmart.functions.sales import model_category, unit_price
+from starmart.functions.sales import model_category, unit_price, validation_rules
 from starmart.session import run_together
-from starmart.sources.bronze import align, query_folder
+from starmart.sources.bronze import query_folder
+from starmart.sources.schemas import align
 from starmart.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,9 @@ NEEDED_COLUMNS = (
     "revenue",
 )
 
+# Notes: the names of the deliveries added to a table, and the raw files it was built from whole.
 DELIVERIES = "deliveries"
+SOURCE = "source"
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
@@ -37,9 +39,9 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns({"model_category": model_category(), "unit_price": unit_price()})
 
 
-def build_silver(bronze: DataFrame, silver: VersionedTable) -> DataFrame:
+def build_silver(bronze: DataFrame, silver: VersionedTable, source: str | None = None) -> DataFrame:
     """Replace all of silver and return its rows, queried from the written folder by its path."""
-    silver.replace(to_silver(bronze), notes={DELIVERIES: []})
+    silver.replace(to_silver(bronze), notes={DELIVERIES: [], SOURCE: source})
     return query_folder(silver.spark, silver.folder())
 
 
@@ -53,25 +55,11 @@ def add_delivery(rows: DataFrame, table: VersionedTable, delivery: str) -> bool:
     loaded = state.notes.get(DELIVERIES, [])
     if delivery in loaded:
         return False
-    table.append(align(rows, state.schema, delivery), notes={DELIVERIES: [*loaded, delivery]})
+    notes = {DELIVERIES: [*loaded, delivery], SOURCE: None}
+    table.append(align(rows, state.schema, delivery), notes)
     return True
 
 
-def broken_rules() -> Column:
-    """The names of the validation rules that a raw row breaks; empty if it is fit for silver."""
-    no_id = "dealer_id IS NULL OR branch_id IS NULL OR model_id IS NULL OR date_id IS NULL"
-    return names_of_true(
-        {
-            "missing_id": F.expr(f"{no_id} OR model_id = ''"),
-            "missing_measure": F.expr("units_sold IS NULL OR revenue IS NULL"),
-            "zero_units": F.expr("units_sold = 0"),
-            "sign_mismatch": F.expr("sign(units_sold) * sign(revenue) < 0"),
-            "year_mismatch": F.expr("sale_year <> year(date_id)"),
-            "future_date": F.col("date_id") > utc_day("ingested_at"),
-        }
-    )
-
-
 def add_validated_delivery(
     bronze: DataFrame, silver: VersionedTable, quarantine: VersionedTable, delivery: str
 ) -> None:
@@ -79,7 +67,7 @@ def add_validated_delivery(
 
     If the job stops after one of the two writes, running it again makes only the other.
     """
-    checked = bronze.withColumn("reasons", broken_rules())
+    checked = bronze.withColumn("reasons", names_of_true(validation_rules()))
     accepted = to_silver(checked.where("reasons = ''").drop("reasons"))
     run_together(
         silver.spark,

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial as bind
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +12,22 @@ from starmart.operators.star import highest_keys
 from starmart.plans.dimensions import load_dimension
 from starmart.plans.facts import merge_fact, refresh_fact
 from starmart.plans.run_log import log_run
-from starmart.plans.silver import NEEDED_COLUMNS, build_silver
+from starmart.plans.silver import NEEDED_COLUMNS, SOURCE, build_silver
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE, Dimension
 from starmart.session import run_together
-from starmart.sources.bronze import read_deliveries
-from starmart.sources.tables import VersionedTable
+from starmart.sources.bronze import fingerprint, read_deliveries
+from starmart.sources.scratch import scratch_scope
+from starmart.sources.tables import Notes, VersionedTable
+
+log = logging.getLogger(__name__)
 
 REBUILD, INCREMENTAL = "0", "1"
 SILVER_STEP = "silver"
 
+# The note in which a gold table names the silver folder that it was last loaded from.
+LOADED_FROM = "loaded_from"
+
 StepListener = Callable[[str], None]
 
 
@@ -28,6 +35,11 @@ class JobStopped(Exception):
     """A job was stopped on purpose between two steps."""
 
 
+def log_step(step: str) -> None:
+    """The default listener, which only reports progress."""
+    log.info("Finished %s", step)
+
+
 def stop_after(last_step: str) -> StepListener:
     """A listener that stops the job once a step is published, for inspection or a restart drill."""
 
@@ -45,7 +57,7 @@ def keys_in_fact(warehouse: Warehouse) -> dict[str, int]:
     member would inherit another one's sales.
     """
     fact = warehouse.fact
-    return highest_keys(fact.read(), *FACT_KEYS) if fact.exists() else {}
+    return highest_keys(fact.read(), *FACT_KEYS) if fact.exists() else dict.fromkeys(FACT_KEYS, 0)
 
 
 def load_dimensions(
@@ -54,24 +66,38 @@ def load_dimensions(
     keys_above: Mapping[str, int],
     *,
     partial: bool = False,
+    notes: Notes | None = None,
     side_by_side: bool = True,
-    after_step: StepListener | None = None,
+    after_step: StepListener = log_step,
 ) -> None:
-    """Create or upsert each of the four dimensions; see ``load_dimension``."""
+    """Create or upsert each of the four dimensions; see ``load_dimension``.
+
+    ``notes`` identify the rows. A dimension that was already loaded with them is skipped.
+    """
 
     def load(dimension: Dimension) -> None:
         table, floor = warehouse.dimension(dimension), keys_above.get(dimension.key, 0)
-        load_dimension(silver, table, dimension, keys_above=floor, partial=partial)
-        if after_step:
-            after_step(dimension.table)
+        if not (notes and table.has_notes(notes)):
+            load_dimension(silver, table, dimension, keys_above=floor, partial=partial, notes=notes)
+        after_step(dimension.table)
 
     if side_by_side:
-        run_together(warehouse.spark, (bind(load, dimension) for dimension in DIMENSIONS))
+        run_together(warehouse.spark, (functools.partial(load, each) for each in DIMENSIONS))
     else:
         for dimension in DIMENSIONS:
             load(dimension)
 
 
+def _load_silver(raw: DataFrame, source: str, warehouse: Warehouse) -> DataFrame:
+    """Replace silver, unless a run over the same source wrote it and stopped before the fact."""
+    silver = warehouse.sales
+    same_source = silver.has_notes({SOURCE: source})
+    if same_source and not warehouse.fact.has_notes({LOADED_FROM: silver.folder()}):
+        log.info("Resuming the unfinished run from %s", silver.folder())
+        return silver.read()
+    return build_silver(raw, silver, source)
+
+
 def run_star_job(
     bronze: str | Sequence[str],
     warehouse: Warehouse,
@@ -80,7 +106,7 @@ def run_star_job(
     renames: Mapping[str, str] | None = None,
     run_log: VersionedTable | None = None,
     side_by_side: bool = True,
-    after_step: StepListener | None = None,
+    after_step: StepListener = log_step,
 ) -> None:
     """Load the warehouse's silver and gold locations from all raw folders in ``bronze``.
 
@@ -88,8 +114,8 @@ def run_star_job(
     depending on whether it exists. The flag decides about the fact: "0" rebuilds it with one row
     per sale, "1" merges the sales into it and keeps its other rows.
 
-    Every table changes all at once and every step can be repeated, so a job that stopped anywhere
-    is finished by running it again.
+    Every table changes all at once, so a job that stopped anywhere is finished by running it
+    again. If the raw files are still the same, the steps it had published are not repeated.
 
     Args:
         renames: The source's column names, where they differ from ``NEEDED_COLUMNS``.
@@ -100,21 +126,29 @@ def run_star_job(
     """
     if incremental_flag not in (REBUILD, INCREMENTAL):
         raise ValueError(f'incremental_flag must be "0" or "1", not {incremental_flag!r}')
-    merging = incremental_flag == INCREMENTAL
-    raw = read_deliveries(warehouse.spark, bronze, NEEDED_COLUMNS, renames)
+    spark, merging = warehouse.spark, incremental_flag == INCREMENTAL
+    # The files are listed for the fingerprint first, so it never covers one that is not read.
+    source = f"{fingerprint(spark, bronze)}, renames {sorted((renames or {}).items())}"
+    raw = read_deliveries(spark, bronze, NEEDED_COLUMNS, renames)
     warehouse.set_up()
-    before = {name: table.current.number for name, table in warehouse.star_tables().items()}
+    before = {each.table: warehouse.dimension(each).current.number for each in DIMENSIONS}
 
-    silver = build_silver(raw, warehouse.sales)
-    if after_step:
+    with scratch_scope(spark):
+        silver = _load_silver(raw, source, warehouse)
         after_step(SILVER_STEP)
 
-    keys_above = keys_in_fact(warehouse) if merging else {}
-    load_dimensions(silver, warehouse, keys_above, side_by_side=side_by_side, after_step=after_step)
-
-    load_fact = merge_fact if merging else refresh_fact
-    load_fact(silver, warehouse.fact, warehouse.read_dimensions())
-    if after_step:
+        notes = {LOADED_FROM: warehouse.sales.folder()}
+        load_dimensions(
+            silver,
+            warehouse,
+            keys_in_fact(warehouse) if merging else {},
+            notes=notes,
+            side_by_side=side_by_side,
+            after_step=after_step,
+        )
+
+        load_fact = merge_fact if merging else refresh_fact
+        load_fact(silver, warehouse.fact, warehouse.read_dimensions(), notes)
         after_step(FACT_TABLE)
     if run_log is not None:
         log_run(warehouse, before, run_log)

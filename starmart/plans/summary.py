@@ -18,6 +18,7 @@ from starmart.schema import PERIOD
 from starmart.sources.tables import VersionedTable
 
 GROUP = ("dealer_id", "sale_month")
+MEASURES = ("units_sold", "revenue")
 LEDGER_VERSION = "ledger_version"
 
 
@@ -43,14 +44,14 @@ def refresh_summary(delivery: DataFrame, summary: VersionedTable, ledger: Versio
     tables, the next one first takes the ledger back to that version.
     """
     sale_month = F.trunc("date_id", "month").alias("sale_month")
-    sales = delivery.select("sale_id", "ingested_at", "dealer_id", sale_month, "units_sold", "revenue")
+    sales = delivery.select("sale_id", "ingested_at", "dealer_id", sale_month, *MEASURES)
 
     if summary.exists():
         agreed = summary.current.notes[LEDGER_VERSION]
         if ledger.current.number != agreed:
             ledger.restore(agreed)
         merge = merge_sales(sales, ledger)
-        signed = stack("sign", {1: merge.added, -1: merge.removed})
+        signed = stack("sign", {1: merge.added(), -1: merge.removed()})
     else:
         merge_sales(sales, ledger)
         signed = stack("sign", {1: ledger.read()})
@@ -59,7 +60,7 @@ def refresh_summary(delivery: DataFrame, summary: VersionedTable, ledger: Versio
 
 
 def read_summary(summary: VersionedTable) -> DataFrame:
-    """Sales, units and revenue per dealer and month; a sum is null if none of its values is known."""
+    """Sales, units and revenue per dealer and month; a sum of only nulls is null."""
     return summary.read().selectExpr(
         *GROUP,
         "sale_count",

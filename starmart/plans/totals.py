@@ -28,7 +28,7 @@ def add_to_totals(
         table.replace(changes.where(keep), notes)
         return
     changes = materialize(changes)
-    partitions = table.partitions_in(changes)
+    partitions = changes.agg(F.collect_set(table.partition_by)).first()[0]
     group = [*keys, table.partition_by]
     sums = (
         F.sum(field.name).cast(field.dataType).alias(field.name)

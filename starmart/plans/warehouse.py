@@ -18,6 +18,9 @@ from starmart.sources import catalog, files
 from starmart.sources.scratch import scratch_path
 from starmart.sources.tables import VersionedTable
 
+# The note in which the fact remembers the highest keys it held when appends to it began.
+INHERITED_KEYS = "inherited_keys"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -98,7 +101,7 @@ class Warehouse:
 
         def copy_fact() -> None:
             target = VersionedTable(self.spark, f"{self.gold}/{FACT_TABLE}", partition_by=PERIOD)
-            target.replace(with_fact_period(fact, dimensions[DATE]))
+            target.replace(with_fact_period(fact, dimensions[DATE]), {INHERITED_KEYS: None})
 
         copies = [partial(copy_dimension, dimension) for dimension in dimensions]
         run_together(self.spark, copies if fact is None else [copy_fact, *copies])

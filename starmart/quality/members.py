@@ -12,7 +12,9 @@ from starmart.operators.star import Dimensions
 from starmart.schema import Dimension
 
 
-def _count_members(silver: DataFrame, dimensions: Iterable[Dimension], described: bool) -> DataFrame:
+def _count_members(
+    silver: DataFrame, dimensions: Iterable[Dimension], described: bool
+) -> DataFrame:
     """Rows per ``dimension`` and ``member_id`` and, if ``described``, per ``attribute``.
 
     Each dimension reads only its own columns, and ids become text after they are counted.
@@ -49,8 +51,9 @@ def load_preview(delivery: DataFrame, dimensions: Dimensions) -> DataFrame:
     status = """CASE WHEN count(stored_key) = 0 THEN 'new'
                      WHEN count(count) = 0 THEN 'absent'
                      ELSE 'known' END"""
+    delivered = _count_members(delivery, dimensions, described=False)
     return (
-        union_all([_count_members(delivery, dimensions, described=False), stack("dimension", stored)])
+        union_all([delivered, stack("dimension", stored)])
         .where("member_id IS NOT NULL")
         .groupBy("dimension", "member_id")
         .agg(

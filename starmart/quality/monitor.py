@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import utc_day
+from starmart.functions.dates import real_day, utc_day
 from starmart.functions.sales import is_late
 from starmart.operators.stack import union_all
 
 WEEKS_OF_USUAL_VOLUME = 4
 MIN_GAP_DAYS = 30
+DELAY_LIMITS = (1, 7, 30, 90)
 
 
 def daily_volume(sales: DataFrame) -> DataFrame:
@@ -22,20 +23,22 @@ def daily_volume(sales: DataFrame) -> DataFrame:
     landed = sales.withColumn("load_day", utc_day("ingested_at"))
 
     def first_seen(column: str, name: str) -> DataFrame:
-        first = landed.dropna(subset=column).groupBy(column).agg(F.min("load_day").alias("load_day"))
-        return first.selectExpr("load_day", f"1 AS {name}")
+        first = landed.dropna(subset=column).groupBy(column).agg(F.min("load_day").alias("day"))
+        return first.selectExpr("day AS load_day", f"1 AS {name}")
 
     span = landed.agg(F.sequence(F.min("load_day"), F.max("load_day")).alias("days"))
+    late = is_late().cast("int")
     parts = [
         span.selectExpr("explode(days) AS load_day"),
-        landed.select("load_day", F.lit(1).alias("row_count"), is_late().cast("int").alias("late_rows")),
+        landed.select("load_day", F.lit(1).alias("row_count"), late.alias("late_rows")),
         first_seen("sale_id", "new_sales"),
         first_seen("dealer_id", "new_dealers"),
     ]
     counts = ("row_count", "new_sales", "new_dealers", "late_rows")
     same_weekday = Window.partitionBy(F.weekday("load_day")).orderBy("load_day")
     earlier = same_weekday.rowsBetween(-WEEKS_OF_USUAL_VOLUME, -1)
-    usual = F.when(F.count("*").over(earlier) == WEEKS_OF_USUAL_VOLUME, F.avg("row_count").over(earlier))
+    all_known = F.count("*").over(earlier) == WEEKS_OF_USUAL_VOLUME
+    usual = F.when(all_known, F.avg("row_count").over(earlier))
     unusual = "row_count < usual_rows / 2 OR row_count > usual_rows * 2"
     return (
         union_all(parts)
@@ -69,3 +72,26 @@ def delivery_gaps(sales: DataFrame, min_days: int = MIN_GAP_DAYS) -> DataFrame:
         )
         .where(F.col("gap_days") >= min_days)
     )
+
+
+def landing_delays(sales: DataFrame) -> DataFrame:
+    """Per month of sale, the share of its sales that had landed 1, 7, 30 and 90 days after them.
+
+    This tells when a month can be closed, and how far back a backfill has to reach. A sale counts
+    once, from when it first landed and on the day that its latest row states.
+    """
+    delay = F.datediff("first_landed", "sold_on")
+    shares = (
+        (F.count_if(delay <= days) / F.count("*")).alias(f"share_within_{days}_days")
+        for days in DELAY_LIMITS
+    )
+    return (
+        sales.groupBy("sale_id")
+        .agg(
+            real_day(F.max_by("date_id", F.struct("ingested_at", "date_id"))).alias("sold_on"),
+            utc_day(F.min("ingested_at")).alias("first_landed"),
+        )
+        .where("sold_on IS NOT NULL")
+        .groupBy(F.trunc("sold_on", "month").alias("sale_month"))
+        .agg(F.count("*").alias("sale_count"), *shares, F.max(delay).alias("longest_delay_days"))
+    )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.text import DECIMAL, parse, present
-from starmart.operators.lookup import frequent_hashes, has_hash_in
 from starmart.operators.stack import labels, union_all
 
 LIKELY_PERCENT = 95
@@ -119,16 +118,21 @@ def infer_types(rows: DataFrame) -> DataFrame:
     )
 
 
-def hot_values(rows: DataFrame, columns: Mapping[str, str], percent: float = HOT_PERCENT) -> DataFrame:
+def hot_values(
+    rows: DataFrame, columns: Mapping[str, str], percent: float = HOT_PERCENT
+) -> DataFrame:
     """The values, null among them, that stand on at least ``percent`` of the rows.
 
     ``columns`` maps a label to each column to look at. A sketch of fixed size names the few values
     that can qualify, and a second pass counts only those, so next to nothing is shuffled.
     """
-    candidates = frequent_hashes(rows, [[column] for column in columns.values()], percent / 200)
+    hashed = rows.select(*(F.xxhash64(column).alias(label) for label, column in columns.items()))
+    # The sketch has 200 / percent counters, and misses no value on half the wanted share of rows.
+    candidates = hashed.freqItems(hashed.columns, support=percent / 200).first()
+    total = F.lit(rows.count()).cast("bigint")
     entries = (
         F.when(
-            has_hash_in([column], hashes),
+            F.xxhash64(column).isin(hashes),
             F.struct(F.lit(label).alias("label"), F.col(column).cast("string").alias("value")),
         )
         for (label, column), hashes in zip(columns.items(), candidates)
@@ -137,22 +141,21 @@ def hot_values(rows: DataFrame, columns: Mapping[str, str], percent: float = HOT
         rows.select(F.inline(F.array(*entries)))
         .where("label IS NOT NULL")
         .groupBy("label", "value")
-        .agg(F.count("*").alias("row_count"), F.lit(rows.count()).cast("bigint").alias("total_rows"))
+        .agg(F.count("*").alias("row_count"), total.alias("total_rows"))
         .where(f"100 * row_count >= {percent} * total_rows")
     )
 
 
-def mix_drift(base: DataFrame, new: DataFrame) -> DataFrame:
-    """How often each value of each column occurs in two frames, and how far the mixes are apart.
+def mix_drift(base: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How often each value of each feature occurs in two frames, and how far the mixes are apart.
 
     The distance is the population stability index, with one row added to every count so that a
     value on one side only does not make it infinite.
     """
-    features = base.columns
     as_text = [f"CAST({feature} AS string) AS {feature}" for feature in features]
     both = base.selectExpr("false AS is_new", *as_text).union(new.selectExpr("true", *as_text))
     counts = (
-        both.unpivot("is_new", features, "feature", "feature_value")
+        both.unpivot("is_new", list(features), "feature", "feature_value")
         .groupBy("feature", "feature_value")
         .agg(F.expr("count_if(NOT is_new) AS base_rows"), F.expr("count_if(is_new) AS new_rows"))
     )
@@ -160,5 +163,6 @@ def mix_drift(base: DataFrame, new: DataFrame) -> DataFrame:
     # the index needs no totals beforehand.
     mean_log_ratio = "sum(({0} + 1) * ln((new_rows + 1) / (base_rows + 1))) / sum({0} + 1)"
     index = f"{mean_log_ratio.format('new_rows')} - {mean_log_ratio.format('base_rows')}"
-    one_per_feature = counts.groupBy("feature").agg(F.expr(f"greatest({index}, 0) AS stability_index"))
+    stability = F.expr(f"greatest({index}, 0) AS stability_index")
+    one_per_feature = counts.groupBy("feature").agg(stability)
     return counts.join(F.broadcast(one_per_feature), "feature")

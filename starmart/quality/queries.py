@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.stack import stack
 from starmart.plans.silver import to_silver
-from starmart.quality import members, monitor, profile, sales_checks, star_audit
+from starmart.quality import gate, members, monitor, profile, sales_checks, star_audit
 from starmart.schema import BRANCH, DATE, DEALER, DIMENSIONS
 from starmart.session import run_together
 from starmart.sources.dataset import INCREMENT, SALES, UNTYPED, Dataset
@@ -45,8 +45,14 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def increment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the increment's mix of categories, channels and order sizes is from the history's."""
     data = Dataset(spark, data_dir)
-    base, new = (to_silver(rows).select(*DRIFT_FEATURES) for rows in (data.sales(), data.increment()))
-    return profile.mix_drift(base, new)
+    return profile.mix_drift(to_silver(data.sales()), to_silver(data.increment()), DRIFT_FEATURES)
+
+
+def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery has few enough rows that break each validation rule to be loaded."""
+    data = Dataset(spark, data_dir)
+    deliveries = {SALES: data.sales(), INCREMENT: data.increment()}
+    return stack("delivery", {name: gate.check_limits(rows) for name, rows in deliveries.items()})
 
 
 def distinct_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +98,11 @@ def dealer_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.delivery_gaps(Dataset(spark, data_dir).all_sales())
 
 
+def sales_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each month's sales landed, to decide when a month is complete."""
+    return monitor.landing_delays(Dataset(spark, data_dir).all_sales())
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows priced over four times above or below their model's median."""
     return sales_checks.price_outliers(Dataset(spark, data_dir).sales())

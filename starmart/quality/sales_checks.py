@@ -38,7 +38,7 @@ def sample_per_dealer(sales: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int =
     current = latest_rows(
         sales.select("sale_id", "ingested_at", "dealer_id", "revenue"), "sale_id", "ingested_at"
     )
-    lots = current.selectExpr("sale_id", "dealer_id", "revenue", f"xxhash64({seed}, sale_id) AS lot")
+    lots = current.drop("ingested_at").withColumn("lot", F.xxhash64(F.lit(seed), "sale_id"))
     ranked = over_slices(
         cut_into_slices(lots, ["dealer_id", "lot"]),
         ["dealer_id"],

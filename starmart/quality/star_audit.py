@@ -13,10 +13,12 @@ from starmart.schema import DATE, FACT_KEYS
 
 
 def _key_usage(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Every key of each dimension or of the fact: whether it is stored, and how the fact uses it."""
+    """Every key of a dimension or of the fact: whether it is stored, and how the fact uses it."""
     stored = {
         dimension.name: members.selectExpr(
-            f"{dimension.key} AS key", f"string({dimension.natural_key}) AS member_id", "true AS stored"
+            f"{dimension.key} AS key",
+            f"string({dimension.natural_key}) AS member_id",
+            "true AS stored",
         )
         for dimension, members in dimensions.items()
     }

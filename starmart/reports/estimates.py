@@ -20,13 +20,14 @@ QUANTILE_ACCURACY = 2000
 
 def monthly_sketches(sales: DataFrame) -> DataFrame:
     """Per month and category, the row count and a sketch of the sale, dealer and branch ids."""
+    month = F.trunc("date_id", "month").alias("month")
+    sketches = (
+        F.hll_sketch_agg(f"{name}_id", SKETCH_BITS).alias(f"{name}_sketch") for name in COUNTED
+    )
     return (
         sales.where("date_id IS NOT NULL")
-        .groupBy(F.trunc("date_id", "month").alias("month"), model_category().alias("model_category"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.hll_sketch_agg(f"{name}_id", SKETCH_BITS).alias(f"{name}_sketch") for name in COUNTED),
-        )
+        .groupBy(month, model_category().alias("model_category"))
+        .agg(F.count("*").alias("row_count"), *sketches)
     )
 
 
@@ -50,9 +51,10 @@ def active_members(sketches: DataFrame) -> DataFrame:
 def price_quantiles(sales: DataFrame) -> DataFrame:
     """Estimated quantiles of the unit price per category and stated year."""
     estimates = F.percentile_approx(unit_price(), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    named = (F.col("prices")[place].alias(name) for place, name in enumerate(QUANTILES))
     return (
         sales.where(is_priced())
         .groupBy(model_category().alias("model_category"), "sale_year")
         .agg(F.count("*").alias("row_count"), estimates.alias("prices"))
-        .selectExpr("* EXCEPT (prices)", *(f"prices[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+        .select("model_category", "sale_year", "row_count", *named)
     )

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import or_zero
 from starmart.functions.dates import month_number, real_day
-from starmart.functions.sales import MONEY_TOTAL, is_priced, model_category, money_sum
+from starmart.functions.sales import (
+    MONEY_TOTAL,
+    is_priced,
+    model_category,
+    money_sum,
+    totals_or_zero,
+)
 from starmart.operators.as_of import with_value_as_of
 from starmart.operators.baskets import pair_counts
 
@@ -44,7 +50,7 @@ def year_over_year(sales: DataFrame) -> DataFrame:
     return (
         sales.where("branch_id IS NOT NULL AND sale_year IS NOT NULL")
         .groupBy("branch_id", "sale_year")
-        .agg(or_zero(F.sum("units_sold")).alias("units_sold"), or_zero(money_sum()).alias("revenue"))
+        .agg(*totals_or_zero())
         .withColumns(prior)
         .selectExpr("*", f"if(prior_revenue > 0, {growth}, NULL) AS revenue_growth")
     )
@@ -89,16 +95,19 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 def price_volume_split(sales: DataFrame, prior_year: int, year: int) -> DataFrame:
     """Each category's change in revenue, split into volume, price, new and dropped models."""
-    sums = (
-        F.expr(f"sum({measure}) FILTER (WHERE sale_year = {stated:d}) AS {name}_{age}")
-        for name, measure in (("revenue", "revenue"), ("units", "units_sold"))
-        for age, stated in (("then", prior_year), ("now", year))
-    )
     per_model = (
-        sales.where(is_priced() & F.isnotnull("model_id") & F.col("sale_year").isin(prior_year, year))
+        sales.where(is_priced() & F.isnotnull("model_id"))
+        .where(F.col("sale_year").isin(prior_year, year))
+        .withColumn("is_prior", F.col("sale_year") == prior_year)
         .groupBy("model_id")
-        .agg(*sums)
-        .selectExpr("*", *(f"double(revenue_{age}) / units_{age} AS price_{age}" for age in ("then", "now")))
+        .agg(
+            F.expr("sum(revenue) FILTER (WHERE is_prior) AS revenue_then"),
+            F.expr("sum(units_sold) FILTER (WHERE is_prior) AS units_then"),
+            F.expr("sum(revenue) FILTER (WHERE NOT is_prior) AS revenue_now"),
+            F.expr("sum(units_sold) FILTER (WHERE NOT is_prior) AS units_now"),
+        )
+        .withColumn("price_then", F.expr("double(revenue_then) / units_then"))
+        .withColumn("price_now", F.expr("double(revenue_now) / units_now"))
     )
     parts = {
         "prior_revenue": money_sum("revenue_then"),
@@ -114,7 +123,7 @@ def price_volume_split(sales: DataFrame, prior_year: int, year: int) -> DataFram
 
 
 def sold_together(sales: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
-    """Pairs of models that branches sell in the same month, and how much more often than by chance."""
+    """Pairs of models that a branch sells in one month, and how much more often than by chance."""
     sold = (
         sales.where("units_sold > 0")
         .select("branch_id", F.trunc("date_id", "month").alias("sale_month"), "model_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import or_zero
-from starmart.functions.sales import money_sum
+from starmart.functions.sales import money_sum, totals_or_zero
 from starmart.operators.slices import cumulate
 from starmart.operators.stack import union_all
 from starmart.operators.star import Dimensions, with_members
@@ -33,6 +33,7 @@ def sales_cube(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Totals for every subset of year, category and dealer; ``rolled_up`` flags those left out."""
     sums = (F.sum("units_sold").alias("units_sold"), money_sum().alias("revenue"))
     axes = ("calendar_year", "model_category", "dealer_id")
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
     # The cube copies each row eight times, so it is given the finest totals, not the fact.
     return (
         _described(fact, dimensions, MODEL, DATE)
@@ -40,7 +41,7 @@ def sales_cube(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         .agg(F.count("*").alias("row_count"), *sums)
         .join(dimensions[DEALER], DEALER.key, "left")
         .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("row_count").alias("row_count"), *sums)
+        .agg(rolled_up, F.sum("row_count").alias("row_count"), *sums)
         .select("rolled_up", *axes, "row_count", "units_sold", "revenue")
     )
 
@@ -54,7 +55,7 @@ def top_models(fact: DataFrame, dimensions: Dimensions, places: int = TOP_MODELS
         _described(fact, dimensions, BRANCH, MODEL, DATE)
         .where("branch_id IS NOT NULL AND model_id IS NOT NULL AND date_id IS NOT NULL")
         .groupBy("branch_id", F.year("date_id").alias("calendar_year"), "model_id")
-        .agg(or_zero(F.sum("units_sold")).alias("units_sold"), or_zero(money_sum()).alias("revenue"))
+        .agg(*totals_or_zero())
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("branch_id", "calendar_year", "place", "model_id", "units_sold", "revenue")
@@ -117,16 +118,13 @@ def sales_calendar(
     fact: DataFrame, dimensions: Dimensions, first_day: date, last_day: date
 ) -> DataFrame:
     """Every day of a range and every other stored day, with date attributes and its sales."""
-    sums = (
-        or_zero(F.sum("units_sold")).alias("units_sold"),
-        or_zero(money_sum()).alias("revenue"),
-    )
+    sums = totals_or_zero()
     per_key = fact.groupBy(DATE.key).agg(F.count("*").alias("fact_rows"), *sums)
     stored_days = dimensions[DATE].where("date_id IS NOT NULL").join(per_key, DATE.key, "left")
     offsets = fact.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    all_days = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_id"))
+    every_day = F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_id")
     return (
-        union_all([stored_days, all_days])
+        union_all([stored_days, offsets.select(every_day)])
         .groupBy("date_id")
         .agg(F.min(DATE.key).alias(DATE.key), or_zero(F.sum("fact_rows")).alias("fact_rows"), *sums)
         .selectExpr(

@@ -1,56 +1,19 @@
-"""Reading raw deliveries and checking their shape before anything is loaded."""
+"""Reading raw deliveries, with their shape checked before anything is loaded."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, NullType, StructType
 
-# Types from narrow to wide: a value fits every later type of its line.
-_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+from starmart.sources.schemas import align, require_columns
 
 
-class SchemaError(ValueError):
-    """A delivery lacks a column or holds it with a type that would lose values."""
-
-
-def require_columns(rows: DataFrame, needed: Iterable[str], source: str) -> None:
-    missing = [column for column in needed if column not in rows.columns]
-    if missing:
-        raise SchemaError(f"{source} lacks the columns {missing}; it has {rows.columns}")
-
-
-def _fits(found: DataType, known: DataType) -> bool:
-    if isinstance(found, DecimalType) and isinstance(known, DecimalType):
-        whole_digits_fit = found.precision - found.scale <= known.precision - known.scale
-        return whole_digits_fit and found.scale <= known.scale
-    narrow, wide = found.simpleString(), known.simpleString()
-    widens = any(narrow in line and wide in line[line.index(narrow) :] for line in _WIDENINGS)
-    return narrow == wide or widens or isinstance(found, NullType)
-
-
-def align(rows: DataFrame, known: StructType, source: str) -> DataFrame:
-    """Give rows the known columns, by name and with the known types, followed by their new ones.
-
-    A known column that is absent becomes null. One whose values might not fit is refused.
-    """
-    found = {field.name: field.dataType for field in rows.schema}
-    clashes = [
-        f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
-        for field in known
-        if field.name in found and not _fits(found[field.name], field.dataType)
-    ]
-    if clashes:
-        raise SchemaError(f"{source} has incompatible types: {'; '.join(clashes)}")
-    conversions = {
-        field.name: (rows[field.name] if field.name in found else F.lit(None)).cast(field.dataType)
-        for field in known
-        if found.get(field.name) != field.dataType
-    }
-    added = [column for column in found if column not in known.names]
-    return rows.withColumns(conversions).select(*known.names, *added)
+def _as_list(paths: str | Sequence[str]) -> list[str]:
+    if not paths:
+        raise ValueError("No delivery to read")
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
 def read_deliveries(
@@ -64,21 +27,33 @@ def read_deliveries(
     ``renames`` maps a source's column names to the ones used here. Every folder must then have
     the ``needed`` columns.
     """
-    combined = None
-    for path in [paths] if isinstance(paths, str) else paths:
+
+    def read(path: str) -> DataFrame:
         rows = spark.read.option("mergeSchema", True).parquet(path)
         if renames:
             rows = rows.withColumnsRenamed(dict(renames))
-        require_columns(rows, needed, path)
-        if combined is not None:
-            rows = align(rows, combined.schema, path)
-            rows = combined.unionByName(rows, allowMissingColumns=True)
-        combined = rows
-    if combined is None:
-        raise ValueError("No delivery to read")
+        require_columns(rows.schema, needed, path)
+        return rows
+
+    first, *others = _as_list(paths)
+    combined = read(first)
+    for path in others:
+        rows = align(read(path), combined.schema, path)
+        combined = combined.unionByName(rows, allowMissingColumns=True)
     return combined
 
 
+def fingerprint(spark: SparkSession, paths: str | Sequence[str]) -> str:
+    """A text that changes when a file of the raw folders is added, removed or written again.
+
+    It is made from the files' names, sizes and times. Their content is not read.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    count, checksum = reader.load(_as_list(paths)).agg(F.count("*"), digest).first()
+    return f"{count} files, checksum {checksum}"
+
+
 def query_folder(spark: SparkSession, path: str) -> DataFrame:
     """Query a Parquet folder in SQL by its path, with no table registered."""
     return spark.sql(f"SELECT * FROM parquet.`{path.replace('`', '``')}`")

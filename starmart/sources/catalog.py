@@ -1,4 +1,7 @@
-"""Catalog names for published folders. Each name moves to a new version in one statement."""
+"""Catalog names for published folders. Each name moves to a new version in one statement.
+
+A name carries ``owner`` properties, so that one which belongs to another table is never moved.
+"""
 
 from __future__ import annotations
 
@@ -26,11 +29,19 @@ def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
+def _is_registered(spark: SparkSession, name: str, owner: Mapping[str, str]) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    if not owner.items() <= properties_of(spark, name).items():
+        raise ValueError(f"The name {name} is taken by another table")
+    return True
+
+
 def point_at_folder(
-    spark: SparkSession, name: str, schema: StructType, folder: str, properties: Mapping[str, str]
+    spark: SparkSession, name: str, schema: StructType, folder: str, owner: Mapping[str, str]
 ) -> None:
     """Make ``name`` an external Parquet table on ``folder``."""
-    if spark.catalog.tableExists(name):
+    if _is_registered(spark, name, owner):
         if spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
             return
@@ -38,7 +49,7 @@ def point_at_folder(
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-        f"LOCATION {_text(folder)} {_properties(properties)}"
+        f"LOCATION {_text(folder)} {_properties(owner)}"
     )
 
 
@@ -49,14 +60,14 @@ def point_at_partitions(
     root: str,
     levels: Sequence[str],
     partitions: Sequence[Sequence[str]],
-    properties: Mapping[str, str],
+    owner: Mapping[str, str],
 ) -> None:
     """Make ``name`` show the given partitions, each a value per folder level below ``root``.
 
     A catalog cannot swap several partitions at once. So they are added to an external table that
     keeps the old ones too, and ``name`` is a view that picks the current ones out of it.
     """
-    visible = ", ".join(f"`{column}`" for column in schema.names)
+    registered = _is_registered(spark, name, owner)
     hidden = "".join(f", {level} string" for level in levels if level not in schema.names)
     layout = (
         f"({schema.toDDL()}{hidden}) USING parquet "
@@ -66,7 +77,7 @@ def point_at_partitions(
     all_files = f"{name}_files_{zlib.crc32(layout.encode()):08x}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {all_files} {layout}")
 
-    current = "false"
+    is_current = "false"
     if partitions:
         specs = (
             ", ".join(f"{level} = {_text(value)}" for level, value in zip(levels, values))
@@ -75,10 +86,11 @@ def point_at_partitions(
         added = " ".join(f"PARTITION ({spec})" for spec in specs)
         spark.sql(f"ALTER TABLE {all_files} ADD IF NOT EXISTS {added}")
         wanted = ", ".join(_text("/".join(values)) for values in partitions)
-        current = f"concat_ws('/', {', '.join(levels)}) IN ({wanted})"
+        is_current = f"concat_ws('/', {', '.join(levels)}) IN ({wanted})"
 
-    query = f"SELECT {visible} FROM {all_files} WHERE {current}"
-    if spark.catalog.tableExists(name):
+    visible = ", ".join(f"`{column}`" for column in schema.names)
+    query = f"SELECT {visible} FROM {all_files} WHERE {is_current}"
+    if registered:
         spark.sql(f"ALTER VIEW {name} AS {query}")
     else:
-        spark.sql(f"CREATE VIEW {name} {_properties(properties)} AS {query}")
+        spark.sql(f"CREATE VIEW {name} {_properties(owner)} AS {query}")

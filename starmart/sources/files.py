@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -41,23 +43,43 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    system, target = _locate(spark, path)
+    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(f"{path} was written by someone else")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replace an existing one."""
-    system, target = _locate(spark, path)
-    draft = target.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, target = _locate(spark, draft)
+    stream = system.create(target, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{path} was written by someone else")
+    put_in_place(spark, draft, path)
+
 
+def _make_fresh_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
+    system, folder = _locate(spark, f"{parent}/starmart-{uuid4().hex}")
+    system.mkdirs(folder)
+    return system, folder
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name in ``parent`` that is removed when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid4().hex}"
-    system, target = _locate(spark, folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return folder
+    system, own_folder = _make_fresh_folder(spark, parent)
+    system.deleteOnExit(own_folder)
+    return own_folder.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name in ``parent`` that is removed when the block ends."""
+    system, own_folder = _make_fresh_folder(spark, parent)
+    try:
+        yield own_folder.toString()
+    finally:
+        system.delete(own_folder, True)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,9 @@ from starmart.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+# This application's own folder inside each shared folder it has used.
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,12 +29,30 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = files.new_temporary_folder(spark, shared, "starmart")
-    return f"{_own_folders[shared]}/{purpose}-{uuid4().hex[:12]}"
+    if shared not in _application_folders:
+        _application_folders[shared] = files.folder_until_exit(spark, shared)
+    return _application_folders[shared]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of a piece of work when it ends, so that a stream does not fill it.
+
+    Rows that were materialized inside the block cannot be read after it.
+    """
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage. It lasts to the end of its scope or of the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

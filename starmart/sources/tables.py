@@ -15,8 +15,8 @@ Nothing is overwritten or deleted. A table has one writer at a time and any numb
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+import logging
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.sources import catalog, files
+from starmart.sources.schemas import require_columns, require_fit
+
+log = logging.getLogger(__name__)
 
 LOAD = "load"
 ROOT_PROPERTY = "starmart.root"
@@ -51,10 +54,33 @@ class Version:
 _NO_VERSION = Version(-1, StructType(), [], {})
 
 
-def _partition_of(folder: str) -> str:
+@dataclass(frozen=True)
+class Load:
+    """Rows that were written on top of version ``base``. Nobody sees them until they are published.
+
+    The ``audit`` columns say what the load did to a row. They can be read from the load's files
+    but do not become columns of the table.
+    """
+
+    base: Version
+    schema: StructType
+    folders: list[str]
+    audit: Sequence[str]
+
+    @property
+    def partitions(self) -> list[int]:
+        return _partitions_of(self.folders)
+
+
+def value_of(folder: str) -> str:
+    """What follows the last equals sign in a folder's path."""
     return folder.rpartition("=")[2]
 
 
+def _partitions_of(folders: Iterable[str]) -> list[int]:
+    return sorted({int(value_of(folder)) for folder in folders})
+
+
 class VersionedTable:
     """A Parquet table at ``root``, split by an integer column and named in the catalog if asked."""
 
@@ -93,6 +119,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current is not _NO_VERSION
 
+    def has_notes(self, notes: Notes) -> bool:
+        """Whether a load with these notes has been published, and none since has changed them."""
+        return notes.items() <= self.current.notes.items()
+
     def version(self, number: int) -> Version:
         path = self._version_path(number)
         if not files.exists(self.spark, path):
@@ -101,6 +131,17 @@ class VersionedTable:
         schema = StructType.fromJson(saved["schema"])
         return Version(number, schema, saved["folders"], saved["notes"])
 
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows."""
+        return _partitions_of(self.current.folders)
+
+    def folder(self) -> str:
+        """The plain Parquet folder that holds the whole table after a ``replace``."""
+        loads = {folder.partition("/")[0] for folder in self.current.folders}
+        if len(loads) != 1:
+            raise ValueError(f"{self.root} is spread over {len(loads)} folders; use read()")
+        return f"{self.root}/{loads.pop()}"
+
     def read(
         self, version: int | None = None, *, partitions: Collection[int] | None = None
     ) -> DataFrame:
@@ -108,130 +149,125 @@ class VersionedTable:
         state = self.current if version is None else self.version(version)
         if state is _NO_VERSION:
             raise FileNotFoundError(f"Nothing has been loaded into {self.root}")
-        folders = state.folders if partitions is None else self._folders_of(state, partitions)
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in state.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(state.schema).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).drop(LOAD)
+        return self._scan(state.schema, self._within(state.folders, partitions))
 
     def read_by_name(self) -> DataFrame:
         """The rows that the catalog shows to other users."""
         return self.spark.table(self.name)
 
-    def folder(self) -> str:
-        """The plain Parquet folder that holds the whole table after a ``replace``."""
-        loads = {folder.partition("/")[0] for folder in self.current.folders}
-        if len(loads) != 1:
-            raise ValueError(f"{self.root} is spread over {len(loads)} folders; use read()")
-        return f"{self.root}/{loads.pop()}"
+    def read_load(self, load: Load, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of one load, published or not, with its audit columns."""
+        return self._scan(load.schema, self._within(load.folders, partitions))
 
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted({int(_partition_of(folder)) for folder in self.current.folders})
+    def read_except(self, load: Load) -> DataFrame:
+        """The current rows that did not come with the given load."""
+        state = self.current
+        return self._scan(state.schema, sorted(set(state.folders) - set(load.folders)))
+
+    def stage(self, rows: DataFrame, audit: Sequence[str] = ()) -> Load:
+        """Write rows to a fresh folder of the table without changing what it shows."""
+        base, column = self.current, self.partition_by
+        load = f"{LOAD}={base.number + 1}-{uuid4().hex[:8]}"
+        path = f"{self.root}/{load}"
+        if column:
+            # Rebalancing gathers each partition into full-sized files and splits the large ones.
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+            names = files.list_names(self.spark, path)
+            folders = [f"{load}/{name}" for name in names if name.startswith(f"{column}=")]
+        else:
+            rows.write.parquet(path)
+            folders = [load]
+        return Load(base, rows.schema.toNullable(), folders, audit)
 
-    def partitions_in(self, rows: DataFrame) -> list[int]:
-        """The partitions of this table that the rows belong to."""
-        return rows.agg(F.collect_set(self.partition_by)).first()[0]
+    def publish(
+        self, *loads: Load, replacing: Collection[int] | None, notes: Notes | None = None
+    ) -> None:
+        """Show staged loads, in the place of the ``replacing`` partitions or, if None, of all rows.
+
+        The table takes the first load's columns, which the rows that stay must fit into. Fails if
+        the table has changed since that load was staged.
+        """
+        first = loads[0]
+        base = first.base
+        schema = StructType([field for field in first.schema if field.name not in first.audit])
+        kept = self._kept(base, replacing, schema)
+        folders = kept + [folder for load in loads for folder in load.folders]
+        if self.name and not self.partition_by and len(folders) > 1:
+            raise ValueError(f"{self.name} points at one folder and can only be replaced whole")
+        self._commit(Version(base.number + 1, schema, folders, {**base.notes, **(notes or {})}))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._load(rows, [], notes)
+        self.publish(self.stage(rows), replacing=None, notes=notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows without rewriting any. They must have every column that the table has."""
-        self._load(rows, self.current.folders, notes)
+        self.replace_partitions(rows, (), notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[int], notes: Notes | None = None
     ) -> None:
         """Put the rows in the place of the given partitions and leave all others unwritten."""
-        state = self.current
-        replaced = set(self._folders_of(state, partitions))
-        self._load(rows, [folder for folder in state.folders if folder not in replaced], notes)
+        # Rows that cannot be published are refused before they are written.
+        self._kept(self.current, partitions, rows.schema)
+        self.publish(self.stage(rows), replacing=partitions, notes=notes)
 
-    def restore(self, number: int) -> None:
+    def restore(self, number: int, notes: Notes | None = None) -> None:
         """Publish an earlier version again, as a new one. No rows are read or written."""
         earlier = self.version(number)
-        self._publish(self.current.number + 1, earlier.schema, earlier.folders, earlier.notes)
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite what appends have spread over more than ``max_folders`` folders."""
-        folders = self.current.folders
-        if not self.partition_by:
-            if len(folders) > max_folders:
-                self.replace(self.read())
-            return
-        spread = Counter(map(_partition_of, folders))
-        crowded = [int(partition) for partition, count in spread.items() if count > max_folders]
-        if crowded:
-            self.replace_partitions(self.read(partitions=crowded), crowded)
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The load folders that the last versions do not need, for a retention job to remove.
-
-        Loads newer than the current version are left out, as they may still be running.
-        """
-        last = self.current.number
-        kept = map(self.version, range(max(last - max(keep_versions, 1) + 1, 0), last + 1))
-        used = {folder.partition("/")[0] for version in kept for folder in version.folders}
-        return [
-            f"{self.root}/{name}"
-            for name in files.list_names(self.spark, self.root)
-            if name.startswith(f"{LOAD}=")
-            and name not in used
-            and int(_partition_of(name).partition("-")[0]) <= last
-        ]
+        notes = {**earlier.notes, **(notes or {})}
+        self._commit(Version(self.current.number + 1, earlier.schema, earlier.folders, notes))
 
     def register(self) -> None:
         """Point the table's catalog name at its current version."""
-        spark, state = self.spark, self.current
-        if spark.catalog.tableExists(self.name):
-            if catalog.properties_of(spark, self.name).get(ROOT_PROPERTY) != self.root:
-                raise ValueError(f"The name {self.name} is taken by a table outside {self.root}")
-        properties = {ROOT_PROPERTY: self.root, PARTITION_PROPERTY: self.partition_by or ""}
-        if not self.partition_by:
-            catalog.point_at_folder(spark, self.name, state.schema, self.folder(), properties)
-            return
-        levels = [LOAD, self.partition_by]
-        partitions = [[*map(_partition_of, folder.split("/"))] for folder in state.folders]
-        catalog.point_at_partitions(
-            spark, self.name, state.schema, self.root, levels, partitions, properties
-        )
+        state = self.current
+        owner = {ROOT_PROPERTY: self.root, PARTITION_PROPERTY: self.partition_by or ""}
+        if self.partition_by:
+            levels = [LOAD, self.partition_by]
+            partitions = [[*map(value_of, folder.split("/"))] for folder in state.folders]
+            catalog.point_at_partitions(
+                self.spark, self.name, state.schema, self.root, levels, partitions, owner
+            )
+        else:
+            catalog.point_at_folder(self.spark, self.name, state.schema, self.folder(), owner)
 
     def _version_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number}.json"
 
-    def _folders_of(self, state: Version, partitions: Iterable[int]) -> list[str]:
-        if not self.partition_by:
+    def _within(self, folders: list[str], partitions: Collection[int] | None) -> list[str]:
+        if partitions is None:
+            return folders
+        if partitions and not self.partition_by:
             raise ValueError(f"{self.root} is not partitioned")
         wanted = set(map(str, partitions))
-        return [folder for folder in state.folders if _partition_of(folder) in wanted]
+        return [folder for folder in folders if value_of(folder) in wanted]
+
+    def _kept(
+        self, base: Version, replacing: Collection[int] | None, schema: StructType
+    ) -> list[str]:
+        """The folders that stay in the table, which must be readable with its new schema."""
+        replaced = set(self._within(base.folders, replacing))
+        kept = [folder for folder in base.folders if folder not in replaced]
+        if kept:
+            require_columns(schema, base.schema.names, f"The load into {self.root}")
+            require_fit(base.schema, schema, self.root)
+        return kept
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).drop(LOAD)
 
-    def _load(self, rows: DataFrame, kept: list[str], notes: Notes | None) -> None:
-        before = self.current
-        if kept and (lost := set(before.schema.names) - set(rows.columns)):
-            raise ValueError(f"The new rows lack columns of {self.root}: {sorted(lost)}")
-        if kept and self.name and not self.partition_by:
-            raise ValueError(f"{self.name} points at one folder and can only be replaced whole")
-        number = before.number + 1
-        written = self._write(rows, f"{LOAD}={number}-{uuid4().hex[:8]}")
-        notes = {**before.notes, **(notes or {})}
-        self._publish(number, rows.schema.toNullable(), kept + written, notes)
-
-    def _write(self, rows: DataFrame, load: str) -> list[str]:
-        path, column = f"{self.root}/{load}", self.partition_by
-        if not column:
-            rows.write.parquet(path)
-            return [load]
-        # Rebalancing gathers each partition into full-sized files and splits the large ones.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-        names = files.list_names(self.spark, path)
-        return [f"{load}/{name}" for name in names if name.startswith(f"{column}=")]
-
-    def _publish(self, number: int, schema: StructType, folders: list[str], notes: Notes) -> None:
-        saved = {"schema": schema.jsonValue(), "folders": folders, "notes": notes}
-        files.create_text(self.spark, self._version_path(number), json.dumps(saved))
-        self._seen = Version(number, schema, folders, notes)
+    def _commit(self, version: Version) -> None:
+        saved = {
+            "schema": version.schema.jsonValue(),
+            "folders": version.folders,
+            "notes": version.notes,
+        }
+        files.create_text(self.spark, self._version_path(version.number), json.dumps(saved))
+        self._seen = version
+        log.info("Published version %d of %s", version.number, self.root)
         if self.name:
             self.register()

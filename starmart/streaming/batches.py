@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.schema import SALES_SCHEMA
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Notes, VersionedTable
 
 
@@ -59,6 +61,16 @@ class Batch:
             table.append(rows, self.notes)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a micro-batch that several steps read: each would decode all its columns again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def for_each_batch(
     stream: DataFrame, load: Callable[[Batch], None], schedule: Schedule
 ) -> StreamingQuery:
@@ -67,6 +79,7 @@ def for_each_batch(
     def hand_over(rows: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a new stream's batch 0 is not taken for an old one's.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(Batch(rows, f"stream {query_id or schedule.checkpoint}", number))
+        with scratch_scope(rows.sparkSession):
+            load(Batch(rows, f"stream {query_id or schedule.checkpoint}", number))
 
     return schedule.start(stream.writeStream.foreachBatch(hand_over))

@@ -37,7 +37,9 @@ def _keep_totals(
     return for_each_batch(stream, load, schedule)
 
 
-def keep_branch_units(bronze: DataFrame, table: VersionedTable, schedule: Schedule) -> StreamingQuery:
+def keep_branch_units(
+    bronze: DataFrame, table: VersionedTable, schedule: Schedule
+) -> StreamingQuery:
     """Keep the units per stated year and branch name in a table partitioned by ``PERIOD``."""
     # Stated years can be anything; the implausible ones share a folder.
     folder = F.expr("if(sale_year BETWEEN 2000 AND 2098, sale_year, 0)")
@@ -71,7 +73,9 @@ def _sliding_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def keep_sliding_sales(bronze: DataFrame, table: VersionedTable, schedule: Schedule) -> StreamingQuery:
+def keep_sliding_sales(
+    bronze: DataFrame, table: VersionedTable, schedule: Schedule
+) -> StreamingQuery:
     """Keep each category's sales over the four weeks from every Monday, partitioned by ``PERIOD``.
 
     Rows that landed late are only counted. Lateness is read from the row itself, so it does not

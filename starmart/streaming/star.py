@@ -5,20 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.columns import names_of_true
-from starmart.operators.star import Dimensions, with_keys
+from starmart.operators.star import Dimensions
+from starmart.plans.deliveries import append_to_star
 from starmart.plans.dimensions import load_dimension
-from starmart.plans.facts import as_fact_rows, fact_rows
+from starmart.plans.held_sales import resolved, waiting, with_waiting_for
 from starmart.plans.silver import NEEDED_COLUMNS, to_silver
-from starmart.plans.star_job import StepListener, keys_in_fact, load_dimensions
+from starmart.plans.star_job import StepListener, log_step
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import Dimension
 from starmart.session import run_together
 from starmart.sources.tables import VersionedTable
-from starmart.streaming.batches import Batch, Schedule, for_each_batch
+from starmart.streaming.batches import Batch, Schedule, cached, for_each_batch
 
 
 def upsert_dimension(
@@ -34,37 +33,22 @@ def upsert_dimension(
 
 
 def load_star(
-    bronze: DataFrame,
-    warehouse: Warehouse,
-    schedule: Schedule,
-    after_step: StepListener | None = None,
+    bronze: DataFrame, warehouse: Warehouse, schedule: Schedule, after_step: StepListener = log_step
 ) -> StreamingQuery:
     """Upsert each batch's members into the four dimensions, and only then append its fact rows.
 
     ``after_step`` is called with each dimension's table name once it holds the batch.
     """
     warehouse.set_up()
-    keys_above = keys_in_fact(warehouse)
-    fact = warehouse.fact
 
     def load(batch: Batch) -> None:
-        if batch.is_new_to(fact):
-            silver = to_silver(batch.rows)
-            load_dimensions(silver, warehouse, keys_above, partial=True, after_step=after_step)
-            batch.append_once(fact_rows(silver, warehouse.read_dimensions()), fact)
+        if batch.is_new_to(warehouse.fact):
+            with cached(batch.rows) as rows:
+                append_to_star(to_silver(rows), warehouse, batch.notes, after_step)
 
     return for_each_batch(bronze.select(*NEEDED_COLUMNS, "ingested_at"), load, schedule)
 
 
-def with_keys_or_waiting(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Silver rows with their keys, and in ``waiting_for`` the dimensions that lack their id."""
-    unknown = {
-        dimension.name: F.expr(f"{dimension.natural_key} IS NOT NULL AND {dimension.key} IS NULL")
-        for dimension in sorted(dimensions, key=lambda dimension: dimension.name)
-    }
-    return with_keys(to_silver(bronze), dimensions).withColumn("waiting_for", names_of_true(unknown))
-
-
 def resolve_or_hold(
     bronze: DataFrame,
     dimensions: Dimensions,
@@ -72,16 +56,18 @@ def resolve_or_hold(
     held: VersionedTable,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Append sales whose members are all known to ``fact``, and the others, whole, to ``held``."""
+    """Append sales whose members are all known to ``fact``, and the others, whole, to ``held``.
+
+    ``plans.held_sales.release_held`` moves them on once their members are loaded.
+    """
 
     def load(batch: Batch) -> None:
-        keyed = with_keys_or_waiting(batch.rows, dimensions)
-        resolved = as_fact_rows(keyed.where("waiting_for = ''"), "sale_id")
+        keyed = with_waiting_for(to_silver(batch.rows), dimensions)
         run_together(
             fact.spark,
             [
-                partial(batch.append_once, resolved, fact),
-                partial(batch.append_once, keyed.where("waiting_for <> ''"), held),
+                partial(batch.append_once, resolved(keyed), fact),
+                partial(batch.append_once, waiting(keyed), held),
             ],
         )
 

@@ -5,16 +5,13 @@ import pytest
 from starmart.plans.warehouse import Warehouse
 from starmart.session import build_session
 from tests.awkward import write_awkward_folder, write_empty_folder
-from tests.support import settings
+from tests.support import LIKE_A_CLUSTER, settings
 
-TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
-
-# Makes small inputs take the paths that large ones take: shuffle joins and many slices. The time
-# zone, which has a half-hour offset and summer time, must not affect any result.
-LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "America/St_Johns",
+TEST_SETTINGS = {
+    "spark.driver.memory": "6g",
+    # The inputs are so small that the JVM's slower, optimising compiler never pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
 }
 
 

@@ -9,17 +9,28 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.schema import SALES_SCHEMA
+from starmart.sources.tables import VersionedTable
+
+# Makes small inputs take the paths that large ones take: shuffle joins and many slices. The time
+# zone, which has a half-hour offset and summer time, must not affect any result.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
 def data_folder(scale: str) -> str:
@@ -142,5 +153,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_write(table_name: str, write: int = 1) -> Iterator[None]:
+    """Expect the block to stop at its first, or a later, write to the named table."""
+    stage, writes = VersionedTable.stage, count(1)
+
+    def stage_or_fail(table: VersionedTable, *arguments: Any, **options: Any) -> Any:
+        if table.root.endswith(f"/{table_name}") and next(writes) == write:
+            raise ConnectionError
+        return stage(table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(VersionedTable, "stage", stage_or_fail)
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,6 @@
 import pytest
 
-from starmart.plans.dimensions import load_dimension
+from starmart.plans.dimensions import load_dimension, restore_dimension
 from starmart.plans.key_table import load_keys
 from starmart.schema import DEALER
 from starmart.sources.dataset import STORED_SCHEMAS
@@ -40,7 +40,8 @@ def test_first_load_takes_each_members_latest_name(dealers):
 
 def test_upsert_keeps_every_stored_row_and_key(dealers):
     store(dealers, [(1, "Ash", 40), (1, "Asch", 3), (2, "Gone", 5), (3, "Elm", 6), (None, "?", 7)])
-    rows = [(member, name, "2024-01-01") for member, name in [(1, "Ash"), (3, None), (9, "B"), (8, "A")]]
+    names = [(1, "Ash"), (3, None), (9, "B"), (8, "A")]
+    rows = [(member, name, "2024-01-01") for member, name in names]
     assert load(dealers, rows) == [
         (None, "?", 7),
         (1, "Ash", 3),
@@ -66,12 +67,22 @@ def test_a_repeated_load_publishes_nothing(dealers, partial):
 def test_new_keys_are_positive_and_unused(dealers, stored, keys_above, new_key):
     if stored is not None:
         store(dealers, stored)
-    assert load(dealers, [(2, "Elm", "2024-01-01")], keys_above=keys_above)[-1] == (2, "Elm", new_key)
+    loaded = load(dealers, [(2, "Elm", "2024-01-01")], keys_above=keys_above)
+    assert loaded[-1] == (2, "Elm", new_key)
+
+
+def test_keys_of_an_undone_load_are_not_given_out_again(dealers):
+    load(dealers, [(1, "Ash", "2024-01-01")])
+    load(dealers, [(1, "Wrong", "2024-01-02"), (2, "Wrong", "2024-01-02")])
+    for _ in range(2):
+        restore_dimension(dealers, DEALER, 0)
+    assert load(dealers, [(3, "Elm", "2024-01-03")]) == [(1, "Ash", 1), (3, "Elm", 3)]
 
 
 def test_partial_loads_never_bring_back_an_older_name(dealers):
     store(dealers, [(1, "Stored", 1), (2, "Stored", 2), (3, "Stored", 3)])
-    load(dealers, [(1, "New", "2024-06-01"), (2, None, "2024-06-01"), (3, "A", "2024-06-01")], partial=True)
+    recent = [(1, "New", "2024-06-01"), (2, None, "2024-06-01"), (3, "A", "2024-06-01")]
+    load(dealers, recent, partial=True)
     late = [(1, "Old", "2024-01-01"), (2, "Only", "2024-01-01"), (3, "B", "2024-06-01")]
     load(dealers, late, partial=True)
     nameless = [(1, None, "2024-12-01")]
@@ -81,6 +92,7 @@ def test_partial_loads_never_bring_back_an_older_name(dealers):
 def test_key_table_only_writes_new_ids(spark, warehouse):
     keys = warehouse.silver_table("keys")
     deliveries = [[], [30, 10, 10, None], [20, 30, 5], [5]]
-    added = [load_keys(frame(spark, zip(ids), "id bigint"), keys, "id", "key") for ids in deliveries]
+    frames = (frame(spark, zip(ids), "id bigint") for ids in deliveries)
+    added = [load_keys(rows, keys, "id", "key") for rows in frames]
     assert added == [0, 2, 2, 0]
     assert rows_of(keys.read(), "key", "id") == [(1, 10), (2, 30), (3, 5), (4, 20)]

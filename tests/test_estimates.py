@@ -73,7 +73,10 @@ def test_sample_draws_one_in_fifty_of_each_dealers_current_sales(spark, folder):
 
 def test_sample_depends_on_the_seed_and_not_on_order_or_repeats(spark, like_a_cluster):
     sales = spark.range(3000).selectExpr(
-        "id AS sale_id", "timestamp'2024-01-01' AS ingested_at", "id % 2 AS dealer_id", "1 AS revenue"
+        "id AS sale_id",
+        "timestamp'2024-01-01' AS ingested_at",
+        "id % 2 AS dealer_id",
+        "1 AS revenue",
     )
     drawn = rows_of(sample_per_dealer(sales))
     assert rows_of(sample_per_dealer(sales.union(sales).repartition(5))) == drawn

@@ -6,17 +6,11 @@ from starmart.plans.facts import backfill_fact, merge_fact, refresh_fact
 from starmart.plans.repair import repair_duplicates
 from starmart.plans.silver import to_silver
 from starmart.quality.star_audit import integrity
-from starmart.schema import BRANCH, DATE, DEALER, FACT_COLUMNS, MODEL
+from starmart.schema import BRANCH, DEALER, FACT_COLUMNS
 from starmart.sources.dataset import STORED_SCHEMAS
-from starmart.sources.tables import VersionedTable
-from tests.support import day, frame, rows_of, sale
-
-MEMBERS = {
-    DEALER: [(1, "Ash", 11), (1, "Ash again", 12), (None, "?", 13), (None, "?", 14)],
-    BRANCH: [(10, "North", 21), (10, "North", 22)],
-    MODEL: [("Alfa-100", "Alfa", 31)],
-    DATE: [("2024-03-04", 41), ("2024-01-15", 42), ("2020-05-05", 43)],
-}
+from tests.small_star import small_dimensions
+from tests.support import day, failing_write, frame, rows_of, sale
+
 MARCH = (11, 21, 31, 41, 1, 1, 1.0)
 MARCH_NO_DEALER = (None, 21, 31, 41, 2, 1, 2.0)
 JANUARY = (12, 22, 31, 42, 3, 1, 3.0)
@@ -25,12 +19,8 @@ OLD = (14, 21, 31, 43, 4, 1, 4.0)
 
 @pytest.fixture
 def star(spark, warehouse):
-    dimensions = {
-        dimension: frame(spark, rows, STORED_SCHEMAS[f"stored_{dimension.table}"])
-        for dimension, rows in MEMBERS.items()
-    }
     rows = [MARCH, MARCH, MARCH_NO_DEALER, JANUARY, OLD, OLD]
-    warehouse.copy_in(dimensions, frame(spark, rows, STORED_SCHEMAS["stored_fact"]))
+    warehouse.copy_in(small_dimensions(spark), frame(spark, rows, STORED_SCHEMAS["stored_fact"]))
     warehouse.set_up()
     return warehouse
 
@@ -42,7 +32,8 @@ def fact_of(warehouse):
 def test_refresh_keeps_nothing_and_neither_loses_nor_multiplies_sales(spark, star):
     sales = [sale(), sale(), sale(dealer_id=None, model_id="alfa-100")]
     refresh_fact(to_silver(frame(spark, sales)), star.fact, star.read_dimensions())
-    assert fact_of(star) == [(None, 21, None, 41, 100, 1, 100.0), *[(11, 21, 31, 41, 100, 1, 100.0)] * 2]
+    repeated = (11, 21, 31, 41, 100, 1, 100.0)
+    assert fact_of(star) == [(None, 21, None, 41, 100, 1, 100.0), repeated, repeated]
 
 
 def test_merging_again_changes_nothing_even_for_null_keys(spark, star):
@@ -70,20 +61,14 @@ def test_periods_of_a_range_cross_the_turn_of_a_year():
 
 
 @pytest.mark.parametrize("stops_at", ["fact_sales", "dim_branch"])
-def test_a_repair_that_stops_leaves_no_orphan_and_can_be_finished(star, monkeypatch, stops_at):
-    write = VersionedTable._write
-
-    def failing_write(table, *arguments):
-        if table.root.endswith(stops_at):
-            raise ConnectionError
-        return write(table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(VersionedTable, "_write", failing_write)
+def test_a_repair_that_stops_leaves_no_orphan_and_can_be_finished(star, stops_at):
+    with failing_write(stops_at):
         repair_duplicates(star, [DEALER, BRANCH])
-    assert rows_of(integrity(star.fact.read(), star.read_dimensions()), "orphan_facts") == [(0,)] * 4
+    findings = integrity(star.fact.read(), star.read_dimensions())
+    assert rows_of(findings, "orphan_facts") == [(0,)] * 4
 
-    key_map = repair_duplicates(star, [DEALER, BRANCH])
+    key_map = repair_duplicates(star, [DEALER, BRANCH]).key_map
+    assert "rekeyed" not in star.fact.read_by_name().columns
     assert rows_of(key_map) == [("branch", 22, 21), ("dealer", 12, 11)]
     assert fact_of(star) == [MARCH_NO_DEALER, MARCH, MARCH, (11, 21, *JANUARY[2:]), OLD, OLD]
     assert rows_of(star.dimension(DEALER).read_by_name(), DEALER.key) == [(11,), (13,), (14,)]

@@ -70,7 +70,8 @@ def test_a_refresh_that_stops_between_ledger_and_summary_can_be_repeated(
 
 def test_a_replayed_old_row_splits_the_version_it_falls_in(spark, warehouse):
     def names(*seen):
-        return frame(spark, [sale(dealer_name=name, ingested_at=f"{year}-01-01") for year, name in seen])
+        rows = [sale(dealer_name=name, ingested_at=f"{year}-01-01") for year, name in seen]
+        return frame(spark, rows)
 
     tables = warehouse.gold_table("history", PERIOD), warehouse.silver_table("sightings", PERIOD)
     load_history(names((2018, "Z"), (2019, "A"), (2022, "A"), (2023, "B")), *tables, DEALER)
@@ -78,6 +79,7 @@ def test_a_replayed_old_row_splits_the_version_it_falls_in(spark, warehouse):
     for _ in range(2):
         load_history(names((2021, "X"), (2024, "B"), (2025, None)), *tables, DEALER)
     starts = [instant(f"{year}-01-01") for year in (2018, 2019, 2021, 2022, 2023)]
-    found = rows_of(tables[0].read_by_name(), "version_number", "dealer_name", "valid_from", "valid_to")
+    history = tables[0].read_by_name()
+    found = rows_of(history, "version_number", "dealer_name", "valid_from", "valid_to")
     assert found == list(zip(range(1, 6), "ZAXAB", starts, [*starts[1:], None]))
     assert tables[0].read(partitions=[20191]).inputFiles() == closed_files

@@ -33,16 +33,25 @@ def test_price_index_equals_least_squares_on_all_rows(spark):
     rows = run_sql(sql, folder).to_pydict()
     counts = Counter(rows["month"])
     months, base = sorted(counts), min(counts, key=lambda month: (-counts[month], month))
-    dummies = [np.equal.outer(np.array(rows[c], object), sorted(set(rows[c]))) for c in ("month", "model_id")]
+    dummies = [
+        np.equal.outer(np.array(rows[column], object), sorted(set(rows[column])))
+        for column in ("month", "model_id")
+    ]
     effects = np.linalg.lstsq(np.hstack(dummies).astype(float), rows["y"], rcond=None)[0]
     index = 100 * np.exp(effects - effects[months.index(base)])
-    expected = [(month, counts[month], pytest.approx(value, rel=1e-9)) for month, value in zip(months, index)]
+    expected = [
+        (month, counts[month], pytest.approx(value, rel=1e-9))
+        for month, value in zip(months, index)
+    ]
     assert rows_of(queries.monthly_price_index(spark, folder)) == expected
 
 
 def test_price_index_follows_chains_of_models_and_is_null_off_them(spark):
     prices = [("A", 1, 10), ("A", 2, 20), ("B", 2, 900), ("B", 3, 450), ("C", 4, 5), ("C", 5, 6)]
-    sales = [sale(model_id=m, date_id=f"2024-0{month}-09", revenue=price) for m, month, price in prices]
+    sales = [
+        sale(model_id=model, date_id=f"2024-0{month}-09", revenue=price)
+        for model, month, price in prices
+    ]
     found = [value for *_, value in rows_of(price_index(frame(spark, sales)))]
     assert found == [pytest.approx(50), 100, pytest.approx(50), None, None]
     assert rows_of(price_index(frame(spark, [sale()]))) == [(day("2024-03-01"), 1, 100)]
@@ -54,10 +63,11 @@ def test_revenue_estimates_beat_one_price_for_all(spark, folder, awkward_folder)
                (SELECT count(*) FROM (SELECT DISTINCT * FROM bronze_increment WHERE units_sold > 0))
         FROM bronze_sales WHERE revenue > 0 AND units_sold > 0"""
     price, size = run_sql(sql, folder).to_pylist()[0].values()
-    rows = rows_of(queries.revenue_estimate(spark, folder), "units_sold", "revenue", "estimated_revenue")
+    estimated = queries.revenue_estimate(spark, folder)
+    rows = rows_of(estimated, "units_sold", "revenue", "estimated_revenue")
     assert len(rows) == size and all(0 < estimate < math.inf for *_, estimate in rows)
     if folder != awkward_folder:
-        known = [(units, float(real), estimate) for units, real, estimate in rows if real and real > 0]
+        known = [(units, float(real), guess) for units, real, guess in rows if real and real > 0]
         error = statistics.median(abs(estimate / real - 1) for _, real, estimate in known)
         flat = statistics.median(abs(units * price / real - 1) for units, real, _ in known)
         assert error < flat / 4
@@ -74,7 +84,8 @@ def test_revenue_estimates_ignore_the_rows_own_revenue_and_slipped_points(spark)
     ]
     estimated = PriceModel.fit(frame(spark, history)).estimate(frame(spark, new))
     estimates = [value for _, value in rows_of(estimated, "sale_id", "estimated_revenue")]
-    assert estimates == pytest.approx([200, 200, 100, 40], rel=0.002) and estimates[0] == estimates[1]
+    assert estimates == pytest.approx([200, 200, 100, 40], rel=0.002)
+    assert estimates[0] == estimates[1]
 
 
 def test_forecast_beats_repeating_the_last_month(spark, folder, awkward_folder):
@@ -96,10 +107,23 @@ def test_forecast_beats_repeating_the_last_month(spark, folder, awkward_folder):
         assert np.abs(forecast - actual).sum() < 0.5 * np.abs(baseline - actual).sum()
 
 
+def forecasts_of(sales, start):
+    return [row[2] for row in rows_of(forecast_demand(sales, start))]
+
+
 def test_forecast_does_not_see_the_months_it_forecasts(spark):
     sales, start = Dataset(spark, data_folder("sf0.001")).sales(), date(2024, 10, 1)
-    seen, blind = (forecast_demand(rows, start) for rows in (sales, sales.where(F.col("date_id") < start)))
-    assert [row[2] for row in rows_of(seen)] == pytest.approx([row[2] for row in rows_of(blind)], rel=1e-12)
+    blind = forecasts_of(sales.where(F.col("date_id") < start), start)
+    assert forecasts_of(sales, start) == pytest.approx(blind, rel=1e-12)
+
+
+@pytest.mark.parametrize("flooded_day", ["2023-11-15", "2024-09-15"])
+def test_forecast_is_not_thrown_by_a_flood_of_copies(spark, flooded_day):
+    sales, start = Dataset(spark, data_folder("sf0.01")).sales(), date(2024, 10, 1)
+    model = sales.agg(F.max("model_id")).first()[0]
+    copies = frame(spark, [sale(model_id=model, date_id=flooded_day)] * 12_000)
+    flooded = forecasts_of(sales.union(copies), start)
+    assert sum(flooded) == pytest.approx(sum(forecasts_of(sales, start)), rel=0.1)
 
 
 def test_churn_scores_rank_the_dealers_that_went_silent_higher(spark, folder):
@@ -110,17 +134,22 @@ def test_churn_scores_rank_the_dealers_that_went_silent_higher(spark, folder):
         FROM bronze_sales WHERE dealer_id IS NOT NULL AND year(ingested_at) = 2024
         GROUP BY dealer_id HAVING recent_rows > 0 ORDER BY dealer_id"""
     rows = rows_of(queries.dealer_churn_scores(spark, folder))
-    assert [row[:3] for row in rows] == [tuple(row.values()) for row in run_sql(sql, folder).to_pylist()]
+    expected = [tuple(row.values()) for row in run_sql(sql, folder).to_pylist()]
+    assert [row[:3] for row in rows] == expected
     assert all(0 <= score <= 1 for *_, score in rows)
-    gone, stayed = ([score for *_, churned, score in rows if churned == side] for side in (True, False))
+    gone = [score for *_, churned, score in rows if churned]
+    stayed = [score for *_, churned, score in rows if not churned]
     if min(len(gone), len(stayed)) >= 50:
         assert np.greater.outer(gone, stayed).mean() > 0.8
 
 
 def test_churn_scores_do_not_see_rows_after_the_cutoff(spark):
     sales, cutoff = Dataset(spark, data_folder("sf0.01")).sales(), date(2024, 7, 1)
-    seen, blind = (churn_scores(rows, cutoff) for rows in (sales, sales.where("ingested_at < '2024-07-01'")))
-    assert [row[3] for row in rows_of(seen)] == pytest.approx([row[3] for row in rows_of(blind)], rel=1e-9)
+    seen, blind = (
+        [score for *_, score in rows_of(churn_scores(rows, cutoff))]
+        for rows in (sales, sales.where("ingested_at < '2024-07-01'"))
+    )
+    assert seen == pytest.approx(blind, rel=1e-9)
 
 
 def test_dealers_are_nearest_to_the_mean_of_their_own_segment(spark, folder):
@@ -129,7 +158,8 @@ def test_dealers_are_nearest_to_the_mean_of_their_own_segment(spark, folder):
         FROM bronze_sales WHERE dealer_id IS NOT NULL AND model_id IS NOT NULL AND units_sold > 0
         GROUP BY ALL"""
     units = run_sql(sql, folder).to_pandas().pivot(index="dealer_id", columns="category").fillna(0)
-    dealers, totals, segments, distances = map(np.array, zip(*rows_of(queries.dealer_segments(spark, folder))))
+    rows = rows_of(queries.dealer_segments(spark, folder))
+    dealers, totals, segments, distances = map(np.array, zip(*rows))
     assert list(dealers) == list(units.index) and list(totals) == list(units.sum(axis=1))
     assert set(segments) == set(range(5))
     profiles = units.to_numpy() / totals[:, None]
@@ -144,7 +174,8 @@ def test_few_distinct_profiles_each_get_a_segment_of_their_own(spark, mixes):
     units = [1, 2, 1000, 1100, 20][:mixes] + [1] * 200
     sales = [sale(dealer_id=n, units_sold=sold * (n + 1)) for n, sold in enumerate(units)]
     sales += [sale(dealer_id=n, model_id="Beta-1", units_sold=n + 1) for n in range(len(units))]
-    found = [segment for _, segment in rows_of(segment_dealers(frame(spark, sales)), "dealer_id", "segment")]
+    placed = segment_dealers(frame(spark, sales))
+    found = [segment for _, segment in rows_of(placed, "dealer_id", "segment")]
     assert len(set(found[:mixes])) == mixes and set(found[mixes:]) == {found[0]}
 
 
@@ -167,7 +198,8 @@ def test_recommendations_are_unsold_and_beat_the_most_common_models(spark, folde
     hits = baseline = 0
     for dealer, own in sold.items():
         unsold = [model for model in common if model not in own]
-        assert len(set(offered[dealer]) & set(unsold)) == len(offered[dealer]) == min(10, len(unsold))
+        assert len(offered[dealer]) == min(10, len(unsold))
+        assert len(offered[dealer]) == len(set(offered[dealer]) & set(unsold))
         hits += len(later[dealer].intersection(offered[dealer]))
         baseline += len(later[dealer].intersection(unsold[:10]))
     assert offered.keys() == sold.keys()

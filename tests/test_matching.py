@@ -19,7 +19,9 @@ def folder(request, awkward_folder):
 def test_near_duplicates_equal_comparing_all_rows(spark, folder):
     sql = "SELECT dim_dealer_key, dealer_id, dealer_name FROM stored_dim_dealer ORDER BY 1"
     stored = (row.values() for row in run_sql(sql, folder).to_pylist())
-    tidy = [(key, id_, re.sub(" +", " ", (name or "").lower()).strip(" ")) for key, id_, name in stored]
+    tidy = [
+        (key, id_, re.sub(" +", " ", (name or "").lower()).strip(" ")) for key, id_, name in stored
+    ]
     expected = [
         (key_a, key_b, distance, id_a is not None and id_a == id_b)
         for (key_a, id_a, a), (key_b, id_b, b) in combinations(tidy, 2)
@@ -29,7 +31,8 @@ def test_near_duplicates_equal_comparing_all_rows(spark, folder):
 
 
 def test_identity_follows_names_through_renames_but_not_blank_ones(spark):
-    names = [(4, "Ash"), (3, " ASH"), (3, "Élm  Co"), (9, "élm co"), (9, " "), (5, ""), (5, None), (6, None)]
+    names = [(4, "Ash"), (3, " ASH"), (3, "Élm  Co"), (9, "élm co")]
+    names += [(9, " "), (5, ""), (5, None), (6, None)]
     groups = identity_groups(frame(spark, names, "dealer_id bigint, dealer_name string"))
     assert rows_of(groups) == [(3, 3, 3), (4, 3, 3), (5, 5, 1), (6, 6, 1), (9, 3, 3)]
 
@@ -60,7 +63,8 @@ def test_branches_are_one_site_only_on_enough_evidence(spark):
         for id_, name, dealer, period, _ in branches
         for sold_on in (*period, "1970-01-01")
     ]
-    stored = frame(spark, [(50, "Fir Lane", 1), (None, "Fir Lane", 2)], STORED_SCHEMAS["stored_dim_branch"])
+    without_sales = [(50, "Fir Lane", 1), (None, "Fir Lane", 2)]
+    stored = frame(spark, without_sales, STORED_SCHEMAS["stored_dim_branch"])
     records = {row[0]: row[1:] for row in rows_of(master_records(frame(spark, sales), stored))}
     expected = {**{id_: site for id_, *_, site in branches}, 50: 50}
     assert {id_: record[0] for id_, record in records.items()} == expected

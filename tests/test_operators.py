@@ -48,7 +48,8 @@ def test_a_widely_shared_token_gives_no_more_links_than_holders(spark):
 def mutated(chance, text, edits):
     for _ in range(edits):
         at = chance.randint(0, len(text))
-        text = text[:at] + chance.choice(["", "a", "ž", "車", "🚗"]) + text[at + chance.randint(0, 1) :]
+        letter = chance.choice(["", "a", "ž", "車", "🚗"])
+        text = text[:at] + letter + text[at + chance.randint(0, 1) :]
     return text
 
 
@@ -68,12 +69,14 @@ def test_close_texts_equal_comparing_all_pairs(spark, crowded):
     assert rows_of(close_texts(rows, crowded)) == expected
 
 
-def test_pairs_are_counted_once_when_baskets_are_cut_into_tiles(spark):
+@pytest.mark.parametrize("tile", [7, 1024])
+def test_pairs_are_counted_once_however_the_items_are_cut_into_tiles(spark, tile):
     chance = random.Random(13)
     baskets = [chance.sample(range(60), chance.choice([1, 2, 5, 50])) for _ in range(40)]
     baskets.append(list(range(1000)))
-    rows = frame(spark, [(n, i) for n, b in enumerate(baskets) for i in b * 2], "basket int, item int")
+    twice = [(number, item) for number, basket in enumerate(baskets) for item in basket * 2]
+    rows = frame(spark, twice, "basket int, item int")
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = sorted((*pair, count) for pair, count in pairs.items() if count >= 3)
-    found = pair_counts(rows, ["basket"], "item", min_baskets=3, tile=7)
+    found = pair_counts(rows, ["basket"], "item", min_baskets=3, tile=tile)
     assert rows_of(found, "item_a", "item_b", "baskets_both") == expected

@@ -4,31 +4,30 @@ import pytest
 
 from starmart.plain_sql import plain_sql
 from starmart.query_index import QUERIES
-from tests.support import assert_matches_sql, data_folder
+from tests.sql_checks import FOLDERS, comparisons
 
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), plain_sql(QUERIES[name]), folder)
+@pytest.fixture(scope="module")
+def compared(request):
+    with comparisons(request, QUERIES) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, name):
-    check(spark, name, data_folder("sf0.01"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_without_broadcasts(spark, like_a_cluster, awkward_folder, name):
-    check(spark, name, awkward_folder)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_query_matches_its_sql(compared, folder, name):
+    compared[folder, name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_folder, name):
     assert QUERIES[name](spark, empty_folder).collect() == []
+
+
+def test_the_branch_report_comes_in_order(spark, like_a_cluster, awkward_folder):
+    rows = QUERIES["units_by_year_branch"](spark, awkward_folder).collect()
+    ranks = [(year is not None, year, units is None, -(units or 0)) for year, _, units in rows]
+    assert ranks == sorted(ranks)

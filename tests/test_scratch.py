@@ -2,7 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from starmart.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from starmart.session import run_together
+from starmart.sources import files
+from starmart.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -11,6 +13,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert written and all(shared in path for path in written)
 
 
+def test_a_scope_frees_what_its_steps_wrote_and_nothing_else(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = run_together(spark, [lambda: materialize(spark.range(3))])
+        written = inside.inputFiles()
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

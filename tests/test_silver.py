@@ -13,7 +13,8 @@ from starmart.plans.silver import (
     to_silver,
 )
 from starmart.schema import SALES_SCHEMA
-from starmart.sources.bronze import SchemaError, read_deliveries
+from starmart.sources.bronze import read_deliveries
+from starmart.sources.schemas import SchemaError
 from tests.awkward import INCREMENT_SCHEMA, UNTYPED_SCHEMA
 from tests.support import frame, records_of, rows_of, sale, write_file
 
@@ -31,7 +32,7 @@ def test_another_delimiter_is_taken_literally(spark):
 
 def test_unit_price_keeps_its_sign_and_is_null_without_units(spark):
     measures = [(100, 3), (-50, 2), (100, 0), (100, None), (None, 1)]
-    rows = [sale(n, revenue=revenue, units_sold=units) for n, (revenue, units) in enumerate(measures)]
+    rows = [sale(n, revenue=paid, units_sold=units) for n, (paid, units) in enumerate(measures)]
     prices = dict(rows_of(to_silver(frame(spark, rows)), "sale_id", "unit_price"))
     assert list(prices.values()) == [100 / 3, -25.0, None, None, None]
 
@@ -51,7 +52,8 @@ def test_a_missing_column_is_named_in_the_error(spark, tmp_path):
 
 def test_files_of_one_folder_may_differ_in_columns(spark, tmp_path):
     write_file(tmp_path / "a.parquet", [sale(1)])
-    write_file(tmp_path / "b.parquet", [sale(2, warranty_months=24, units_sold=3)], INCREMENT_SCHEMA)
+    wider = sale(2, warranty_months=24, units_sold=3)
+    write_file(tmp_path / "b.parquet", [wider], INCREMENT_SCHEMA)
     rows = read_deliveries(spark, str(tmp_path))
     assert rows_of(rows, "sale_id", "warranty_months", "units_sold") == [(1, None, 1), (2, 24, 3)]
 

@@ -5,8 +5,8 @@ import pytest
 from starmart.operators.star import with_members
 from starmart.plans.star_job import INCREMENTAL, JobStopped, run_star_job, stop_after
 from starmart.schema import DATE, DEALER
-from starmart.sources.bronze import SchemaError
 from starmart.sources.dataset import STORED_SCHEMAS
+from starmart.sources.schemas import SchemaError
 from tests.support import frame, rows_of, sale, write_file
 
 SALES = [sale(1), sale(1), sale(2, dealer_id=2, model_id="Beta-1"), sale(3, branch_id=None)]
@@ -36,9 +36,26 @@ def test_a_stopped_job_is_finished_from_the_files_alone(warehouse, bronze):
     assert steps[0] == "silver" and steps[-1] == "fact_sales" and len(steps) == 6
     assert all(finished[name] == rows for name, rows in halfway.items())
     assert len(finished["fact_sales"]) == len(SALES)
+    assert warehouse.sales.current.number == 0
 
 
-def test_an_incremental_run_can_be_repeated_and_never_reuses_an_orphan_key(spark, warehouse, bronze):
+def test_a_restart_builds_silver_anew_if_a_raw_file_was_replaced(warehouse, bronze, tmp_path):
+    with pytest.raises(JobStopped):
+        run_star_job(bronze, warehouse, after_step=stop_after("dim_dealer"))
+    write_file(tmp_path / "raw" / "first.parquet", [sale(dealer_id=9, dealer_name="Mended")])
+    run_star_job(bronze, warehouse)
+    fact = with_members(warehouse.fact.read_by_name(), warehouse.read_dimensions())
+    assert rows_of(fact, "dealer_name") == [("Mended",)]
+
+
+def test_every_finished_run_replaces_silver_and_the_fact(warehouse, bronze):
+    for _ in range(2):
+        run_star_job(bronze, warehouse)
+    assert warehouse.sales.current.number == warehouse.fact.current.number == 1
+    assert warehouse.sales.read().count() == warehouse.fact.read().count() == len(SALES)
+
+
+def test_an_incremental_run_can_be_repeated_and_reuses_no_orphan_key(spark, warehouse, bronze):
     orphan = (500, None, None, None, 9, 9, 1.0)
     no_dates = frame(spark, [], STORED_SCHEMAS["stored_dim_date"])
     warehouse.copy_in({DATE: no_dates}, frame(spark, [orphan], STORED_SCHEMAS["stored_fact"]))

@@ -6,14 +6,13 @@ from pyspark.errors import StreamingQueryException
 from starmart.operators.star import with_members
 from starmart.plans.star_job import stop_after
 from starmart.schema import DEALER, PERIOD
-from starmart.sources.dataset import STORED_SCHEMAS
 from starmart.sources.tables import VersionedTable
 from starmart.streaming.batches import Schedule, landed_sales
 from starmart.streaming.reports import keep_branch_units, keep_sliding_sales
 from starmart.streaming.silver import drop_redeliveries, ingest_silver
 from starmart.streaming.star import load_star, resolve_or_hold, upsert_dimension
+from tests.small_star import small_dimensions
 from tests.support import day, frame, rows_of, sale, write_file
-from tests.test_facts import MEMBERS
 
 
 class Landing:
@@ -40,7 +39,7 @@ def landing(spark, tmp_path):
 @pytest.fixture
 def run_and_crash(landing, monkeypatch):
     """Runs a stream that dies after it published a batch and before Spark saved its progress."""
-    publish = VersionedTable._publish
+    publish = VersionedTable._commit
 
     def publish_and_crash(*arguments):
         publish(*arguments)
@@ -48,7 +47,7 @@ def run_and_crash(landing, monkeypatch):
 
     def run(job, *targets):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(VersionedTable, "_publish", publish_and_crash)
+            patch.setattr(VersionedTable, "_commit", publish_and_crash)
             landing.run(job, *targets)
 
     return run
@@ -102,11 +101,9 @@ def test_star_stream_resumes_between_dimensions_and_fact(landing, warehouse):
     assert found == [(1, "Ash Group", None), (1, "Ash Group", "Alfa"), (1, "Ash Group", "Alfa")]
 
 
-def test_rows_with_unknown_members_are_held_whole_and_once(spark, landing, warehouse, run_and_crash):
-    dimensions = {
-        dimension: frame(spark, rows, STORED_SCHEMAS[f"stored_{dimension.table}"])
-        for dimension, rows in MEMBERS.items()
-    }
+def test_sales_of_unknown_members_are_held_whole_and_once(landing, warehouse, run_and_crash):
+    spark = warehouse.spark
+    dimensions = small_dimensions(spark)
     fact, held = warehouse.fact, warehouse.silver_table("held")
     unknown = sale(3, dealer_id=77, date_id="2030-01-01", remarks="new site")
     landing.add(sale(1), sale(2, dealer_id=None), unknown)
@@ -143,6 +140,7 @@ def test_a_far_future_day_does_not_close_earlier_periods(landing, warehouse):
     landing.add(sale(date_id="2099-12-31"), sale(ingested_at="2024-04-03 23:59:59"))
     landing.add(sale(ingested_at="2024-04-04"), sale(date_id="2024-03-10"), sale(date_id=None))
     landing.run(keep_sliding_sales, report)
-    found = rows_of(report.read(partitions=[2024]), "period_start", "row_count", "revenue", "late_rows")
+    periods = report.read(partitions=[2024])
+    found = rows_of(periods, "period_start", "row_count", "revenue", "late_rows")
     mondays = ("2024-02-12", "2024-02-19", "2024-02-26", "2024-03-04")
     assert found == [(day(monday), 2, 200, 1) for monday in mondays]

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from starmart.sources import files
 from starmart.sources.bronze import query_folder
 from starmart.sources.tables import VersionedTable
+from starmart.sources.upkeep import compact, unused_folders
 from tests.support import frame, plan_of, rows_of
 
 SCHEMA = "value int, part int"
@@ -88,14 +89,37 @@ def test_rows_that_lack_a_column_cannot_be_added(spark, partitioned):
         partitioned.append(frame(spark, [(4,)], "part int"))
 
 
+def test_rows_of_a_narrower_type_cannot_be_added(spark, partitioned):
+    with pytest.raises(ValueError, match="value is int, not smallint"):
+        partitioned.append(frame(spark, [(4, 4)], "value smallint, part int"))
+
+
+def test_staged_loads_show_only_when_published_and_without_audit_columns(spark, partitioned):
+    first = partitioned.stage(frame(spark, [(20, 2, "new")], f"{SCHEMA}, why string"), ["why"])
+    second = partitioned.stage(frame(spark, [(40, 4)], SCHEMA))
+    assert rows_of(partitioned.read_load(first), "value", "why") == [(20, "new")]
+    assert rows_of(partitioned.read_by_name()) == [(1, 1), (2, 2), (3, 3)]
+    partitioned.publish(first, second, replacing=first.partitions)
+    assert rows_of(partitioned.read_by_name()) == [(1, 1), (3, 3), (20, 2), (40, 4)]
+    assert rows_of(partitioned.read_except(first)) == [(1, 1), (3, 3), (40, 4)]
+
+
+def test_a_load_fails_rather_than_undo_one_that_overtook_it(spark, partitioned):
+    slow = partitioned.stage(frame(spark, [(4, 4)], SCHEMA))
+    VersionedTable.named(spark, partitioned.name).append(frame(spark, [(5, 5)], SCHEMA))
+    with pytest.raises(FileExistsError):
+        partitioned.publish(slow, replacing=())
+    assert partitioned.partitions() == [1, 2, 3, 5]
+
+
 def test_compacting_merges_appends_and_frees_their_folders(spark, partitioned):
     partitioned.append(frame(spark, [(4, 2)], SCHEMA), notes={"batch": 1})
     appended = partitioned.current.folders[-1].partition("/")[0]
-    partitioned.compact()
+    compact(partitioned)
     assert rows_of(partitioned.read_by_name()) == [(1, 1), (2, 2), (3, 3), (4, 2)]
     assert len(partitioned.current.folders) == 3 and partitioned.current.notes == {"batch": 1}
-    assert partitioned.unused_folders() == [f"{partitioned.root}/{appended}"]
-    assert partitioned.unused_folders(keep_versions=2) == []
+    assert unused_folders(partitioned) == [f"{partitioned.root}/{appended}"]
+    assert unused_folders(partitioned, keep_versions=2) == []
 
 
 def test_files_that_were_at_the_location_are_never_removed(spark, tmp_path):
