@@ -21,11 +21,11 @@ from starmart.plans.warehouse import Warehouse
 from starmart.quality.gate import UnfitDelivery, require_limits
 from starmart.quality.star_audit import integrity
 from starmart.query_index import QUERIES
-from starmart.schema import BRANCH, DEALER, DIMENSIONS, FACT_TABLE
+from starmart.schema import BRANCH, DEALER, DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 from starmart.session import build_session
 from starmart.sources import upkeep
 from starmart.sources.bronze import read_deliveries
-from starmart.sources.schemas import SchemaError
+from starmart.sources.schemas import SchemaError, require_columns, with_known_names
 from starmart.streaming.batches import Schedule, landed_sales
 from starmart.streaming.star import load_star
 
@@ -86,6 +86,21 @@ def backfill(options: Namespace) -> None:
     )
 
 
+def adopt(options: Namespace) -> None:
+    """Take over the five tables of a star that was built elsewhere, with all rows and keys."""
+    warehouse = _warehouse(options)
+
+    def read(folder: str, columns: Sequence[str]) -> DataFrame:
+        rows = warehouse.spark.read.load(f"{options.source}/{folder}", format=options.format)
+        rows = with_known_names(rows, columns, dict(options.rename))
+        require_columns(rows.schema, columns, folder)
+        return rows
+
+    dimensions = {dimension: read(dimension.table, dimension.columns) for dimension in DIMENSIONS}
+    warehouse.copy_in(dimensions, read(options.fact, FACT_COLUMNS))
+    warehouse.set_up()
+
+
 def register(options: Namespace) -> None:
     """Create the schemas, name the gold tables in the catalog and show their sizes."""
     warehouse = _warehouse(options)
@@ -150,15 +165,15 @@ def _rename(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per function above, with its docstring as the help text."""
     located = ArgumentParser(add_help=False)
     located.add_argument("--silver", required=True, help="folder of the silver tables")
     located.add_argument("--gold", required=True, help="folder of the gold tables")
     located.add_argument("--silver-schema", default="silver", help="its name in the catalog")
     located.add_argument("--gold-schema", default="gold", help="its name in the catalog")
 
-    raw = ArgumentParser(add_help=False)
-    raw.add_argument("--bronze", required=True, nargs="+", help="raw Parquet folders")
-    raw.add_argument(
+    renamed = ArgumentParser(add_help=False)
+    renamed.add_argument(
         "--rename",
         type=_rename,
         action="append",
@@ -167,6 +182,9 @@ def build_parser() -> ArgumentParser:
         help="a source column that has another name here; may be repeated",
     )
 
+    raw = ArgumentParser(add_help=False, parents=[renamed])
+    raw.add_argument("--bronze", required=True, nargs="+", help="raw Parquet folders")
+
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--output", help="a new Parquet folder; without it the first rows are shown")
 
@@ -201,6 +219,11 @@ def build_parser() -> ArgumentParser:
     backfilling.add_argument("first_day", type=date.fromisoformat)
     backfilling.add_argument("last_day", type=date.fromisoformat)
 
+    adopting = command(adopt, renamed, located)
+    adopting.add_argument("--source", required=True, help="folder with one folder per table")
+    adopting.add_argument("--fact", default=FACT_TABLE, help="the name of the fact's folder")
+    adopting.add_argument("--format", default="parquet", help="any that the session can read")
+
     command(register, located)
     command(audit, located, shown)
     command(repair, located)

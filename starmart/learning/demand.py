@@ -83,7 +83,8 @@ def forecast_demand(sales: DataFrame, first_month: date, horizon: int = 3) -> Da
     past, future = np.split(_market_curve(usable, horizon), [HISTORY_MONTHS])
 
     actual = F.array(*(_units_in(HISTORY_MONTHS + ahead) for ahead in range(horizon)))
-    forecast = F.col("share") * F.get(number_array(future, "double"), "ahead")
+    # Rounding hides the last digits, which depend on the order in which months are added up.
+    forecast = F.round(F.col("share") * F.get(number_array(future, "double"), "ahead"), 4)
     return (
         monthly.groupBy("model_category")
         .agg(

@@ -2,18 +2,20 @@
 
 Two ids are taken for one site when their evidence adds up to ``SAME_SITE_POINTS``:
 
-* a name: the same distinctive one, a nearly equal one, or only a generic one like "Main Showroom";
+* a name that both have gone by: the same distinctive one, a nearly equal one, or only a generic
+  one like "Main Showroom";
 * a dealer that has sold through both;
-* a handover: one id starts selling about when the other stops.
+* a handover: one id starts selling about when the other stops, and goes on without it.
 
 So an equal distinctive name needs one more sign, and a weaker name needs both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import names_of_true
 from starmart.functions.dates import real_day
 from starmart.functions.text import tidy_name
 from starmart.operators.components import with_group_totals
@@ -21,80 +23,141 @@ from starmart.operators.lookup import lookup, lookup_each
 from starmart.operators.similarity import close_texts
 from starmart.operators.slices import Neighbour, cut_into_slices, over_slices
 from starmart.operators.stack import union_all
+from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
-POINTS = {"equal_name": 3, "close_name": 2, "generic_name": 1, "shared_dealer": 2, "handover": 2}
+NAME_POINTS = {"equal_name": 3, "close_name": 2, "generic_name": 1}
+POINTS = {**NAME_POINTS, "shared_dealer": 2, "handover": 2}
 SAME_SITE_POINTS = 5
 
+# A name on fewer of a branch's named rows than this, in percent, is a slip and not one it went by.
+MIN_NAME_PERCENT = 10
+
 # A name that more ids than this go by describes a kind of site rather than one site.
 MAX_IDS_OF_DISTINCTIVE_NAME = 8
 
 # In a handover the new id's first sale falls in this range of days after the old id's last one.
 HANDOVER_DAYS = (-14, 90)
 
+# And it sells this much longer. Otherwise the old id may only have reached the end of the data.
+OUTLIVING_DAYS = 30
+
+_TOTALS = ("sum(sales) AS sales", "min(first_sale) AS first_sale", "max(last_sale) AS last_sale")
+
+
+def _activity(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sales and their first and last day per branch, name and dealer; none for stored names."""
+    day = real_day("date_id")
+    sold = sales.selectExpr("branch_id", "branch_name", "dealer_id", "date_id", "1 AS sale")
+    return (
+        union_all([sold, stored.select("branch_id", "branch_name")])
+        .where("branch_id IS NOT NULL")
+        .groupBy("branch_id", "branch_name", "dealer_id")
+        .agg(
+            F.count("sale").alias("sales"),
+            F.min(day).alias("first_sale"),
+            F.max(day).alias("last_sale"),
+        )
+        .withColumn("name", tidy_name("branch_name"))
+    )
+
 
-def _branch_profiles(activity: DataFrame) -> DataFrame:
+def _profiles(activity: DataFrame) -> DataFrame:
     """Per branch: the name it is most often delivered under, and when and how much it sold."""
-    totals = ("sum(sales) AS sales", "min(first_sale) AS first_sale", "max(last_sale) AS last_sale")
-    usual = F.when(F.isnotnull(tidy_name("branch_name")), F.struct("sales", "branch_name"))
+    usual = F.expr("max(struct(sales, branch_name)) FILTER (WHERE name IS NOT NULL)")
     return (
-        activity.groupBy("branch_id", "branch_name")
-        .agg(*map(F.expr, totals))
+        activity.groupBy("branch_id", "branch_name", "name")
+        .agg(*map(F.expr, _TOTALS))
         .groupBy("branch_id")
-        .agg(F.max(usual)["branch_name"].alias("branch_name"), *map(F.expr, totals))
-        .withColumn("name", tidy_name("branch_name"))
+        .agg(
+            usual["branch_name"].alias("branch_name"),
+            F.expr("sum(sales) FILTER (WHERE name IS NOT NULL) AS named_sales"),
+            *map(F.expr, _TOTALS),
+        )
     )
 
 
-def _candidates(profiles: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` with the ``name_points`` without which no pair can be one site."""
-    named = profiles.where("name IS NOT NULL")
-    generic = named.groupBy("name").count().where(F.col("count") > MAX_IDS_OF_DISTINCTIVE_NAME)
-    distinctive = lookup(named, generic, "name", "anti").select("branch_id", "name")
-
-    names = distinctive.select("name").distinct()
-    name_pairs = names.selectExpr(
-        "name AS text_a", "name AS text_b", f"{POINTS['equal_name']} AS name_points"
-    ).union(close_texts(names).selectExpr("text_a", "text_b", str(POINTS["close_name"])))
-    alike = (
-        name_pairs.join(distinctive.toDF("a", "text_a"), "text_a")
-        .join(distinctive.toDF("b", "text_b"), "text_b")
-        .where("a < b OR text_a <> text_b")
+def _names(activity: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each tidy name that a branch has gone by, and whether it is ``generic``."""
+    per_name = activity.where("name IS NOT NULL").groupBy("branch_id", "name").sum("sales")
+    borne = materialize(
+        lookup(per_name.toDF("branch_id", "name", "uses"), profiles, "branch_id", "inner")
+        .where(f"100 * uses >= {MIN_NAME_PERCENT} * named_sales")
+        .select("branch_id", "name", "first_sale")
+    )
+    common = borne.groupBy("name").count().where(F.col("count") > MAX_IDS_OF_DISTINCTIVE_NAME)
+    return lookup(borne, common, "name").withColumn("generic", F.isnotnull("count")).drop("count")
+
+
+def _alike_in_name(distinctive: DataFrame) -> DataFrame:
+    """Pairs of branches with an equal or nearly equal distinctive name."""
+    bearers = distinctive.select("branch_id", "name")
+    names = bearers.select("name").distinct()
+    equal = names.selectExpr("name AS text_a", "name AS text_b", "0 AS distance")
+    points = F.when(F.col("distance") == 0, POINTS["equal_name"]).otherwise(POINTS["close_name"])
+    return (
+        equal.unionByName(close_texts(names))
+        .join(bearers.toDF("a", "text_a"), "text_a")
+        .join(bearers.toDF("b", "text_b"), "text_b")
+        .select("a", "b", points.alias("name_points"))
     )
 
-    # Among a dealer's sites of one generic name, only the one that opened next can have taken over.
-    selling = named.dropna(subset="first_sale")
-    run_by = lookup(dealers, lookup(selling, generic, "name", "semi"), "branch_id", "inner")
+
+def _successive(generic: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Among a dealer's sites of one generic name, each with the one that opened next."""
     group, order = ["name", "dealer_id"], ["first_sale", "branch_id"]
+    run_by = lookup(dealers, generic.dropna(subset="first_sale"), "branch_id", "inner")
     sliced = cut_into_slices(run_by.select(*group, *order), [*group, *order])
-    successive = (
-        over_slices(sliced, group, order, a=Neighbour("branch_id"))
-        .selectExpr("a", "branch_id AS b", f"{POINTS['generic_name']} AS name_points")
-        .dropna()
-        .distinct()
+    return over_slices(sliced, group, order, a=Neighbour("branch_id")).selectExpr(
+        "a", "branch_id AS b", f"{POINTS['generic_name']} AS name_points"
+    )
+
+
+def _candidates(names: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` with the ``name_points`` without which no pair can be one site."""
+    searches = [
+        lambda: _alike_in_name(names.where("NOT generic")),
+        lambda: _successive(names.where("generic"), dealers),
+    ]
+    return (
+        union_all(run_together(names.sparkSession, searches))
+        .where("a <> b")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.max("name_points").alias("name_points"))
     )
-    return materialize(alike.select("a", "b", "name_points").union(successive))
+
+
+def _is_handover(one: str, other: str) -> Column:
+    """Whether one of two selling periods, each a first and a last sale, takes over the other."""
+    old, new = F.least(one, other), F.greatest(one, other)
+    pause = F.datediff(new["first_sale"], old["last_sale"])
+    outlives = F.datediff(new["last_sale"], old["last_sale"]) >= OUTLIVING_DAYS
+    return pause.between(*HANDOVER_DAYS) & outlives
 
 
 def _same_site(candidates: DataFrame, profiles: DataFrame, dealers: DataFrame) -> DataFrame:
+    """The candidates with enough ``points``, and the ``evidence`` that gave them."""
     sharing = (
         lookup(dealers.toDF("a", "dealer_id"), candidates, "a", "inner")
         .join(dealers.toDF("b", "dealer_id"), ["b", "dealer_id"], "semi")
-        .selectExpr("a", "b", f"{POINTS['shared_dealer']} AS dealer_points")
+        .selectExpr("a", "b", "true AS shared_dealer")
         .distinct()
     )
     periods = {
         side: profiles.selectExpr(f"branch_id AS {side}", f"(first_sale, last_sale) AS sold_{side}")
         for side in "ab"
     }
-    pause = "datediff(greatest(sold_a, sold_b).first_sale, least(sold_a, sold_b).last_sale)"
-    handover = f"{pause} BETWEEN {HANDOVER_DAYS[0]} AND {HANDOVER_DAYS[1]}"
-    points = f"name_points + coalesce(dealer_points, 0) + if({handover}, {POINTS['handover']}, 0)"
+    signs = {
+        **{sign: F.col("name_points") == points for sign, points in NAME_POINTS.items()},
+        "shared_dealer": F.col("shared_dealer"),
+        "handover": _is_handover("sold_a", "sold_b"),
+    }
+    points = sum(F.when(holds, POINTS[sign]).otherwise(0) for sign, holds in signs.items())
     return (
         lookup_each(candidates, periods)
         .join(sharing, ["a", "b"], "left")
-        .where(f"{points} >= {SAME_SITE_POINTS}")
-        .select("a", "b")
+        .select("a", "b", points.alias("points"), names_of_true(signs).alias("evidence"))
+        .where(F.col("points") >= SAME_SITE_POINTS)
     )
 
 
@@ -102,31 +165,20 @@ def master_records(sales: DataFrame, stored: DataFrame) -> DataFrame:
     """Every branch id of the sales or the dimension, with the master record of its site.
 
     The record has the site's lowest id, the usual name of the id that sold last, its number of ids
-    and of sales rows, and its first and last day with a sale.
+    and of sales rows, and its first and last day with a sale. ``evidence`` names the signs of the
+    id's strongest tie to another one; it is null for an id that is a site by itself.
     """
-    sightings = union_all(
-        [
-            sales.selectExpr("branch_id", "branch_name", "dealer_id", "date_id", "1 AS sale"),
-            stored.select("branch_id", "branch_name"),
-        ]
-    )
-    day = real_day("date_id")
-    activity = materialize(
-        sightings.where("branch_id IS NOT NULL")
-        .groupBy("branch_id", "branch_name", "dealer_id")
-        .agg(
-            F.count("sale").alias("sales"),
-            F.min(day).alias("first_sale"),
-            F.max(day).alias("last_sale"),
-        )
-    )
-    profiles = materialize(_branch_profiles(activity))
+    activity = materialize(_activity(sales, stored))
+    profiles = materialize(_profiles(activity))
     dealers = activity.select("branch_id", "dealer_id").dropna().distinct()
+    candidates = materialize(_candidates(_names(activity, profiles), dealers))
+    matches = materialize(_same_site(candidates, profiles, dealers))
+
     latest_name = "max(struct(last_sale, branch_name)) FILTER (WHERE branch_name IS NOT NULL)"
-    return with_group_totals(
+    records = with_group_totals(
         profiles,
         "branch_id",
-        _same_site(_candidates(profiles, dealers), profiles, dealers),
+        matches.select("a", "b"),
         master_branch_id=F.min("branch_id"),
         master_name=F.expr(latest_name)["branch_name"],
         site_ids=F.count("*"),
@@ -134,3 +186,9 @@ def master_records(sales: DataFrame, stored: DataFrame) -> DataFrame:
         first_sale=F.min("first_sale"),
         last_sale=F.max("last_sale"),
     )
+    strongest = (
+        matches.selectExpr("explode(array(a, b)) AS branch_id", "(points, evidence) AS tie")
+        .groupBy("branch_id")
+        .agg(F.max("tie")["evidence"].alias("evidence"))
+    )
+    return records.join(strongest, "branch_id", "left")

@@ -27,6 +27,6 @@ def dealer_branch_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_master_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch id with the master record of the site that it is judged to be."""
+    """Each branch id with the master record of the site that it belongs to."""
     data = Dataset(spark, data_dir)
     return branches.master_records(data.all_sales(), data.dimension(BRANCH))

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import number_array
 from starmart.session import shuffle_partitions
 
 # The share of rows on which hot keys are looked for. It only decides which task joins a row:
@@ -78,31 +77,34 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Salts
     return hot
 
 
-def _salts_of(key: Sequence[Column | str], hot: Salts) -> Column:
-    """The number of pieces into which the rows of a key are cut: 1 unless it is hot."""
-    hashed = F.xxhash64(*key)
-    salts = F.map_from_arrays(number_array(hot, "bigint"), number_array(hot.values(), "int"))
-    return F.when(hashed.isin(list(hot)), salts[hashed]).otherwise(1)
+def _salts_of(key_types: Mapping[str, str], hot: Salts) -> Column:
+    """The number of pieces into which the rows of a key are cut: 1 unless it is hot.
+
+    A hash depends on the type, so both sides of a join hash their keys in the same types.
+    """
+    key = ", ".join(f"try_cast(`{column}` AS {type_})" for column, type_ in key_types.items())
+    hashes = ", ".join(f"{value}L" for value in hot)
+    salts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    return F.expr(f"if(xxhash64({key}) IN ({hashes}), map({salts})[xxhash64({key})], 1)")
 
 
-def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], kind: Lookup) -> DataFrame:
-    theirs = {column: f"_their_{column}" for column in on}
-    equals = "<=>" if kind.null_safe else "="
+def _join(rows: DataFrame, join: Lookup) -> DataFrame:
+    theirs = {column: f"_their_{column}" for column in join.on}
+    equals = "<=>" if join.null_safe else "="
     matches = F.expr(" AND ".join(f"`{own}` {equals} `{their}`" for own, their in theirs.items()))
-    condition = matches if kind.where is None else matches & kind.where
-    return rows.join(table.withColumnsRenamed(theirs), condition, kind.how).drop(*theirs.values())
+    condition = matches if join.where is None else matches & join.where
+    table = join.table.withColumnsRenamed(theirs)
+    return rows.join(table, condition, join.how).drop(*theirs.values())
 
 
 def _shuffle_join(rows: DataFrame, join: Lookup, hot: Salts) -> DataFrame:
     """Give each row of a hot key one of its salts, and each table row of that key all of them."""
     if not hot:
-        return _join(rows, join.table, join.on, join)
-    # A hash depends on the type, so the table's keys are hashed in the type of the rows'.
-    same_typed = [F.col(column).try_cast(rows.schema[column].dataType) for column in join.on]
-    all_salts = F.sequence(F.lit(0), _salts_of(same_typed, hot) - 1)
-    table = join.table.withColumn(_SALT, F.explode(all_salts))
-    salted = rows.withColumn(_SALT, F.pmod(_ORIGIN, _salts_of(join.on, hot)))
-    return _join(salted, table, [*join.on, _SALT], join).drop(_SALT)
+        return _join(rows, join)
+    salts = _salts_of(dict(rows.select(*join.on).dtypes), hot)
+    table = join.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn(_SALT, F.pmod(_ORIGIN, salts))
+    return _join(salted, replace(join, table=table, on=[*join.on, _SALT])).drop(_SALT)
 
 
 def lookup_all(rows: DataFrame, joins: Sequence[Lookup]) -> DataFrame:
@@ -126,7 +128,7 @@ def lookup_all(rows: DataFrame, joins: Sequence[Lookup]) -> DataFrame:
             rows = _shuffle_join(rows, join, hot)
         rows = rows.drop(_ORIGIN)
     for join in small:
-        rows = _join(rows, F.broadcast(join.table), join.on, join)
+        rows = _join(rows, replace(join, table=F.broadcast(join.table)))
     return rows
 
 
@@ -144,6 +146,11 @@ def lookup(
     return lookup_all(rows, [Lookup(table, columns, how, null_safe, where)])
 
 
+def join_groups(totals: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join two frames with one row per group, null matching null. No key can be hot."""
+    return _join(totals, Lookup(other, keys, null_safe=True))
+
+
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join one table per key column."""
     return lookup_all(rows, [Lookup(table, [column]) for column, table in tables.items()])

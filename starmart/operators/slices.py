@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import accumulate
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -64,6 +65,19 @@ def cumulate(rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
     return sliced.withColumns(added).drop(SLICE)
 
 
+class SlicedWindow(Protocol):
+    """A window function in three steps, of which only the second looks beyond one slice."""
+
+    def of_slice(self, order: Column) -> Column:
+        """The aggregate that sums up a group's rows in one slice."""
+
+    def carried(self, summary: str, slices: WindowSpec) -> Column:
+        """What a slice has to know of the summaries of the group's other slices."""
+
+    def of_row(self, carried: str, rows: WindowSpec) -> Column:
+        """The result for a row, from its own slice and what was carried into that."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of a value over a group's rows up to and including the current one."""
@@ -123,10 +137,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 
 def over_slices(
-    sliced: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    **columns: RunningSum | GroupSum | Neighbour,
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], **columns: SlicedWindow
 ) -> DataFrame:
     """Add window columns per ``group`` to rows that were cut by ``[*group, *order]``.
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starmart.operators.star import dimensions_for
 from starmart.plans.facts import fact_rows
-from starmart.plans.silver import DELIVERIES, add_delivery, to_silver
+from starmart.plans.silver import DELIVERIES, NEEDED_COLUMNS, add_delivery, to_silver
 from starmart.plans.star_job import StepListener, keys_in_fact, load_dimensions, log_step
 from starmart.plans.warehouse import INHERITED_KEYS, Warehouse
-from starmart.sources.bronze import align
+from starmart.sources.schemas import align, require_columns
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Notes
 
@@ -28,8 +29,8 @@ def append_to_star(
     # Appended rows only bear keys of the dimensions, so the fact is searched for others just once.
     inherited = fact.current.notes.get(INHERITED_KEYS) or keys_in_fact(warehouse)
     load_dimensions(silver, warehouse, inherited, partial=True, after_step=after_step)
-    rows = align(fact_rows(silver, warehouse.read_dimensions()), fact.current.schema, "The sales")
-    fact.append(rows, {**notes, INHERITED_KEYS: inherited})
+    rows = fact_rows(silver, dimensions_for(silver, warehouse.read_dimensions()))
+    fact.append(align(rows, fact.current.schema, "The sales"), {**notes, INHERITED_KEYS: inherited})
 
 
 def load_delivery(bronze: DataFrame, warehouse: Warehouse, delivery: str) -> bool:
@@ -37,6 +38,7 @@ def load_delivery(bronze: DataFrame, warehouse: Warehouse, delivery: str) -> boo
 
     Deliveries may come in any order. A load that stopped is finished by running it again.
     """
+    require_columns(bronze.schema, [*NEEDED_COLUMNS, "ingested_at"], delivery)
     warehouse.set_up()
     loaded = warehouse.fact.current.notes.get(DELIVERIES, [])
     if delivery in loaded:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.operators.latest import latest_value
 from starmart.operators.lookup import lookup
 from starmart.operators.slices import number_rows
-from starmart.operators.star import highest_keys
+from starmart.operators.star import highest_keys, members_among
 from starmart.schema import Dimension
 from starmart.session import run_together
 from starmart.sources.tables import Notes, VersionedTable
@@ -103,8 +103,9 @@ def load_dimension(
         stored = stored.withColumn(NAMED_AT, F.lit(None).cast("timestamp"))
     stored = stored.select(*members.columns, key)
 
+    concerned = members_among(silver, stored, dimension) if partial else stored
+    changed = _changed_members(members, concerned, dimension)
     # New members sort before known ones, so their numbers run from 1.
-    changed = _changed_members(members, stored, dimension)
     (changes, count), highest = run_together(
         table.spark,
         [lambda: number_rows(changed, ["known", member], key), lambda: highest_keys(stored, key)],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import or_zero
 from starmart.functions.dates import period_of, periods_between
 from starmart.functions.sales import money_sum, unit_price
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import join_groups, lookup
 from starmart.operators.stack import union_all
 from starmart.operators.star import Dimensions, with_keys
 from starmart.schema import DATE, FACT_COLUMNS, FACT_KEYS, PERIOD
@@ -59,7 +59,7 @@ def merge_fact(
     incoming = fact.stage(
         fact_rows(silver, dimensions)
         .groupBy(*FACT_KEYS, PERIOD)
-        .agg(money_sum().alias("revenue"), F.sum("units_sold").alias("units_sold"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
         .withColumn("unit_price", unit_price())
         .select(*FACT_COLUMNS, PERIOD)
     )
@@ -77,7 +77,7 @@ def with_merge_status(fact: VersionedTable, merged: Load) -> DataFrame:
     """Read the fact back after a merge, with each row marked "inserted", "updated" or "kept"."""
     before = fact.read(merged.base.number, partitions=merged.partitions)
     stored_keys = before.select(*FACT_KEYS).distinct().withColumn("status", F.lit("updated"))
-    incoming = lookup(fact.read_load(merged), stored_keys, FACT_KEYS, null_safe=True)
+    incoming = join_groups(fact.read_load(merged), stored_keys, FACT_KEYS)
     others = fact.read_except(merged).withColumn("status", F.lit("kept"))
     return incoming.fillna({"status": "inserted"}).unionByName(others).drop(PERIOD)
 

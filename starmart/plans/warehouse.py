@@ -7,7 +7,6 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
 from starmart.operators.star import Dimensions
@@ -43,33 +42,40 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.silver}/{table}", partition_by=partition_by)
 
     def gold_table(self, table: str, partition_by: str | None = None) -> VersionedTable:
+        """A gold table, which the catalog knows by its name in the gold schema."""
         name = f"{self.gold_schema}.{table}"
         root = f"{self.gold}/{table}"
         return VersionedTable(self.spark, root, name=name, partition_by=partition_by)
 
     @property
     def sales(self) -> VersionedTable:
+        """Silver: every raw row, with its model category and unit price."""
         return self.silver_table("sales")
 
     @property
     def fact(self) -> VersionedTable:
+        """The fact table, stored by the quarter of the sale."""
         return self.gold_table(FACT_TABLE, PERIOD)
 
     @property
     def run_log(self) -> VersionedTable:
+        """What each run of the whole job changed."""
         return VersionedTable(self.spark, f"{self.gold}/run_log")
 
     def dimension(self, dimension: Dimension) -> VersionedTable:
         return self.gold_table(dimension.table)
 
     def star_tables(self) -> dict[str, VersionedTable]:
+        """The four dimensions and the fact, by table name."""
         dimensions = {dimension.table: self.dimension(dimension) for dimension in DIMENSIONS}
         return {**dimensions, FACT_TABLE: self.fact}
 
     def read_dimensions(self) -> Dimensions:
+        """The current rows of all four dimensions."""
         return {dimension: self.dimension(dimension).read() for dimension in DIMENSIONS}
 
     def create_schemas(self) -> None:
+        """Create the silver and the gold schema where they are missing."""
         # A folder of its own keeps the tables' files safe if someone drops a schema.
         for name, location in ((self.silver_schema, self.silver), (self.gold_schema, self.gold)):
             folder = files.qualified(self.spark, f"{location}/_schema")

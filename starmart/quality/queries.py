@@ -31,7 +31,7 @@ def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of the text delivery, judged by all its values."""
+    """The type of each column of the text delivery, inferred from all its values."""
     return profile.infer_types(Dataset(spark, data_dir).as_delivered(UNTYPED))
 
 

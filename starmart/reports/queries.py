@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.reports import estimates, sales, star
+from starmart.reports.restatements import restatements
 from starmart.schema import BRANCH, DATE, DEALER, MODEL
 from starmart.sources.dataset import Dataset
 from starmart.sources.scratch import scratch_path
@@ -41,6 +42,11 @@ def revenue_price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_volume_split(Dataset(spark, data_dir).sales(), *COMPARED_YEARS)
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as first reported, as it stands now, and with every repeat counted."""
+    return restatements(Dataset(spark, data_dir).all_sales())
+
+
 def models_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of models that the same branches sell in the same months."""
     return sales.sold_together(Dataset(spark, data_dir).sales())

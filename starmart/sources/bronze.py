@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.schemas import align, require_columns
+from starmart.sources.schemas import align, require_columns, with_known_names
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -25,13 +25,12 @@ def read_deliveries(
     """Read raw Parquet folders with the schemas of their files and combine them by column name.
 
     ``renames`` maps a source's column names to the ones used here. Every folder must then have
-    the ``needed`` columns.
+    the ``needed`` columns, in upper or lower case.
     """
 
     def read(path: str) -> DataFrame:
         rows = spark.read.option("mergeSchema", True).parquet(path)
-        if renames:
-            rows = rows.withColumnsRenamed(dict(renames))
+        rows = with_known_names(rows, [*needed, "ingested_at"], renames)
         require_columns(rows.schema, needed, path)
         return rows
 

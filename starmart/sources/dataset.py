@@ -39,6 +39,7 @@ class Dataset:
         return self.spark.read.option("mergeSchema", True).parquet(self.path(table))
 
     def sales(self) -> DataFrame:
+        """The raw sales so far."""
         return self._read(SALES_SCHEMA, SALES)
 
     def increment(self) -> DataFrame:
@@ -46,9 +47,11 @@ class Dataset:
         return self._read(SALES_SCHEMA, INCREMENT)
 
     def all_sales(self) -> DataFrame:
+        """The raw sales and the next delivery together."""
         return self.sales().union(self.increment())
 
     def fact(self) -> DataFrame:
+        """The stored fact table."""
         return self._read(STORED_SCHEMAS["stored_fact"], "stored_fact")
 
     def dimension(self, dimension: Dimension) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,22 @@ class SchemaError(ValueError):
 
 
 def require_columns(found: StructType, needed: Iterable[str], source: str) -> None:
+    """Refuse a schema that lacks a needed column, naming the ``source`` it came from."""
     missing = [column for column in needed if column not in found.names]
     if missing:
         raise SchemaError(f"{source} lacks the columns {missing}; it has {found.names}")
 
 
+def with_known_names(
+    rows: DataFrame, known: Iterable[str], renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Rename a source's columns as told, and those that differ from a known name only in case."""
+    spelling = {name.lower(): name for name in known}
+    recased = {column: spelling.get(column.lower(), column) for column in rows.columns}
+    changed = {old: new for old, new in {**recased, **(renames or {})}.items() if old != new}
+    return rows.withColumnsRenamed(changed) if changed else rows
+
+
 def _fits(found: DataType, known: DataType) -> bool:
     if isinstance(found, DecimalType) and isinstance(known, DecimalType):
         whole_digits_fit = found.precision - found.scale <= known.precision - known.scale

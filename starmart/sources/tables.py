@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.sources import catalog, files
+from starmart.sources.layout import gather_for_writing
 from starmart.sources.schemas import require_columns, require_fit
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,7 @@ class Load:
 
     @property
     def partitions(self) -> list[int]:
+        """The partitions that the load has rows in."""
         return _partitions_of(self.folders)
 
 
@@ -117,6 +119,7 @@ class VersionedTable:
         return self._seen
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self.current is not _NO_VERSION
 
     def has_notes(self, notes: Notes) -> bool:
@@ -124,6 +127,7 @@ class VersionedTable:
         return notes.items() <= self.current.notes.items()
 
     def version(self, number: int) -> Version:
+        """A published version, read from its file."""
         path = self._version_path(number)
         if not files.exists(self.spark, path):
             raise FileNotFoundError(f"{self.root} has no version {number}")
@@ -170,8 +174,7 @@ class VersionedTable:
         load = f"{LOAD}={base.number + 1}-{uuid4().hex[:8]}"
         path = f"{self.root}/{load}"
         if column:
-            # Rebalancing gathers each partition into full-sized files and splits the large ones.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+            gather_for_writing(rows, column).write.partitionBy(column).parquet(path)
             names = files.list_names(self.spark, path)
             folders = [f"{load}/{name}" for name in names if name.startswith(f"{column}=")]
         else:

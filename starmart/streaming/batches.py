@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +33,7 @@ class Schedule:
     every: str | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the stream from its saved progress."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
@@ -51,26 +51,19 @@ class Batch:
 
     @property
     def notes(self) -> Notes:
+        """The notes that mark a table as holding this batch."""
         return {self.stream_id: self.number}
 
     def is_new_to(self, table: VersionedTable) -> bool:
+        """Whether the table has neither this batch nor a later one of the stream."""
         return table.current.notes.get(self.stream_id, -1) < self.number
 
     def append_once(self, rows: DataFrame, table: VersionedTable) -> None:
+        """Append rows made from this batch, unless an earlier attempt already did."""
         if self.is_new_to(table):
             table.append(rows, self.notes)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch that several steps read: each would decode all its columns again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def for_each_batch(
     stream: DataFrame, load: Callable[[Batch], None], schedule: Schedule
 ) -> StreamingQuery:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.star import Dimensions
+from starmart.operators.star import Dimensions, dimensions_for
 from starmart.plans.deliveries import append_to_star
 from starmart.plans.dimensions import load_dimension
 from starmart.plans.held_sales import resolved, waiting, with_waiting_for
@@ -17,7 +17,7 @@ from starmart.plans.warehouse import Warehouse
 from starmart.schema import Dimension
 from starmart.session import run_together
 from starmart.sources.tables import VersionedTable
-from starmart.streaming.batches import Batch, Schedule, cached, for_each_batch
+from starmart.streaming.batches import Batch, Schedule, for_each_batch
 
 
 def upsert_dimension(
@@ -43,8 +43,7 @@ def load_star(
 
     def load(batch: Batch) -> None:
         if batch.is_new_to(warehouse.fact):
-            with cached(batch.rows) as rows:
-                append_to_star(to_silver(rows), warehouse, batch.notes, after_step)
+            append_to_star(to_silver(batch.rows), warehouse, batch.notes, after_step)
 
     return for_each_batch(bronze.select(*NEEDED_COLUMNS, "ingested_at"), load, schedule)
 
@@ -62,7 +61,7 @@ def resolve_or_hold(
     """
 
     def load(batch: Batch) -> None:
-        keyed = with_waiting_for(to_silver(batch.rows), dimensions)
+        keyed = with_waiting_for(to_silver(batch.rows), dimensions_for(batch.rows, dimensions))
         run_together(
             fact.spark,
             [

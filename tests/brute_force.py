@@ -20,7 +20,3 @@ def connected_sets(links: Iterable[tuple[Hashable, Hashable]]) -> set[frozenset]
         touching = {group for group in groups if group.intersection(link)}
         groups = groups - touching | {frozenset(link).union(*touching)}
     return groups
-
-
-def category_of(model_id: str | None) -> str | None:
-    return None if model_id is None else model_id.split("-")[0]

@@ -4,7 +4,9 @@ from starmart.cli import main
 from starmart.operators.star import with_members
 from starmart.query_index import QUERIES
 from starmart.schema import DEALER
-from tests.support import rows_of, sale, write_file
+from starmart.sources.dataset import STORED_SCHEMAS
+from tests.small_star import small_dimensions
+from tests.support import frame, rows_of, sale, write_file
 
 
 @pytest.fixture
@@ -46,6 +48,18 @@ def test_a_star_is_loaded_maintained_and_exported(spark, starmart, warehouse, tm
     assert warehouse.dimension(DEALER).read_by_name().count() == 1
 
 
+def test_a_star_with_other_column_names_is_adopted(spark, starmart, warehouse, tmp_path):
+    tables = {dimension.table: rows for dimension, rows in small_dimensions(spark).items()}
+    tables["sold"] = frame(spark, [(12, 21, 31, 41, 5, 1, 5.0)], STORED_SCHEMAS["stored_fact"])
+    for name, rows in tables.items():
+        theirs = rows.toDF(*map(str.upper, rows.columns)).withColumnRenamed("DEALER_NAME", "Seller")
+        theirs.write.orc(str(tmp_path / name))
+    options = ("--fact", "sold", "--format", "orc", "--rename", "Seller=dealer_name")
+    assert starmart("adopt", "--source", tmp_path, *options) == 0
+    assert sales_of(warehouse) == [(1, 5)]
+    assert warehouse.dimension(DEALER).read_by_name().columns == DEALER.columns
+
+
 def test_a_stream_catches_up_and_stops(starmart, warehouse, tmp_path):
     write_file(tmp_path / "landing" / "first.parquet", [sale()])
     for _ in range(2):

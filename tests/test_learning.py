@@ -16,7 +16,7 @@ from starmart.learning.price_index import price_index
 from starmart.learning.revenue import PriceModel
 from starmart.learning.segments import segment_dealers
 from starmart.sources.dataset import Dataset
-from tests.support import data_folder, day, frame, records_of, rows_of, run_sql, sale
+from tests.support import data_folder, day, frame, rows_of, run_sql, sale
 
 
 @pytest.fixture(params=["sf0.001", "sf0.1", "awkward"])

@@ -55,6 +55,12 @@ def test_branches_are_one_site_only_on_enough_evidence(spark):
         (12, "Main Showroom", 8, late, 11),
         *((id_, "Main Showroom", 9, early, id_) for id_ in range(20, 30)),
         *((id_, "Main Showroom", id_, late, id_) for id_ in range(30, 33)),
+        (13, "Gorse Hill", 10, late, 13),
+        (14, "Gorse Hill", 11, ("2023-12-24", "2024-01-02"), 14),
+        (15, "Hazel Yard", 12, ("2021-01-01", "2021-06-01"), 15),
+        (15, "Hazel Yard", 12, ("2021-07-01", "2021-12-01"), 15),
+        (15, "Ivy Corner", 12, ("2022-01-01", early[1]), 15),
+        (16, "Ivy Corner", 13, late, 15),
         (40, None, 1, early, 40),
         (41, "", 1, late, 41),
     ]
@@ -68,8 +74,9 @@ def test_branches_are_one_site_only_on_enough_evidence(spark):
     records = {row[0]: row[1:] for row in rows_of(master_records(frame(spark, sales), stored))}
     expected = {**{id_: site for id_, *_, site in branches}, 50: 50}
     assert {id_: record[0] for id_, record in records.items()} == expected
-    assert records[7] == records[8] == (7, "Damsen North", 2, 6, day(early[0]), day(late[1]))
-    assert records[50] == (50, "Fir Lane", 1, 0, None, None)
+    damson = (7, "Damsen North", 2, 6, day(early[0]), day(late[1]))
+    assert records[7] == records[8] == (*damson, "close_name,shared_dealer,handover")
+    assert records[50] == (50, "Fir Lane", 1, 0, None, None, None)
 
 
 def test_every_branch_and_sale_belongs_to_one_site(spark, folder):
