@@ -19,8 +19,7 @@ from starmart.plans.silver import NEEDED_COLUMNS
 from starmart.plans.star_job import INCREMENTAL, REBUILD, run_star_job
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.gate import UnfitDelivery, require_limits
-from starmart.quality.star_audit import integrity
-from starmart.query_index import QUERIES
+from starmart.query_index import QUERIES, SILVER_REPORTS, STAR_REPORTS
 from starmart.schema import BRANCH, DEALER, DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 from starmart.session import build_session
 from starmart.sources import upkeep
@@ -67,10 +66,11 @@ def add(options: Namespace) -> None:
 
 
 def stream(options: Namespace) -> None:
-    """Load gold from the files that have landed since the stream last ran."""
+    """Load silver and gold from the files that have landed since the stream last ran."""
     warehouse = _warehouse(options)
     sales = landed_sales(warehouse.spark, options.landing)
-    load_star(sales, warehouse, Schedule(options.checkpoint, options.every)).awaitTermination()
+    schedule = Schedule(options.checkpoint, options.every)
+    load_star(sales, warehouse, schedule, with_silver=True).awaitTermination()
 
 
 def backfill(options: Namespace) -> None:
@@ -109,10 +109,14 @@ def register(options: Namespace) -> None:
         warehouse.inventory().show()
 
 
-def audit(options: Namespace) -> None:
-    """Count orphan and null keys in the fact, and unused and repeated members."""
+def report(options: Namespace) -> None:
+    """Run a report or an audit on the warehouse's current silver or gold tables."""
     warehouse = _warehouse(options)
-    _deliver(integrity(warehouse.fact.read(), warehouse.read_dimensions()), options.output)
+    if options.name in SILVER_REPORTS:
+        result = SILVER_REPORTS[options.name](warehouse.sales.read())
+    else:
+        result = STAR_REPORTS[options.name](warehouse.fact.read(), warehouse.read_dimensions())
+    _deliver(result, options.output)
 
 
 def repair(options: Namespace) -> None:
@@ -225,7 +229,7 @@ def build_parser() -> ArgumentParser:
     adopting.add_argument("--format", default="parquet", help="any that the session can read")
 
     command(register, located)
-    command(audit, located, shown)
+    command(report, located, shown).add_argument("name", choices=[*SILVER_REPORTS, *STAR_REPORTS])
     command(repair, located)
 
     restoring = command(restore, located)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ from starmart.functions.sales import model_category
 from starmart.functions.vectors import sparse_vector
 from starmart.operators.lookup import lookup
 from starmart.operators.slices import number_rows
+from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
 SEGMENTS = 5
 
-# A random start can leave a segment empty. Each further attempt searches longer for a good one.
-ATTEMPTS = 5
+# One random start can end with a natural group split and two others merged, so several compete.
+STARTS = 4
+
+# Passes spent looking for starting centres. The long search is for when a segment stayed empty.
+SEARCH_STEPS = (2, 10)
 
 
 def _profiles(units: DataFrame, numbers: DataFrame, categories: int) -> DataFrame:
@@ -44,15 +50,20 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
             F.first("features").alias("features"), F.count("*").alias("dealers")
         )
     )
-    clustering = KMeans(
-        k=segments, predictionCol="segment", weightCol="dealers", solver="row", maxIter=60, tol=1e-3
-    )
-    for attempt in range(ATTEMPTS):
-        model = clustering.setSeed(attempt).setInitSteps(2 + 2 * attempt).fit(distinct)
-        sizes = model.summary.clusterSizes
+
+    def start(seed: int, steps: int) -> KMeansModel:
+        clustering = KMeans(k=segments, seed=seed, initSteps=steps, maxIter=60, tol=1e-3)
+        clustering.setParams(predictionCol="segment", weightCol="dealers", solver="row")
+        return clustering.fit(distinct)
+
+    for steps in SEARCH_STEPS:
+        starts = (partial(start, seed, steps) for seed in range(STARTS))
+        models = run_together(profiles.sparkSession, starts)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        sizes = best.summary.clusterSizes
         if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
             break
-    return model
+    return best
 
 
 def _with_distance(placed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import shuffle_partitions
+from starmart.sources.scratch import materialize
 
 # The share of rows on which hot keys are looked for. It only decides which task joins a row:
 # every row is joined, and the result is the same whichever keys are taken for hot.
@@ -154,3 +155,15 @@ def join_groups(totals: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join one table per key column."""
     return lookup_all(rows, [Lookup(table, [column]) for column, table in tables.items()])
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``table`` whose key occurs in ``rows``.
+
+    If the table is too large to broadcast but the keys are not, as with a daily delivery against
+    years of history, they filter it as it is read. A join then no longer shuffles all of it.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = materialize(rows.select(key).distinct())
+    return materialize(lookup(table, keys, key, "semi")) if fits_broadcast(keys) else table

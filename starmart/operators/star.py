@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import fits_broadcast, lookup, lookup_each
+from starmart.operators.lookup import lookup_each, narrowed_to
 from starmart.schema import Dimension
-from starmart.sources.scratch import materialize
 
 Dimensions = Mapping[Dimension, DataFrame]
 
@@ -23,23 +22,12 @@ def key_per_member(members: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def members_among(sales: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """At least the rows of a dimension whose ids occur in the sales.
-
-    A dimension that is too large to broadcast is cut down to those, so that a small delivery or
-    micro-batch filters it as it is read instead of shuffling it.
-    """
-    if fits_broadcast(members):
-        return members
-    ids = materialize(sales.select(dimension.natural_key).distinct())
-    if not fits_broadcast(ids):
-        return members
-    return materialize(lookup(members, ids, dimension.natural_key, "semi"))
-
-
 def dimensions_for(sales: DataFrame, dimensions: Dimensions) -> Dimensions:
-    """The parts of the dimensions that a delivery or micro-batch needs; see ``members_among``."""
-    return {each: members_among(sales, members, each) for each, members in dimensions.items()}
+    """The parts of the dimensions that a delivery or micro-batch needs; see ``narrowed_to``."""
+    return {
+        dimension: narrowed_to(members, sales, dimension.natural_key)
+        for dimension, members in dimensions.items()
+    }
 
 
 def with_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

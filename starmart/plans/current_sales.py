@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import period_of, utc_day
 from starmart.operators.latest import latest_rows
+from starmart.operators.lookup import narrowed_to
 from starmart.schema import PERIOD
 from starmart.sources.schemas import align
 from starmart.sources.tables import Load, VersionedTable
@@ -59,12 +60,11 @@ def _winners(delivery: DataFrame, table: VersionedTable) -> DataFrame:
         return _latest_sales(delivery).withColumn(DISPLACED_FROM, F.lit(None).cast("int"))
     stored = table.read()
     incoming = _latest_sales(align(delivery, stored.drop(PERIOD).schema, "The delivery"))
-    # The semi join lets a small delivery filter the table before any of it is shuffled.
-    known = stored.join(incoming, "sale_id", "semi").selectExpr(
+    known = stored.selectExpr(
         "sale_id", "ingested_at AS stored_at", f"{PERIOD} AS {DISPLACED_FROM}"
     )
     return (
-        incoming.join(known, "sale_id", "left")
+        incoming.join(narrowed_to(known, delivery, "sale_id"), "sale_id", "left")
         .where("stored_at IS NULL OR ingested_at >= stored_at")
         .select(*incoming.columns, DISPLACED_FROM)
     )

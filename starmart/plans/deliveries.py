@@ -8,16 +8,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starmart.operators.stack import union_all
 from starmart.operators.star import dimensions_for
+from starmart.plans.dimensions import NAMED_AT
 from starmart.plans.facts import fact_rows
 from starmart.plans.silver import DELIVERIES, NEEDED_COLUMNS, add_delivery, to_silver
 from starmart.plans.star_job import StepListener, keys_in_fact, load_dimensions, log_step
 from starmart.plans.warehouse import INHERITED_KEYS, Warehouse
+from starmart.schema import DIMENSIONS
 from starmart.sources.schemas import align, require_columns
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Notes
 
 
+def _member_rows(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The new rows and, the first time after a whole run, all of silver.
+
+    That run stores names without their times, which a late row must be compared with.
+    """
+    tables = (warehouse.dimension(dimension) for dimension in DIMENSIONS if dimension.renameable)
+    untimed = any(table.exists() and NAMED_AT not in table.current.schema.names for table in tables)
+    if untimed and warehouse.sales.exists():
+        return union_all([warehouse.sales.read(), silver])
+    return silver
+
+
 def append_to_star(
     silver: DataFrame, warehouse: Warehouse, notes: Notes, after_step: StepListener = log_step
 ) -> None:
@@ -28,7 +43,8 @@ def append_to_star(
     fact = warehouse.fact
     # Appended rows only bear keys of the dimensions, so the fact is searched for others just once.
     inherited = fact.current.notes.get(INHERITED_KEYS) or keys_in_fact(warehouse)
-    load_dimensions(silver, warehouse, inherited, partial=True, after_step=after_step)
+    members = _member_rows(silver, warehouse)
+    load_dimensions(members, warehouse, inherited, partial=True, after_step=after_step)
     rows = fact_rows(silver, dimensions_for(silver, warehouse.read_dimensions()))
     fact.append(align(rows, fact.current.schema, "The sales"), {**notes, INHERITED_KEYS: inherited})
 

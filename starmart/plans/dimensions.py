@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.latest import latest_value
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import lookup, narrowed_to
 from starmart.operators.slices import number_rows
-from starmart.operators.star import highest_keys, members_among
+from starmart.operators.star import highest_keys
 from starmart.schema import Dimension
 from starmart.session import run_together
 from starmart.sources.tables import Notes, VersionedTable
 
-# When the row that gave a member its name landed. Only loads of partial input store it.
+# When the row that gave a member its name landed. Partial loads store it, and whole ones drop it.
 NAMED_AT = "named_at"
 
 # The note in which a restored dimension remembers the highest key that it ever gave out.
@@ -103,14 +103,14 @@ def load_dimension(
         stored = stored.withColumn(NAMED_AT, F.lit(None).cast("timestamp"))
     stored = stored.select(*members.columns, key)
 
-    concerned = members_among(silver, stored, dimension) if partial else stored
+    concerned = narrowed_to(stored, silver, member) if partial else stored
     changed = _changed_members(members, concerned, dimension)
     # New members sort before known ones, so their numbers run from 1.
     (changes, count), highest = run_together(
         table.spark,
         [lambda: number_rows(changed, ["known", member], key), lambda: highest_keys(stored, key)],
     )
-    if count:
+    if count or set(stored.columns) != set(table.current.schema.names):
         last_key = max(highest[key], keys_above, table.current.notes.get(RETIRED_KEYS, 0))
         added = changes.where("NOT known").drop("known").withColumn(key, F.col(key) + last_key)
         table.replace(_with_updates(stored, changes, dimension).unionByName(added), notes)

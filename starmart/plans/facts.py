@@ -19,6 +19,7 @@ from starmart.operators.stack import union_all
 from starmart.operators.star import Dimensions, with_keys
 from starmart.schema import DATE, FACT_COLUMNS, FACT_KEYS, PERIOD
 from starmart.session import run_together
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Load, Notes, VersionedTable
 
 
@@ -85,15 +86,18 @@ def with_merge_status(fact: VersionedTable, merged: Load) -> DataFrame:
 def merge_preview(sales: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The key combinations whose totals a merge would add or change, before and after.
 
-    Both sides go through one aggregation, so there is no join between them to be skewed.
+    Both sides go through one aggregation, so there is no join between them to be skewed. Stored
+    rows of days that the sales lack cannot change, and are left out before it.
     """
 
     def side(rows: DataFrame, age: str) -> DataFrame:
         measures = (f"revenue AS {age}_revenue", f"units_sold AS {age}_units", f"1 AS {age}_rows")
         return rows.selectExpr(*FACT_KEYS, *measures)
 
+    days = with_keys(sales.select(DATE.natural_key).distinct(), {DATE: dimensions[DATE]})
+    stored = lookup(fact, materialize(days.select(DATE.key)), DATE.key, "semi", null_safe=True)
     totals = (
-        union_all([side(fact, "old"), side(with_keys(sales, dimensions), "new")])
+        union_all([side(stored, "old"), side(with_keys(sales, dimensions), "new")])
         .groupBy(*FACT_KEYS)
         .agg(
             *(money_sum(name).alias(name) for name in ("old_revenue", "new_revenue")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.lookup import narrowed_to
 from starmart.operators.slices import number_rows
 from starmart.operators.star import highest_keys
 from starmart.sources.tables import VersionedTable
@@ -21,7 +22,8 @@ def load_keys(rows: DataFrame, table: VersionedTable, natural_key: str, key: str
     highest = {key: 0, LOAD_NUMBER: 0}
     if table.exists():
         stored = table.read()
-        ids = ids.join(stored, natural_key, "anti")
+        known = narrowed_to(stored.select(natural_key), ids, natural_key)
+        ids = ids.join(known, natural_key, "anti")
         highest = {**highest_keys(stored, key), LOAD_NUMBER: table.current.notes[LOAD_NUMBER]}
 
     numbered, count = number_rows(ids, [natural_key], key)

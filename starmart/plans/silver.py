@@ -45,18 +45,21 @@ def build_silver(bronze: DataFrame, silver: VersionedTable, source: str | None =
     return query_folder(silver.spark, silver.folder())
 
 
-def add_delivery(rows: DataFrame, table: VersionedTable, delivery: str) -> bool:
-    """Append the rows of a named delivery unless the table has it already; True if they were added.
+def append_rows(rows: DataFrame, table: VersionedTable, origin: str, notes: Notes) -> None:
+    """Add rows to a table by column name, without rewriting any that it has.
 
-    Columns are matched by name. New ones extend the table and read as null on its older rows. A
-    known column with an incompatible type stops the load before anything is written.
+    New columns extend the table and read as null on its older rows. A known column with an
+    incompatible type stops the load, naming its ``origin``, before anything is written.
     """
-    state = table.current
-    loaded = state.notes.get(DELIVERIES, [])
+    table.append(align(rows, table.current.schema, origin), {**notes, SOURCE: None})
+
+
+def add_delivery(rows: DataFrame, table: VersionedTable, delivery: str) -> bool:
+    """Append a named delivery's rows unless the table has it already; True if they were added."""
+    loaded = table.current.notes.get(DELIVERIES, [])
     if delivery in loaded:
         return False
-    notes = {DELIVERIES: [*loaded, delivery], SOURCE: None}
-    table.append(align(rows, state.schema, delivery), notes)
+    append_rows(rows, table, delivery, {DELIVERIES: [*loaded, delivery]})
     return True
 
 

@@ -134,14 +134,20 @@ def run_star_job(
     before = {each.table: warehouse.dimension(each).current.number for each in DIMENSIONS}
 
     with scratch_scope(spark):
-        silver = _load_silver(raw, source, warehouse)
+        silver, keys_above = run_together(
+            spark,
+            [
+                lambda: _load_silver(raw, source, warehouse),
+                lambda: keys_in_fact(warehouse) if merging else {},
+            ],
+        )
         after_step(SILVER_STEP)
 
         notes = {LOADED_FROM: warehouse.sales.folder()}
         load_dimensions(
             silver,
             warehouse,
-            keys_in_fact(warehouse) if merging else {},
+            keys_above,
             notes=notes,
             side_by_side=side_by_side,
             after_step=after_step,

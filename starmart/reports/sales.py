@@ -35,7 +35,9 @@ def units_per_year_and_branch(sales: DataFrame) -> DataFrame:
 def branch_ranking(sales: DataFrame) -> DataFrame:
     """Units per stated year and branch name, by year and with each year's best branches first."""
     totals = units_per_year_and_branch(sales).drop("row_count")
-    return totals.orderBy(F.asc_nulls_first("sale_year"), F.desc_nulls_last("total_units_sold"))
+    best_first = (F.asc_nulls_first("sale_year"), F.desc_nulls_last("total_units_sold"))
+    # Without the name, the sort would send the many names that sold one unit to a single task.
+    return totals.orderBy(*best_first, "branch_name")
 
 
 def year_over_year(sales: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from starmart.operators.star import Dimensions, dimensions_for
 from starmart.plans.deliveries import append_to_star
 from starmart.plans.dimensions import load_dimension
 from starmart.plans.held_sales import resolved, waiting, with_waiting_for
-from starmart.plans.silver import NEEDED_COLUMNS, to_silver
+from starmart.plans.silver import NEEDED_COLUMNS, append_rows, to_silver
 from starmart.plans.star_job import StepListener, log_step
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import Dimension
@@ -33,19 +33,29 @@ def upsert_dimension(
 
 
 def load_star(
-    bronze: DataFrame, warehouse: Warehouse, schedule: Schedule, after_step: StepListener = log_step
+    bronze: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    after_step: StepListener = log_step,
+    *,
+    with_silver: bool = False,
 ) -> StreamingQuery:
     """Upsert each batch's members into the four dimensions, and only then append its fact rows.
 
-    ``after_step`` is called with each dimension's table name once it holds the batch.
+    ``after_step`` is called with each dimension's table name once it holds the batch. Set
+    ``with_silver`` to append the whole rows to silver too, which backfills reload from.
     """
     warehouse.set_up()
 
     def load(batch: Batch) -> None:
+        silver = to_silver(batch.rows)
+        if with_silver and batch.is_new_to(warehouse.sales):
+            append_rows(silver, warehouse.sales, batch.stream_id, batch.notes)
         if batch.is_new_to(warehouse.fact):
-            append_to_star(to_silver(batch.rows), warehouse, batch.notes, after_step)
+            append_to_star(silver, warehouse, batch.notes, after_step)
 
-    return for_each_batch(bronze.select(*NEEDED_COLUMNS, "ingested_at"), load, schedule)
+    rows = bronze if with_silver else bronze.select(*NEEDED_COLUMNS, "ingested_at")
+    return for_each_batch(rows, load, schedule)
 
 
 def resolve_or_hold(

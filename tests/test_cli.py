@@ -31,8 +31,11 @@ def test_a_star_is_loaded_maintained_and_exported(spark, starmart, warehouse, tm
     second = write_file(tmp_path / "second.parquet", [sale(2, dealer_id=2, revenue=7)])
     assert starmart("run", "--bronze", first) == 0
     assert starmart("add", "--bronze", second, "--name", "second", "--check") == 0
-    for words in (["backfill", "2024-03-01", "2024-03-31"], ["repair"], ["register"], ["audit"]):
+    for words in (["backfill", "2024-03-01", "2024-03-31"], ["repair"], ["register"]):
         assert starmart(*words) == 0
+    for name, size in (("integrity", 4), ("branch_ranking", 1)):
+        assert starmart("report", name, "--output", tmp_path / name) == 0
+        assert spark.read.parquet(str(tmp_path / name)).count() == size
     assert sales_of(warehouse) == [(1, 100), (2, 7)]
     assert warehouse.run_log.read().count() == 5
 
@@ -65,6 +68,7 @@ def test_a_stream_catches_up_and_stops(starmart, warehouse, tmp_path):
     for _ in range(2):
         starmart("stream", "--landing", tmp_path / "landing", "--checkpoint", tmp_path / "progress")
     assert sales_of(warehouse) == [(1, 100)]
+    assert rows_of(warehouse.sales.read(), "channel", "unit_price") == [("showroom", 100.0)]
 
 
 def test_unfit_input_is_refused_with_the_reason(starmart, warehouse, tmp_path, caplog):

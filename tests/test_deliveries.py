@@ -31,6 +31,12 @@ def test_deliveries_count_once_in_any_order_and_rewrite_no_fact_file(spark, ware
     assert files < set(warehouse.fact.read().inputFiles())
 
 
+def test_an_old_row_does_not_undo_a_name_that_a_whole_run_stored(spark, warehouse, tmp_path):
+    run_star_job(write_file(tmp_path / "late.parquet", LATE), warehouse)
+    load_delivery(frame(spark, EARLY), warehouse, "early")
+    assert sales_of(warehouse) == [(7, "New"), (8, None), (100, "New")]
+
+
 def test_a_delivery_that_stopped_before_the_fact_is_finished(spark, warehouse):
     with failing_write("fact_sales"):
         load_delivery(frame(spark, LATE), warehouse, "late")
