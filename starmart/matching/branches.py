@@ -2,8 +2,8 @@
 
 Two ids are taken for one site when their evidence adds up to ``SAME_SITE_POINTS``:
 
-* a name that both have gone by: the same distinctive one, a nearly equal one, or only a generic
-  one like "Main Showroom";
+* a name that both have gone by: the same distinctive one, a nearly equal one, or a generic one like
+  "Main Showroom", which counts only from a dealer's closing site to the very next that it opens;
 * a dealer that has sold through both;
 * a handover: one id starts selling about when the other stops, and goes on without it.
 
@@ -83,7 +83,7 @@ def _names(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     borne = materialize(
         lookup(per_name.toDF("branch_id", "name", "uses"), profiles, "branch_id", "inner")
         .where(f"100 * uses >= {MIN_NAME_PERCENT} * named_sales")
-        .select("branch_id", "name", "first_sale")
+        .select("branch_id", "name", "first_sale", "last_sale")
     )
     common = borne.groupBy("name").count().where(F.col("count") > MAX_IDS_OF_DISTINCTIVE_NAME)
     return lookup(borne, common, "name").withColumn("generic", F.isnotnull("count")).drop("count")
@@ -104,12 +104,18 @@ def _alike_in_name(distinctive: DataFrame) -> DataFrame:
 
 
 def _successive(generic: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Among a dealer's sites of one generic name, each with the one that opened next."""
-    group, order = ["name", "dealer_id"], ["first_sale", "branch_id"]
+    """Among a dealer's sites of one generic name, each that opened right after another closed."""
     run_by = lookup(dealers, generic.dropna(subset="first_sale"), "branch_id", "inner")
-    sliced = cut_into_slices(run_by.select(*group, *order), [*group, *order])
-    return over_slices(sliced, group, order, a=Neighbour("branch_id")).selectExpr(
-        "a", "branch_id AS b", f"{POINTS['generic_name']} AS name_points"
+    group, order = ["name", "dealer_id"], ["day", "opens", "branch_id"]
+    closing = f"date_add(last_sale, {HANDOVER_DAYS[0]})"
+    events = run_by.selectExpr(
+        *group, "branch_id", f"stack(2, first_sale, true, {closing}, false) AS (day, opens)"
+    )
+    just_closed = Neighbour(F.when(~F.col("opens"), F.col("branch_id")))
+    return (
+        over_slices(cut_into_slices(events, [*group, *order]), group, order, a=just_closed)
+        .where("opens")
+        .selectExpr("a", "branch_id AS b", f"{POINTS['generic_name']} AS name_points")
     )
 
 

@@ -4,13 +4,15 @@ Cut a text into six pieces: two edits spoil two of them at most, and the other f
 at known offsets, in the other text. So every text is filed under a hash of each choice of four
 pieces, and looks up the hashes under which an equally long or shorter neighbour would be filed.
 
-Where many texts share four pieces, as with a common legal suffix, they can only differ in the two
-that were left out. Those are cut up in the same way, until no hash is crowded. No pair is lost.
+Texts that meet under a hash can only differ in the two pieces that were left out, their rest. Where
+many meet, as with a common legal suffix, the rests are cut up in the same way, until no hash is
+crowded. No pair is lost.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,24 +28,33 @@ PIECES = 6
 # The texts filed under a hash are compared directly up to this many, and cut further beyond it.
 CROWDED = 64
 
-# How much longer the other text can be (within the first spoilt piece, in all). A deletion followed
-# by an insertion needs no entry: seen from the other text, the insertion comes first.
-_GROWTH_APART = ((0, 0), (1, 0), (0, 1), (1, 1), (1, 2))
-_GROWTH_ADJACENT = ((0, 0), (0, 1), (0, 2))
 
-_FILED_CUTS = [(first, second, 0, 0) for first, second in combinations(range(PIECES), 2)]
+class Cut(NamedTuple):
+    """Two spoilt pieces, and by how much the edits have lengthened the first and both together."""
+
+    first: int
+    second: int
+    shift: int = 0
+    growth: int = 0
+
+
+# A deletion followed by an insertion needs no entry: seen from the other text, the insertion comes
+# first. Adjacent pieces have nothing between them that could be shifted.
+_LENGTHENED_APART = ((0, 0), (1, 0), (0, 1), (1, 1), (1, 2))
+_LENGTHENED_ADJACENT = ((0, 0), (0, 1), (0, 2))
+
+_FILED_CUTS = [Cut(first, second) for first, second in combinations(range(PIECES), 2)]
 _SOUGHT_CUTS = [
-    (first, second, shift, growth)
+    Cut(first, second, shift, growth)
     for first, second in combinations(range(PIECES), 2)
-    for shift, growth in (_GROWTH_ADJACENT if second == first + 1 else _GROWTH_APART)
+    for shift, growth in (_LENGTHENED_ADJACENT if second == first + 1 else _LENGTHENED_APART)
 ]
 
 
-def _cut(entries: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
+def _cut(entries: DataFrame, cuts: list[Cut]) -> DataFrame:
     """Per cut, fold the unspoilt pieces of ``rest`` into ``hash`` and keep the others as the rest.
 
-    A cut names the ``first`` and ``second`` spoilt piece, the ``shift`` of all that follows the
-    first, and the ``growth`` of the whole text over the one it is looking for.
+    ``size`` is the length of the filed text that a cut is made for, which sets its pieces' offsets.
     """
 
     def start_of(piece: str) -> str:
@@ -52,10 +63,11 @@ def _cut(entries: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame
     def between(start: str, end: str) -> str:
         return f"substr(rest, {start} + 1, {end} - {start})"
 
-    listed = ", ".join(f"struct{cut}" for cut in cuts)
+    listed = ", ".join(f"struct{tuple(cut)}" for cut in cuts)
+    unspoilt = (between("0", "from_1"), between("to_1", "from_2"), between("to_2", "own_size"))
     return (
-        entries.selectExpr("text", "hash", "rest", "length(rest) AS own_size")
-        .selectExpr("*", f"inline(array({listed})) AS (first, second, shift, growth)")
+        entries.selectExpr("id", "hash", "rest", "length(rest) AS own_size")
+        .selectExpr("*", f"inline(array({listed})) AS ({', '.join(Cut._fields)})")
         .selectExpr("*", "own_size - growth AS size")
         .selectExpr(
             "*",
@@ -66,44 +78,51 @@ def _cut(entries: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame
         )
         .where("size >= 0 AND from_2 <= to_2")
         .selectExpr(
-            "text",
-            f"""xxhash64(hash, size, first, second, {between('0', 'from_1')},
-                         {between('to_1', 'from_2')}, {between('to_2', 'own_size')}) AS hash""",
+            "id",
+            f"xxhash64(hash, size, first, second, {', '.join(unspoilt)}) AS hash",
             f"concat({between('from_1', 'to_1')}, {between('from_2', 'to_2')}) AS rest",
             "size",
         )
     )
 
 
-def close_texts(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """Pairs ``text_a < text_b`` of a one-column frame's texts, with their edit ``distance``."""
-    # Cutting multiplies the rows, so they are spread out before it however few they are.
-    unique = texts.toDF("text").dropna().distinct()
-    spread = materialize(unique).repartition(shuffle_partitions(texts.sparkSession))
-    filed = sought = spread.selectExpr("text", "0L AS hash", "text AS rest")
+def _meet(sought: DataFrame, filed: DataFrame) -> DataFrame:
+    """The ids ``a < b`` of texts that share a hash and whose rests are close enough."""
+    # Spark does not know that cutting multiplies rows, and might otherwise broadcast them.
+    partners = filed.selectExpr("hash", "id AS other_id", "rest AS other_rest").hint("merge")
+    return (
+        sought.join(partners, "hash")
+        .where(f"id <> other_id AND levenshtein(rest, other_rest, {MAX_EDITS}) >= 0")
+        .selectExpr("least(id, other_id) AS a", "greatest(id, other_id) AS b")
+    )
 
-    candidates = []
+
+def _candidates(numbered: DataFrame, crowded: int) -> DataFrame:
+    # Cutting multiplies the rows, so they are spread out before it however few they are.
+    spread = numbered.repartition(shuffle_partitions(numbered.sparkSession), "id")
+    filed = sought = spread.selectExpr("id", "0L AS hash", "text AS rest")
+    found = []
     while True:
         filed, sought = _cut(filed, _FILED_CUTS), _cut(sought, _SOUGHT_CUTS)
         # Once the pieces are single characters, texts that share a hash are true neighbours.
         sizes = filed.where(F.col("size") > PIECES).groupBy("hash").count()
         busy = materialize(sizes.where(F.col("count") > crowded).select("hash"))
-        done = busy.isEmpty()
-        quiet = filed if done else lookup(filed, busy, "hash", "anti")
-        asking = sought if done else lookup(sought, busy, "hash", "anti")
-        # Spark does not know that cutting multiplies rows, and might otherwise broadcast them.
-        partners = quiet.selectExpr("hash", "text AS other").hint("merge")
-        candidates.append(asking.join(partners, "hash").select("text", "other"))
-        if done:
-            break
+        if busy.isEmpty():
+            return union_all([*found, _meet(sought, filed)]).distinct()
+        found.append(_meet(*(lookup(side, busy, "hash", "anti") for side in (sought, filed))))
         filed = materialize(lookup(filed, busy, "hash", "semi"))
         sought = materialize(lookup(sought, busy, "hash", "semi"))
 
+
+def close_texts(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Pairs ``text_a < text_b`` of a one-column frame's texts, with their edit ``distance``."""
+    unique = texts.toDF("text").dropna().distinct()
+    numbered = materialize(unique.withColumn("id", F.monotonically_increasing_id()))
     return (
-        union_all(candidates)
-        .where("text <> other")
-        .selectExpr("least(text, other) AS text_a", "greatest(text, other) AS text_b")
+        _candidates(numbered, crowded)
+        .join(numbered.toDF("one", "a"), "a")
+        .join(numbered.toDF("other", "b"), "b")
+        .selectExpr("least(one, other) AS text_a", "greatest(one, other) AS text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")
-        .distinct()
     )

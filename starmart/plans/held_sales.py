@@ -20,7 +20,7 @@ from starmart.sources.tables import VersionedTable
 
 WAITING_FOR = "waiting_for"
 
-# The note that names a release: in the held table while it is under way, in the fact once it is in.
+# The note in which the held table names a release while it is under way.
 RELEASE = "release"
 
 
@@ -47,8 +47,9 @@ def _finish_release(held: VersionedTable, fact: VersionedTable) -> None:
     release = held.current.notes.get(RELEASE)
     if release is None:
         return
-    if not fact.has_notes({RELEASE: release}):
-        fact.append(resolved(held.read()), {RELEASE: release})
+    receipt = {f"{RELEASE} from {held.root}": release}
+    if not fact.has_notes(receipt):
+        fact.append(resolved(held.read()), receipt)
     held.replace(waiting(held.read()), {RELEASE: None})
 
 

@@ -84,7 +84,10 @@ def _partitions_of(folders: Iterable[str]) -> list[int]:
 
 
 class VersionedTable:
-    """A Parquet table at ``root``, split by an integer column and named in the catalog if asked."""
+    """A Parquet table at ``root``, split by an integer column and named in the catalog if asked.
+
+    Only a table that is always replaced whole may have nulls in that column.
+    """
 
     def __init__(
         self,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from starmart.schema import SALES_SCHEMA
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.tables import Notes, VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def landed_sales(
     spark: SparkSession, folder: str, schema: str = SALES_SCHEMA, files_per_batch: int = 10_000
@@ -74,5 +77,6 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(rows.sparkSession):
             load(Batch(rows, f"stream {query_id or schedule.checkpoint}", number))
+        log.info("Finished batch %d of the stream at %s", number, schedule.checkpoint)
 
     return schedule.start(stream.writeStream.foreachBatch(hand_over))

@@ -24,8 +24,8 @@ def folder(request, awkward_folder):
     return awkward_folder if request.param == "awkward" else data_folder(request.param)
 
 
-def test_price_index_equals_least_squares_on_all_rows(spark):
-    folder = data_folder("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "awkward"], indirect=True)
+def test_price_index_equals_least_squares_on_all_rows(spark, folder):
     sql = """
         SELECT model_id, date_trunc('month', date_id)::DATE AS month, ln(revenue / units_sold) AS y
         FROM bronze_sales

@@ -53,6 +53,7 @@ def test_branches_are_one_site_only_on_enough_evidence(spark):
         (10, "Eider South", 7, early, 10),
         (11, "Main Showroom", 8, early, 11),
         (12, "Main Showroom", 8, late, 11),
+        (17, "Main Showroom", 8, ("2021-06-01", late[1]), 17),
         *((id_, "Main Showroom", 9, early, id_) for id_ in range(20, 30)),
         *((id_, "Main Showroom", id_, late, id_) for id_ in range(30, 33)),
         (13, "Gorse Hill", 10, late, 13),
