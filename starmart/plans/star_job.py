@@ -78,7 +78,10 @@ def load_dimensions(
     def load(dimension: Dimension) -> None:
         table, floor = warehouse.dimension(dimension), keys_above.get(dimension.key, 0)
         if not (notes and table.has_notes(notes)):
-            load_dimension(silver, table, dimension, keys_above=floor, partial=partial, notes=notes)
+            changed = load_dimension(
+                silver, table, dimension, keys_above=floor, partial=partial, notes=notes
+            )
+            log.info("%d members of %s are new or changed", changed, dimension.table)
         after_step(dimension.table)
 
     if side_by_side:

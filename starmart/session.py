@@ -25,6 +25,8 @@ STARTUP_SETTINGS = {
 # These give way to whatever the cluster or spark-submit sets.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, is slower to write and has no statistics to skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Do not sort the fact for a join if every task's part of the dimension is measured as small.

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from starmart.cli import main
@@ -87,7 +90,9 @@ def test_a_query_is_written_to_a_new_folder(spark, awkward_folder, tmp_path):
     assert rows_of(spark.read.parquet(output)) == rows_of(expected)
 
 
-def test_every_query_is_listed_with_what_it_does(capsys):
+def test_every_query_is_listed_and_documented_with_what_it_does(capsys):
     main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == QUERIES.keys()
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", documented, re.MULTILINE)) == listed

@@ -4,7 +4,7 @@ from starmart.plans.dimensions import load_dimension, restore_dimension
 from starmart.plans.key_table import load_keys
 from starmart.schema import DEALER
 from starmart.sources.dataset import STORED_SCHEMAS
-from tests.support import frame, rows_of
+from tests.support import failing_write, frame, rows_of
 
 NAMES = "dealer_id bigint, dealer_name string, ingested_at timestamp"
 
@@ -53,6 +53,15 @@ def test_upsert_keeps_every_stored_row_and_key(dealers):
     ]
 
 
+def test_an_upsert_that_stops_leaves_the_old_table_whole(dealers):
+    store(dealers, [(1, "Ash", 4)])
+    rows = [(1, "Elm", "2024-01-01"), (2, "Oak", "2024-01-01")]
+    with failing_write(DEALER.table):
+        load(dealers, rows)
+    assert rows_of(dealers.read_by_name()) == [(1, "Ash", 4)]
+    assert load(dealers, rows) == [(1, "Elm", 4), (2, "Oak", 5)]
+
+
 @pytest.mark.parametrize("partial", [False, True])
 def test_a_repeated_load_publishes_nothing(dealers, partial):
     rows = [(1, "Ash", "2024-01-01"), (2, None, "2024-01-01"), (None, "x", "2024-01-01")]

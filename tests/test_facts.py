@@ -46,6 +46,21 @@ def test_merging_again_changes_nothing_even_for_null_keys(spark, star):
     assert star.fact.read(partitions=[20202]).inputFiles() == old_files
 
 
+def test_a_merge_that_stops_between_its_two_writes_leaves_the_old_fact_whole(spark, star):
+    before = fact_of(star)
+    with failing_write("fact_sales", write=2):
+        merge_fact(to_silver(frame(spark, [sale()])), star.fact, star.read_dimensions())
+    assert fact_of(star) == rows_of(star.fact.read(), *FACT_COLUMNS) == before
+
+
+def test_a_backfill_that_cannot_set_rows_aside_changes_nothing(spark, star):
+    before, silver = fact_of(star), to_silver(frame(spark, [sale()]))
+    days, set_aside = (day("2024-03-01"), day("2024-03-31")), star.silver_table("undated")
+    with failing_write("undated"):
+        backfill_fact(silver, star.fact, star.read_dimensions(), *days, set_aside)
+    assert fact_of(star) == before
+
+
 def test_backfill_replaces_only_its_days_and_sets_unknown_days_aside(spark, star):
     sales = [sale(1), sale(2, date_id="2024-03-05"), sale(3, date_id="2024-01-15")]
     silver, set_aside = to_silver(frame(spark, sales)), star.silver_table("undated")
