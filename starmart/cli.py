@@ -40,9 +40,9 @@ def _warehouse(options: Namespace) -> Warehouse:
     return warehouse
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.save(options.output, format=options.format, header=True)
     else:
         result.printSchema()
         result.show(truncate=40)
@@ -116,7 +116,7 @@ def report(options: Namespace) -> None:
         result = SILVER_REPORTS[options.name](warehouse.sales.read())
     else:
         result = STAR_REPORTS[options.name](warehouse.fact.read(), warehouse.read_dimensions())
-    _deliver(result, options.output)
+    _deliver(result, options)
 
 
 def repair(options: Namespace) -> None:
@@ -152,7 +152,7 @@ def export(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a report, check, model or trial load on a data folder."""
-    _deliver(QUERIES[options.name](build_session(), options.data), options.output)
+    _deliver(QUERIES[options.name](build_session(), options.data), options)
 
 
 def queries(_: Namespace) -> None:
@@ -190,7 +190,8 @@ def build_parser() -> ArgumentParser:
     raw.add_argument("--bronze", required=True, nargs="+", help="raw Parquet folders")
 
     shown = ArgumentParser(add_help=False)
-    shown.add_argument("--output", help="a new Parquet folder; without it the first rows are shown")
+    shown.add_argument("--output", help="a new folder; without it the first rows are shown")
+    shown.add_argument("--format", default="parquet", help="of the output, such as csv or json")
 
     parser = ArgumentParser("starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -19,7 +19,10 @@ from starmart.sources.scratch import materialize
 
 
 def _month_equations(cells: DataFrame, months: int) -> tuple[np.ndarray, np.ndarray]:
-    """How strongly shared models tie each two months, and each month's centred log prices."""
+    """How strongly shared models tie each two months, and each month's centred log prices.
+
+    A model's list has one cell per month, and one row per month is collected.
+    """
     shares = F.expr("transform(cells.sales, sold -> sold / sales)")
     share_per_month = sparse_vector(months, F.col("cells.position"), shares)
     rows = (

@@ -25,7 +25,10 @@ SEARCH_STEPS = (2, 10)
 
 
 def _profiles(units: DataFrame, numbers: DataFrame, categories: int) -> DataFrame:
-    """Per dealer: its units, the numbers of the ``categories`` it sells and their ``shares``."""
+    """Per dealer: its units, the numbers of the ``categories`` it sells and their ``shares``.
+
+    The lists have one entry per category, however many sales the dealer has.
+    """
     return (
         lookup(units, numbers, "model_category")
         .groupBy("dealer_id")

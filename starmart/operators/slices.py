@@ -2,7 +2,8 @@
 
 A plain window sends a whole group, or without a group the whole table, to one task. Here a range
 shuffle cuts the ordered rows into slices of about equal size. Each slice is worked on alone, and a
-summary with a row or two per slice carries counts and neighbours across the cuts.
+summary with a row or two per slice carries counts and neighbours across the cuts. Only that summary
+is collected or broadcast, and there are no more slices than shuffle partitions.
 
 The slices are written down before use because Spark picks the cuts from a sample, which differs
 between executions. Results do not depend on the cuts. All orders are ascending and must not tie.

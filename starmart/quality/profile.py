@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.text import DECIMAL, parse, present
-from starmart.operators.stack import labels, union_all
+from starmart.operators.stack import labels, stack, union_all
 
 LIKELY_PERCENT = 95
 HOT_PERCENT = 1
@@ -153,11 +153,15 @@ def mix_drift(base: DataFrame, new: DataFrame, features: Sequence[str]) -> DataF
     value on one side only does not make it infinite.
     """
     as_text = [f"CAST({feature} AS string) AS {feature}" for feature in features]
-    both = base.selectExpr("false AS is_new", *as_text).union(new.selectExpr("true", *as_text))
+    both = stack("is_new", {False: base.select(*features), True: new.select(*features)})
+    # Combinations are counted first, so only those are turned into text and copied per feature.
     counts = (
-        both.unpivot("is_new", list(features), "feature", "feature_value")
-        .groupBy("feature", "feature_value")
+        both.groupBy(*features)
         .agg(F.expr("count_if(NOT is_new) AS base_rows"), F.expr("count_if(is_new) AS new_rows"))
+        .selectExpr("base_rows", "new_rows", *as_text)
+        .unpivot(["base_rows", "new_rows"], list(features), "feature", "feature_value")
+        .groupBy("feature", "feature_value")
+        .agg(F.sum("base_rows").alias("base_rows"), F.sum("new_rows").alias("new_rows"))
     )
     # The differences in share add up to 0, so the log may compare counts instead of shares, and
     # the index needs no totals beforehand.

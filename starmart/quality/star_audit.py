@@ -69,13 +69,17 @@ def integrity(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def grain_duplicates(fact: DataFrame) -> DataFrame:
     """The key combinations with several fact rows, and how many different measures those have."""
-    sums = (money_sum().alias("revenue"), F.sum("units_sold").alias("units_sold"))
-    measures = (F.col("revenue").alias("each_revenue"), F.col("units_sold").alias("each_units"))
+    copies = F.col("count")
     return (
-        fact.groupBy(*FACT_KEYS, *measures)
-        .agg(F.count("*").alias("copies"), *sums)
+        fact.groupBy(*FACT_KEYS, "revenue", "units_sold")
+        .count()
         .groupBy(*FACT_KEYS)
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_measures"), *sums)
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.count("*").alias("distinct_measures"),
+            money_sum(F.col("revenue") * copies).alias("revenue"),
+            F.sum(F.col("units_sold") * copies).alias("units_sold"),
+        )
         .where("row_count > 1")
     )
 
