@@ -34,7 +34,8 @@ DEFAULT_SETTINGS = {
 }
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has no value of its own for, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -48,14 +49,14 @@ def build_session(
     builder = SparkSession.builder.appName("starmart")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_where_unset(spark, DEFAULT_SETTINGS)
+    set_where_unset(spark, DEFAULT_SETTINGS)
     return spark
 
 
 @contextmanager
 def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for a while, except those that the session has a value of its own for."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:

@@ -50,18 +50,27 @@ def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} was written by someone else")
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never replace an existing one."""
     draft = f"{path}.{uuid4().hex}.draft"
     system, target = _locate(spark, draft)
     stream = system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     put_in_place(spark, draft, path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
 def _make_fresh_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
     system, folder = _locate(spark, f"{parent}/starmart-{uuid4().hex}")
     system.mkdirs(folder)
