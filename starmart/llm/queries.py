@@ -6,12 +6,19 @@ and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.decontamination import find_benchmark_items
 from starmart.llm.exact_dedup import DigestIndex
 from starmart.llm.language import LanguageModel
 from starmart.llm.near_dedup import near_duplicate_groups
+from starmart.llm.personal_data import FIXED_KINDS, find_personal_data
+from starmart.llm.piece_vocabulary import Vocabulary
+from starmart.llm.pieces import sample_encodings
+from starmart.llm.quality import QualityClassifier
 from starmart.llm.substring_dedup import remove_repeats
 from starmart.sources.scratch import scratch_path
 
@@ -25,6 +32,24 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def default_vocabulary() -> Vocabulary:
+    """The 32,000 pieces in the folder that the environment variable TOKENIZER_DIR names."""
+    return Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items in each document, as they stand or with other numbers and names."""
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_benchmark_items(documents, benchmark, output="items").selectExpr(
+        "doc_id",
+        "size(items) > 0 AS contaminated",
+        "items.item_id AS item_ids",
+        "coalesce(array_max(items.coverage), 0) AS coverage",
+        "array_contains(items.reparameterised, true) AS reparameterised",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -44,6 +69,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct segmentations of each document for subword regularisation, checked by decoding."""
+    encoded = sample_encodings(read_table(spark, data_dir, "documents"), default_vocabulary())
+    return encoded.select("doc_id", "encoded.*")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, from loading the corpus into a new digest index."""
     index = DigestIndex(spark, scratch_path(spark, "digest-index"))
@@ -60,3 +91,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("remainder", 256).alias("kept_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the fixed formats, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FIXED_KINDS),
+        F.sha2(listed(of_kinds(*FIXED_KINDS)), 256).alias("base_sha256"),
+        listed("personal_data").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. A third is held out of the training, to measure accuracy on."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(1, 3)
+    classifier = QualityClassifier.fit(documents, labels.where(~held_out))
+    return classifier.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )

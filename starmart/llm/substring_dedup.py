@@ -248,7 +248,7 @@ def remove_repeats(
     Returns for every row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (UTF-8 offsets,
     end exclusive) and the ``remainder``. That is binary, as a span may end inside a character.
     Repeats within a document count, overlapping ones too, and all occurrences go. Nothing matches
-    across the end of a text. ``bucket_bytes`` bounds a task's memory and does not affect the result.
+    across the end of a text. ``bucket_bytes`` bounds a task's memory, not the result.
 
     A null text is empty, and one shorter than ``min_bytes`` stays whole. Ids are only carried
     along, so they may be null or shared; repeated rows are repeats of one another. Other columns
