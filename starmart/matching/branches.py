@@ -2,12 +2,14 @@
 
 Two ids are taken for one site when their evidence adds up to ``SAME_SITE_POINTS``:
 
-* a name that both have gone by: the same distinctive one, a nearly equal one, or a generic one like
-  "Main Showroom", which counts only from a dealer's closing site to the very next that it opens;
+* a name that both have gone by, or a nearly equal one, worth more the more both have used it;
 * a dealer that has sold through both;
-* a handover: one id starts selling about when the other stops, and goes on without it.
+* a handover: one id starts selling about when the other stops, and goes on without it. The more
+  handovers there are under a name, the likelier each is chance, and the less it is worth.
 
-So an equal distinctive name needs one more sign, and a weaker name needs both.
+So an equal name needs one more sign, and a nearly equal one needs both. The same rule holds however
+many ids bear a name: each id is set against one representative per dealer, and against the ids that
+closed or opened nearest to it, never against all of them.
 """
 
 from __future__ import annotations
@@ -15,26 +17,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import names_of_true
+from starmart.functions.columns import names_of_true, or_zero
 from starmart.functions.dates import real_day
 from starmart.functions.text import tidy_name
 from starmart.operators.components import with_group_totals
 from starmart.operators.lookup import lookup, lookup_each
 from starmart.operators.similarity import close_texts
-from starmart.operators.slices import Neighbour, cut_into_slices, over_slices
 from starmart.operators.stack import union_all
-from starmart.session import run_together
 from starmart.sources.scratch import materialize
 
-NAME_POINTS = {"equal_name": 3, "close_name": 2, "generic_name": 1}
-POINTS = {**NAME_POINTS, "shared_dealer": 2, "handover": 2}
+EQUAL_NAME_POINTS, CLOSE_NAME_POINTS, SHARED_DEALER_POINTS = 3, 1, 2
 SAME_SITE_POINTS = 5
 
-# A name on fewer of a branch's named rows than this, in percent, is a slip and not one it went by.
-MIN_NAME_PERCENT = 10
+# Added in proportion to the share of their named sales that both ids made under the name.
+USAGE_POINTS = 1
 
-# A name that more ids than this go by describes a kind of site rather than one site.
-MAX_IDS_OF_DISTINCTIVE_NAME = 8
+# Shared among all handovers under one name.
+HANDOVER_POINTS = 3
 
 # In a handover the new id's first sale falls in this range of days after the old id's last one.
 HANDOVER_DAYS = (-14, 90)
@@ -78,70 +77,112 @@ def _profiles(activity: DataFrame) -> DataFrame:
 
 
 def _names(activity: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each tidy name that a branch has gone by, and whether it is ``generic``."""
+    """Every tidy name that a branch has gone by, its ``usage``, and when the branch ``sold``."""
     per_name = activity.where("name IS NOT NULL").groupBy("branch_id", "name").sum("sales")
-    borne = materialize(
-        lookup(per_name.toDF("branch_id", "name", "uses"), profiles, "branch_id", "inner")
-        .where(f"100 * uses >= {MIN_NAME_PERCENT} * named_sales")
-        .select("branch_id", "name", "first_sale", "last_sale")
+    return lookup(per_name.toDF("branch_id", "name", "uses"), profiles, "branch_id").select(
+        "branch_id",
+        "name",
+        or_zero(F.try_divide("uses", "named_sales")).alias("usage"),
+        F.struct("first_sale", "last_sale").alias("sold"),
     )
-    common = borne.groupBy("name").count().where(F.col("count") > MAX_IDS_OF_DISTINCTIVE_NAME)
-    return lookup(borne, common, "name").withColumn("generic", F.isnotnull("count")).drop("count")
 
 
-def _alike_in_name(distinctive: DataFrame) -> DataFrame:
-    """Pairs of branches with an equal or nearly equal distinctive name."""
-    bearers = distinctive.select("branch_id", "name")
-    names = bearers.select("name").distinct()
-    equal = names.selectExpr("name AS text_a", "name AS text_b", "0 AS distance")
-    points = F.when(F.col("distance") == 0, POINTS["equal_name"]).otherwise(POINTS["close_name"])
-    return (
-        equal.unionByName(close_texts(names))
-        .join(bearers.toDF("a", "text_a"), "text_a")
-        .join(bearers.toDF("b", "text_b"), "text_b")
-        .select("a", "b", points.alias("name_points"))
+def _of_one_dealer(run_by: DataFrame) -> DataFrame:
+    """Each of a dealer's branches of one name, paired with the one that uses the name most."""
+    block = ["name", "dealer_id"]
+    chief = F.max(F.struct("usage", "branch_id")).alias("chief")
+    shared = run_by.groupBy(*block).agg(chief, F.count("*").alias("ids")).where("ids > 1")
+    return lookup(run_by, shared, block, "inner").selectExpr(
+        "branch_id AS a", "chief.branch_id AS b", "true AS equal_name", "usage"
     )
 
 
-def _successive(generic: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Among a dealer's sites of one generic name, each that opened right after another closed."""
-    run_by = lookup(dealers, generic.dropna(subset="first_sale"), "branch_id", "inner")
-    group, order = ["name", "dealer_id"], ["day", "opens", "branch_id"]
-    closing = f"date_add(last_sale, {HANDOVER_DAYS[0]})"
-    events = run_by.selectExpr(
-        *group, "branch_id", f"stack(2, first_sale, true, {closing}, false) AS (day, opens)"
+def _handover_blocks(names: DataFrame, run_by: DataFrame) -> DataFrame:
+    """The branches that may hand over to one another, with a ``block`` as closer and as opener.
+
+    A block is one name, or two nearly equal names in one order at one dealer.
+    """
+    close = close_texts(names.select("name"))
+    variants = close.selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (name, other)")
+    used = run_by.selectExpr("name AS other", "dealer_id").distinct()
+    alike = lookup(run_by, materialize(variants), "name", "inner")
+    alike = lookup(alike, used, ["other", "dealer_id"], "semi")
+    return union_all([names.withColumn("other", F.col("name")), alike]).selectExpr(
+        "(sold, usage, branch_id) AS branch",
+        "name = other AS equal_name",
+        "array(name, other, string(dealer_id)) AS closes_in",
+        "array(other, name, string(dealer_id)) AS opens_in",
     )
-    just_closed = Neighbour(F.when(~F.col("opens"), F.col("branch_id")))
+
+
+def _nearest_handovers(members: DataFrame, *, for_openers: bool) -> DataFrame:
+    """For each opening branch the closing one nearest in time, or the other way round.
+
+    The other side is reduced to one branch per day, the one that sold longest, and the two meet in
+    buckets of days. So a branch is compared with a few hundred others at most.
+    """
+    sides = {
+        "new": ("opens_in", "branch.sold.first_sale", 0),
+        "old": ("closes_in", "branch.sold.last_sale", HANDOVER_DAYS[0]),
+    }
+    own, other = ("new", "old") if for_openers else ("old", "new")
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        block, day, shift = sides[name]
+        bucket = f"floor((unix_date({day}) + {shift}) / {HANDOVER_DAYS[1] - HANDOVER_DAYS[0] + 1})"
+        buckets = f"array({bucket}, {bucket} + 1)" if name == "old" else f"array({bucket})"
+        columns = (f"{block} AS block", f"explode({buckets}) AS bucket", f"branch AS {name}")
+        return rows.where(f"{day} IS NOT NULL").selectExpr("equal_name", *columns)
+
+    longest = "max((datediff(branch.sold.last_sale, branch.sold.first_sale), branch)).branch"
+    daily = members.groupBy("equal_name", *sides[other][:2]).agg(F.expr(longest).alias("branch"))
+    met = lookup(side(own, members), side(other, daily), ["equal_name", "block", "bucket"], "inner")
+    pause = F.abs(F.datediff("new.sold.first_sale", "old.sold.last_sale"))
     return (
-        over_slices(cut_into_slices(events, [*group, *order]), group, order, a=just_closed)
-        .where("opens")
-        .selectExpr("a", "branch_id AS b", f"{POINTS['generic_name']} AS name_points")
+        met.where(_takes_over(F.col("old.sold"), F.col("new.sold")))
+        .groupBy("equal_name", "block", own)
+        .agg(F.min(F.struct(pause, other))[other].alias(other))
+    )
+
+
+def _handovers(names: DataFrame, run_by: DataFrame) -> DataFrame:
+    """Pairs of a closing and an opening branch, and the number of ``rivals`` in their block."""
+    members = materialize(_handover_blocks(names, run_by))
+    searches = (_nearest_handovers(members, for_openers=side) for side in (True, False))
+    pairs = materialize(union_all(searches).distinct())
+    return lookup(pairs, pairs.groupBy("block").count(), "block").selectExpr(
+        "old.branch_id AS a",
+        "new.branch_id AS b",
+        "equal_name",
+        "least(old.usage, new.usage) AS usage",
+        "count AS rivals",
     )
 
 
 def _candidates(names: DataFrame, dealers: DataFrame) -> DataFrame:
     """Pairs ``a < b`` with the ``name_points`` without which no pair can be one site."""
-    searches = [
-        lambda: _alike_in_name(names.where("NOT generic")),
-        lambda: _successive(names.where("generic"), dealers),
-    ]
+    run_by = materialize(lookup(dealers, names, "branch_id", "inner"))
+    likeness = F.when(F.col("equal_name"), EQUAL_NAME_POINTS).otherwise(CLOSE_NAME_POINTS)
     return (
-        union_all(run_together(names.sparkSession, searches))
+        union_all([_of_one_dealer(run_by), _handovers(names, run_by)])
         .where("a <> b")
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.max("name_points").alias("name_points"))
+        .agg(
+            F.max("equal_name").alias("equal_name"),
+            F.max(likeness + USAGE_POINTS * F.col("usage")).alias("name_points"),
+            F.min("rivals").alias("rivals"),
+        )
     )
 
 
-def _is_handover(one: str, other: str) -> Column:
-    """Whether one of two selling periods, each a first and a last sale, takes over the other."""
-    old, new = F.least(one, other), F.greatest(one, other)
+def _takes_over(old: Column, new: Column) -> Column:
+    """Whether one selling period, a first and a last sale, is handed over to another."""
     pause = F.datediff(new["first_sale"], old["last_sale"])
     outlives = F.datediff(new["last_sale"], old["last_sale"]) >= OUTLIVING_DAYS
-    return pause.between(*HANDOVER_DAYS) & outlives
+    return (old < new) & pause.between(*HANDOVER_DAYS) & outlives
 
 
-def _same_site(candidates: DataFrame, profiles: DataFrame, dealers: DataFrame) -> DataFrame:
+def _same_site(candidates: DataFrame, dealers: DataFrame) -> DataFrame:
     """The candidates with enough ``points``, and the ``evidence`` that gave them."""
     sharing = (
         lookup(dealers.toDF("a", "dealer_id"), candidates, "a", "inner")
@@ -149,19 +190,17 @@ def _same_site(candidates: DataFrame, profiles: DataFrame, dealers: DataFrame) -
         .selectExpr("a", "b", "true AS shared_dealer")
         .distinct()
     )
-    periods = {
-        side: profiles.selectExpr(f"branch_id AS {side}", f"(first_sale, last_sale) AS sold_{side}")
-        for side in "ab"
-    }
     signs = {
-        **{sign: F.col("name_points") == points for sign, points in NAME_POINTS.items()},
+        "equal_name": F.col("equal_name"),
+        "close_name": ~F.col("equal_name"),
         "shared_dealer": F.col("shared_dealer"),
-        "handover": _is_handover("sold_a", "sold_b"),
+        "handover": F.isnotnull("rivals"),
     }
-    points = sum(F.when(holds, POINTS[sign]).otherwise(0) for sign, holds in signs.items())
+    dealer_points = F.when(F.col("shared_dealer"), SHARED_DEALER_POINTS)
+    handover_points = HANDOVER_POINTS / F.col("rivals")
+    points = F.col("name_points") + or_zero(dealer_points) + or_zero(handover_points)
     return (
-        lookup_each(candidates, periods)
-        .join(sharing, ["a", "b"], "left")
+        candidates.join(sharing, ["a", "b"], "left")
         .select("a", "b", points.alias("points"), names_of_true(signs).alias("evidence"))
         .where(F.col("points") >= SAME_SITE_POINTS)
     )
@@ -177,8 +216,8 @@ def master_records(sales: DataFrame, stored: DataFrame) -> DataFrame:
     activity = materialize(_activity(sales, stored))
     profiles = materialize(_profiles(activity))
     dealers = activity.select("branch_id", "dealer_id").dropna().distinct()
-    candidates = materialize(_candidates(_names(activity, profiles), dealers))
-    matches = materialize(_same_site(candidates, profiles, dealers))
+    candidates = materialize(_candidates(materialize(_names(activity, profiles)), dealers))
+    matches = materialize(_same_site(candidates, dealers))
 
     latest_name = "max(struct(last_sale, branch_name)) FILTER (WHERE branch_name IS NOT NULL)"
     records = with_group_totals(

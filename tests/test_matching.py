@@ -53,8 +53,8 @@ def test_branches_are_one_site_only_on_enough_evidence(spark):
         (10, "Eider South", 7, early, 10),
         (11, "Main Showroom", 8, early, 11),
         (12, "Main Showroom", 8, late, 11),
-        (17, "Main Showroom", 8, ("2021-06-01", late[1]), 17),
-        *((id_, "Main Showroom", 9, early, id_) for id_ in range(20, 30)),
+        (17, "Main Showroom", 8, ("2021-06-01", late[1]), 11),
+        *((id_, "Main Showroom", id_, early, id_) for id_ in range(20, 30)),
         *((id_, "Main Showroom", id_, late, id_) for id_ in range(30, 33)),
         (13, "Gorse Hill", 10, late, 13),
         (14, "Gorse Hill", 11, ("2023-12-24", "2024-01-02"), 14),
@@ -80,6 +80,36 @@ def test_branches_are_one_site_only_on_enough_evidence(spark):
     assert records[50] == (50, "Fir Lane", 1, 0, None, None, None)
 
 
+@pytest.mark.parametrize("unrelated", [7, 100, 10_000])
+def test_matches_survive_any_number_of_unrelated_ids_of_their_name(spark, unrelated):
+    first, last = "2021-01-01", "2024-01-01"
+    # Made-up branches: id, dealer, selling period, and the site they should come out as.
+    branches = [
+        (1, 1, (first, last), 1),
+        (2, 1, (first, last), 1),
+        (3, 2, (first, "2022-06-01"), 3),
+        (4, 3, (first, "2022-06-10"), 3),
+        (5, 4, ("2022-07-01", last), 3),
+        (6, 5, ("2022-07-10", last), 3),
+        *((id_, id_, (first, last), id_) for id_ in range(10, 10 + unrelated)),
+    ]
+    sales = [
+        sale(branch_id=id_, branch_name="Main Showroom", dealer_id=dealer, date_id=sold_on)
+        for id_, dealer, period, _ in branches
+        for sold_on in period
+    ]
+    stored = frame(spark, [], STORED_SCHEMAS["stored_dim_branch"])
+    found = rows_of(master_records(frame(spark, sales), stored), "branch_id", "master_branch_id")
+    assert found == [(id_, site) for id_, *_, site in branches]
+
+
+def test_stored_and_recent_names_count(spark):
+    names = [(1, "Alder Park")] * 30 + [(1, "Birch Quay"), (2, "Birch Quay"), (3, "Cedar Yard")]
+    sales = frame(spark, [sale(branch_id=id_, branch_name=name) for id_, name in names])
+    stored = frame(spark, [(1, "Cedar Yard", 1)], STORED_SCHEMAS["stored_dim_branch"])
+    assert rows_of(master_records(sales, stored), "master_branch_id") == [(1,)] * 3
+
+
 def test_every_branch_and_sale_belongs_to_one_site(spark, folder):
     sql = """
         SELECT branch_id, count(sale_id) AS sales
