@@ -1,7 +1,8 @@
 """The risk that an active dealer delivers nothing in the next half year.
 
-The dealers are described as they stood at several earlier dates whose following half year lies
-before the cutoff. A logistic regression learns from those which of them went silent.
+The dealers are described as they stood every quarter, back to the first row, on the dates whose
+following half year lies before the cutoff. A logistic regression learns from those which of them
+went silent.
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ from starmart.functions.dates import month_number, utc_day
 from starmart.sources.scratch import materialize
 
 HALF_YEAR = 6
-
-# The dates to learn from, in months before the cutoff.
-LOOKBACKS = range(HALF_YEAR, 30, 3)
+MONTHS_BETWEEN_SNAPSHOTS = 3
 
 FEATURES = (
     "log1p(last_month_rows)",
@@ -42,12 +41,15 @@ def _snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
         return f"sum(if(month + lookback BETWEEN {first} AND {last}, row_count, 0))"
 
     last_day = F.max(F.expr("if(month + lookback < 0, last_day, NULL)"))
+    # A month matters to the snapshots of the year after it and of the half year before it.
+    lookbacks = F.sequence(-2 * HALF_YEAR - F.col("month"), HALF_YEAR - 1 - F.col("month"))
     return (
         sales.where("dealer_id IS NOT NULL")
         .groupBy("dealer_id", (month_number(day) - month_number(start)).alias("month"))
         .agg(F.count("*").alias("row_count"), F.max(day).alias("last_day"))
-        .withColumn("lookback", F.explode(F.lit([0, *LOOKBACKS])))
-        .where(f"month + lookback BETWEEN {-2 * HALF_YEAR} AND {HALF_YEAR - 1}")
+        .withColumn("lookback", F.explode(lookbacks))
+        .where(f"lookback % {MONTHS_BETWEEN_SNAPSHOTS} = 0")
+        .where(f"lookback = 0 OR lookback >= {HALF_YEAR}")
         .groupBy("dealer_id", "lookback")
         .agg(
             F.expr(f"{rows_in(-1, -1)} AS last_month_rows"),

@@ -3,7 +3,8 @@
 One category's months are too noisy to show a season, so the trend and the season are fitted to the
 whole market, and each category is expected to keep its recent share of that curve.
 
-Months are counted from the start of the history, so the first forecast one is ``HISTORY_MONTHS``.
+Every month before the forecast counts, by a weight that falls with its age and with how far its
+volume is from that of the year around it. Months are numbered from the first forecast one, as 0.
 """
 
 from __future__ import annotations
@@ -14,50 +15,60 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import number_array
-from starmart.functions.dates import month_number
+from starmart.functions.columns import number_array, or_zero
+from starmart.functions.dates import month_number, real_day
 from starmart.functions.sales import model_category
 from starmart.sources.scratch import materialize
 
-HISTORY_MONTHS = 48
-SHARE_HALF_LIFE_MONTHS = 4
+SHARE_HALF_LIFE_MONTHS, CURVE_HALF_LIFE_MONTHS = 4, 48
 
-# A month this many times above or below the year around it is an outage or a flood of copies.
+# A month this many times above or below the year around it counts half. Far beyond, it is an outage
+# or a flood of copies, and counts next to nothing.
 FREAK_FACTOR = 2.5
 
 # Pulls the yearly trend and the seasonal effects towards none when few months are known.
 TREND_PENALTY, SEASON_PENALTY = 1.0, 0.1
 
 
-def _freak_months(totals: dict[int, int]) -> list[int]:
-    """The months that say nothing about demand; none if that would leave nothing to learn from."""
-    freaks = []
-    for month, units in totals.items():
-        usual = np.median([other for near, other in totals.items() if abs(near - month) <= 6])
-        if not usual / FREAK_FACTOR <= units <= usual * FREAK_FACTOR:
-            freaks.append(month)
-    return freaks if len(freaks) < len(totals) else []
+def _plausibility(months: np.ndarray, units: np.ndarray) -> np.ndarray:
+    starts, ends = np.searchsorted(months, months - 6), np.searchsorted(months, months + 7)
+    usual = np.array([np.median(units[start:end]) for start, end in zip(starts, ends)])
+    return 1 / (1 + (np.maximum(units / usual, usual / units) / FREAK_FACTOR) ** 4)
 
 
-def _market_curve(totals: dict[int, int], horizon: int) -> np.ndarray:
-    """Expected units of the whole market in each month of the history and then of the horizon."""
-    months = np.arange(HISTORY_MONTHS + horizon)
-    if not totals:
-        return np.ones(len(months))
-    terms = np.column_stack([np.ones(len(months)), months / 12, np.eye(12)[months % 12]])
-    known, units = terms[list(totals)], np.array(list(totals.values()), dtype=float)
-    # A month counts by its size, so that one with a few stray rows cannot bend the curve.
-    weighted = known.T * (units / units.mean())
+def _recency(months: np.ndarray, half_life: int) -> np.ndarray:
+    return 2.0 ** ((months - months[-1]) / half_life)
+
+
+def _market_curve(
+    months: np.ndarray, units: np.ndarray, weights: np.ndarray, horizon: int
+) -> list[np.ndarray]:
+    """Expected units of the whole market in the given months, and in those of the horizon."""
+    wanted = np.append(months, np.arange(horizon))
+    years = (wanted - months[-1]) / 12
+    terms = np.column_stack([np.ones(len(wanted)), years, np.eye(12)[wanted % 12]])
+    # A month also counts by its size, so that one with a few stray rows cannot bend the curve.
+    known = terms[: len(months)]
+    weighted = known.T * (weights * units / np.average(units, weights=weights))
     penalties = np.diag([0, TREND_PENALTY, *[SEASON_PENALTY] * 12])
-    return np.exp(terms @ np.linalg.solve(weighted @ known + penalties, weighted @ np.log(units)))
+    logs = terms @ np.linalg.solve(weighted @ known + penalties, weighted @ np.log(units))
+    return np.split(np.exp(logs.clip(-50, 50)), [len(months)])
 
 
-def _recent_share(market: np.ndarray, ignored: list[int]) -> Column:
-    """A category's units over the market's, with recent months counting most."""
-    weights = 2 ** (np.arange(HISTORY_MONTHS) / SHARE_HALF_LIFE_MONTHS)
-    weights[ignored] = 0
-    weight = F.get(number_array(weights / (weights @ market), "double"), "month")
-    return F.coalesce(F.sum(F.col("units") * weight), F.lit(0.0))
+def _market_outlook(history: DataFrame, horizon: int) -> tuple[Column, np.ndarray]:
+    """The weight that turns a month's units into a share of the market, and the market ahead."""
+    totals = sorted(history.groupBy("month").sum("dated_units").collect())
+    if not totals:
+        return F.lit(0.0), np.zeros(horizon)
+    months, units = np.array(totals).T
+    plausibility = _plausibility(months, units)
+    curve_weights = plausibility * _recency(months, CURVE_HALF_LIFE_MONTHS)
+    past, future = _market_curve(months, units, curve_weights, horizon)
+    weights = plausibility * _recency(months, SHARE_HALF_LIFE_MONTHS)
+    by_month = F.map_from_arrays(
+        number_array(months, "int"), number_array(weights / (weights @ past), "double")
+    )
+    return by_month[F.col("month")], future
 
 
 def _units_in(month: int) -> Column:
@@ -68,32 +79,29 @@ def forecast_demand(sales: DataFrame, first_month: date, horizon: int = 3) -> Da
     """Forecast each category's units for ``horizon`` months from sales dated before them.
 
     Beside the forecast stand the units actually sold, and the last known month's as a baseline.
+    Placeholder days are no month to learn from.
     """
     start = F.lit(first_month.replace(day=1))
-    month = month_number("date_id") - month_number(start) + HISTORY_MONTHS
+    month = month_number("date_id") - month_number(start)
+    dated_units = F.sum(F.when(real_day("date_id").isNotNull(), F.col("units_sold")))
     monthly = materialize(
         sales.where("units_sold > 0 AND model_id IS NOT NULL AND date_id IS NOT NULL")
         .groupBy(model_category().alias("model_category"), month.alias("month"))
-        .agg(F.sum("units_sold").alias("units"))
+        .agg(F.sum("units_sold").alias("units"), dated_units.alias("dated_units"))
     )
-    history = monthly.where(F.col("month").between(0, HISTORY_MONTHS - 1))
-    totals = dict(sorted(history.groupBy("month").sum("units").collect()))
-    ignored = [*range(min(totals, default=0)), *_freak_months(totals)]
-    usable = {number: units for number, units in totals.items() if number not in ignored}
-    past, future = np.split(_market_curve(usable, horizon), [HISTORY_MONTHS])
+    weight, future = _market_outlook(monthly.where("month < 0 AND dated_units > 0"), horizon)
 
-    actual = F.array(*(_units_in(HISTORY_MONTHS + ahead) for ahead in range(horizon)))
     # Rounding hides the last digits, which depend on the order in which months are added up.
-    forecast = F.round(F.col("share") * F.get(number_array(future, "double"), "ahead"), 4)
+    forecast = F.round(F.col("share") * F.get(number_array(future, "double"), "ahead"), 6)
     return (
         monthly.groupBy("model_category")
         .agg(
-            _recent_share(past, ignored).alias("share"),
-            actual.alias("actual"),
-            _units_in(HISTORY_MONTHS - 1).alias("baseline_units"),
+            or_zero(F.sum(F.col("dated_units") * weight)).alias("share"),
+            F.array(*map(_units_in, range(horizon))).alias("actual"),
+            _units_in(-1).alias("baseline_units"),
             F.min("month").alias("first_sold"),
         )
-        .where(F.col("first_sold") < HISTORY_MONTHS)
+        .where("first_sold < 0")
         .select("*", F.posexplode("actual").alias("ahead", "actual_units"))
         .select(
             "model_category",

@@ -126,6 +126,23 @@ def test_forecast_is_not_thrown_by_a_flood_of_copies(spark, flooded_day):
     assert sum(flooded) == pytest.approx(sum(forecasts_of(sales, start)), rel=0.1)
 
 
+def test_rows_of_any_age_affect_the_forecast(spark):
+    def sold(model, year, units):
+        months = range(1, 13)
+        return [sale(model_id=model, date_id=f"{year}-{m:02}-01", units_sold=units) for m in months]
+
+    recent, start = sold("Alfa-1", 2023, 100), date(2024, 1, 1)
+    with_old = forecasts_of(frame(spark, recent + sold("Beta-1", 2018, 50)), start)
+    assert with_old[0] > forecasts_of(frame(spark, recent), start)[0] + 1 and with_old[-1] > 0
+
+
+def test_rows_of_any_age_affect_the_churn_scores(spark):
+    active, cutoff = [sale(ingested_at="2024-06-01")], date(2024, 7, 1)
+    long_gone = [sale(dealer_id=2, ingested_at="2010-01-15")]
+    scores = (churn_scores(frame(spark, rows), cutoff) for rows in (active, active + long_gone))
+    assert [rows_of(each, "churn_score") for each in scores] == [[(0.5,)], [(0.75,)]]
+
+
 def test_churn_scores_rank_the_dealers_that_went_silent_higher(spark, folder):
     sql = """
         SELECT dealer_id,
