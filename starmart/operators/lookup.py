@@ -20,9 +20,6 @@ from starmart.sources.scratch import materialize
 # every row is joined, and the result is the same whichever keys are taken for hot.
 PROBED_SHARE = 0.01
 
-# Bounds what the probe collects. A key that it leaves out is on under 0.1% of the rows.
-MAX_HOT_KEYS = 1000
-
 # Several small pieces per task even out the chance that two of them hash to the same one.
 SALTS_PER_TASK = 8
 
@@ -58,7 +55,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Salts]:
-    """For each key, the values that would fill half a task or more. One pass serves all keys."""
+    """For each key, the values that would fill half a task or more. One pass serves all keys.
+
+    There can be no more than two such values per task, which bounds what is collected.
+    """
+    all_tasks = shuffle_partitions(rows.sparkSession)
     hashes = F.array(*(F.xxhash64(*key) for key in keys))
     commonest = (
         rows.sample(PROBED_SHARE, seed=0)
@@ -66,10 +67,9 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Salts
         .groupingSets([["key", "hash"], ["key"]], "key", "hash")
         .count()
         .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-        .take(len(keys) * (MAX_HOT_KEYS + 1))
+        .take(len(keys) * (2 * all_tasks + 1))
     )
     probed = {key: count for key, value, count in commonest if value is None}
-    all_tasks = shuffle_partitions(rows.sparkSession)
     hot: list[dict[int, int]] = [{} for _ in keys]
     for key, value, count in commonest:
         tasks = all_tasks * count / probed[key]

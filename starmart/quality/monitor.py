@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import real_day, utc_day
 from starmart.functions.sales import is_late
 from starmart.operators.stack import union_all
+from starmart.sources.scratch import materialize
 
 WEEKS_OF_USUAL_VOLUME = 4
 MIN_GAP_DAYS = 30
@@ -26,11 +27,12 @@ def daily_volume(sales: DataFrame) -> DataFrame:
         first = landed.dropna(subset=column).groupBy(column).agg(F.min("load_day").alias("day"))
         return first.selectExpr("day AS load_day", f"1 AS {name}")
 
-    span = landed.agg(F.sequence(F.min("load_day"), F.max("load_day")).alias("days"))
-    late = is_late().cast("int")
+    totals = F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows")
+    daily = materialize(landed.groupBy("load_day").agg(*totals))
+    span = daily.agg(F.sequence(F.min("load_day"), F.max("load_day")).alias("days"))
     parts = [
         span.selectExpr("explode(days) AS load_day"),
-        landed.select("load_day", F.lit(1).alias("row_count"), late.alias("late_rows")),
+        daily,
         first_seen("sale_id", "new_sales"),
         first_seen("dealer_id", "new_dealers"),
     ]

@@ -34,6 +34,8 @@ LIKE_A_CLUSTER = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
