@@ -6,14 +6,18 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starmart.plans.archive import archive_sales
+from starmart.plans.compaction import TARGET_BYTES, compact_silver
 from starmart.plans.deliveries import load_delivery
 from starmart.plans.dimensions import restore_dimension
 from starmart.plans.export import export_wide
 from starmart.plans.facts import backfill_fact
+from starmart.plans.held_sales import release_held
 from starmart.plans.repair import adopt_orphans, repair_duplicates
 from starmart.plans.silver import NEEDED_COLUMNS
 from starmart.plans.star_job import INCREMENTAL, REBUILD, run_star_job
@@ -25,7 +29,7 @@ from starmart.session import build_session
 from starmart.sources import upkeep
 from starmart.sources.bronze import read_deliveries
 from starmart.sources.schemas import SchemaError, require_columns, with_known_names
-from starmart.streaming.batches import Schedule, landed_sales
+from starmart.streaming.batches import Schedule, landed_sales, landed_schema
 from starmart.streaming.star import load_star
 
 log = logging.getLogger(__name__)
@@ -68,11 +72,28 @@ def add(options: Namespace) -> None:
 def stream(options: Namespace) -> None:
     """Load silver and gold from the files that have landed since the stream last ran."""
     warehouse = _warehouse(options)
-    sales = landed_sales(warehouse.spark, options.landing)
+    spark, needed = warehouse.spark, [*NEEDED_COLUMNS, "ingested_at"]
+    schema = options.schema or landed_schema(spark, options.landing)
+    sales = landed_sales(spark, options.landing, schema)
+    sales = with_known_names(sales, needed, dict(options.rename))
+    require_columns(sales.schema, needed, options.landing)
     schedule = Schedule(options.checkpoint, options.every)
     load_star(sales, warehouse, schedule, with_silver=True).awaitTermination()
 
 
+def release(options: Namespace) -> None:
+    """Move the held sales whose members are now all known to the fact."""
+    warehouse = _warehouse(options)
+    if warehouse.held_sales.exists():
+        release_held(warehouse.held_sales, warehouse.fact, warehouse.read_dimensions())
+
+
+def archive(options: Namespace) -> None:
+    """Move the sales dated before a day to an archive, which is a star of its own."""
+    live = _warehouse(options)
+    archive_sales(live, replace(live, gold=options.to, gold_schema=options.schema), options.before)
+
+
 def backfill(options: Namespace) -> None:
     """Reload the fact rows of a range of days from silver."""
     warehouse = _warehouse(options)
@@ -136,18 +157,23 @@ def restore(options: Namespace) -> None:
 
 
 def compact(options: Namespace) -> None:
-    """Merge the fact's small files, and print the folders that recent versions do not need."""
+    """Merge small files in silver and gold, and print the folders that recent versions lack."""
     warehouse = _warehouse(options)
-    upkeep.compact(warehouse.fact, options.max_folders)
-    for table in (warehouse.sales, *warehouse.star_tables().values()):
-        for folder in upkeep.unused_folders(table, options.keep_versions):
-            print(folder)
+    silver = warehouse.sales
+    if "ingested_at" in silver.current.schema.names:
+        compact_silver(silver, options.target_bytes)
+    unused = silver.retired_folders(options.keep_versions)
+    for table in warehouse.star_tables().values():
+        upkeep.compact(table, options.max_folders)
+        unused += upkeep.unused_folders(table, options.keep_versions)
+    for folder in unused:
+        print(folder)
 
 
 def export(options: Namespace) -> None:
     """Write the star as one wide table, split by year, and print its folder."""
     warehouse = _warehouse(options)
-    print(export_wide(warehouse.fact.read(), warehouse.read_dimensions(), options.to).folder())
+    print(export_wide(warehouse.fact.read(), warehouse.read_dimensions(), options.to).root)
 
 
 def query(options: Namespace) -> None:
@@ -215,10 +241,18 @@ def build_parser() -> ArgumentParser:
     adding.add_argument("--name", required=True, help="a delivery is loaded once per name")
     adding.add_argument("--check", action="store_true", help="refuse it if too many rows are bad")
 
-    streaming = command(stream, located)
+    streaming = command(stream, renamed, located)
     streaming.add_argument("--landing", required=True, help="folder in which Parquet files land")
     streaming.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     streaming.add_argument("--every", help='such as "5 minutes"; without it, catch up and stop')
+    streaming.add_argument("--schema", help="the files' columns as DDL; else all that they have")
+
+    command(release, located)
+
+    archiving = command(archive, located)
+    archiving.add_argument("--before", required=True, type=date.fromisoformat, help="the cutoff")
+    archiving.add_argument("--to", required=True, help="folder of the archive's tables")
+    archiving.add_argument("--schema", default="archive", help="its name in the catalog")
 
     backfilling = command(backfill, located)
     backfilling.add_argument("first_day", type=date.fromisoformat)
@@ -239,6 +273,7 @@ def build_parser() -> ArgumentParser:
 
     compacting = command(compact, located)
     compacting.add_argument("--max-folders", type=int, default=8, help="tolerated per quarter")
+    compacting.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="in silver")
     compacting.add_argument("--keep-versions", type=int, default=10, help="that stay readable")
 
     command(export, located).add_argument("--to", required=True, help="folder of the export")

@@ -1,24 +1,37 @@
 """Adding one delivery to the star without reading the earlier ones.
 
-The whole job reads all raw sales every time. This load costs only as much as the delivery and the
-dimensions are large, and leaves the same facts and names as a rebuild from all deliveries.
+The whole job reads all raw sales every time. This load reads the delivery and the dimensions,
+writes only what is new, and leaves the same facts and names as a rebuild from all deliveries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from starmart.operators.lookup import lookup
 from starmart.operators.stack import union_all
 from starmart.operators.star import dimensions_for
-from starmart.plans.dimensions import NAMED_AT
-from starmart.plans.facts import fact_rows
-from starmart.plans.silver import DELIVERIES, NEEDED_COLUMNS, add_delivery, to_silver
-from starmart.plans.star_job import StepListener, keys_in_fact, load_dimensions, log_step
+from starmart.plans.dimensions import NAME_TIMES
+from starmart.plans.facts import fact_rows, merge_fact, shaped_for
+from starmart.plans.silver import (
+    DELIVERIES,
+    NEEDED_COLUMNS,
+    add_delivery,
+    to_silver,
+    was_built_with,
+)
+from starmart.plans.star_job import (
+    MERGED_OVER,
+    StepListener,
+    keys_in_fact,
+    load_dimensions,
+    log_step,
+)
 from starmart.plans.warehouse import INHERITED_KEYS, Warehouse
-from starmart.schema import DIMENSIONS
-from starmart.sources.schemas import align, require_columns
+from starmart.schema import DIMENSIONS, NATURAL_KEYS
+from starmart.sources.schemas import require_columns
 from starmart.sources.scratch import scratch_scope
-from starmart.sources.tables import Notes
+from starmart.sources.versions import Notes
 
 
 def _member_rows(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -27,12 +40,20 @@ def _member_rows(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
     That run stores names without their times, which a late row must be compared with.
     """
     tables = (warehouse.dimension(dimension) for dimension in DIMENSIONS if dimension.renameable)
-    untimed = any(table.exists() and NAMED_AT not in table.current.schema.names for table in tables)
+    untimed = any(each.exists() and each.current.notes.get(NAME_TIMES) is None for each in tables)
     if untimed and warehouse.sales.exists():
         return union_all([warehouse.sales.read(), silver])
     return silver
 
 
+def _load_members(silver: DataFrame, warehouse: Warehouse, after_step: StepListener) -> Notes:
+    """Upsert the rows' members, and return the notes that spare the next load a scan."""
+    inherited = keys_in_fact(warehouse)
+    members = _member_rows(silver, warehouse)
+    load_dimensions(members, warehouse, inherited, partial=True, after_step=after_step)
+    return {INHERITED_KEYS: inherited}
+
+
 def append_to_star(
     silver: DataFrame, warehouse: Warehouse, notes: Notes, after_step: StepListener = log_step
 ) -> None:
@@ -40,27 +61,34 @@ def append_to_star(
 
     The upserts can be repeated. The append cannot, so callers check for its ``notes`` first.
     """
-    fact = warehouse.fact
-    # Appended rows only bear keys of the dimensions, so the fact is searched for others just once.
-    inherited = fact.current.notes.get(INHERITED_KEYS) or keys_in_fact(warehouse)
-    members = _member_rows(silver, warehouse)
-    load_dimensions(members, warehouse, inherited, partial=True, after_step=after_step)
+    fact, notes = warehouse.fact, {**notes, **_load_members(silver, warehouse, after_step)}
     rows = fact_rows(silver, dimensions_for(silver, warehouse.read_dimensions()))
-    fact.append(align(rows, fact.current.schema, "The sales"), {**notes, INHERITED_KEYS: inherited})
+    fact.append(shaped_for(fact, rows), notes)
+
+
+def _merge_again(silver: DataFrame, warehouse: Warehouse, notes: Notes) -> None:
+    """Sum the rows' key combinations anew from silver, as the fact may hold just some of them."""
+    notes = {**notes, **_load_members(silver, warehouse, log_step)}
+    combinations = silver.select(*NATURAL_KEYS).distinct()
+    sales = lookup(warehouse.sales.read(), combinations, NATURAL_KEYS, "semi", null_safe=True)
+    merge_fact(sales, warehouse.fact, warehouse.read_dimensions(), notes)
 
 
 def load_delivery(bronze: DataFrame, warehouse: Warehouse, delivery: str) -> bool:
     """Add a named delivery's raw rows to silver and gold; False if they had it already.
 
-    Deliveries may come in any order. A load that stopped is finished by running it again.
+    Deliveries and whole runs may come in any order. A delivery is known by its name, or by its rows
+    if the last whole run read them. A load that stopped is finished by running it again.
     """
     require_columns(bronze.schema, [*NEEDED_COLUMNS, "ingested_at"], delivery)
     warehouse.set_up()
-    loaded = warehouse.fact.current.notes.get(DELIVERIES, [])
-    if delivery in loaded:
+    silver, sales, noted = to_silver(bronze), warehouse.sales, warehouse.fact.current.notes
+    if delivery not in sales.current.notes.get(DELIVERIES, []) and was_built_with(silver, sales):
         return False
-    silver = to_silver(bronze)
-    add_delivery(silver, warehouse.sales, delivery)
+    added, loaded = add_delivery(silver, sales, delivery), noted.get(DELIVERIES, [])
+    if delivery in loaded:
+        return added
+    load = _merge_again if delivery in noted.get(MERGED_OVER, []) else append_to_star
     with scratch_scope(warehouse.spark):
-        append_to_star(silver, warehouse, {DELIVERIES: [*loaded, delivery]})
+        load(silver, warehouse, {DELIVERIES: [*loaded, delivery]})
     return True

@@ -13,13 +13,22 @@ from starmart.operators.latest import latest_value
 from starmart.operators.lookup import lookup, narrowed_to
 from starmart.operators.slices import number_rows
 from starmart.operators.star import highest_keys
-from starmart.schema import Dimension
+from starmart.schema import KEY_RANGE, KEYS_PER_RANGE, Dimension
 from starmart.session import run_together
-from starmart.sources.tables import Notes, VersionedTable
+from starmart.sources.schemas import align
+from starmart.sources.scratch import materialize
+from starmart.sources.tables import UNSPLIT, VersionedTable
+from starmart.sources.versions import Notes
 
-# When the row that gave a member its name landed. Partial loads store it, and whole ones drop it.
+# When the row that gave a member its name landed. Partial loads keep it in a side table.
 NAMED_AT = "named_at"
 
+# The note in which a dimension names the side table's version that goes with it, if any does.
+NAME_TIMES = "name_times_version"
+
+# The side table is cut down to each member's latest row after this many appends.
+_MAX_APPENDS = 64
+
 # The note in which a restored dimension remembers the highest key that it ever gave out.
 RETIRED_KEYS = "retired_keys_up_to"
 
@@ -40,22 +49,46 @@ def current_members(silver: DataFrame, dimension: Dimension, timed: bool = False
     return latest if timed else latest.drop(NAMED_AT)
 
 
+def _record_newer_names(
+    members: DataFrame, table: VersionedTable, dimension: Dimension
+) -> tuple[DataFrame, int]:
+    """The members whose name landed after all that were seen, and the version that records them."""
+    times = VersionedTable(table.spark, f"{table.root}/_name_times")
+    valid = table.current.notes.get(NAME_TIMES)
+    if valid is None:
+        times.replace(members)
+        return times.read().drop(NAMED_AT), times.current.number
+    if times.current.number != valid:
+        times.restore(valid)
+
+    # Structs compare field by field, with null equal to null and below any value.
+    member, naming = dimension.natural_key, F.struct(NAMED_AT, dimension.attribute)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(member).agg(F.max(naming).alias("latest"))
+
+    members = materialize(members)
+    compared = members.join(latest(narrowed_to(times.read(), members, member)), member, "left")
+    load = times.stage(compared.where(F.isnull("latest") | (naming > F.col("latest"))), ["latest"])
+    newer = times.read_load(load).select(member, dimension.attribute)
+    if not newer.isEmpty():
+        times.publish(load, replacing=())
+    if len(times.current.folders) > _MAX_APPENDS:
+        times.replace(latest(times.read()).select(member, "latest.*"))
+    return newer, times.current.number
+
+
 def _changed_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The members that are new or would alter a stored row, with ``known`` telling which."""
     member = dimension.natural_key
-    values = [column for column in (NAMED_AT, dimension.attribute) if column in members.columns]
-    if not values:
+    if not dimension.attribute:
         new = members.join(stored.select(member).distinct(), member, "anti")
         return new.withColumn("known", F.lit(False))
-    # Structs compare field by field, with null equal to null and below any value.
-    state = F.struct(*values)
+    state = F.struct(dimension.attribute)
     before = stored.groupBy(member).agg(F.min(state).alias("least"), F.max(state).alias("greatest"))
-    alters = (state != F.col("least")) | (state != F.col("greatest"))
-    if NAMED_AT in values:
-        alters &= F.isnull(f"greatest.{NAMED_AT}") | (state > F.col("greatest"))
     return (
         members.join(before, member, "left")
-        .where(F.isnull("least") | alters)
+        .where(F.isnull("least") | (state != F.col("least")) | (state != F.col("greatest")))
         .select(*members.columns, F.isnotnull("least").alias("known"))
     )
 
@@ -73,6 +106,24 @@ def _with_updates(stored: DataFrame, changes: DataFrame, dimension: Dimension) -
     )
 
 
+def _publish_by_key_range(
+    table: VersionedTable, added: DataFrame, changes: DataFrame, dimension: Dimension, notes: Notes
+) -> None:
+    """Append the new members, and rewrite only the ranges of keys that hold a changed one.
+
+    A whole load leaves its rows unsplit, so the first change after it splits them.
+    """
+    key_range = F.floor(F.abs(dimension.key) / KEYS_PER_RANGE)
+    changed, ranges, rows = changes.where("known").select(dimension.natural_key), [], added
+    if not changed.isEmpty():
+        concerned = lookup(table.read(), changed, dimension.natural_key, "semi")
+        ranges = [UNSPLIT, *(row[0] for row in concerned.select(key_range).distinct().collect())]
+        stored = table.read(partitions=ranges).select(*dimension.columns)
+        rows = _with_updates(stored, changes, dimension).unionByName(added)
+    rows = align(rows, table.current.schema, "The members").withColumn(KEY_RANGE, key_range)
+    table.publish(table.stage(rows, [KEY_RANGE]), replacing=ranges, notes=notes)
+
+
 def load_dimension(
     silver: DataFrame,
     table: VersionedTable,
@@ -88,32 +139,37 @@ def load_dimension(
     If nothing changes, no version is published.
 
     The rows normally have the last word on a name. Set ``partial`` if they are only some of the
-    sales and may come out of order, as in a stream: a name then only gives way to a later one.
+    sales and may come out of order, as in a stream: a name then only gives way to a later one,
+    and only what changes is written. The table must then be partitioned by ``KEY_RANGE``.
     """
-    members = current_members(silver, dimension, timed=partial)
+    members, name_times = current_members(silver, dimension, timed=partial), None
+    if NAMED_AT in members.columns:
+        members, name_times = _record_newer_names(members, table, dimension)
     member, key = dimension.natural_key, dimension.key
+    notes = {**(notes or {}), NAME_TIMES: name_times}
 
     if not table.exists():
         numbered, count = number_rows(members, [member], key)
         table.replace(numbered.withColumn(key, F.col(key) + keys_above), notes)
         return count
 
-    stored = table.read()
-    if NAMED_AT in members.columns and NAMED_AT not in stored.columns:
-        stored = stored.withColumn(NAMED_AT, F.lit(None).cast("timestamp"))
-    stored = stored.select(*members.columns, key)
-
-    concerned = narrowed_to(stored, silver, member) if partial else stored
+    stored = table.read().select(*dimension.columns)
+    concerned = narrowed_to(stored, members, member) if partial else stored
     changed = _changed_members(members, concerned, dimension)
     # New members sort before known ones, so their numbers run from 1.
     (changes, count), highest = run_together(
         table.spark,
         [lambda: number_rows(changed, ["known", member], key), lambda: highest_keys(stored, key)],
     )
-    if count or set(stored.columns) != set(table.current.schema.names):
+    if count:
         last_key = max(highest[key], keys_above, table.current.notes.get(RETIRED_KEYS, 0))
         added = changes.where("NOT known").drop("known").withColumn(key, F.col(key) + last_key)
-        table.replace(_with_updates(stored, changes, dimension).unionByName(added), notes)
+        if partial:
+            _publish_by_key_range(table, added, changes, dimension, notes)
+        else:
+            table.replace(_with_updates(stored, changes, dimension).unionByName(added), notes)
+    elif name_times != table.current.notes.get(NAME_TIMES):
+        table.add_notes(notes)
     return count
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmart.operators.star import Dimensions, with_members
-from starmart.sources.tables import VersionedTable
+from starmart.sources.plain_folder import PlainFolder
 
 YEAR = "calendar_year"
 WIDE_COLUMNS = (
@@ -22,12 +22,12 @@ WIDE_COLUMNS = (
 )
 
 
-def export_wide(fact: DataFrame, dimensions: Dimensions, location: str) -> VersionedTable:
+def export_wide(fact: DataFrame, dimensions: Dimensions, location: str) -> PlainFolder:
     """Replace the export with one row per fact row, in a folder per year and one for no year.
 
-    The returned table's ``folder()`` is plain partitioned Parquet that any tool can read.
+    ``location`` is plain partitioned Parquet that any tool can read, whole or one year alone.
     """
     wide = with_members(fact, dimensions).selectExpr(*WIDE_COLUMNS, f"year(date_id) AS {YEAR}")
-    export = VersionedTable(fact.sparkSession, location, partition_by=YEAR)
-    export.replace(wide)
+    export = PlainFolder(fact.sparkSession, location)
+    export.replace(wide, partition_by=YEAR)
     return export

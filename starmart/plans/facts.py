@@ -19,8 +19,10 @@ from starmart.operators.stack import union_all
 from starmart.operators.star import Dimensions, with_keys
 from starmart.schema import DATE, FACT_COLUMNS, FACT_KEYS, PERIOD
 from starmart.session import run_together
+from starmart.sources.schemas import align
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import Load, Notes, VersionedTable
+from starmart.sources.tables import Load, VersionedTable
+from starmart.sources.versions import Notes
 
 
 def with_fact_period(fact: DataFrame, dates: DataFrame) -> DataFrame:
@@ -41,6 +43,12 @@ def fact_rows(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     return as_fact_rows(with_keys(silver, dimensions))
 
 
+def shaped_for(fact: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Fact rows with exactly the columns and types of the table that they are to join."""
+    schema = fact.current.schema
+    return align(rows, schema, "The sales").select(*schema.names or rows.columns)
+
+
 def refresh_fact(
     silver: DataFrame, fact: VersionedTable, dimensions: Dimensions, notes: Notes | None = None
 ) -> None:
@@ -57,13 +65,16 @@ def merge_fact(
     those keys, null matching null, so the sales must be complete for the combinations they hold.
     The sums are written once, where they will stay. Only quarters that both sides have are joined.
     """
-    incoming = fact.stage(
+    sums = (
         fact_rows(silver, dimensions)
         .groupBy(*FACT_KEYS, PERIOD)
         .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
         .withColumn("unit_price", unit_price())
-        .select(*FACT_COLUMNS, PERIOD)
     )
+    others = (field for field in fact.current.schema if field.name not in sums.columns)
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in others)
+    # The sums leave their shuffle evenly spread, so they are written without a second one.
+    incoming = fact.stage(sums.select(*blanks, *FACT_COLUMNS, PERIOD), gather=False)
     loads = [incoming]
     shared = set(fact.partitions()) & set(incoming.partitions)
     if shared:
@@ -151,7 +162,7 @@ def backfill_fact(
     staged, _ = run_together(
         fact.spark,
         [
-            lambda: fact.stage(kept.unionByName(reloaded)),
+            lambda: fact.stage(union_all([kept, reloaded])),
             lambda: set_aside.replace(union_all([*earlier, undated])),
         ],
     )

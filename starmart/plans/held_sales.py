@@ -1,7 +1,8 @@
 """Holding back sales whose members are not loaded yet, and releasing them once they are.
 
 A fact row with a null key for an unknown member could never be told from one that had no member.
-So such a sale waits, whole, in a table of its own. The fact of these loads keeps the sale id.
+So such a sale waits, whole, in a table of its own. A fact that these loads start keeps the sale id;
+any other keeps its own columns.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import names_of_true
 from starmart.operators.stack import union_all
 from starmart.operators.star import Dimensions, with_keys
-from starmart.plans.facts import as_fact_rows
+from starmart.plans.facts import as_fact_rows, shaped_for
 from starmart.schema import FACT_KEYS
 from starmart.sources.tables import VersionedTable
 
@@ -49,7 +50,7 @@ def _finish_release(held: VersionedTable, fact: VersionedTable) -> None:
         return
     receipt = {f"{RELEASE} from {held.root}": release}
     if not fact.has_notes(receipt):
-        fact.append(resolved(held.read()), receipt)
+        fact.append(shaped_for(fact, resolved(held.read())), receipt)
     held.replace(waiting(held.read()), {RELEASE: None})
 
 

@@ -1,8 +1,8 @@
 """Every name a member has had, with the time it was valid (a type 2 dimension).
 
 A delivery can hold rows that are older than versions already written. Such a row splits a version,
-and only the earlier rows tell when the old name came back. So each sighting of a name is kept in a
-narrow table, and a member's versions are derived again from its earliest delivered row on.
+and only the earlier rows tell when the old name came back. So each distinct sighting of a name is
+kept in a narrow table, and a member's versions are derived again from its earliest news on.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import NO_PERIOD, period_of, utc_day
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import lookup, narrowed_to
 from starmart.operators.slices import SLICE, Neighbour, RunningSum, cut_into_slices, over_slices
+from starmart.operators.stack import stack, union_all
 from starmart.schema import PERIOD, Dimension
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import VersionedTable
@@ -46,44 +47,77 @@ def _versions(sightings: DataFrame, member: str, name: str) -> DataFrame:
     ).withColumn(PERIOD, period_of(utc_day("valid_to")))
 
 
-def load_history(
-    delivery: DataFrame, history: VersionedTable, sightings: VersionedTable, dimension: Dimension
-) -> None:
-    """Close and open versions of a renameable dimension's members for one delivery.
+def _periods_of(rows: DataFrame) -> list[int]:
+    return [period for (period,) in rows.select(PERIOD).distinct().collect()]
 
-    The history is partitioned by the ``PERIOD`` in which a version ended, so periods that closed
-    before the delivery's earliest row are neither read nor written. The sightings need no
-    partitions: they are appended roughly in time order, and Parquet's statistics skip the old ones.
-    The result depends neither on the order of deliveries nor on repeats.
-    """
-    member, name = dimension.natural_key, dimension.attribute
+
+def _unseen(delivery: DataFrame, sightings: VersionedTable, member: str, name: str) -> DataFrame:
+    """The delivery's distinct sightings that are not stored yet."""
+    sighting = [member, name, "seen_at"]
     delivered = (
         delivery.selectExpr(member, name, "ingested_at AS seen_at")
         .dropna()
+        .distinct()
         .withColumn(PERIOD, period_of(utc_day("seen_at")))
     )
-    sightings.append(delivered)
-    seen = sightings.read().withColumn("step", F.lit(1))
-    if not history.exists():
-        history.replace(_versions(seen, member, name))
-        return
+    if not sightings.exists():
+        return delivered
+    delivered = materialize(delivered)
+    stored = narrowed_to(sightings.read(partitions=_periods_of(delivered)), delivered, "seen_at")
+    return delivered.join(stored, sighting, "anti")
 
-    since = materialize(delivered.groupBy(member).agg(F.min("seen_at").alias("since")))
+
+def _apply_sightings(
+    new: DataFrame, history: VersionedTable, sightings: VersionedTable, member: str, name: str
+) -> None:
+    """Derive versions again where new sightings call for it, and rewrite the periods that differ."""
+    current = history.read(partitions=[NO_PERIOD]).select(member, name, "valid_from")
+    news = lookup(new, current, [member, name], "anti", where=F.expr("seen_at >= valid_from"))
+    since = materialize(news.groupBy(member).agg(F.min("seen_at").alias("since")))
     first_period = since.agg(F.min(period_of(utc_day("since")))).first()[0]
     if first_period is None:
         return
-    periods = [p for p in history.partitions() if p == NO_PERIOD or p >= first_period]
-    stored = lookup(history.read(partitions=periods), since, member)
-    settled = F.expr("since IS NULL OR coalesce(valid_to < since, false)")
-    in_force = stored.where(~settled & F.expr("valid_from < since")).selectExpr(
+
+    def of_members_with_news(table: VersionedTable, *more: DataFrame) -> DataFrame:
+        periods = [p for p in table.partitions() if p == NO_PERIOD or p >= first_period]
+        stored = [table.read(partitions=periods)] if table.exists() else []
+        return lookup(union_all([*stored, *more]), since, member, "inner")
+
+    unsettled = of_members_with_news(history).where("is_current OR valid_to >= since")
+    in_force = unsettled.where("valid_from < since").selectExpr(
         member, name, "valid_from AS seen_at", "version_number AS step"
     )
-    replayed = lookup(
-        seen.where(F.col(PERIOD) >= first_period),
-        since,
-        member,
-        "semi",
-        where=F.expr("seen_at >= since"),
+    replayed = of_members_with_news(sightings, new).where("seen_at >= since")
+    replayed = replayed.selectExpr(member, name, "seen_at", "1 AS step")
+    before, after = unsettled.drop("since"), _versions(in_force.union(replayed), member, name)
+    changes = materialize(
+        stack("sign", {-1: before, 1: after})
+        .groupBy(*after.columns)
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign <> 0")
     )
-    versions = _versions(in_force.unionByName(replayed.drop(PERIOD)), member, name)
-    history.replace_partitions(stored.where(settled).drop("since").unionByName(versions), periods)
+    if periods := _periods_of(changes):
+        gone, come = changes.where("sign < 0"), changes.where("sign > 0").drop("sign")
+        kept = history.read(partitions=periods).join(gone, [member, "version_number"], "anti")
+        history.replace_partitions(kept.unionByName(come), periods)
+
+
+def load_history(
+    delivery: DataFrame, history: VersionedTable, sightings: VersionedTable, dimension: Dimension
+) -> None:
+    """Close and open versions of a renameable dimension's members for one delivery.
+
+    Both tables are partitioned by ``PERIOD``: that of a sighting, and that in which a version ended.
+    Only periods in which a version changes are rewritten, and a repeated delivery changes neither
+    table. The result does not depend on the order of deliveries. The sightings are published last,
+    so a load that stopped is finished by running it again.
+    """
+    member, name = dimension.natural_key, dimension.attribute
+    staged = sightings.stage(_unseen(delivery, sightings, member, name))
+    new = sightings.read_load(staged)
+    if not history.exists():
+        history.replace(_versions(new.withColumn("step", F.lit(1)), member, name))
+    elif staged.folders:
+        _apply_sightings(new, history, sightings, member, name)
+    if staged.folders:
+        sightings.publish(staged, replacing=())

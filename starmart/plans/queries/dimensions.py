@@ -83,14 +83,13 @@ def dim_version_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the branch dimension after two loads, of which the second was undone."""
     data = Dataset(spark, data_dir)
     table = _copy_of_stored(data, BRANCH)
-    # A load that changes nothing publishes nothing, so the state after it is the version before.
-    states = [table.current.number]
     for delivery in (data.sales(), data.increment()):
-        load_dimension(to_silver(delivery), table, BRANCH)
-        states.append(table.current.number)
-    restore_dimension(table, BRANCH, states[1])
-    states.append(table.current.number)
-    versions = stack("version_number", dict(enumerate(map(table.read, states))))
+        # Each load gets a version to go back to, even one that changed nothing.
+        if not load_dimension(to_silver(delivery), table, BRANCH):
+            table.add_notes({})
+    restore_dimension(table, BRANCH, 1)
+    numbers = range(table.current.number + 1)
+    versions = stack("version_number", {number: table.read(number) for number in numbers})
     return compare_versions(versions, table.read(version=0), BRANCH).drop("status")
 
 
@@ -98,7 +97,7 @@ def dim_dealer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name each dealer has had and when, built from the raw sales and then the increment."""
     data, warehouse = Dataset(spark, data_dir), _empty_warehouse(spark)
     history = warehouse.gold_table("dim_dealer_history", PERIOD)
-    sightings = warehouse.silver_table("dealer_name_sightings")
+    sightings = warehouse.silver_table("dealer_name_sightings", PERIOD)
     for delivery in (data.sales(), data.increment()):
         load_history(delivery, history, sightings, DEALER)
     return history.read().drop(PERIOD)

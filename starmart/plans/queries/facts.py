@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
+from starmart.operators.stack import stack
+from starmart.operators.star import with_members
+from starmart.plans.archive import archive_sales
 from starmart.plans.export import WIDE_COLUMNS, YEAR, export_wide
 from starmart.plans.facts import (
     backfill_fact,
@@ -37,6 +40,7 @@ from starmart.sources.scratch import scratch_path
 from starmart.sources.tables import VersionedTable
 
 BACKFILL_DAYS = (date(2021, 2, 1), date(2021, 12, 31))
+RETAINED_FROM = date(2020, 1, 1)
 
 
 def _with_stored_fact(data: Dataset) -> Warehouse:
@@ -78,6 +82,21 @@ def fact_period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(fact.read().drop(PERIOD), days, DATE.key).fillna({"reloaded": False})
 
 
+def fact_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live and the archived star after the sales from before 2020 were moved out."""
+    data = Dataset(spark, data_dir)
+    live, archive = Warehouse.sandbox(spark), Warehouse.sandbox(spark)
+    live.copy_in(data.dimensions(), data.fact())
+    live.create_schemas()
+    archive_sales(live, archive, RETAINED_FROM)
+    stars = {
+        star is archive: with_members(star.fact.read(), star.read_dimensions())
+        for star in (live, archive)
+    }
+    ids = ("dealer_id", "branch_id", "model_id", "date_id")
+    return stack("archived", stars).select(*FACT_KEYS, *ids, *FACT_MEASURES, "archived")
+
+
 def dim_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact's rows after dealers and branches with several keys were collapsed."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
@@ -104,7 +123,7 @@ def held_sales_release(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
     warehouse.copy_in(data.dimensions())
     warehouse.create_schemas()
-    fact, held = warehouse.fact, warehouse.silver_table("held_sales")
+    fact, held = warehouse.fact, warehouse.held_sales
     keyed = with_waiting_for(to_silver(data.increment()), warehouse.read_dimensions())
     run_together(spark, [lambda: fact.append(resolved(keyed)), lambda: held.append(waiting(keyed))])
 

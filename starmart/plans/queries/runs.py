@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from starmart.operators.star import with_members
 from starmart.plans.deliveries import load_delivery
 from starmart.plans.star_job import INCREMENTAL, REBUILD, JobStopped, run_star_job, stop_after
 from starmart.plans.warehouse import Warehouse
+from starmart.quality.dictionary import data_dictionary
 from starmart.quality.star_audit import member_usage
-from starmart.schema import BRANCH, FACT_KEYS, FACT_MEASURES
+from starmart.schema import BRANCH, FACT_KEYS, FACT_MEASURES, FACT_TABLE
+from starmart.session import run_together
 from starmart.sources.dataset import INCREMENT, SALES, Dataset
+from starmart.sources.scratch import materialize
 
 _MEMBERS = ("dealer_id", "dealer_name", "branch_id", "branch_name", "model_id")
 
@@ -26,7 +30,12 @@ def _fact_with_members(warehouse: Warehouse) -> DataFrame:
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the catalog shows after copies of the stored tables were registered, and again."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
-    warehouse.copy_in(data.dimensions(), data.fact())
+    stored = {dimension.table: rows for dimension, rows in data.dimensions().items()}
+    plain_copies = (
+        partial(rows.write.parquet, f"{warehouse.gold}/{table}")
+        for table, rows in {**stored, FACT_TABLE: data.fact()}.items()
+    )
+    run_together(spark, plain_copies)
     runs = {}
     for run_number in (1, 2):
         known = [table for table, existed in warehouse.set_up().items() if existed]
@@ -36,6 +45,21 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("run_number", runs)
 
 
+def warehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and columns that plain SQL sees after a run, an added delivery and a rebuild."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.sandbox(spark)
+    loads = (
+        lambda: run_star_job(data.path(SALES), warehouse),
+        lambda: load_delivery(data.as_delivered(INCREMENT), warehouse, INCREMENT),
+        lambda: run_star_job([data.path(SALES), data.path(INCREMENT)], warehouse),
+    )
+    seen = {}
+    for load_number, load in enumerate(loads, start=1):
+        load()
+        seen[load_number] = materialize(data_dictionary(warehouse))
+    return stack("load_number", seen)
+
+
 def star_initial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the first run on empty gold, with the members that its keys lead to."""
     warehouse = Warehouse.sandbox(spark)

@@ -11,6 +11,7 @@ from starmart.operators.stack import labels, stack, union_all
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import DIMENSIONS, FACT_TABLE, Dimension
 from starmart.sources.tables import VersionedTable
+from starmart.sources.versions import Notes
 
 RUN_NUMBER = "run_number"
 
@@ -60,10 +61,12 @@ def dimension_changes(warehouse: Warehouse, since: Mapping[str, int]) -> DataFra
     )
 
 
-def log_run(warehouse: Warehouse, since: Mapping[str, int], run_log: VersionedTable) -> None:
+def log_run(
+    warehouse: Warehouse, since: Mapping[str, int], run_log: VersionedTable, notes: Notes
+) -> None:
     """Append one row per star table to the log, under the next run number."""
     run_number = run_log.current.notes.get(RUN_NUMBER, 0) + 1
     fact_size = warehouse.fact.read().selectExpr("count(*) AS row_count")
     fact = stack("table_name", {FACT_TABLE: fact_size})
     entries = union_all([dimension_changes(warehouse, since), fact])
-    run_log.append(stack(RUN_NUMBER, {run_number: entries}), notes={RUN_NUMBER: run_number})
+    run_log.append(stack(RUN_NUMBER, {run_number: entries}), {**notes, RUN_NUMBER: run_number})

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import names_of_true
 from starmart.functions.sales import model_category, unit_price, validation_rules
 from starmart.session import run_together
 from starmart.sources.bronze import query_folder
+from starmart.sources.plain_folder import PlainFolder
 from starmart.sources.schemas import align
 from starmart.sources.tables import VersionedTable
+from starmart.sources.versions import Notes
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +32,14 @@ NEEDED_COLUMNS = (
     "revenue",
 )
 
-# Notes: the names of the deliveries added to a table, and the raw files it was built from whole.
+# Notes: the names of the deliveries added to a table since it was last built whole, the raw files
+# that it was built from, an id of that build, and the time at which its newest row landed.
 DELIVERIES = "deliveries"
 SOURCE = "source"
+BUILD = "build"
+BUILT_UNTIL = "built_until"
+
+Table = PlainFolder | VersionedTable
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
@@ -39,13 +47,39 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns({"model_category": model_category(), "unit_price": unit_price()})
 
 
-def build_silver(bronze: DataFrame, silver: VersionedTable, source: str | None = None) -> DataFrame:
+def _landed(rows: DataFrame) -> Column:
+    time = F.col("ingested_at") if "ingested_at" in rows.columns else F.lit(None)
+    return F.unix_micros(time.try_cast("timestamp"))
+
+
+def build_silver(bronze: DataFrame, silver: PlainFolder, notes: Notes | None = None) -> DataFrame:
     """Replace all of silver and return its rows, queried from the written folder by its path."""
-    silver.replace(to_silver(bronze), notes={DELIVERIES: [], SOURCE: source})
-    return query_folder(silver.spark, silver.folder())
+    seen = Observation()
+    rows = to_silver(bronze).observe(seen, F.max(_landed(bronze)).alias(BUILT_UNTIL))
+    staged = silver.stage(rows)
+    fresh = {DELIVERIES: [], SOURCE: None, BUILD: uuid4().hex, BUILT_UNTIL: None, **seen.get}
+    silver.swap_in(staged, rows.schema, {**fresh, **(notes or {})})
+    return query_folder(silver.spark, silver.root)
+
+
+def was_built_with(rows: DataFrame, silver: PlainFolder) -> bool:
+    """Whether the last whole build took in all these rows, wherever their files lay then.
+
+    Nothing of silver is read for a delivery with a row that is newer than that build.
+    """
+    built_until = silver.current.notes.get(BUILT_UNTIL)
+    if built_until is None:
+        return False
+    first, last = rows.agg(F.min(_landed(rows)), F.max(_landed(rows))).first()
+    if last is None or last > built_until:
+        return False
+    span = (F.timestamp_micros(F.lit(time)) for time in (first, last))
+    stored = silver.read().where(F.col("ingested_at").between(*span) | F.isnull("ingested_at"))
+    delivered = align(rows, stored.schema, "The delivery").select(*stored.columns)
+    return delivered.exceptAll(stored).isEmpty()
 
 
-def append_rows(rows: DataFrame, table: VersionedTable, origin: str, notes: Notes) -> None:
+def append_rows(rows: DataFrame, table: Table, origin: str, notes: Notes) -> None:
     """Add rows to a table by column name, without rewriting any that it has.
 
     New columns extend the table and read as null on its older rows. A known column with an
@@ -54,7 +88,7 @@ def append_rows(rows: DataFrame, table: VersionedTable, origin: str, notes: Note
     table.append(align(rows, table.current.schema, origin), {**notes, SOURCE: None})
 
 
-def add_delivery(rows: DataFrame, table: VersionedTable, delivery: str) -> bool:
+def add_delivery(rows: DataFrame, table: Table, delivery: str) -> bool:
     """Append a named delivery's rows unless the table has it already; True if they were added."""
     loaded = table.current.notes.get(DELIVERIES, [])
     if delivery in loaded:
@@ -64,7 +98,7 @@ def add_delivery(rows: DataFrame, table: VersionedTable, delivery: str) -> bool:
 
 
 def add_validated_delivery(
-    bronze: DataFrame, silver: VersionedTable, quarantine: VersionedTable, delivery: str
+    bronze: DataFrame, silver: Table, quarantine: Table, delivery: str
 ) -> None:
     """Add a delivery's valid rows to silver, and the others with their ``reasons`` to quarantine.
 

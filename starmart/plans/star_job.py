@@ -6,28 +6,39 @@ import functools
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from starmart.functions.dates import period_of
 from starmart.operators.star import highest_keys
-from starmart.plans.dimensions import load_dimension
+from starmart.plans.dimensions import RETIRED_KEYS, load_dimension
 from starmart.plans.facts import merge_fact, refresh_fact
 from starmart.plans.run_log import log_run
-from starmart.plans.silver import NEEDED_COLUMNS, SOURCE, build_silver
-from starmart.plans.warehouse import Warehouse
-from starmart.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE, Dimension
+from starmart.plans.silver import BUILD, DELIVERIES, NEEDED_COLUMNS, SOURCE, build_silver
+from starmart.plans.warehouse import COPY, INHERITED_KEYS, Warehouse
+from starmart.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE, NATURAL_KEYS, Dimension
 from starmart.session import run_together
 from starmart.sources.bronze import fingerprint, read_deliveries
 from starmart.sources.scratch import scratch_scope
-from starmart.sources.tables import Notes, VersionedTable
+from starmart.sources.tables import VersionedTable
+from starmart.sources.versions import Notes
 
 log = logging.getLogger(__name__)
 
 REBUILD, INCREMENTAL = "0", "1"
 SILVER_STEP = "silver"
 
-# The note in which a gold table names the silver folder that it was last loaded from.
+# Notes of the gold tables and the run log: the build of silver that they were last loaded from.
 LOADED_FROM = "loaded_from"
 
+# Notes of the fact: what its last merge was given for each quarter, and the deliveries that it held
+# before a merge, which may have replaced some of their rows.
+LAST_MERGE = "last_merge"
+MERGED_OVER = "merged_over"
+
+# The note in which silver keeps the dimensions' versions from before a run that is to be logged.
+STARTED_FROM = "started_from"
+
 StepListener = Callable[[str], None]
 
 
@@ -51,13 +62,18 @@ def stop_after(last_step: str) -> StepListener:
 
 
 def keys_in_fact(warehouse: Warehouse) -> dict[str, int]:
-    """The highest key of each dimension that the fact holds.
+    """Per dimension, a key at least as high as any that only the fact holds.
 
     A fact can hold keys that its dimensions have lost. New keys must pass those too, or a new
-    member would inherit another one's sales.
+    member would inherit another one's sales. Loads add no such keys, so they are looked for once.
     """
     fact = warehouse.fact
-    return highest_keys(fact.read(), *FACT_KEYS) if fact.exists() else dict.fromkeys(FACT_KEYS, 0)
+    if not fact.exists():
+        return dict.fromkeys(FACT_KEYS, 0)
+    noted = fact.current.notes.get(INHERITED_KEYS)
+    if noted and all(warehouse.dimension(dimension).exists() for dimension in DIMENSIONS):
+        return noted
+    return highest_keys(fact.read(), *FACT_KEYS)
 
 
 def load_dimensions(
@@ -91,14 +107,62 @@ def load_dimensions(
             load(dimension)
 
 
-def _load_silver(raw: DataFrame, source: str, warehouse: Warehouse) -> DataFrame:
-    """Replace silver, unless a run over the same source wrote it and stopped before the fact."""
+def _load_silver(
+    raw: DataFrame, source: str, warehouse: Warehouse, run_log: VersionedTable | None
+) -> DataFrame:
+    """Replace silver, unless a run over the same source wrote it and stopped before its end."""
     silver = warehouse.sales
-    same_source = silver.has_notes({SOURCE: source})
-    if same_source and not warehouse.fact.has_notes({LOADED_FROM: silver.folder()}):
-        log.info("Resuming the unfinished run from %s", silver.folder())
+    earlier = silver.current.notes
+    finished = {LOADED_FROM: earlier.get(BUILD)}
+    unlogged = run_log and earlier.get(STARTED_FROM) and not run_log.has_notes(finished)
+    if earlier.get(SOURCE) == source and (unlogged or not warehouse.fact.has_notes(finished)):
+        log.info("Resuming the unfinished run from %s", silver.root)
         return silver.read()
-    return build_silver(raw, silver, source)
+    started_from = None
+    if unlogged:
+        started_from = earlier[STARTED_FROM]
+    elif run_log:
+        started_from = {each.table: warehouse.dimension(each).current.number for each in DIMENSIONS}
+    return build_silver(raw, silver, {SOURCE: source, STARTED_FROM: started_from})
+
+
+def _rebuild_fact(silver: DataFrame, warehouse: Warehouse, notes: Notes) -> None:
+    notes = {**notes, DELIVERIES: [], MERGED_OVER: []}
+    refresh_fact(silver, warehouse.fact, warehouse.read_dimensions(), notes)
+
+
+def _quarter() -> Column:
+    return period_of(F.col("date_id").try_cast("date"))
+
+
+def _quarter_checksums(silver: DataFrame, warehouse: Warehouse) -> dict[str, str]:
+    """Per quarter, a text that changes with its sales, or if members may have got other keys."""
+    notes = (warehouse.dimension(dimension).current.notes for dimension in DIMENSIONS)
+    keying = F.lit(str([(each.get(COPY), each.get(RETIRED_KEYS)) for each in notes]))
+    values = (*NATURAL_KEYS, "revenue", "units_sold")
+    # The hash skips nulls, so it is told where they are.
+    sale = F.xxhash64(F.xxhash64(keying), *values, *map(F.isnull, values))
+    sums = silver.groupBy(_quarter()).agg(F.count("*"), F.sum(sale.cast("decimal(20)")))
+    return {str(quarter): f"{rows} rows, sum {total}" for quarter, rows, total in sums.collect()}
+
+
+def _merge_changed_quarters(
+    silver: DataFrame, warehouse: Warehouse, checksums: Mapping[str, str], notes: Notes
+) -> None:
+    """Merge all sales but those of quarters that are as the last merge found and left them."""
+    fact = warehouse.fact
+    earlier = fact.current.notes
+    if last := earlier.get(LAST_MERGE):
+        same_sales = {int(quarter) for quarter, _ in checksums.items() & last["checksums"].items()}
+        settled = same_sales & fact.unchanged_partitions(last["version"])
+        silver = silver.where(~_quarter().isin(*settled))
+    notes = {
+        **notes,
+        LAST_MERGE: {"version": fact.current.number + 1, "checksums": checksums},
+        DELIVERIES: [],
+        MERGED_OVER: sorted({*earlier.get(MERGED_OVER, []), *earlier.get(DELIVERIES, [])}),
+    }
+    merge_fact(silver, fact, warehouse.read_dimensions(), notes)
 
 
 def run_star_job(
@@ -134,30 +198,30 @@ def run_star_job(
     source = f"{fingerprint(spark, bronze)}, renames {sorted((renames or {}).items())}"
     raw = read_deliveries(spark, bronze, NEEDED_COLUMNS, renames)
     warehouse.set_up()
-    before = {each.table: warehouse.dimension(each).current.number for each in DIMENSIONS}
 
     with scratch_scope(spark):
-        silver, keys_above = run_together(
+        silver = _load_silver(raw, source, warehouse, run_log)
+        after_step(SILVER_STEP)
+
+        build = warehouse.sales.current.notes
+        notes = {LOADED_FROM: build[BUILD]}
+        keys_above = keys_in_fact(warehouse) if merging else dict.fromkeys(FACT_KEYS, 0)
+        options = {"notes": notes, "side_by_side": side_by_side, "after_step": after_step}
+        _, checksums = run_together(
             spark,
             [
-                lambda: _load_silver(raw, source, warehouse),
-                lambda: keys_in_fact(warehouse) if merging else {},
+                lambda: load_dimensions(silver, warehouse, keys_above, **options),
+                lambda: _quarter_checksums(silver, warehouse) if merging else {},
             ],
         )
-        after_step(SILVER_STEP)
-
-        notes = {LOADED_FROM: warehouse.sales.folder()}
-        load_dimensions(
-            silver,
-            warehouse,
-            keys_above,
-            notes=notes,
-            side_by_side=side_by_side,
-            after_step=after_step,
-        )
 
-        load_fact = merge_fact if merging else refresh_fact
-        load_fact(silver, warehouse.fact, warehouse.read_dimensions(), notes)
+        fact_notes = {**notes, INHERITED_KEYS: keys_above}
+        if warehouse.fact.has_notes(notes):
+            log.info("The fact was loaded before the run stopped")
+        elif merging:
+            _merge_changed_quarters(silver, warehouse, checksums, fact_notes)
+        else:
+            _rebuild_fact(silver, warehouse, fact_notes)
         after_step(FACT_TABLE)
-    if run_log is not None:
-        log_run(warehouse, before, run_log)
+    if run_log and build.get(STARTED_FROM):
+        log_run(warehouse, build[STARTED_FROM], run_log, notes)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookup import join_groups
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import Notes, VersionedTable
+from starmart.sources.tables import VersionedTable
+from starmart.sources.versions import Notes
 
 
 def add_to_totals(

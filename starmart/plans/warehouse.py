@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
 from starmart.operators.star import Dimensions
+from starmart.plans.dimensions import NAME_TIMES
 from starmart.plans.facts import with_fact_period
-from starmart.schema import DATE, DIMENSIONS, FACT_TABLE, PERIOD, Dimension
+from starmart.schema import (
+    DATE,
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FACT_KEYS,
+    FACT_TABLE,
+    KEY_RANGE,
+    PERIOD,
+    Dimension,
+)
 from starmart.session import run_together
 from starmart.sources import catalog, files
+from starmart.sources.layout import gather_for_writing
+from starmart.sources.plain_folder import PlainFolder
+from starmart.sources.schemas import SchemaError, require_columns, with_known_names
 from starmart.sources.scratch import scratch_path
 from starmart.sources.tables import VersionedTable
 
-# The note in which the fact remembers the highest keys it held when appends to it began.
+# The note in which the fact remembers the highest keys of the rows that came from elsewhere.
 INHERITED_KEYS = "inherited_keys"
 
+# The note that tells one copy of a dimension from another, whose members may have other keys.
+COPY = "copy"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -41,21 +59,28 @@ class Warehouse:
         """A silver table. These are read by path and have no catalog name."""
         return VersionedTable(self.spark, f"{self.silver}/{table}", partition_by=partition_by)
 
-    def gold_table(self, table: str, partition_by: str | None = None) -> VersionedTable:
+    def gold_table(
+        self, table: str, partition_by: str | None = None, shown: Sequence[str] = ()
+    ) -> VersionedTable:
         """A gold table, which the catalog knows by its name in the gold schema."""
         name = f"{self.gold_schema}.{table}"
         root = f"{self.gold}/{table}"
-        return VersionedTable(self.spark, root, name=name, partition_by=partition_by)
+        return VersionedTable(self.spark, root, name=name, partition_by=partition_by, shown=shown)
+
+    @property
+    def sales(self) -> PlainFolder:
+        """Silver, at ``<silver>/sales``: every raw row, with its model category and unit price."""
+        return PlainFolder(self.spark, f"{self.silver}/sales")
 
     @property
-    def sales(self) -> VersionedTable:
-        """Silver: every raw row, with its model category and unit price."""
-        return self.silver_table("sales")
+    def held_sales(self) -> VersionedTable:
+        """The sales that wait for a member."""
+        return self.silver_table("held_sales")
 
     @property
     def fact(self) -> VersionedTable:
-        """The fact table, stored by the quarter of the sale."""
-        return self.gold_table(FACT_TABLE, PERIOD)
+        """The fact table. It is stored by the quarter of the sale, which its name does not show."""
+        return self.gold_table(FACT_TABLE, PERIOD, FACT_COLUMNS)
 
     @property
     def run_log(self) -> VersionedTable:
@@ -63,7 +88,7 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.gold}/run_log")
 
     def dimension(self, dimension: Dimension) -> VersionedTable:
-        return self.gold_table(dimension.table)
+        return self.gold_table(dimension.table, KEY_RANGE)
 
     def star_tables(self) -> dict[str, VersionedTable]:
         """The four dimensions and the fact, by table name."""
@@ -77,41 +102,69 @@ class Warehouse:
     def create_schemas(self) -> None:
         """Create the silver and the gold schema where they are missing."""
         # A folder of its own keeps the tables' files safe if someone drops a schema.
-        for name, location in ((self.silver_schema, self.silver), (self.gold_schema, self.gold)):
-            folder = files.qualified(self.spark, f"{location}/_schema")
-            catalog.create_schema(self.spark, name, folder)
+        folders = {
+            self.silver_schema: f"{self.silver}/_schema",
+            self.gold_schema: f"{self.gold}/_schema",
+            catalog.files_schema(self.gold_schema): f"{self.gold}/_files_schema",
+        }
+        for name, folder in folders.items():
+            catalog.create_schema(self.spark, name, files.qualified(self.spark, folder))
 
     def set_up(self) -> dict[str, bool]:
         """Create missing schemas and register the star tables that are found in the gold location.
 
-        Safe to repeat, and enough to rebuild a lost catalog. Returns for each star table whether
-        the catalog knew it before.
+        A plain Parquet folder that another job left there becomes its table's first version, with
+        all rows and keys. Safe to repeat, and enough to rebuild a lost catalog. Returns for each
+        star table whether the catalog knew it before.
         """
-        self.create_schemas()
-        known = {}
-        for table_name, table in self.star_tables().items():
-            known[table_name] = self.spark.catalog.tableExists(table.name)
+
+        def register(table: VersionedTable) -> bool:
+            known = self.spark.catalog.tableExists(table.name)
             if table.exists():
                 table.register()
-        return known
+            return known
+
+        self.create_schemas()
+        tables = self.star_tables()
+        self._take_over_plain_folders(tables)
+        known = run_together(self.spark, (partial(register, table) for table in tables.values()))
+        return dict(zip(tables, known))
 
     def copy_in(self, dimensions: Dimensions, fact: DataFrame | None = None) -> None:
         """Copy existing star tables into the gold location, unchanged; ``set_up`` names them.
 
-        A fact has to come with its date dimension, by which it is split into periods.
+        A fact is split into periods by the date dimension, which must come with it or be there.
         """
+        if fact is not None and DATE not in dimensions and not self.dimension(DATE).exists():
+            raise SchemaError(f"{FACT_TABLE} cannot be taken over without {DATE.table}")
 
         def copy_dimension(dimension: Dimension) -> None:
-            target = VersionedTable(self.spark, f"{self.gold}/{dimension.table}")
-            target.replace(dimensions[dimension].select(*dimension.columns))
+            rows = dimensions[dimension].select(*dimension.columns)
+            self.dimension(dimension).unnamed().replace(rows, {NAME_TIMES: None, COPY: uuid4().hex})
 
         def copy_fact() -> None:
-            target = VersionedTable(self.spark, f"{self.gold}/{FACT_TABLE}", partition_by=PERIOD)
-            target.replace(with_fact_period(fact, dimensions[DATE]), {INHERITED_KEYS: None})
+            dates = dimensions[DATE] if DATE in dimensions else self.dimension(DATE).read()
+            target, highest = self.fact.unnamed(), Observation()
+            keys = (F.greatest(F.max(key), F.lit(0)).alias(key) for key in FACT_KEYS)
+            rows = gather_for_writing(with_fact_period(fact, dates), PERIOD)
+            load = target.stage(rows.observe(highest, *keys), gather=False)
+            target.publish(load, replacing=None, notes={INHERITED_KEYS: highest.get})
 
         copies = [partial(copy_dimension, dimension) for dimension in dimensions]
         run_together(self.spark, copies if fact is None else [copy_fact, *copies])
 
+    def _take_over_plain_folders(self, tables: dict[str, VersionedTable]) -> None:
+        def foreign(table: str, columns: Sequence[str]) -> DataFrame | None:
+            rows = tables[table].read_foreign()
+            if rows is not None:
+                rows = with_known_names(rows, columns)
+                require_columns(rows.schema, columns, tables[table].root)
+            return rows
+
+        found = {each: foreign(each.table, each.columns) for each in DIMENSIONS}
+        dimensions = {dimension: rows for dimension, rows in found.items() if rows is not None}
+        self.copy_in(dimensions, foreign(FACT_TABLE, FACT_COLUMNS))
+
     def inventory(self) -> DataFrame:
         """Each star table's row count and highest surrogate key, as read by its catalog name."""
         highest = {

@@ -52,6 +52,8 @@ DATE = Dimension("date", "date_id")
 # In the order in which they are loaded.
 DIMENSIONS = (MODEL, BRANCH, DEALER, DATE)
 
+NATURAL_KEYS = tuple(dimension.natural_key for dimension in DIMENSIONS)
+
 FACT_TABLE = "fact_sales"
 FACT_KEYS = (DEALER.key, BRANCH.key, MODEL.key, DATE.key)
 FACT_MEASURES = ("revenue", "units_sold", "unit_price")
@@ -59,3 +61,6 @@ FACT_COLUMNS = (*FACT_KEYS, *FACT_MEASURES)
 
 # The column by which large tables are split into folders; see functions.dates.period_of.
 PERIOD = "period"
+
+# The folders into which partial loads split a dimension: ranges of this many surrogate keys.
+KEY_RANGE, KEYS_PER_RANGE = "key_range", 1 << 20

@@ -1,6 +1,9 @@
 """Catalog names for published folders. Each name moves to a new version in one statement.
 
-A name carries ``owner`` properties, so that one which belongs to another table is never moved.
+A catalog cannot swap several folders or change a Parquet table's columns at once. So the folders of
+all versions belong to an external table in a schema of their own, ``<schema>_files``, and the name
+is a view that picks the current ones. It is never dropped, and carries ``owner`` properties so that
+a name which belongs to another table is never moved.
 """
 
 from __future__ import annotations
@@ -25,6 +28,11 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(location)}")
 
 
+def files_schema(schema: str) -> str:
+    """The schema that holds the tables behind another one's names."""
+    return f"{schema}_files"
+
+
 def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
@@ -37,36 +45,18 @@ def _is_registered(spark: SparkSession, name: str, owner: Mapping[str, str]) ->
     return True
 
 
-def point_at_folder(
-    spark: SparkSession, name: str, schema: StructType, folder: str, owner: Mapping[str, str]
-) -> None:
-    """Make ``name`` an external Parquet table on ``folder``."""
-    if _is_registered(spark, name, owner):
-        if spark.table(name).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
-            return
-        # Parquet tables cannot change their columns. Dropping an external table keeps its files.
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-        f"LOCATION {_text(folder)} {_properties(owner)}"
-    )
-
-
 def point_at_partitions(
     spark: SparkSession,
     name: str,
-    schema: StructType,
+    owner: Mapping[str, str],
+    *,
     root: str,
+    schema: StructType,
+    shown: Sequence[str],
     levels: Sequence[str],
     partitions: Sequence[Sequence[str]],
-    owner: Mapping[str, str],
 ) -> None:
-    """Make ``name`` show the given partitions, each a value per folder level below ``root``.
-
-    A catalog cannot swap several partitions at once. So they are added to an external table that
-    keeps the old ones too, and ``name`` is a view that picks the current ones out of it.
-    """
+    """Make ``name`` show some columns of the given partitions, each a value per folder level."""
     registered = _is_registered(spark, name, owner)
     hidden = "".join(f", {level} string" for level in levels if level not in schema.names)
     layout = (
@@ -74,7 +64,8 @@ def point_at_partitions(
         f"PARTITIONED BY ({', '.join(levels)}) LOCATION {_text(root)}"
     )
     # Other columns get another table, which leaves the view intact until it is switched.
-    all_files = f"{name}_files_{zlib.crc32(layout.encode()):08x}"
+    home, _, table = name.rpartition(".")
+    all_files = f"{files_schema(home)}.{table}_{zlib.crc32(layout.encode()):08x}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {all_files} {layout}")
 
     is_current = "false"
@@ -88,7 +79,7 @@ def point_at_partitions(
         wanted = ", ".join(_text("/".join(values)) for values in partitions)
         is_current = f"concat_ws('/', {', '.join(levels)}) IN ({wanted})"
 
-    visible = ", ".join(f"`{column}`" for column in schema.names)
+    visible = ", ".join(f"`{column}`" for column in shown)
     query = f"SELECT {visible} FROM {all_files} WHERE {is_current}"
     if registered:
         spark.sql(f"ALTER VIEW {name} AS {query}")

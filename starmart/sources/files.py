@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    target = _path_class(spark)(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
@@ -34,6 +38,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark's readers skip."""
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _locate(spark, path)
     stream = system.open(target)
@@ -50,6 +59,19 @@ def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} was written by someone else")
 
 
+def move_in_order(spark: SparkSession, folder: str, moves: Sequence[Sequence[str]]) -> None:
+    """Rename each source to its target, both below ``folder``, unless that has been done."""
+    system, parent = _locate(spark, folder)
+    path = _path_class(spark)
+    if not moves or not system.exists(path(parent, moves[-1][0])):
+        return
+    for source, target in ((path(parent, old), path(parent, new)) for old, new in moves):
+        if not system.exists(target):
+            system.mkdirs(target.getParent())
+            if not system.rename(source, target):
+                raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, target = _locate(spark, path)
     system.mkdirs(target)

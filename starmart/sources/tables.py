@@ -14,11 +14,8 @@ Nothing is overwritten or deleted. A table has one writer at a time and any numb
 
 from __future__ import annotations
 
-import json
-import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,32 +24,17 @@ from pyspark.sql.types import StructType
 
 from starmart.sources import catalog, files
 from starmart.sources.layout import gather_for_writing
-from starmart.sources.schemas import require_columns, require_fit
-
-log = logging.getLogger(__name__)
+from starmart.sources.schemas import SchemaError, require_columns, require_fit
+from starmart.sources.versions import Notes, Version, Versioned
 
 LOAD = "load"
 ROOT_PROPERTY = "starmart.root"
 PARTITION_PROPERTY = "starmart.partition_by"
 
-Notes = Mapping[str, Any]
-
-
-@dataclass(frozen=True)
-class Version:
-    """A table as it stood after one load.
-
-    ``notes`` are published with the rows and carried on to later versions. Loads record in them
-    what they have applied, so that a repeated delivery or micro-batch is recognised.
-    """
-
-    number: int
-    schema: StructType
-    folders: list[str]
-    notes: Notes
-
+SHOWN_PROPERTY = "starmart.shown"
 
-_NO_VERSION = Version(-1, StructType(), [], {})
+# The partition of rows that were written without the partition column.
+UNSPLIT = -1
 
 
 @dataclass(frozen=True)
@@ -83,10 +65,11 @@ def _partitions_of(folders: Iterable[str]) -> list[int]:
     return sorted({int(value_of(folder)) for folder in folders})
 
 
-class VersionedTable:
+class VersionedTable(Versioned):
     """A Parquet table at ``root``, split by an integer column and named in the catalog if asked.
 
-    Only a table that is always replaced whole may have nulls in that column.
+    Only a table that is always replaced whole may have nulls in that column. The name shows the
+    ``shown`` columns, or all if none are given.
     """
 
     def __init__(
@@ -96,12 +79,13 @@ class VersionedTable:
         *,
         name: str | None = None,
         partition_by: str | None = None,
+        shown: Sequence[str] = (),
     ) -> None:
-        self.spark = spark
         self.root = files.qualified(spark, root)
         self.name = name
         self.partition_by = partition_by
-        self._seen = _NO_VERSION
+        self.shown = shown
+        super().__init__(spark, self.root)
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> VersionedTable:
@@ -109,53 +93,44 @@ class VersionedTable:
         properties = catalog.properties_of(spark, name)
         if ROOT_PROPERTY not in properties:
             raise ValueError(f"{name} is not a versioned table")
-        partition_by = properties[PARTITION_PROPERTY] or None
-        return cls(spark, properties[ROOT_PROPERTY], name=name, partition_by=partition_by)
-
-    @property
-    def current(self) -> Version:
-        """The latest version; its number is -1 before the first load."""
-        if files.exists(self.spark, self._version_path(self._seen.number + 1)):
-            names = files.list_names(self.spark, f"{self.root}/_versions")
-            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-            self._seen = self.version(max(numbers))
-        return self._seen
-
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self.current is not _NO_VERSION
-
-    def has_notes(self, notes: Notes) -> bool:
-        """Whether a load with these notes has been published, and none since has changed them."""
-        return notes.items() <= self.current.notes.items()
-
-    def version(self, number: int) -> Version:
-        """A published version, read from its file."""
-        path = self._version_path(number)
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(f"{self.root} has no version {number}")
-        saved = json.loads(files.read_text(self.spark, path))
-        schema = StructType.fromJson(saved["schema"])
-        return Version(number, schema, saved["folders"], saved["notes"])
+        return cls(
+            spark,
+            properties[ROOT_PROPERTY],
+            name=name,
+            partition_by=properties[PARTITION_PROPERTY] or None,
+            shown=properties[SHOWN_PROPERTY].split(),
+        )
+
+    def unnamed(self) -> VersionedTable:
+        """The same table, for loads that leave the catalog alone."""
+        return VersionedTable(self.spark, self.root, partition_by=self.partition_by)
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""
         return _partitions_of(self.current.folders)
 
-    def folder(self) -> str:
-        """The plain Parquet folder that holds the whole table after a ``replace``."""
-        loads = {folder.partition("/")[0] for folder in self.current.folders}
-        if len(loads) != 1:
-            raise ValueError(f"{self.root} is spread over {len(loads)} folders; use read()")
-        return f"{self.root}/{loads.pop()}"
+    def unchanged_partitions(self, since: int) -> set[int]:
+        """The partitions that no load after a version has written to."""
+        now, then = set(self.current.folders), set(self.version(since).folders)
+        return set(_partitions_of(now)) - set(_partitions_of(now ^ then))
+
+    def read_foreign(self) -> DataFrame | None:
+        """The plain Parquet that another job left at the root, while there is no version yet."""
+        if self.exists():
+            return None
+        names = files.data_names(self.spark, self.root)
+        paths = [f"{self.root}/{name}" for name in names if not name.startswith(f"{LOAD}=")]
+        if not paths:
+            return None
+        if files.exists(self.spark, f"{self.root}/_delta_log"):
+            raise SchemaError(f"{self.root} is a Delta table; adopt it into another location")
+        return self.spark.read.option("basePath", self.root).parquet(*paths)
 
     def read(
         self, version: int | None = None, *, partitions: Collection[int] | None = None
     ) -> DataFrame:
         """The rows of a version, the current one by default. Later loads do not affect them."""
-        state = self.current if version is None else self.version(version)
-        if state is _NO_VERSION:
-            raise FileNotFoundError(f"Nothing has been loaded into {self.root}")
+        state = self.version(version)
         return self._scan(state.schema, self._within(state.folders, partitions))
 
     def read_by_name(self) -> DataFrame:
@@ -171,18 +146,21 @@ class VersionedTable:
         state = self.current
         return self._scan(state.schema, sorted(set(state.folders) - set(load.folders)))
 
-    def stage(self, rows: DataFrame, audit: Sequence[str] = ()) -> Load:
-        """Write rows to a fresh folder of the table without changing what it shows."""
+    def stage(self, rows: DataFrame, audit: Sequence[str] = (), *, gather: bool = True) -> Load:
+        """Write rows to a fresh folder of the table without changing what it shows.
+
+        Without ``gather``, each task writes a file per partition and no shuffle is added.
+        """
         base, column = self.current, self.partition_by
         load = f"{LOAD}={base.number + 1}-{uuid4().hex[:8]}"
-        path = f"{self.root}/{load}"
-        if column:
-            gather_for_writing(rows, column).write.partitionBy(column).parquet(path)
-            names = files.list_names(self.spark, path)
-            folders = [f"{load}/{name}" for name in names if name.startswith(f"{column}=")]
+        if column in rows.columns:
+            arranged = gather_for_writing(rows, column) if gather else rows
+            arranged.write.partitionBy(column).parquet(f"{self.root}/{load}")
+            names = files.data_names(self.spark, f"{self.root}/{load}")
+            folders = [f"{load}/{name}" for name in names]
         else:
-            rows.write.parquet(path)
-            folders = [load]
+            folders = [f"{load}/{column}={UNSPLIT}" if column else load]
+            rows.write.parquet(f"{self.root}/{folders[0]}")
         return Load(base, rows.schema.toNullable(), folders, audit)
 
     def publish(
@@ -198,8 +176,6 @@ class VersionedTable:
         schema = StructType([field for field in first.schema if field.name not in first.audit])
         kept = self._kept(base, replacing, schema)
         folders = kept + [folder for load in loads for folder in load.folders]
-        if self.name and not self.partition_by and len(folders) > 1:
-            raise ValueError(f"{self.name} points at one folder and can only be replaced whole")
         self._commit(Version(base.number + 1, schema, folders, {**base.notes, **(notes or {})}))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -224,21 +200,28 @@ class VersionedTable:
         notes = {**earlier.notes, **(notes or {})}
         self._commit(Version(self.current.number + 1, earlier.schema, earlier.folders, notes))
 
+    def add_notes(self, notes: Notes) -> None:
+        """Publish notes with the rows as they are."""
+        self.restore(self.current.number, notes)
+
     def register(self) -> None:
         """Point the table's catalog name at its current version."""
         state = self.current
-        owner = {ROOT_PROPERTY: self.root, PARTITION_PROPERTY: self.partition_by or ""}
-        if self.partition_by:
-            levels = [LOAD, self.partition_by]
-            partitions = [[*map(value_of, folder.split("/"))] for folder in state.folders]
-            catalog.point_at_partitions(
-                self.spark, self.name, state.schema, self.root, levels, partitions, owner
-            )
-        else:
-            catalog.point_at_folder(self.spark, self.name, state.schema, self.folder(), owner)
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number}.json"
+        owner = {
+            ROOT_PROPERTY: self.root,
+            PARTITION_PROPERTY: self.partition_by or "",
+            SHOWN_PROPERTY: " ".join(self.shown),
+        }
+        catalog.point_at_partitions(
+            self.spark,
+            self.name,
+            owner,
+            root=self.root,
+            schema=state.schema,
+            shown=self.shown or state.schema.names,
+            levels=[LOAD, self.partition_by] if self.partition_by else [LOAD],
+            partitions=[[*map(value_of, folder.split("/"))] for folder in state.folders],
+        )
 
     def _within(self, folders: list[str], partitions: Collection[int] | None) -> list[str]:
         if partitions is None:
@@ -264,16 +247,10 @@ class VersionedTable:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).drop(LOAD)
+        levels = {LOAD, self.partition_by} - {None, *schema.names}
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).drop(*levels)
 
     def _commit(self, version: Version) -> None:
-        saved = {
-            "schema": version.schema.jsonValue(),
-            "folders": version.folders,
-            "notes": version.notes,
-        }
-        files.create_text(self.spark, self._version_path(version.number), json.dumps(saved))
-        self._seen = version
-        log.info("Published version %d of %s", version.number, self.root)
+        super()._commit(version)
         if self.name:
             self.register()

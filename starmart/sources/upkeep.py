@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from starmart.operators.stack import stack
 from starmart.sources import files
 from starmart.sources.tables import LOAD, VersionedTable, value_of
 
@@ -17,8 +18,14 @@ def compact(table: VersionedTable, max_folders: int = 1) -> None:
         return
     spread = Counter(map(value_of, folders))
     crowded = [int(partition) for partition, count in spread.items() if count > max_folders]
-    if crowded:
+    if not crowded:
+        return
+    if table.partition_by in table.current.schema.names:
         table.replace_partitions(table.read(partitions=crowded), crowded)
+    else:
+        parts = {partition: table.read(partitions=[partition]) for partition in crowded}
+        load = table.stage(stack(table.partition_by, parts), audit=[table.partition_by])
+        table.publish(load, replacing=crowded)
 
 
 def unused_folders(table: VersionedTable, keep_versions: int = 1) -> list[str]:

@@ -6,12 +6,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.schema import SALES_SCHEMA
 from starmart.sources.scratch import scratch_scope
-from starmart.sources.tables import Notes, VersionedTable
+from starmart.sources.tables import VersionedTable
+from starmart.sources.versions import Notes
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,17 @@ def landed_sales(
     return reader.option("maxFileAge", "36500d").parquet(folder, recursiveFileLookup=True)
 
 
+def landed_schema(spark: SparkSession, folder: str) -> str:
+    """All columns of the files that have landed so far, or the usual ones if there are none."""
+    try:
+        landed = spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return SALES_SCHEMA
+    return landed.schema.toDDL()
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream saves its progress, on shared storage, and when it looks for new files.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.star import Dimensions, dimensions_for
 from starmart.plans.deliveries import append_to_star
 from starmart.plans.dimensions import load_dimension
+from starmart.plans.facts import shaped_for
 from starmart.plans.held_sales import resolved, waiting, with_waiting_for
 from starmart.plans.silver import NEEDED_COLUMNS, append_rows, to_silver
 from starmart.plans.star_job import StepListener, log_step
@@ -75,7 +76,7 @@ def resolve_or_hold(
         run_together(
             fact.spark,
             [
-                partial(batch.append_once, resolved(keyed), fact),
+                partial(batch.append_once, shaped_for(fact, resolved(keyed)), fact),
                 partial(batch.append_once, waiting(keyed), held),
             ],
         )

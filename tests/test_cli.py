@@ -5,9 +5,12 @@ import pytest
 
 from starmart.cli import main
 from starmart.operators.star import with_members
+from starmart.plans.held_sales import with_waiting_for
+from starmart.plans.silver import to_silver
 from starmart.query_index import QUERIES
 from starmart.schema import DEALER
 from starmart.sources.dataset import STORED_SCHEMAS
+from tests.awkward import INCREMENT_SCHEMA
 from tests.small_star import small_dimensions
 from tests.support import frame, rows_of, sale, write_file
 
@@ -54,7 +57,7 @@ def test_a_star_is_loaded_maintained_and_exported(spark, starmart, warehouse, tm
     assert warehouse.dimension(DEALER).read_by_name().count() == 1
 
 
-def test_a_star_with_other_column_names_is_adopted(spark, starmart, warehouse, tmp_path):
+def test_a_star_with_other_names_is_adopted_and_kept_up(spark, starmart, warehouse, tmp_path):
     tables = {dimension.table: rows for dimension, rows in small_dimensions(spark).items()}
     tables["sold"] = frame(spark, [(12, 21, 31, 41, 5, 1, 5.0)], STORED_SCHEMAS["stored_fact"])
     for name, rows in tables.items():
@@ -65,13 +68,25 @@ def test_a_star_with_other_column_names_is_adopted(spark, starmart, warehouse, t
     assert sales_of(warehouse) == [(1, 5)]
     assert warehouse.dimension(DEALER).read_by_name().columns == DEALER.columns
 
+    held = to_silver(frame(spark, [sale(date_id="2020-05-05")]))
+    warehouse.held_sales.append(with_waiting_for(held, warehouse.read_dimensions()))
+    assert starmart("release") == 0
+    assert sales_of(warehouse) == [(1, 5), (1, 100)]
+    archive = ("--to", tmp_path / "archive", "--schema", f"{warehouse.gold_schema}_archive")
+    assert starmart("archive", "--before", "2021-01-01", *archive) == 0
+    assert sales_of(warehouse) == [(1, 5)]
+
 
-def test_a_stream_catches_up_and_stops(starmart, warehouse, tmp_path):
-    write_file(tmp_path / "landing" / "first.parquet", [sale()])
-    for _ in range(2):
-        starmart("stream", "--landing", tmp_path / "landing", "--checkpoint", tmp_path / "progress")
+def test_a_stream_catches_up_with_all_columns_and_stops(starmart, warehouse, tmp_path):
+    schema = INCREMENT_SCHEMA.replace("revenue", "amount")
+    landing = tmp_path / "landing"
+    write_file(landing / "first.parquet", [sale(amount=100, warranty_months=24)], schema)
+    options = ("--checkpoint", tmp_path / "progress", "--rename", "amount=revenue")
+    for declared in ((), ("--schema", schema)):
+        assert starmart("stream", "--landing", landing, *options, *declared) == 0
     assert sales_of(warehouse) == [(1, 100)]
-    assert rows_of(warehouse.sales.read(), "channel", "unit_price") == [("showroom", 100.0)]
+    found = rows_of(warehouse.sales.read(), "channel", "unit_price", "warranty_months")
+    assert found == [("showroom", 100.0, 24)]
 
 
 def test_unfit_input_is_refused_with_the_reason(starmart, warehouse, tmp_path, caplog):

@@ -4,13 +4,14 @@ import pytest
 
 from starmart.operators.star import with_members
 from starmart.plans.deliveries import load_delivery
+from starmart.plans.facts import backfill_fact, merge_fact
 from starmart.plans.held_sales import loaded_and_held, release_held, with_waiting_for
 from starmart.plans.silver import to_silver
-from starmart.plans.star_job import INCREMENTAL, run_star_job
-from starmart.schema import DEALER
+from starmart.plans.star_job import INCREMENTAL, REBUILD, run_star_job
+from starmart.schema import DEALER, FACT_COLUMNS, PERIOD
 from starmart.sources.dataset import STORED_SCHEMAS
 from tests.small_star import small_dimensions
-from tests.support import failing_write, frame, rows_of, sale, write_file
+from tests.support import day, failing_write, frame, rows_of, sale, write_file
 
 EARLY = [sale(1, dealer_name="Old", ingested_at="2024-01-01")]
 LATE = [sale(2, dealer_name="New", revenue=7), sale(3, dealer_id=None, revenue=8)]
@@ -56,6 +57,39 @@ def test_a_delivery_can_follow_a_merge_and_passes_the_facts_orphan_keys(spark, w
     assert found == [(1, 500), (7, 501), (8, 502), (100, 11)]
 
 
+@pytest.mark.parametrize("flag", [REBUILD, INCREMENTAL])
+@pytest.mark.parametrize("included", [False, True])
+def test_a_delivery_counts_once_if_it_is_added_before_and_after_a_run(
+    spark, warehouse, tmp_path, flag, included
+):
+    load_delivery(frame(spark, LATE), warehouse, "late")
+    raw = write_file(tmp_path / "raw.parquet", EARLY + LATE * included)
+    run_star_job(raw, warehouse, flag)
+    assert load_delivery(frame(spark, LATE), warehouse, "late") != included
+    assert not load_delivery(frame(spark, LATE), warehouse, "late")
+    assert rows_of(spark.read.parquet(warehouse.sales.root), "sale_id") == [(1,), (2,), (3,)]
+    of_the_dealer = [(107, "New")] if flag == INCREMENTAL else [(7, "New"), (100, "New")]
+    assert sales_of(warehouse) == sorted([(8, None), *of_the_dealer])
+
+
+def test_releases_backfills_and_merges_follow_one_another(spark, warehouse, tmp_path):
+    run_star_job(write_file(tmp_path / "raw.parquet", [sale(1), sale(2, dealer_id=7)]), warehouse)
+    fact, silver, dimensions = warehouse.fact, warehouse.sales.read(), warehouse.read_dimensions()
+
+    def release():
+        waiting = to_silver(frame(spark, [sale(3, dealer_id=7, date_id=None, revenue=3)]))
+        warehouse.held_sales.append(with_waiting_for(waiting, small_dimensions(spark)))
+        release_held(warehouse.held_sales, fact, dimensions)
+
+    release()
+    march = day("2024-03-01"), day("2024-03-31")
+    backfill_fact(silver, fact, dimensions, *march, warehouse.silver_table("undated"))
+    merge_fact(silver, fact, dimensions)
+    release()
+    assert rows_of(fact.read_by_name(), "revenue") == [(3,), (3,), (100,), (100,)]
+    assert fact.read().columns == [*FACT_COLUMNS, PERIOD]
+
+
 @pytest.mark.parametrize(
     ("table", "write"), [("held", 1), ("fact_sales", 1), ("held", 2)], ids=["plan", "add", "clear"]
 )

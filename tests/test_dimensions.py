@@ -2,8 +2,9 @@ import pytest
 
 from starmart.plans.dimensions import load_dimension, restore_dimension
 from starmart.plans.key_table import load_keys
-from starmart.schema import DEALER
+from starmart.schema import DEALER, KEYS_PER_RANGE
 from starmart.sources.dataset import STORED_SCHEMAS
+from starmart.sources.upkeep import compact
 from tests.support import failing_write, frame, rows_of
 
 NAMES = "dealer_id bigint, dealer_name string, ingested_at timestamp"
@@ -98,6 +99,44 @@ def test_partial_loads_never_bring_back_an_older_name(dealers):
     assert load(dealers, nameless, partial=True) == [(1, "New", 1), (2, "Only", 2), (3, "B", 3)]
 
 
+def test_partial_loads_write_only_new_members_and_the_ranges_of_renamed_ones(dealers):
+    def files_rewritten_by(*rows):
+        before = set(dealers.read().inputFiles())
+        load(dealers, rows, partial=True)
+        return len(before - set(dealers.read().inputFiles()))
+
+    far = 5 * KEYS_PER_RANGE
+    store(dealers, [(1, "Ash", 1), (2, "Elm", far)])
+    assert files_rewritten_by((1, "Ash", "2024-01-01"), (2, "Elm", "2024-01-01")) == 0
+    assert files_rewritten_by((1, "Ash", "2024-06-01"), (3, "Oak", "2024-06-01")) == 0
+    assert files_rewritten_by((1, "Late", "2024-03-01")) == 0
+    assert files_rewritten_by((1, "Alder", "2024-07-01")) > 0
+    assert files_rewritten_by((1, "Aspen", "2024-08-01")) == 1
+    compact(dealers)
+    assert dealers.partitions() == [0, 5] and len(dealers.current.folders) == 2
+    members = [(1, "Aspen", 1), (2, "Elm", far), (3, "Oak", far + 1)]
+    assert rows_of(dealers.read_by_name()) == members
+
+
+def test_a_rename_that_was_stopped_or_undone_can_be_loaded_again(dealers):
+    load(dealers, [(1, "Ash", "2024-01-01")], partial=True)
+    rename = [(1, "Elm", "2024-02-01")]
+    with failing_write(DEALER.table):
+        load(dealers, rename, partial=True)
+    assert load(dealers, rename, partial=True) == [(1, "Elm", 1)]
+    restore_dimension(dealers, DEALER, 0)
+    assert load(dealers, rename, partial=True) == [(1, "Elm", 1)]
+
+
+def test_no_load_drops_the_name_or_shows_another_column(spark, dealers, monkeypatch):
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    for number, partial in enumerate([False, True, False]):
+        load(dealers, [(number, "Ash", "2024-01-01")], partial=partial)
+        assert dealers.read_by_name().columns == DEALER.columns
+    assert statements and not any("DROP" in text for text in statements)
+
+
 def test_key_table_only_writes_new_ids(spark, warehouse):
     keys = warehouse.silver_table("keys")
     deliveries = [[], [30, 10, 10, None], [20, 30, 5], [5]]

@@ -3,7 +3,7 @@ import pytest
 from starmart.functions.dates import periods_between
 from starmart.plans.export import export_wide
 from starmart.plans.facts import backfill_fact, merge_fact, refresh_fact
-from starmart.plans.repair import repair_duplicates
+from starmart.plans.repair import adopt_orphans, repair_duplicates
 from starmart.plans.silver import to_silver
 from starmart.quality.star_audit import integrity
 from starmart.schema import BRANCH, DEALER, FACT_COLUMNS
@@ -91,8 +91,19 @@ def test_a_repair_that_stops_leaves_no_orphan_and_can_be_finished(star, stops_at
 
 
 def test_one_year_of_the_export_can_be_read_alone(spark, star, tmp_path):
+    location = str(tmp_path / "wide")
     for _ in range(2):
-        export = export_wide(star.fact.read(), star.read_dimensions(), str(tmp_path))
-    assert spark.read.parquet(export.folder()).count() == 6
-    one_year = spark.read.parquet(f"{export.folder()}/calendar_year=2020")
+        export_wide(star.fact.read(), star.read_dimensions(), location)
+    assert spark.read.parquet(location).count() == 6
+    one_year = spark.read.parquet(f"{location}/calendar_year=2020")
     assert rows_of(one_year, "date_id") == [(day("2020-05-05"),)] * 2
+
+
+def test_orphan_keys_get_one_blank_member_each(spark, star):
+    orphan = (77, 21, 31, 41, 1, 1, 1.0)
+    star.copy_in({}, frame(spark, [orphan, orphan, MARCH_NO_DEALER], STORED_SCHEMAS["stored_fact"]))
+    for _ in range(2):
+        adopt_orphans(star, [DEALER])
+    dealers = star.dimension(DEALER).read_by_name()
+    assert dealers.count() == 5
+    assert rows_of(dealers.where("dealer_name IS NULL")) == [(None, None, 77)]

@@ -83,3 +83,19 @@ def test_a_replayed_old_row_splits_the_version_it_falls_in(spark, warehouse):
     found = rows_of(history, "version_number", "dealer_name", "valid_from", "valid_to")
     assert found == list(zip(range(1, 6), "ZAXAB", starts, [*starts[1:], None]))
     assert tables[0].read(partitions=[20191]).inputFiles() == closed_files
+    assert tables[1].read().count() == 6 and tables[0].current.number == 1
+
+
+def test_one_old_row_leaves_the_periods_of_other_dealers_unwritten(spark, warehouse):
+    def names(*seen):
+        rows = [sale(dealer_id=id_, dealer_name=name, ingested_at=at) for id_, name, at in seen]
+        return frame(spark, rows)
+
+    history, sightings = (warehouse.silver_table(name, PERIOD) for name in ("history", "seen"))
+    renamed = [(2, str(year), f"{year}-01-01") for year in (2020, 2021, 2022)]
+    load_history(names((1, "New", "2019-01-01"), *renamed), history, sightings, DEALER)
+    old_rows = names((1, "Old", "2018-01-01"), (2, "2020", "2020-06-01"))
+    load_history(old_rows, history, sightings, DEALER)
+    assert history.unchanged_partitions(since=0) == {20211, 20221}
+    first = history.read().where("dealer_id = 1")
+    assert rows_of(first, "version_number", "dealer_name") == [(1, "Old"), (2, "New")]

@@ -4,7 +4,7 @@ import pytest
 
 from starmart.operators.star import with_members
 from starmart.plans.star_job import INCREMENTAL, JobStopped, run_star_job, stop_after
-from starmart.schema import DATE, DEALER
+from starmart.schema import DATE, DEALER, FACT_COLUMNS
 from starmart.sources.dataset import STORED_SCHEMAS
 from starmart.sources.schemas import SchemaError
 from tests.support import frame, rows_of, sale, write_file
@@ -52,7 +52,42 @@ def test_every_finished_run_replaces_silver_and_the_fact(warehouse, bronze):
     for _ in range(2):
         run_star_job(bronze, warehouse)
     assert warehouse.sales.current.number == warehouse.fact.current.number == 1
-    assert warehouse.sales.read().count() == warehouse.fact.read().count() == len(SALES)
+    spark = warehouse.spark
+    assert spark.read.parquet(f"{warehouse.silver}/sales").count() == len(SALES)
+    fact = spark.table(f"{warehouse.gold_schema}.fact_sales")
+    assert fact.count() == len(SALES) and fact.columns == list(FACT_COLUMNS)
+    listed = spark.sql(f"SHOW TABLES IN {warehouse.gold_schema}").where("NOT isTemporary")
+    assert {name for (name,) in rows_of(listed, "tableName")} == set(warehouse.star_tables())
+
+
+@pytest.mark.parametrize("step", ["dim_branch", "fact_sales"])
+def test_a_restarted_run_logs_what_an_unbroken_one_does(warehouse, bronze, step):
+    options = {"run_log": warehouse.run_log, "side_by_side": False}
+    with pytest.raises(JobStopped):
+        run_star_job(bronze, warehouse, after_step=stop_after(step), **options)
+    run_star_job(bronze, warehouse, **options)
+    added = {"dim_branch": 1, "dim_date": 1, "dim_dealer": 2, "dim_model": 2, "fact_sales": None}
+    assert rows_of(warehouse.run_log.read(), "table_name", "added") == list(added.items())
+
+
+def test_a_plain_gold_folder_keeps_its_keys(spark, warehouse, bronze):
+    dealers = [(2, "Ash Motors", 60_129_542_148), (5, "Gone", 7)]
+    stored = frame(spark, dealers, STORED_SCHEMAS["stored_dim_dealer"])
+    stored.write.parquet(f"{warehouse.gold}/dim_dealer")
+    run_star_job(bronze, warehouse, INCREMENTAL)
+    assert contents(warehouse)[DEALER.table] == [(1, "Ash Motors", 60_129_542_149), *dealers]
+
+
+def test_a_merge_writes_only_quarters_that_changed_on_either_side(warehouse, bronze, tmp_path):
+    write_file(tmp_path / "raw" / "old.parquet", [sale(8, date_id="2021-01-01")])
+    write_file(tmp_path / "raw" / "changing.parquet", [sale(9, date_id="2020-01-01")])
+    run_star_job(bronze, warehouse, INCREMENTAL)
+    fact = warehouse.fact
+    fact.replace_partitions(fact.read().limit(0), [20211])
+    write_file(tmp_path / "raw" / "changing.parquet", [sale(9, date_id="2020-01-01", revenue=5)])
+    run_star_job(bronze, warehouse, INCREMENTAL)
+    assert fact.unchanged_partitions(since=0) == {20241}
+    assert rows_of(fact.read(partitions=[20201, 20211]), "revenue") == [(5,), (100,)]
 
 
 def test_an_incremental_run_can_be_repeated_and_reuses_no_orphan_key(spark, warehouse, bronze):

@@ -130,7 +130,7 @@ def test_files_that_were_at_the_location_are_never_removed(spark, tmp_path):
     for value in (1, 2):
         table.replace(frame(spark, [(value, 1)], SCHEMA))
     assert bystander.exists()
-    assert rows_of(query_folder(spark, table.folder())) == [(2, 1)]
+    assert rows_of(query_folder(spark, f"{table.root}/{table.current.folders[0]}")) == [(2, 1)]
 
 
 def test_a_name_that_belongs_to_another_table_is_not_taken_over(spark, table):
