@@ -8,7 +8,15 @@ import numpy as np
 
 from starmart.llm.training import prior_logit, sigmoid
 
-_STEPS = 200
+
+@dataclass(frozen=True)
+class Training:
+    """``miss_cost`` is how many false alarms are worth one missed case of a rare category."""
+
+    folds: int = 5
+    penalty: float = 0.1
+    miss_cost: float = 4.0
+    steps: int = 200
 
 
 @dataclass(frozen=True)
@@ -51,7 +59,7 @@ class LinearModel:
     intercept: float
 
     @classmethod
-    def fit(cls, features: Features, labels: np.ndarray, penalty: float) -> LinearModel:
+    def fit(cls, features: Features, labels: np.ndarray, how: Training) -> LinearModel:
         """Logistic regression with an elastic-net penalty, by accelerated proximal gradient steps.
 
         Features must not be negative. Each weight's step size comes from a bound on its curvature.
@@ -59,12 +67,14 @@ class LinearModel:
         if not len(labels):
             return cls(np.zeros(features.shape[1]), prior_logit(labels))
         design = features.with_column(np.ones(len(labels)))
-        curvatures = design.transposed_times(design.times(np.ones(design.shape[1]))) / 4
+        costs = np.where(labels, how.miss_cost, 1)
+        curvatures = design.transposed_times(costs * design.times(np.ones(design.shape[1]))) / 4
         rates = 1 / np.maximum(curvatures, 1e-9)
-        shrinkage = np.append(penalty * rates[:-1], 0)
+        shrinkage = np.append(how.penalty * rates[:-1], 0)
         weights = ahead = np.append(np.zeros(features.shape[1]), prior_logit(labels))
-        for step in range(_STEPS):
-            moved = ahead + rates * design.transposed_times(labels - sigmoid(design.times(ahead)))
+        for step in range(how.steps):
+            residuals = costs * (labels - sigmoid(design.times(ahead)))
+            moved = ahead + rates * design.transposed_times(residuals)
             moved = (moved - np.clip(moved, -shrinkage, shrinkage)) / (1 + shrinkage)
             weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
         return cls(weights[:-1], float(weights[-1]))
@@ -73,12 +83,12 @@ class LinearModel:
         return sigmoid(self.intercept + features.times(self.weights))
 
 
-def out_of_fold(features: Features, labels: np.ndarray, folds: int, penalty: float) -> np.ndarray:
+def out_of_fold(features: Features, labels: np.ndarray, how: Training) -> np.ndarray:
     """Each row's probability under a model that has not seen that row."""
     predicted = np.empty(len(labels))
-    for fold in range(folds):
-        held_out = np.arange(len(labels)) % folds == fold
-        model = LinearModel.fit(features.of_rows(~held_out), labels[~held_out], penalty)
+    for fold in range(how.folds):
+        held_out = np.arange(len(labels)) % how.folds == fold
+        model = LinearModel.fit(features.of_rows(~held_out), labels[~held_out], how)
         predicted[held_out] = model.probabilities(features.of_rows(held_out))
     return predicted
 
@@ -90,9 +100,7 @@ class Chain:
     links: tuple[LinearModel, ...]
 
     @classmethod
-    def fit(
-        cls, features: Features, labels: np.ndarray, folds: int = 5, penalty: float = 0.1
-    ) -> Chain:
+    def fit(cls, features: Features, labels: np.ndarray, how: Training = Training()) -> Chain:
         """Learn the columns of ``labels`` in their order.
 
         Later models are given out-of-fold probabilities, which err as those of new texts will.
@@ -100,9 +108,9 @@ class Chain:
         """
         links = []
         for marks in labels.T:
-            links.append(LinearModel.fit(features, marks, penalty))
+            links.append(LinearModel.fit(features, marks, how))
             if len(links) < labels.shape[1]:
-                features = features.with_column(out_of_fold(features, marks, folds, penalty))
+                features = features.with_column(out_of_fold(features, marks, how))
         return cls(tuple(links))
 
     def probabilities(self, features: Features) -> list[np.ndarray]:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.chain import Chain, Features
+from starmart.llm.chain import Chain, Features, Training
 from starmart.llm.packed import (
     DIGIT,
     LETTER,
@@ -46,18 +46,24 @@ def _words(texts: Sequence[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(list(map(len, distinct))), np.concatenate(distinct))
 
 
-def _known_words(texts: Sequence[str], vocabulary: pa.Array) -> pa.ListArray:
-    """The places in the vocabulary of each text's distinct words."""
-    words = _words(texts)
-    places = pc.index_in(words.values, vocabulary)
-    known_before = offsets(places.is_valid().to_numpy(False))
-    return pa.ListArray.from_arrays(known_before[words.offsets.to_numpy()], places.drop_null())
+@dataclass(frozen=True)
+class Lexicon:
+    """Telling words. One with less ``evidence`` is a smaller feature, and so is shrunk harder."""
+
+    words: pa.Array
+    evidence: np.ndarray
 
+    def find(self, texts: Sequence[str]) -> pa.ListArray:
+        """The places in the lexicon of each text's distinct words."""
+        words = _words(texts)
+        places = pc.index_in(words.values, self.words)
+        known_before = offsets(places.is_valid().to_numpy(False))
+        return pa.ListArray.from_arrays(known_before[words.offsets.to_numpy()], places.drop_null())
 
-def _features(known_words: pa.ListArray, vocabulary: pa.Array) -> Features:
-    rows = pc.list_parent_indices(known_words).to_numpy()
-    columns = known_words.flatten().to_numpy().astype(np.intp)
-    return Features(rows, columns, np.ones(len(rows)), (len(known_words), len(vocabulary)))
+    def features(self, found: pa.ListArray) -> Features:
+        rows = pc.list_parent_indices(found).to_numpy()
+        columns = found.flatten().to_numpy().astype(np.intp)
+        return Features(rows, columns, self.evidence[columns], (len(found), len(self.words)))
 
 
 def _g_statistic(both: Column, with_word: Column, with_label: int, total: int) -> Column:
@@ -71,7 +77,7 @@ def _g_statistic(both: Column, with_word: Column, with_label: int, total: int) -
     return 2 * (cells - margins + mass(F.lit(total)))
 
 
-def _telling_words(sample: DataFrame, n_categories: int, max_words: int) -> pa.Array:
+def _telling_words(sample: DataFrame, n_categories: int, max_words: int) -> Lexicon:
     """The words that depend most on any of the labels, from counts over the whole sample."""
     sums = [F.sum(F.col("labels")[at]).alias(f"with_{at}") for at in range(n_categories)]
     total, *with_labels = sample.agg(F.count("*"), *sums).first()
@@ -93,14 +99,16 @@ def _telling_words(sample: DataFrame, n_categories: int, max_words: int) -> pa.A
         .where(F.col("word").isNotNull() & (F.col("statistic") >= _SIGNIFICANT))
         .orderBy(F.desc("statistic"), "word")
         .limit(max_words)
+        .toArrow()
     )
-    return best.toArrow()["word"].combine_chunks()
+    strengths = best["statistic"].to_numpy()
+    return Lexicon(best["word"].combine_chunks(), np.sqrt(strengths / strengths.max(initial=1)))
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
     categories: tuple[str, ...]
-    vocabulary: pa.Array
+    lexicon: Lexicon
     chain: Chain
 
     @classmethod
@@ -113,6 +121,7 @@ class ToxicityClassifier:
         text_col: str = "text",
         max_rows: int = 50_000,
         max_words: int = 2_000,
+        how: Training = Training(),
     ) -> ToxicityClassifier:
         """Learn the label columns ``categories`` in their order; put specific ones before general.
 
@@ -121,22 +130,24 @@ class ToxicityClassifier:
         Without labelled documents, every probability is 0.5.
         """
         sample = store(labelled_sample(documents, labels, categories, id_col, text_col, max_rows))
-        vocabulary = _telling_words(sample, len(categories), max_words)
+        lexicon = _telling_words(sample, len(categories), max_words)
         found = per_text(
             documents.sparkSession,
-            lambda texts: {"known": _known_words(texts, vocabulary)},
+            lambda texts: {"known": lexicon.find(texts)},
             "known array<int>",
             sample["text"],
         )
         known_words, marks = collect_examples(sample, found["known"], max_rows)
-        chain = Chain.fit(_features(known_words, vocabulary), marks.reshape(-1, len(categories)))
-        return cls(tuple(categories), vocabulary, chain)
+        chain = Chain.fit(lexicon.features(known_words), marks.reshape(-1, len(categories)), how)
+        return cls(tuple(categories), lexicon, chain)
 
     def score(
         self, documents: DataFrame, text_col: str = "text", output: str = "toxicity"
     ) -> DataFrame:
         """Add ``output``, replacing a column of that name: a probability for each category.
 
+        Its odds include the cost of a miss, so 0.5 is the threshold to act on.
+
         It depends on the whole text alone, so repeated rows agree, and an insult weighs as much in
         a long text as in a short one. A null or empty text scores as one without telling words.
         Nothing is shuffled, and no rows give no rows.
@@ -146,5 +157,5 @@ class ToxicityClassifier:
         return documents.withColumn(output, scored)
 
     def _score(self, texts: Sequence[str]) -> dict:
-        features = _features(_known_words(texts, self.vocabulary), self.vocabulary)
+        features = self.lexicon.features(self.lexicon.find(texts))
         return dict(zip(self.categories, self.chain.probabilities(features)))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from starmart.llm.chain import Chain, Features, LinearModel, out_of_fold
+from starmart.llm.chain import Chain, Features, LinearModel, Training, out_of_fold
 from starmart.llm.queries import in_fold, read_table
 from starmart.llm.toxicity import ToxicityClassifier
 from tests.llm.corpus import corpus, documents, prose
@@ -45,9 +45,9 @@ def test_a_later_link_learns_from_an_earlier_one_what_no_linear_model_can():
 
 def test_out_of_fold_probabilities_do_not_know_their_own_labels():
     features, labels = sparse(np.eye(200)), np.random.default_rng(0).integers(0, 2, 200)
-    memorised = LinearModel.fit(features, labels, 0.01).probabilities(features)
+    memorised = LinearModel.fit(features, labels, Training()).probabilities(features)
     assert np.mean((memorised > 0.5) == labels) == 1
-    assert np.mean((out_of_fold(features, labels, 5, 0.01) > 0.5) == labels) < 0.6
+    assert np.mean((out_of_fold(features, labels, Training()) > 0.5) == labels) < 0.6
 
 
 def test_odd_rows_get_their_categories(spark, classifier):
