@@ -14,18 +14,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from starmart.functions.columns import sql_text
 
 
 def _properties(properties: Mapping[str, str]) -> str:
-    pairs = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in properties.items())
+    pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
     return f"TBLPROPERTIES ({pairs})"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(location)}")
 
 
 def files_schema(schema: str) -> str:
@@ -61,7 +59,7 @@ def point_at_partitions(
     hidden = "".join(f", {level} string" for level in levels if level not in schema.names)
     layout = (
         f"({schema.toDDL()}{hidden}) USING parquet "
-        f"PARTITIONED BY ({', '.join(levels)}) LOCATION {_text(root)}"
+        f"PARTITIONED BY ({', '.join(levels)}) LOCATION {sql_text(root)}"
     )
     # Other columns get another table, which leaves the view intact until it is switched.
     home, _, table = name.rpartition(".")
@@ -71,12 +69,12 @@ def point_at_partitions(
     is_current = "false"
     if partitions:
         specs = (
-            ", ".join(f"{level} = {_text(value)}" for level, value in zip(levels, values))
+            ", ".join(f"{level} = {sql_text(value)}" for level, value in zip(levels, values))
             for values in partitions
         )
         added = " ".join(f"PARTITION ({spec})" for spec in specs)
         spark.sql(f"ALTER TABLE {all_files} ADD IF NOT EXISTS {added}")
-        wanted = ", ".join(_text("/".join(values)) for values in partitions)
+        wanted = ", ".join(sql_text("/".join(values)) for values in partitions)
         is_current = f"concat_ws('/', {', '.join(levels)}) IN ({wanted})"
 
     visible = ", ".join(f"`{column}`" for column in shown)

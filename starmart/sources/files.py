@@ -65,11 +65,12 @@ def move_in_order(spark: SparkSession, folder: str, moves: Sequence[Sequence[str
     path = _path_class(spark)
     if not moves or not system.exists(path(parent, moves[-1][0])):
         return
-    for source, target in ((path(parent, old), path(parent, new)) for old, new in moves):
-        if not system.exists(target):
-            system.mkdirs(target.getParent())
-            if not system.rename(source, target):
-                raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+    for subfolder in {new.rpartition("/")[0] for _, new in moves} - {""}:
+        system.mkdirs(path(parent, subfolder))
+    for old, new in moves:
+        target = path(parent, new)
+        if not system.exists(target) and not system.rename(path(parent, old), target):
+            raise OSError(f"Could not move {old} to {new} in {folder}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.functions.columns import sql_text
 from starmart.session import shuffle_partitions
 from starmart.sources import files
 from starmart.sources.layout import gather_for_writing
@@ -53,8 +54,11 @@ class PlainFolder(Versioned):
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of the named files."""
-        paths = [self.root] if names is None else [f"{self.root}/{name}" for name in names]
-        return self.spark.read.schema(self.version().schema).parquet(*paths)
+        rows = self.spark.read.schema(self.version().schema).parquet(self.root)
+        if names is None:
+            return rows
+        # Spark skips the other files unopened, and needs one listing instead of one per file.
+        return rows.where(f"_metadata.file_name IN ({', '.join(map(sql_text, names)) or 'NULL'})")
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows beside the folder, in a subfolder per value of ``partition_by`` if given."""
