@@ -20,20 +20,25 @@ from starmart.sources.scratch import materialize
 # every row is joined, and the result is the same whichever keys are taken for hot.
 PROBED_SHARE = 0.01
 
+# A key is hot if its rows would fill this share of a task.
+HOT_TASK_SHARE = 0.5
+
 # Several small pieces per task even out the chance that two of them hash to the same one.
 SALTS_PER_TASK = 8
 
 _ORIGIN, _SALT = "_origin", "_salt"
 
-# The number of salts for the hash of each hot key.
-Salts = Mapping[int, int]
+# For the hash of each hot key, its share of the rows; and that for several columns.
+Shares = Mapping[int, float]
+HotKeys = Mapping[str, Shares]
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A join to ``table`` on equally named columns and, if given, a further condition.
 
-    ``how`` is "left", "inner", "semi" or "anti". With ``null_safe``, null matches null.
+    ``how`` is "left", "inner", "semi" or "anti". With ``null_safe``, null matches null. A caller
+    that knows the ``hot`` keys spares the rows a pass in search of them.
     """
 
     table: DataFrame
@@ -41,6 +46,7 @@ class Lookup:
     how: str = "left"
     null_safe: bool = False
     where: Column | None = None
+    hot: Shares | None = None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -54,7 +60,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= threshold
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Salts]:
+def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Shares]:
     """For each key, the values that would fill half a task or more. One pass serves all keys.
 
     There can be no more than two such values per task, which bounds what is collected.
@@ -70,22 +76,22 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Salts
         .take(len(keys) * (2 * all_tasks + 1))
     )
     probed = {key: count for key, value, count in commonest if value is None}
-    hot: list[dict[int, int]] = [{} for _ in keys]
+    hot: list[dict[int, float]] = [{} for _ in keys]
     for key, value, count in commonest:
-        tasks = all_tasks * count / probed[key]
-        if value is not None and tasks >= 0.5:
-            hot[key][value] = math.ceil(tasks * SALTS_PER_TASK)
+        if value is not None and all_tasks * count / probed[key] >= HOT_TASK_SHARE:
+            hot[key][value] = count / probed[key]
     return hot
 
 
-def _salts_of(key_types: Mapping[str, str], hot: Salts) -> Column:
+def _salts_of(key_types: Mapping[str, str], hot: Shares, tasks: int) -> Column:
     """The number of pieces into which the rows of a key are cut: 1 unless it is hot.
 
     A hash depends on the type, so both sides of a join hash their keys in the same types.
     """
     key = ", ".join(f"try_cast(`{column}` AS {type_})" for column, type_ in key_types.items())
     hashes = ", ".join(f"{value}L" for value in hot)
-    salts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    counts = {value: math.ceil(share * tasks * SALTS_PER_TASK) for value, share in hot.items()}
+    salts = ", ".join(f"{value}L, {count}" for value, count in counts.items())
     return F.expr(f"if(xxhash64({key}) IN ({hashes}), map({salts})[xxhash64({key})], 1)")
 
 
@@ -98,11 +104,12 @@ def _join(rows: DataFrame, join: Lookup) -> DataFrame:
     return rows.join(table, condition, join.how).drop(*theirs.values())
 
 
-def _shuffle_join(rows: DataFrame, join: Lookup, hot: Salts) -> DataFrame:
+def _shuffle_join(rows: DataFrame, join: Lookup, hot: Shares) -> DataFrame:
     """Give each row of a hot key one of its salts, and each table row of that key all of them."""
     if not hot:
         return _join(rows, join)
-    salts = _salts_of(dict(rows.select(*join.on).dtypes), hot)
+    key_types = dict(rows.select(*join.on).dtypes)
+    salts = _salts_of(key_types, hot, shuffle_partitions(rows.sparkSession))
     table = join.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn(_SALT, F.pmod(_ORIGIN, salts))
     return _join(salted, replace(join, table=table, on=[*join.on, _SALT])).drop(_SALT)
@@ -119,7 +126,9 @@ def lookup_all(rows: DataFrame, joins: Sequence[Lookup]) -> DataFrame:
 
     # Shuffles come first, while the rows are still narrow.
     if large:
-        hot_keys = _find_hot_keys(rows, [join.on for join in large])
+        hot_keys = [join.hot for join in large]
+        if None in hot_keys:
+            hot_keys = _find_hot_keys(rows, [join.on for join in large])
         # Salts follow from the task that reads a row, so exact copies are spread too. They do not
         # depend on the order of rows, so a retried task sends each row where it went before.
         if any(hot_keys):
@@ -147,9 +156,12 @@ def lookup(
     return lookup_all(rows, [Lookup(table, columns, how, null_safe, where)])
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
     """Left-join one table per key column."""
-    return lookup_all(rows, [Lookup(table, [column]) for column, table in tables.items()])
+    joins = [Lookup(table, [key], hot=(hot or {}).get(key)) for key, table in tables.items()]
+    return lookup_all(rows, joins)
 
 
 def join_groups(totals: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import lookup_each, narrowed_to
+from starmart.operators.lookup import HotKeys, lookup_each, narrowed_to
 from starmart.schema import Dimension
 
 Dimensions = Mapping[Dimension, DataFrame]
@@ -30,7 +30,7 @@ def dimensions_for(sales: DataFrame, dimensions: Dimensions) -> Dimensions:
     }
 
 
-def with_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def with_keys(sales: DataFrame, dimensions: Dimensions, hot: HotKeys | None = None) -> DataFrame:
     """Add each dimension's surrogate key to sales rows; null for a null or unknown id."""
     return lookup_each(
         sales,
@@ -38,6 +38,7 @@ def with_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
             dimension.natural_key: key_per_member(members, dimension)
             for dimension, members in dimensions.items()
         },
+        hot,
     )
 
 

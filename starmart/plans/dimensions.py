@@ -6,6 +6,8 @@ never become members, and new keys continue without gaps from the highest one in
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ NAME_TIMES = "name_times_version"
 # The side table is cut down to each member's latest row after this many appends.
 _MAX_APPENDS = 64
 
+# The note that tells a dimension from an earlier one at its place, which had other keys.
+LINEAGE = "lineage"
+
 # The note in which a restored dimension remembers the highest key that it ever gave out.
 RETIRED_KEYS = "retired_keys_up_to"
 
@@ -150,7 +155,8 @@ def load_dimension(
 
     if not table.exists():
         numbered, count = number_rows(members, [member], key)
-        table.replace(numbered.withColumn(key, F.col(key) + keys_above), notes)
+        keyed = numbered.withColumn(key, F.col(key) + keys_above)
+        table.replace(keyed, {**notes, LINEAGE: uuid4().hex})
         return count
 
     stored = table.read().select(*dimension.columns)

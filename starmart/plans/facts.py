@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import or_zero
 from starmart.functions.dates import period_of, periods_between
 from starmart.functions.sales import money_sum, unit_price
-from starmart.operators.lookup import join_groups, lookup
+from starmart.operators.lookup import HotKeys, join_groups, lookup
 from starmart.operators.stack import union_all
 from starmart.operators.star import Dimensions, with_keys
 from starmart.schema import DATE, FACT_COLUMNS, FACT_KEYS, PERIOD
@@ -38,9 +38,9 @@ def as_fact_rows(keyed: DataFrame, *extra: str) -> DataFrame:
     return keyed.select(*extra, *FACT_COLUMNS, period_of(known_day).alias(PERIOD))
 
 
-def fact_rows(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
+def fact_rows(silver: DataFrame, dimensions: Dimensions, hot: HotKeys | None = None) -> DataFrame:
     """One fact row per silver row: four surrogate keys, three measures and the storage period."""
-    return as_fact_rows(with_keys(silver, dimensions))
+    return as_fact_rows(with_keys(silver, dimensions, hot))
 
 
 def shaped_for(fact: VersionedTable, rows: DataFrame) -> DataFrame:
@@ -50,14 +50,22 @@ def shaped_for(fact: VersionedTable, rows: DataFrame) -> DataFrame:
 
 
 def refresh_fact(
-    silver: DataFrame, fact: VersionedTable, dimensions: Dimensions, notes: Notes | None = None
+    silver: DataFrame,
+    fact: VersionedTable,
+    dimensions: Dimensions,
+    notes: Notes | None = None,
+    hot: HotKeys | None = None,
 ) -> None:
     """Rebuild the fact with one row per silver row, keeping nothing of the old one."""
-    fact.replace(fact_rows(silver, dimensions), notes)
+    fact.replace(fact_rows(silver, dimensions, hot), notes)
 
 
 def merge_fact(
-    silver: DataFrame, fact: VersionedTable, dimensions: Dimensions, notes: Notes | None = None
+    silver: DataFrame,
+    fact: VersionedTable,
+    dimensions: Dimensions,
+    notes: Notes | None = None,
+    hot: HotKeys | None = None,
 ) -> Load:
     """Merge sales into the fact on its four keys, and return the load with the merged rows.
 
@@ -66,7 +74,7 @@ def merge_fact(
     The sums are written once, where they will stay. Only quarters that both sides have are joined.
     """
     sums = (
-        fact_rows(silver, dimensions)
+        fact_rows(silver, dimensions, hot)
         .groupBy(*FACT_KEYS, PERIOD)
         .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
         .withColumn("unit_price", unit_price())

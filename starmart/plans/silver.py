@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import names_of_true
 from starmart.functions.sales import model_category, unit_price, validation_rules
-from starmart.session import run_together
+from starmart.session import observed, run_together
 from starmart.sources.bronze import query_folder
 from starmart.sources.plain_folder import PlainFolder
 from starmart.sources.schemas import align
@@ -33,10 +33,11 @@ NEEDED_COLUMNS = (
 )
 
 # Notes: the names of the deliveries added to a table since it was last built whole, the raw files
-# that it was built from, an id of that build, and the time at which its newest row landed.
+# that it was built from, and of that build an id, the row count and when its newest row landed.
 DELIVERIES = "deliveries"
 SOURCE = "source"
 BUILD = "build"
+BUILT_ROWS = "built_rows"
 BUILT_UNTIL = "built_until"
 
 Table = PlainFolder | VersionedTable
@@ -55,10 +56,11 @@ def _landed(rows: DataFrame) -> Column:
 def build_silver(bronze: DataFrame, silver: PlainFolder, notes: Notes | None = None) -> DataFrame:
     """Replace all of silver and return its rows, queried from the written folder by its path."""
     seen = Observation()
-    rows = to_silver(bronze).observe(seen, F.max(_landed(bronze)).alias(BUILT_UNTIL))
+    totals = F.count("*").alias(BUILT_ROWS), F.max(_landed(bronze)).alias(BUILT_UNTIL)
+    rows = to_silver(bronze).observe(seen, *totals)
     staged = silver.stage(rows)
-    fresh = {DELIVERIES: [], SOURCE: None, BUILD: uuid4().hex, BUILT_UNTIL: None, **seen.get}
-    silver.swap_in(staged, rows.schema, {**fresh, **(notes or {})})
+    fresh = {DELIVERIES: [], SOURCE: None, BUILD: uuid4().hex, BUILT_ROWS: 0, BUILT_UNTIL: None}
+    silver.swap_in(staged, rows.schema, {**fresh, **observed(seen), **(notes or {})})
     return query_folder(silver.spark, silver.root)
 
 

@@ -6,17 +6,25 @@ import functools
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import period_of
 from starmart.operators.star import highest_keys
-from starmart.plans.dimensions import RETIRED_KEYS, load_dimension
+from starmart.plans.dimensions import LINEAGE, RETIRED_KEYS, load_dimension
 from starmart.plans.facts import merge_fact, refresh_fact
 from starmart.plans.run_log import log_run
-from starmart.plans.silver import BUILD, DELIVERIES, NEEDED_COLUMNS, SOURCE, build_silver
-from starmart.plans.warehouse import COPY, INHERITED_KEYS, Warehouse
-from starmart.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE, NATURAL_KEYS, Dimension
+from starmart.plans.silver import (
+    BUILD,
+    BUILT_ROWS,
+    DELIVERIES,
+    NEEDED_COLUMNS,
+    SOURCE,
+    build_silver,
+)
+from starmart.plans.tallies import Tallies
+from starmart.plans.warehouse import INHERITED_KEYS, Warehouse
+from starmart.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE, Dimension
 from starmart.session import run_together
 from starmart.sources.bronze import fingerprint, read_deliveries
 from starmart.sources.scratch import scratch_scope
@@ -83,6 +91,7 @@ def load_dimensions(
     *,
     partial: bool = False,
     notes: Notes | None = None,
+    tallies: Tallies | None = None,
     side_by_side: bool = True,
     after_step: StepListener = log_step,
 ) -> None:
@@ -94,8 +103,9 @@ def load_dimensions(
     def load(dimension: Dimension) -> None:
         table, floor = warehouse.dimension(dimension), keys_above.get(dimension.key, 0)
         if not (notes and table.has_notes(notes)):
+            rows = tallies.members(dimension) if tallies else silver
             changed = load_dimension(
-                silver, table, dimension, keys_above=floor, partial=partial, notes=notes
+                rows, table, dimension, keys_above=floor, partial=partial, notes=notes
             )
             log.info("%d members of %s are new or changed", changed, dimension.table)
         after_step(dimension.table)
@@ -126,43 +136,29 @@ def _load_silver(
     return build_silver(raw, silver, {SOURCE: source, STARTED_FROM: started_from})
 
 
-def _rebuild_fact(silver: DataFrame, warehouse: Warehouse, notes: Notes) -> None:
+def _rebuild_fact(silver: DataFrame, warehouse: Warehouse, tallies: Tallies, notes: Notes) -> None:
     notes = {**notes, DELIVERIES: [], MERGED_OVER: []}
-    refresh_fact(silver, warehouse.fact, warehouse.read_dimensions(), notes)
+    refresh_fact(silver, warehouse.fact, warehouse.read_dimensions(), notes, tallies.hot_members())
 
 
-def _quarter() -> Column:
-    return period_of(F.col("date_id").try_cast("date"))
-
-
-def _quarter_checksums(silver: DataFrame, warehouse: Warehouse) -> dict[str, str]:
-    """Per quarter, a text that changes with its sales, or if members may have got other keys."""
-    notes = (warehouse.dimension(dimension).current.notes for dimension in DIMENSIONS)
-    keying = F.lit(str([(each.get(COPY), each.get(RETIRED_KEYS)) for each in notes]))
-    values = (*NATURAL_KEYS, "revenue", "units_sold")
-    # The hash skips nulls, so it is told where they are.
-    sale = F.xxhash64(F.xxhash64(keying), *values, *map(F.isnull, values))
-    sums = silver.groupBy(_quarter()).agg(F.count("*"), F.sum(sale.cast("decimal(20)")))
-    return {str(quarter): f"{rows} rows, sum {total}" for quarter, rows, total in sums.collect()}
-
-
-def _merge_changed_quarters(
-    silver: DataFrame, warehouse: Warehouse, checksums: Mapping[str, str], notes: Notes
-) -> None:
+def _merge_fact(silver: DataFrame, warehouse: Warehouse, tallies: Tallies, notes: Notes) -> None:
     """Merge all sales but those of quarters that are as the last merge found and left them."""
-    fact = warehouse.fact
+    fact, checksums = warehouse.fact, tallies.quarter_checksums()
     earlier = fact.current.notes
-    if last := earlier.get(LAST_MERGE):
+    # A dimension that was built anew or restored may give its members other keys.
+    origins = (warehouse.dimension(dimension).current.notes for dimension in DIMENSIONS)
+    keying = [[origin.get(LINEAGE), origin.get(RETIRED_KEYS)] for origin in origins]
+    if (last := earlier.get(LAST_MERGE)) and last["keying"] == keying:
         same_sales = {int(quarter) for quarter, _ in checksums.items() & last["checksums"].items()}
         settled = same_sales & fact.unchanged_partitions(last["version"])
-        silver = silver.where(~_quarter().isin(*settled))
+        silver = silver.where(~period_of(F.col("date_id").try_cast("date")).isin(*settled))
     notes = {
         **notes,
-        LAST_MERGE: {"version": fact.current.number + 1, "checksums": checksums},
+        LAST_MERGE: {"version": fact.current.number + 1, "checksums": checksums, "keying": keying},
         DELIVERIES: [],
         MERGED_OVER: sorted({*earlier.get(MERGED_OVER, []), *earlier.get(DELIVERIES, [])}),
     }
-    merge_fact(silver, fact, warehouse.read_dimensions(), notes)
+    merge_fact(silver, fact, warehouse.read_dimensions(), notes, tallies.hot_members())
 
 
 def run_star_job(
@@ -206,22 +202,20 @@ def run_star_job(
         build = warehouse.sales.current.notes
         notes = {LOADED_FROM: build[BUILD]}
         keys_above = keys_in_fact(warehouse) if merging else dict.fromkeys(FACT_KEYS, 0)
-        options = {"notes": notes, "side_by_side": side_by_side, "after_step": after_step}
-        _, checksums = run_together(
-            spark,
-            [
-                lambda: load_dimensions(silver, warehouse, keys_above, **options),
-                lambda: _quarter_checksums(silver, warehouse) if merging else {},
-            ],
+        tallies = Tallies(silver, build[BUILT_ROWS], checksums=merging)
+        load_dimensions(
+            silver,
+            warehouse,
+            keys_above,
+            notes=notes,
+            tallies=tallies,
+            side_by_side=side_by_side,
+            after_step=after_step,
         )
 
-        fact_notes = {**notes, INHERITED_KEYS: keys_above}
-        if warehouse.fact.has_notes(notes):
-            log.info("The fact was loaded before the run stopped")
-        elif merging:
-            _merge_changed_quarters(silver, warehouse, checksums, fact_notes)
-        else:
-            _rebuild_fact(silver, warehouse, fact_notes)
+        if not warehouse.fact.has_notes(notes):
+            load_fact = _merge_fact if merging else _rebuild_fact
+            load_fact(silver, warehouse, tallies, {**notes, INHERITED_KEYS: keys_above})
         after_step(FACT_TABLE)
     if run_log and build.get(STARTED_FROM):
         log_run(warehouse, build[STARTED_FROM], run_log, notes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stack import stack
 from starmart.operators.star import Dimensions
-from starmart.plans.dimensions import NAME_TIMES
+from starmart.plans.dimensions import LINEAGE, NAME_TIMES
 from starmart.plans.facts import with_fact_period
 from starmart.schema import (
     DATE,
@@ -24,7 +24,7 @@ from starmart.schema import (
     PERIOD,
     Dimension,
 )
-from starmart.session import run_together
+from starmart.session import observed, run_together
 from starmart.sources import catalog, files
 from starmart.sources.layout import gather_for_writing
 from starmart.sources.plain_folder import PlainFolder
@@ -35,9 +35,6 @@ from starmart.sources.tables import VersionedTable
 # The note in which the fact remembers the highest keys of the rows that came from elsewhere.
 INHERITED_KEYS = "inherited_keys"
 
-# The note that tells one copy of a dimension from another, whose members may have other keys.
-COPY = "copy"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -140,7 +137,8 @@ class Warehouse:
 
         def copy_dimension(dimension: Dimension) -> None:
             rows = dimensions[dimension].select(*dimension.columns)
-            self.dimension(dimension).unnamed().replace(rows, {NAME_TIMES: None, COPY: uuid4().hex})
+            notes = {NAME_TIMES: None, LINEAGE: uuid4().hex}
+            self.dimension(dimension).unnamed().replace(rows, notes)
 
         def copy_fact() -> None:
             dates = dimensions[DATE] if DATE in dimensions else self.dimension(DATE).read()
@@ -148,7 +146,7 @@ class Warehouse:
             keys = (F.greatest(F.max(key), F.lit(0)).alias(key) for key in FACT_KEYS)
             rows = gather_for_writing(with_fact_period(fact, dates), PERIOD)
             load = target.stage(rows.observe(highest, *keys), gather=False)
-            target.publish(load, replacing=None, notes={INHERITED_KEYS: highest.get})
+            target.publish(load, replacing=None, notes={INHERITED_KEYS: observed(highest)})
 
         copies = [partial(copy_dimension, dimension) for dimension in dimensions]
         run_together(self.spark, copies if fact is None else [copy_fact, *copies])
