@@ -31,6 +31,10 @@ from starmart.llm.workers import per_text
 # The G statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
 
+# A telling word is this many times as common under its label as elsewhere. The everyday words of a
+# language or topic with more abuse are significant too, but they tell little and fill every row.
+_MIN_LIFT = 3
+
 # A word also counts as its first letters, so that one inflected form teaches about the others.
 _STEM_LENGTHS = (4, 6)
 
@@ -67,14 +71,15 @@ class Lexicon:
 
 
 def _g_statistic(both: Column, with_word: Column, with_label: int, total: int) -> Column:
-    """How far a word and a label are from being independent."""
+    """How far a word and a label are from being independent; null without the least lift."""
 
     def mass(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
 
     cells = mass(both, with_word - both, with_label - both, total - with_label - with_word + both)
     margins = mass(with_word, total - with_word, F.lit(with_label), F.lit(total - with_label))
-    return 2 * (cells - margins + mass(F.lit(total)))
+    lifted = both * (total - with_label) >= _MIN_LIFT * (with_word - both) * with_label
+    return F.when(lifted, 2 * (cells - margins + mass(F.lit(total))))
 
 
 def _telling_words(sample: DataFrame, n_categories: int, max_words: int) -> Lexicon:
