@@ -39,14 +39,22 @@ _MIN_LIFT = 3
 _STEM_LENGTHS = (4, 6)
 
 
+def _terms(forms: np.ndarray) -> np.ndarray:
+    """A text's distinct words and stems, and one more term for a stem that several words share."""
+    forms = forms[np.argsort(forms[:, 0])]
+    words, stems = np.split(forms[changes(forms[:, 0])], [1], axis=1)
+    stems = np.sort(stems[stems != words])
+    terms = np.sort(np.concatenate([words.ravel(), stems, ~stems[~changes(stems)]]))
+    return terms[changes(terms)]
+
+
 def _words(texts: Sequence[str]) -> pa.ListArray:
-    """The hashes of each text's distinct words and stems, whatever their case."""
+    """The hashes of each text's terms, whatever their case."""
     packed = Packed.of_characters(texts)
     starts, ends = runs(classes_of(packed.units) & (LETTER | DIGIT) != 0)
     cuts = np.column_stack([ends, *(np.minimum(ends, starts + stem) for stem in _STEM_LENGTHS)])
     hashes = RangeHashes(lower_case(packed.units)).between(starts[:, None], cuts).view(np.int64)
-    in_order = (np.sort(hashes[start:end], None) for start, end in pairwise(packed.bounds(starts)))
-    distinct = [own[changes(own)] for own in in_order]
+    distinct = [_terms(hashes[start:end]) for start, end in pairwise(packed.bounds(starts))]
     return pa.ListArray.from_arrays(offsets(list(map(len, distinct))), np.concatenate(distinct))
 
 
