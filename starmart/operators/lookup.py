@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ HOT_TASK_SHARE = 0.5
 # Several small pieces per task even out the chance that two of them hash to the same one.
 SALTS_PER_TASK = 8
 
-_ORIGIN, _SALT = "_origin", "_salt"
+# Helper columns, named so that they clash with none of the caller's.
+_ORIGIN, _SALT = (f"_{name}_{uuid4().hex[:8]}" for name in ("origin", "salt"))
 
 # For the hash of each hot key, its share of the rows; and that for several columns.
 Shares = Mapping[int, float]
