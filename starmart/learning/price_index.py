@@ -7,7 +7,10 @@ models there are.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +21,22 @@ from starmart.functions.vectors import sparse_vector
 from starmart.sources.scratch import materialize
 
 
-def _month_equations(cells: DataFrame, months: int) -> tuple[np.ndarray, np.ndarray]:
-    """How strongly shared models tie each two months, and each month's centred log prices.
+@dataclass(frozen=True)
+class Equations:
+    """The ``ties`` by which shared models join two months, and each month's centred log prices."""
+
+    month: np.ndarray
+    other: np.ndarray
+    ties: np.ndarray
+    centred: np.ndarray
+
+    def from_others(self, values: np.ndarray) -> np.ndarray:
+        """Per month, the other months' values weighted by its ties to them."""
+        return np.bincount(self.month, self.ties * values[self.other], len(self.centred))
 
-    A model's list has one cell per month, and one row per month is collected.
-    """
+
+def _month_equations(cells: DataFrame, months: int) -> Equations:
+    """A model's list has one cell per month. Only months that share a model are collected."""
     shares = F.expr("transform(cells.sales, sold -> sold / sales)")
     share_per_month = sparse_vector(months, F.col("cells.position"), shares)
     rows = (
@@ -39,23 +53,40 @@ def _month_equations(cells: DataFrame, months: int) -> tuple[np.ndarray, np.ndar
             Summarizer.sum(F.col("shares"), weightCol=F.expr("double(sales)")).alias("ties"),
             F.expr("sum(log_prices - sales * mean) AS centred"),
         )
-        .collect()
+        .withColumn("ties", F.transform(vector_to_array("ties"), lambda tie, at: F.struct(at, tie)))
+        .withColumn("ties", F.col("ties").cast("array<struct<other: int, tie: double>>"))
+        .withColumn("ties", F.expr("filter(ties, each -> each.tie > 0 AND each.other <> position)"))
+        .toArrow()
+        .sort_by("position")
     )
-    _, ties, centred = zip(*sorted(rows, key=lambda row: row.position))
-    return np.array([vector.toArray() for vector in ties]), np.array(centred)
+    ties = rows["ties"].combine_chunks()
+    columns = (ties.value_parent_indices(), *ties.flatten().flatten(), rows["centred"])
+    return Equations(*(column.to_numpy() for column in columns))
+
+
+def _effects(equations: Equations, unknown: np.ndarray) -> np.ndarray:
+    """The unknown months' effects, by conjugate gradients scaled with each month's ties."""
+    own = np.where(unknown, equations.from_others(np.ones(len(unknown))), 1)
+    effects, residual = np.zeros(len(unknown)), equations.centred * unknown
+    direction, error = residual / own, residual @ (residual / own)
+    for _ in range(10 * len(unknown)):
+        if error < 1e-28:
+            break
+        change = (own * direction - equations.from_others(direction)) * unknown
+        step = error / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        error, error_before = residual @ (residual / own), error
+        direction = residual / own + error / error_before * direction
+    return effects
 
 
-def _index_values(ties: np.ndarray, centred: np.ndarray, base: int) -> list[float | None]:
+def _index_values(equations: Equations, base: int) -> list[float | None]:
     """Solve for the months that are tied to the base, directly or through others."""
-    np.fill_diagonal(ties, 0)
-    reached = frontier = np.arange(len(centred)) == base
+    reached = frontier = is_base = np.arange(len(equations.centred)) == base
     while frontier.any():
-        frontier = ties[frontier].any(axis=0) & ~reached
+        frontier = (equations.from_others(frontier) > 0) & ~reached
         reached = reached | frontier
-    unknown = reached & (np.arange(len(centred)) != base)
-    equations = np.diag(ties.sum(axis=1)) - ties
-    effects = np.zeros(len(centred))
-    effects[unknown] = np.linalg.solve(equations[np.ix_(unknown, unknown)], centred[unknown])
+    effects = _effects(equations, reached & ~is_base)
     return [float(100 * np.exp(effect)) if tied else None for effect, tied in zip(effects, reached)]
 
 
@@ -74,6 +105,6 @@ def price_index(sales: DataFrame) -> DataFrame:
     months, counts = zip(*calendar)
     place = F.array_position(number_array(months, "int"), F.unix_date("sale_month"))
     position = (place - 1).cast("int")
-    ties, centred = _month_equations(cells.withColumn("position", position), len(months))
-    values = _index_values(ties, centred, base=counts.index(max(counts)))
+    equations = _month_equations(cells.withColumn("position", position), len(months))
+    values = _index_values(equations, base=counts.index(max(counts)))
     return per_month.withColumn("price_index", F.get(number_array(values, "double"), position))

@@ -6,14 +6,16 @@ merge rewrites few periods, and of the others it reads only the sale ids and tim
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import period_of, utc_day
 from starmart.operators.latest import latest_rows
 from starmart.operators.lookup import narrowed_to
+from starmart.plans.silver import DELIVERIES
 from starmart.schema import PERIOD
 from starmart.sources.schemas import align
 from starmart.sources.tables import Load, VersionedTable
@@ -21,6 +23,9 @@ from starmart.sources.tables import Load, VersionedTable
 # The period in which a merged sale's earlier row stood; null for a new sale.
 DISPLACED_FROM = "displaced_from"
 
+# Gives a day's storage period, such as ``period_of`` for quarters or ``unix_date`` for days.
+Grain = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -49,17 +54,17 @@ class Merge:
         return others.unionByName(merged.drop(DISPLACED_FROM)).drop(PERIOD)
 
 
-def _latest_sales(delivery: DataFrame) -> DataFrame:
+def _latest_sales(delivery: DataFrame, grain: Grain) -> DataFrame:
     latest = latest_rows(delivery, "sale_id", "ingested_at")
-    return latest.withColumn(PERIOD, period_of(utc_day("ingested_at")))
+    return latest.withColumn(PERIOD, grain(utc_day("ingested_at")))
 
 
-def _winners(delivery: DataFrame, table: VersionedTable) -> DataFrame:
+def _winners(delivery: DataFrame, table: VersionedTable, grain: Grain) -> DataFrame:
     """Each sale's latest delivered row, unless the table has a later one."""
     if not table.exists():
-        return _latest_sales(delivery).withColumn(DISPLACED_FROM, F.lit(None).cast("int"))
+        return _latest_sales(delivery, grain).withColumn(DISPLACED_FROM, F.lit(None).cast("int"))
     stored = table.read()
-    incoming = _latest_sales(align(delivery, stored.drop(PERIOD).schema, "The delivery"))
+    incoming = _latest_sales(align(delivery, stored.drop(PERIOD).schema, "The delivery"), grain)
     known = stored.selectExpr(
         "sale_id", "ingested_at AS stored_at", f"{PERIOD} AS {DISPLACED_FROM}"
     )
@@ -74,13 +79,19 @@ def _displaced_sales(table: VersionedTable, winners: Load) -> DataFrame:
     return table.read_load(winners).select("sale_id", DISPLACED_FROM).dropna()
 
 
-def merge_sales(delivery: DataFrame, table: VersionedTable) -> Merge:
+def merge_sales(
+    delivery: DataFrame, table: VersionedTable, name: str | None = None, grain: Grain = period_of
+) -> Merge:
     """Merge each sale's latest delivered row into a table that is partitioned by ``PERIOD``.
 
     A new sale is inserted. A known one is replaced, as a whole row, unless the stored row landed
-    later. New columns extend the table. Merging a delivery again leaves the same rows.
+    later. New columns extend the table. Merging a delivery again leaves the same rows, and
+    touches nothing if it has the same ``name``. A finer ``grain`` rewrites less of a large table.
     """
-    winners = table.stage(_winners(delivery, table), audit=[DISPLACED_FROM])
+    merged = table.current.notes.get(DELIVERIES, [])
+    if name in merged:
+        delivery = delivery.limit(0)
+    winners = table.stage(_winners(delivery, table, grain), audit=[DISPLACED_FROM])
     loads, periods = [winners], []
     if table.exists():
         displaced = _displaced_sales(table, winners)
@@ -88,5 +99,7 @@ def merge_sales(delivery: DataFrame, table: VersionedTable) -> Merge:
         if periods:
             kept = table.read(partitions=periods).join(displaced, "sale_id", "anti")
             loads.append(table.stage(kept))
-    table.publish(*loads, replacing=periods)
+    if name not in merged:
+        notes = {DELIVERIES: [*merged, name]} if name else None
+        table.publish(*loads, replacing=periods, notes=notes)
     return Merge(table, winners, periods)

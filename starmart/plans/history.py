@@ -70,7 +70,7 @@ def _unseen(delivery: DataFrame, sightings: VersionedTable, member: str, name: s
 def _apply_sightings(
     new: DataFrame, history: VersionedTable, sightings: VersionedTable, member: str, name: str
 ) -> None:
-    """Derive versions again where new sightings call for it, and rewrite the periods that differ."""
+    """Derive versions again where sightings bring news, and rewrite the periods that differ."""
     current = history.read(partitions=[NO_PERIOD]).select(member, name, "valid_from")
     news = lookup(new, current, [member, name], "anti", where=F.expr("seen_at >= valid_from"))
     since = materialize(news.groupBy(member).agg(F.min("seen_at").alias("since")))
@@ -107,10 +107,10 @@ def load_history(
 ) -> None:
     """Close and open versions of a renameable dimension's members for one delivery.
 
-    Both tables are partitioned by ``PERIOD``: that of a sighting, and that in which a version ended.
-    Only periods in which a version changes are rewritten, and a repeated delivery changes neither
-    table. The result does not depend on the order of deliveries. The sightings are published last,
-    so a load that stopped is finished by running it again.
+    Both tables are partitioned by ``PERIOD``: that of a sighting, and that in which a version
+    ended. Only periods in which a version changes are rewritten, and a repeated delivery changes
+    neither table. The result does not depend on the order of deliveries. The sightings are
+    published last, so a load that stopped is finished by running it again.
     """
     member, name = dimension.natural_key, dimension.attribute
     staged = sightings.stage(_unseen(delivery, sightings, member, name))

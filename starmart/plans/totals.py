@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import join_groups
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import VersionedTable
 from starmart.sources.versions import Notes
@@ -24,24 +23,19 @@ def add_to_totals(
     """Add ``changes``, one row per group, to a partitioned table's totals.
 
     Every column but the keys and the partition column is summed, skipping nulls. Only the changed
-    groups are added up anew, and only their partitions are read and rewritten. Groups that no
-    longer meet ``keep`` are dropped.
+    groups' partitions are read and rewritten, in one shuffle. Groups that no longer meet ``keep``
+    are dropped.
     """
     if not table.exists():
         table.replace(changes.where(keep), notes)
         return
     changes = materialize(changes)
     partitions = changes.agg(F.collect_set(table.partition_by)).first()[0]
-    changed_groups = changes.select(*keys, F.lit(True).alias("_changed"))
-    stored = join_groups(table.read(partitions=partitions), changed_groups, keys)
-
     group = [*keys, table.partition_by]
     sums = (
         F.sum(field.name).cast(field.dataType).alias(field.name)
         for field in changes.schema
         if field.name not in group
     )
-    before = stored.where("_changed").drop("_changed")
-    updated = before.unionByName(changes).groupBy(*group).agg(*sums).where(keep)
-    untouched = stored.where("_changed IS NULL").drop("_changed")
-    table.replace_partitions(updated.unionByName(untouched), partitions, notes)
+    totals = table.read(partitions=partitions).unionByName(changes).groupBy(*group).agg(*sums)
+    table.publish(table.stage(totals.where(keep), gather=False), replacing=partitions, notes=notes)

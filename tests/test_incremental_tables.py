@@ -1,6 +1,7 @@
 """Tables that take one delivery after another: current sales, the summary and the name history."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import summary as summary_module
 from starmart.plans.current_sales import merge_sales
@@ -39,6 +40,15 @@ def test_merging_sales_again_changes_nothing_and_spares_old_periods(spark, wareh
     assert current.read(partitions=[20221]).inputFiles() == old_files
 
 
+def test_a_named_delivery_is_merged_once_and_rewrites_only_its_days(spark, warehouse):
+    current = warehouse.silver_table("current", PERIOD)
+    days = [sale(1, ingested_at="1970-01-02"), sale(2, ingested_at="1970-01-03")]
+    for name, rows in (("first", days), ("fix", [sale(2, revenue=7)]), ("fix", [sale(2)])):
+        merge_sales(frame(spark, rows), current, name, grain=F.unix_date)
+    assert rows_of(current.read(), "sale_id", "revenue") == [(1, 100), (2, 7)]
+    assert current.current.number == 1 and current.unchanged_partitions(since=0) == {1}
+
+
 @pytest.fixture
 def summary_tables(spark, warehouse):
     tables = warehouse.silver_table("summary", PERIOD), warehouse.silver_table("ledger", PERIOD)
