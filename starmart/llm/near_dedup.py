@@ -7,11 +7,13 @@
    confirms on the full sets, and emits fewer links than the tile has members.
 4. Where a neighbourhood took several tiles, the pairs that have not met and are not yet connected
    meet in further tiles. A large group of near copies is connected by then and costs nothing more.
+   Nor does a crowd that only shares boilerplate, as counting shingles proves that it has no links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 from itertools import groupby
 from operator import itemgetter
 
@@ -96,25 +98,53 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles in which everything outside a neighbourhood's largest component meets everything.
-
-    The outsiders fill the first blocks and the largest component the others. A tile is a pair of
-    blocks, at least one of which holds outsiders.
-    """
+def _block_counts(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Per neighbourhood: its ``largest`` component, and the blocks that it and the rest fill."""
     weights = members.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    plans = weights.groupBy("hub").agg(
+    counts = weights.groupBy("hub").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         F.ceil(F.max("weight") / tile_bytes).alias("n_inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_bytes).alias("n_outside"),
     )
+    return store(counts.where("n_outside > 0"))
+
+
+def _able_to_link(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that share enough shingles with all other components together to link to one."""
+
+    def hash_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in (batch[block] for batch in batches for block in blocks(batch["text"])):
+            sets = [own.view(np.int64) for own in minhash.hashed_sets(part["text"].to_pylist())]
+            yield {"doc_id": part["doc_id"], "label": part["label"], "shingles": sets}
+
+    texts = members.select("doc_id", "label").distinct().join(candidates, "doc_id")
+    sets = store(map_batches(texts, hash_shingles, "doc_id long, label long, shingles array<long>"))
+    entries = sets.selectExpr("*", "size(shingles) AS size").selectExpr(
+        "doc_id", "label", "size", "explode(shingles) AS hash"
+    )
+    spread = entries.groupBy("hash").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    able = (
+        lookup(entries, store(spread.where("is_shared").select("hash")), "hash", "semi")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(F.col("count") >= F.col("size") * Decimal(str(minhash.threshold)))
+    )
+    return members.join(able, "doc_id", "left_semi")
+
+
+def _remaining_tiles(members: DataFrame, block_counts: DataFrame) -> DataFrame:
+    """Tiles in which everything outside a neighbourhood's largest component meets everything.
+
+    The outsiders fill the first blocks and the largest component the others. A tile is a pair of
+    blocks, at least one of which holds outsiders.
+    """
     inside = F.col("label") == F.col("largest")
     n_outside, n_blocks = F.col("n_outside"), F.col("n_outside") + F.col("n_inside")
     block = F.when(inside, n_outside + _dealt("n_inside", 0)).otherwise(_dealt("n_outside", 0))
     partners = F.sequence(F.lit(0), F.when(inside, n_outside).otherwise(n_blocks) - 1)
     tile = F.least(block, "partner") * n_blocks + F.greatest(block, "partner")
     return (
-        lookup(members, store(plans.where(n_outside > 0)), "hub", "inner")
+        lookup(members, block_counts, "hub", "inner")
         .withColumn("partner", F.explode(partners))
         .select("hub", tile.alias("tile"), "doc_id", "label")
     )
@@ -145,6 +175,20 @@ def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return relabelled.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
+def _late_links(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_bytes: int
+) -> DataFrame:
+    """The links between components that the first tiles of their neighbourhood kept apart."""
+    counts = _block_counts(members, tile_bytes)
+    # One block of outsiders meets the rest in linear time. More are thinned out first.
+    costly = counts.where("n_outside > 1").select("hub")
+    if not costly.isEmpty():
+        thinned = _able_to_link(store(lookup(members, costly, "hub", "semi")), candidates, minhash)
+        members = store(lookup(members, costly, "hub", "anti").unionByName(thinned))
+        counts = _block_counts(members, tile_bytes)
+    return _links(_remaining_tiles(members, counts), candidates, minhash)
+
+
 def _merged_representatives(
     representatives: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes: int
 ) -> DataFrame:
@@ -160,8 +204,8 @@ def _merged_representatives(
     if crowded.isEmpty():
         return merged
     unsettled = lookup(members, crowded, "hub", "semi").withColumn("label", F.col("doc_id"))
-    tiles = _remaining_tiles(store(_relabel(unsettled, merged)), tile_bytes)
-    late_links = store(_links(tiles, candidates, minhash))
+    unsettled = store(_relabel(unsettled, merged))
+    late_links = store(_late_links(unsettled, candidates, minhash, tile_bytes))
     return merged if late_links.isEmpty() else components(merged.union(late_links))
 
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starmart.llm import near_dedup
 from starmart.llm.minhash import MinHash
 from starmart.llm.near_dedup import TILE_BYTES, drop_near_duplicates, near_duplicate_groups
 from starmart.llm.queries import near_duplicates
@@ -56,6 +57,21 @@ def test_a_crowd_around_the_threshold_matches_brute_force(spark, like_a_cluster,
     assert rows_of(near_duplicate_groups(corpus(spark, texts), tile_bytes=tile_bytes)) == expected
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tile_rows, links = [], near_dedup._links
+
+    def counted(tiles, *others):
+        tile_rows.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    texts = [f"{prose(0, 40)} {prose(seed, 16)}" for seed in range(1, 300)]
+    texts.append(edited(texts[7], 55))
+    found = rows_of(near_duplicate_groups(corpus(spark, texts), tile_bytes=20_000))
+    assert found == by_brute_force(dict(enumerate(texts))) and found[-1][2] == 7
+    assert tile_rows[1] < len(texts) / 4
+
+
 def test_odd_texts_match_brute_force(spark):
     long = prose(1, 150_000)
     at_threshold = ["a b c d e f g h", "a b c d e f g"]

@@ -64,8 +64,8 @@ def test_the_query_matches_the_plain_rules_without_python_in_its_plan(spark):
 
 
 def test_tangled_formats_match_the_plain_rules(spark, like_a_cluster):
-    parts = ["a", "@", "b.c", ".", "_", "-", " ", "+", "1", "256", "007", "1.2", "(", "🙂", "é", "\n"]
-    parts += ["4111 1111 1111 1111", "+1 (555) 010-9999", "x@example.org", "192.0.2.1"]
+    parts = ["a", "@", "b.c", ".", "_", "-", " ", "+", "1", "256", "007", "1.2", "(", "🙂", "é"]
+    parts += ["\n", "4111 1111 1111 1111", "+1 (555) 010-9999", "x@example.org", "192.0.2.1"]
     chance = random.Random(1)
     texts = [None, "", *("".join(chance.choices(parts, k=25)) for _ in range(400))]
     fixed = [[span for span in spans if span[0] in PLAIN_RULES] for spans in spans_in(spark, texts)]
