@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -18,8 +18,16 @@ KEYWORDS = {
     *("$schema", "title", "description", "default", "examples", "format"),
 }
 
-# The type of a JSON value by its first character; anything else starts a number.
-_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# JSON's types by the first letters of Spark's names for them. All others are numbers.
+_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+
+# How a value of each type is read.
+_READ_AS = {
+    "object": "map<string, variant>",
+    "array": "array<variant>",
+    "string": "string",
+    "number": "double",
+}
 
 
 def canonical(text: Column) -> Column:
@@ -31,27 +39,37 @@ def canonical(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
-def _type_of(value: Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value a single time, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _unpacked(variant: Column) -> Column:
+    """A struct with the ``variant``, its ``type``, and its content in the field of that name."""
     types = F.create_map(*(F.lit(each) for pair in _TYPES.items() for each in pair))
-    return F.coalesce(types[F.left(F.to_json(value), F.lit(1))], F.lit("number"))
 
+    def read(own_type: Column) -> Column:
+        contents = (
+            F.when(own_type == name, F.try_variant_get(variant, "$", sql_type)).alias(name)
+            for name, sql_type in _READ_AS.items()
+        )
+        return F.struct(variant.alias("variant"), own_type.alias("type"), *contents)
 
-def _as(value: Column, json_type: str, sql_type: str) -> Column:
-    return F.when(_type_of(value) == json_type, F.try_variant_get(value, "$", sql_type))
+    named = types[F.substring(F.schema_of_variant(variant), 1, 3)]
+    return _once(F.coalesce(named, F.lit("number")), read)
 
 
 def _broken_keywords(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
     """Each keyword about the value itself, with the condition under which it is broken."""
-    number, text = _as(value, "number", "double"), _as(value, "string", "string")
-    n_items = F.array_size(_as(value, "array", "array<variant>"))
-    keys = F.map_keys(_as(value, "object", "map<string, variant>"))
+    number, text = value["number"], value["string"]
+    n_items, keys = F.array_size(value["array"]), F.map_keys(value["object"])
     if "type" in schema:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         whole = F.lit("integer" in allowed) & (number % 1).eqNullSafe(0)
-        yield "type", ~(_type_of(value).isin(allowed) | whole)
+        yield "type", ~(value["type"].isin(allowed) | whole)
     if "enum" in schema:
         choices = [canonical(F.lit(json.dumps(choice))) for choice in schema["enum"]]
-        yield "enum", ~F.to_json(value).isin(choices)
+        yield "enum", ~F.to_json(value["variant"]).isin(choices)
     for measure, least, most in (
         (number, "minimum", "maximum"),
         (F.length(text), "minLength", "maxLength"),
@@ -68,7 +86,7 @@ def _broken_keywords(value: Column, schema: Schema) -> Iterator[tuple[str, Colum
         yield "additionalProperties", F.exists(keys, lambda key: ~key.isin(declared))
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
+def violations(variant: Column, schema: Schema, path: str = "$") -> Column:
     """What a variant breaks, as an array such as ``["$.limit: maximum"]``. Empty for SQL null.
 
     A schema with a keyword outside ``KEYWORDS`` is refused rather than half checked.
@@ -79,15 +97,22 @@ def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     if unsupported:
         raise ValueError(f"Cannot check {', '.join(sorted(unsupported))} at {path}.")
 
-    members, nothing = _as(value, "object", "map<string, variant>"), F.array().cast("array<string>")
-    own = [F.when(broken, f"{path}: {word}") for word, broken in _broken_keywords(value, schema)]
-    for name in schema.get("required", ()):
-        own.append(F.when(~F.map_contains_key(members, name), f"{path}.{name}: required"))
-    found = [F.array_compact(F.array(*own).cast("array<string>"))]
-    for name, inner in schema.get("properties", {}).items():
-        found.append(violations(members[name], inner, f"{path}.{name}"))
-    if "items" in schema:
-        items = _as(value, "array", "array<variant>")
-        in_items = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        found.append(F.coalesce(F.array_distinct(F.flatten(in_items)), nothing))
-    return F.when(value.isNotNull(), F.concat(*found)).otherwise(nothing)
+    nothing = F.array().cast("array<string>")
+
+    def in_item(item: Column) -> Column:
+        return violations(item, schema["items"], f"{path}[]")
+
+    def check(value: Column) -> Column:
+        own = [F.when(holds, f"{path}: {word}") for word, holds in _broken_keywords(value, schema)]
+        for name in schema.get("required", ()):
+            missing = ~F.map_contains_key(value["object"], name)
+            own.append(F.when(missing, f"{path}.{name}: required"))
+        found = [F.array_compact(F.array(*own).cast("array<string>"))]
+        for name, inner in schema.get("properties", {}).items():
+            found.append(violations(value["object"][name], inner, f"{path}.{name}"))
+        if "items" in schema:
+            in_items = F.flatten(F.transform(value["array"], in_item))
+            found.append(F.coalesce(F.array_distinct(in_items), nothing))
+        return F.concat(*found)
+
+    return F.when(variant.isNotNull(), _once(_unpacked(variant), check)).otherwise(nothing)

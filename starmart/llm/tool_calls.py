@@ -156,12 +156,10 @@ def _json(**members: Column) -> Column:
 
 def _steps(turns: DataFrame, linked: DataFrame) -> DataFrame:
     """The ``messages`` of each spoken turn and each tool use, with what they are sorted by."""
-    call = _json(
-        role=F.lit("assistant"),
-        name=F.col("tool"),
-        arguments=F.parse_json("arguments"),
-        call_id=F.col("call_id"),
-    )
+    # The arguments are canonical already, and their key comes first.
+    rest = _json(role=F.lit("assistant"), name=F.col("tool"), call_id=F.col("call_id"))
+    arguments = F.coalesce("arguments", F.lit("null"))
+    call = F.concat(F.lit('{"arguments":'), arguments, F.lit(","), F.substr(rest, F.lit(2)))
     result = _json(role=F.lit("tool"), content=F.col("content"), call_id=F.col("call_id"))
     both = F.array(F.when(F.col("has_call"), call), F.when(F.col("has_result"), result))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn")
