@@ -1,5 +1,7 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate and encode.
 
+    spark-submit corpus_pipeline.py --data /lake/corpus --output /lake/tokens
+
 Every stage takes the documents that the one before it kept, and all but the last return rows of
 ``documents`` unchanged. Each result is written as Parquet below ``spark.checkpoint.dir`` and read
 from there, so a lost executor never sends the job back to an earlier stage.
@@ -7,6 +9,8 @@ from there, so a lost executor never sends the job back to an earlier stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.decontamination import drop_contaminated
@@ -16,6 +20,7 @@ from starmart.llm.near_dedup import drop_near_duplicates
 from starmart.llm.pieces import sample_encodings
 from starmart.llm.queries import default_vocabulary, read_table
 from starmart.llm.rows import store
+from starmart.session import build_session
 from starmart.sources.scratch import scratch_path
 
 
@@ -59,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from starmart.llm.rows import store
 from tests.llm.corpus import edited, prose
 from tests.support import rows_of, write_file
@@ -46,4 +46,5 @@ def test_later_stages_keep_a_row_of_nulls(spark, tmp_path, stage):
 
 
 def test_no_documents(spark, tmp_path):
-    assert run(spark, folder_with(tmp_path, [])).collect() == []
+    main(["--data", folder_with(tmp_path, []), "--output", str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).collect() == []
