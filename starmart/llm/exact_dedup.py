@@ -82,7 +82,8 @@ class DigestIndex:
             )
         )
         for instalment in _by_ascending_id(rows, instalments):
-            texts = instalment.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+            # Stored, or Spark may join first and send all copies of a text to one task.
+            texts = store(instalment.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
             new_texts = self.unseen(texts).repartition(self.buckets, "digest")
             new_texts.write.insertInto(self.table)
 
