@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from hashlib import sha256
 from itertools import pairwise
 
@@ -108,9 +109,9 @@ class DigestIndex:
 
         kept = self.add(documents, id_col, text_col).where("kept")
         keys = kept.select(row_key("doc_id", F.col("digest")).alias(key))
-        repeats = Window.partitionBy(key).orderBy(
-            F.to_json(F.struct(*(documents[at] for at in _other_columns(documents, text_col))))
-        )
+        # Rows that are equal in id and digest may differ elsewhere, and a retry must keep the same.
+        others = F.struct(documents.colRegex(f"`(?!{re.escape(text_col)}$).*`"))
+        repeats = Window.partitionBy(key).orderBy(F.xxhash64(text_col, F.to_json(others)))
         return (
             documents.withColumn(key, row_key(id_col, text_digest(text_col)))
             .join(keys, key, "left_semi")
@@ -120,10 +121,6 @@ class DigestIndex:
         )
 
 
-def _other_columns(documents: DataFrame, text_col: str) -> list[int]:
-    return [at for at, name in enumerate(documents.columns) if name != text_col]
-
-
 def _by_ascending_id(rows: DataFrame, parts: int) -> list[DataFrame]:
     """All rows in about equal ranges of ids, with null ids in the last."""
     shares = [part / parts for part in range(1, parts)]

@@ -13,10 +13,9 @@ from tests.support import data_folder, frame
 
 DOCUMENTS = "doc_id long, text string"
 
-# Names that the operators use for columns of their own.
-CLASHING = (
-    "key digest row kept label hub bucket content origin finding spans score weight component_id"
-).split()
+# Names that the operators use for columns of their own, and one that needs quoting.
+CLASHING = """key digest row kept label hub bucket content origin finding spans score weight
+    component_id _salt _origin page.url""".split()
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
