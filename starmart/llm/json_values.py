@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.llm.rows import once
+
 Schema = Mapping[str, Any]
 
 # The keywords of JSON Schema that are checked, and those that only describe.
@@ -39,11 +41,6 @@ def canonical(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value a single time, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _unpacked(variant: Column) -> Column:
     """A struct with the ``variant``, its ``type``, and its content in the field of that name."""
     types = F.create_map(*(F.lit(each) for pair in _TYPES.items() for each in pair))
@@ -56,7 +53,7 @@ def _unpacked(variant: Column) -> Column:
         return F.struct(variant.alias("variant"), own_type.alias("type"), *contents)
 
     named = types[F.substring(F.schema_of_variant(variant), 1, 3)]
-    return _once(F.coalesce(named, F.lit("number")), read)
+    return once(F.coalesce(named, F.lit("number")), read)
 
 
 def _broken_keywords(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
@@ -115,4 +112,4 @@ def violations(variant: Column, schema: Schema, path: str = "$") -> Column:
             found.append(F.coalesce(F.array_distinct(in_items), nothing))
         return F.concat(*found)
 
-    return F.when(variant.isNotNull(), _once(_unpacked(variant), check)).otherwise(nothing)
+    return F.when(variant.isNotNull(), once(_unpacked(variant), check)).otherwise(nothing)

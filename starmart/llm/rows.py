@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,11 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value a single time, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(as_column(text), F.lit(""))
 

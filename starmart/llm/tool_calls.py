@@ -5,6 +5,10 @@ The inputs are three tables; their other columns are ignored:
 - ``turns``: conv_id, turn, role, text
 - ``calls``: conv_id, turn, call_id, tool, arguments (JSON text), depends_on (array of call ids)
 - ``results``: conv_id, call_id, content
+
+A conversation that is known to be small and to have sound ids takes two shuffles: one to join calls
+and results, and one to gather it in a row, where it is ordered. All others are ordered as tables,
+which no task has to hold. The result is the same either way.
 """
 
 from __future__ import annotations
@@ -15,17 +19,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.call_order import depths_in_row, depths_of_edges
 from starmart.llm.json_values import Schema, violations
-from starmart.llm.rows import store
+from starmart.llm.rows import once, store
 from starmart.operators.lookup import lookup
 from starmart.operators.slices import RunningSum, cut_into_slices, over_slices
 
 PART_BYTES = 1 << 20
 
+_TURN = ("conv_id", "turn", "role", "text")
 _CALL = ("conv_id", "turn", "call_id", "tool", "arguments", "depends_on")
 _RESULT = ("conv_id", "call_id", "content")
 _LAST = 2**63 - 1
 
+# At most, JSON spends this many bytes on an escaped byte, and on the keys of a message.
+_ESCAPE_BYTES = 6
+_FRAME_BYTES = 80
+
 
 def _link(call_id: Column) -> Column:
     return F.to_json(F.struct("conv_id", call_id.alias("call_id")))
@@ -58,25 +68,6 @@ def _with_links(calls: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFr
     return store(resolved("call")), resolved("result")
 
 
-def _depths(edges: DataFrame) -> DataFrame:
-    """For each ``link`` that has a ``parent``: the longest chain above it, or null below a cycle.
-
-    This is Kahn's algorithm on all conversations at once. Each pass drops the edges from calls that
-    no longer wait for anything, so there are as many passes as the longest chain has edges.
-    """
-    waiting, remaining = [edges.select("link", F.lit(1).alias("depth"))], edges.count()
-    while remaining:
-        blocked = edges.select(F.col("link").alias("parent")).distinct()
-        edges, before = store(lookup(edges, blocked, "parent", "semi")), remaining
-        remaining = edges.count()
-        if remaining == before:
-            waiting.append(edges.select("link", F.lit(_LAST)))
-            break
-        waiting.append(edges.select("link", F.lit(len(waiting) + 1)))
-    deepest = F.nullif(F.max("depth").cast("long"), F.lit(_LAST)).alias("depth")
-    return reduce(DataFrame.union, waiting).groupBy("link").agg(deepest, F.lit(True).alias("waits"))
-
-
 def _ordered(calls: DataFrame) -> DataFrame:
     """Add each call's ``depth`` within its turn, and what is wrong with its dependencies."""
     edges = calls.select("link", "conv_id", "turn", F.explode("depends_on").alias("parent"))
@@ -84,7 +75,7 @@ def _ordered(calls: DataFrame) -> DataFrame:
     parents = calls.selectExpr("link AS parent", f"coalesce(turn, {_LAST}) AS parent_turn")
     edges, turn = store(lookup(edges, parents, "parent")), F.coalesce("turn", F.lit(_LAST))
     unmet = edges.where(F.isnull("parent_turn") | (F.col("parent_turn") > turn))
-    depths = _depths(edges.where(F.col("parent_turn") == turn).select("link", "parent"))
+    depths = depths_of_edges(edges.where(F.col("parent_turn") == turn).select("link", "parent"))
     return (
         calls.join(unmet.select("link", F.lit(True).alias("unmet")).distinct(), "link", "left")
         .join(depths, "link", "left")
@@ -99,89 +90,210 @@ def _argument_faults(arguments: Column, schemas: Mapping[str, Schema]) -> Column
     return faults.otherwise(F.lit(["unknown_tool"]))
 
 
-def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
-    """One row per call with its result, and one per result that belongs to no call.
-
-    ``depth`` is 0 for a call that depends on no other in its turn, else one more than the deepest
-    of those. ``arguments`` is canonical JSON; text that is not JSON is kept as a JSON string.
-    ``schemas`` holds the JSON Schema of each tool's arguments. Nothing is dropped for being faulty,
-    and ``faults`` names what is wrong besides the breaches of the schema:
+def _with_dependency_faults(faults: Column, unmet: Column, circular: Column) -> Column:
+    return F.concat(faults, _flags(unmet_dependency=unmet, circular_dependency=circular))
 
-    - ``ambiguous_id``: the id is null, or different calls or results share it. They stay unlinked.
-    - ``missing_result``, ``missing_call``
-    - ``unmet_dependency``: on an unknown or ambiguous id, or on a call of a later turn.
-    - ``circular_dependency``: the call is in a cycle or depends on one. Its depth is null.
-    - ``invalid_json``, also for null arguments, and else ``unknown_tool``, also for a null name.
 
-    Rows that are equal throughout count once, and null is a conversation id like any other.
-    """
-    calls, results = _with_links(calls, results)
+def _paired(
+    calls: DataFrame, results: DataFrame, schemas: Mapping[str, Schema], *keys: str
+) -> DataFrame:
+    """Validate the calls and hash-join them with the results, keeping the unmatched of both."""
     parsed = F.col("parsed")
     checked = (
-        _ordered(calls)
-        .withColumn("parsed", F.try_parse_json("arguments"))
+        calls.withColumn("parsed", F.try_parse_json("arguments"))
         .withColumn("faults", _argument_faults(parsed, schemas))
         .withColumn("arguments", F.to_json(F.coalesce(parsed, F.col("arguments").cast("variant"))))
     )
+    same_keys = [F.col(f"call.{key}") == F.col(f"result.{key}") for key in keys]
     answers = results.alias("result").hint("shuffle_hash")
-    joined = checked.alias("call").join(answers, "link", "full")
     has_call, has_result = F.isnotnull("call.ambiguous"), F.isnotnull("result.ambiguous")
     ambiguous = F.coalesce("call.ambiguous", "result.ambiguous")
     faults = _flags(
         ambiguous_id=ambiguous,
         missing_result=~ambiguous & ~has_result,
         missing_call=~ambiguous & ~has_call,
-        unmet_dependency=F.col("unmet"),
-        circular_dependency=has_call & F.isnull("depth"),
     )
+    joined = checked.alias("call").join(answers, same_keys, "full")
     return joined.select(
         F.coalesce("call.conv_id", "result.conv_id").alias("conv_id"),
-        "turn",
-        "depth",
         F.coalesce("call.call_id", "result.call_id").alias("call_id"),
         has_call.alias("has_call"),
-        "tool",
-        "arguments",
+        *(name for name in calls.columns if name not in results.columns),
         has_result.alias("has_result"),
         "content",
         F.concat(faults, F.coalesce("faults", F.array())).alias("faults"),
     )
 
 
+def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
+    """One row per call with its result, and one per result that belongs to no call.
+
+    ``depth`` is 0 for a call that depends on no other in its turn, else one more than the deepest
+    of those. ``arguments`` is canonical JSON; text that is not JSON is kept as a JSON string.
+    ``schemas`` holds the JSON Schema of each tool's arguments. Nothing is dropped for being faulty,
+    and ``faults`` names what is wrong besides the breaches of the schema:
+
+    - ``ambiguous_id``: the id is null, or different calls or results share it. They stay unlinked.
+    - ``missing_result``, ``missing_call``
+    - ``unmet_dependency``: on an unknown or ambiguous id, or on a call of a later turn.
+    - ``circular_dependency``: the call is in a cycle or depends on one. Its depth is null.
+    - ``invalid_json``, also for null arguments, and else ``unknown_tool``, also for a null name.
+
+    Rows that are equal throughout count once, and null is a conversation id like any other.
+    """
+    calls, results = _with_links(calls, results)
+    circular = F.col("has_call") & F.isnull("depth")
+    return (
+        _paired(_ordered(calls).drop("depends_on", "waits"), results, schemas, "link")
+        .withColumn("faults", _with_dependency_faults(F.col("faults"), F.col("unmet"), circular))
+        .drop("unmet")
+    )
+
+
 def _json(**members: Column) -> Column:
     """An object with its keys in order and its nulls written out."""
     fields = (members[name].alias(name) for name in sorted(members))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _steps(turns: DataFrame, linked: DataFrame) -> DataFrame:
-    """The ``messages`` of each spoken turn and each tool use, with what they are sorted by."""
+def _turn_or_last() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn")
+
+
+def _tool_steps(paired: DataFrame, ordering: Column) -> DataFrame:
+    """The ``messages`` of each tool use, with the column that places it in its turn."""
     # The arguments are canonical already, and their key comes first.
     rest = _json(role=F.lit("assistant"), name=F.col("tool"), call_id=F.col("call_id"))
     arguments = F.coalesce("arguments", F.lit("null"))
     call = F.concat(F.lit('{"arguments":'), arguments, F.lit(","), F.substr(rest, F.lit(2)))
     result = _json(role=F.lit("tool"), content=F.col("content"), call_id=F.col("call_id"))
     both = F.array(F.when(F.col("has_call"), call), F.when(F.col("has_result"), result))
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn")
-    uses = linked.select(
+    return paired.select(
         "conv_id",
-        turn,
-        F.coalesce("depth", F.lit(_LAST - 1)).alias("depth"),
+        _turn_or_last(),
+        ordering,
         "call_id",
         F.array_compact(both).alias("messages"),
         F.col("has_call").cast("long").alias("n_calls"),
         "faults",
     )
+
+
+def _spoken_steps(turns: DataFrame) -> DataFrame:
+    """The ``messages`` of each turn, at a depth below all of its calls."""
     incomplete = F.isnull("turn") | F.isnull("role") | F.isnull("text")
-    spoken = turns.select(
+    return turns.select(
         "conv_id",
-        turn,
+        _turn_or_last(),
         F.lit(_LAST).alias("depth"),
         F.array(_json(role=F.col("role"), content=F.col("text"))).alias("messages"),
         F.lit(0).alias("n_calls"),
         _flags(incomplete_turn=incomplete).alias("faults"),
-    ).distinct()
-    return uses.unionByName(spoken, allowMissingColumns=True)
+    )
+
+
+def _part_columns(messages: Column, n_calls: Column, faults: Column) -> list[Column]:
+    return [
+        F.size(messages).cast("long").alias("n_messages"),
+        n_calls.cast("long").alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten(faults))).alias("faults"),
+        F.concat(F.lit("["), F.array_join(messages, ","), F.lit("]")).alias("transcript"),
+    ]
+
+
+def _unwieldy(turns: DataFrame, calls: DataFrame, results: DataFrame, part_bytes: int) -> DataFrame:
+    """The conversations that may exceed a part, or that have a null or repeated id."""
+
+    def weighed(rows: DataFrame, *texts: str) -> DataFrame:
+        length = F.octet_length(F.concat_ws("", *texts)).cast("long")
+        return rows.withColumn("bytes", _ESCAPE_BYTES * length + _FRAME_BYTES)
+
+    def with_ids(rows: DataFrame, side: str) -> DataFrame:
+        short_id = F.when(F.isnotnull("call_id"), F.hash(F.lit(side), "call_id"))
+        return rows.select("conv_id", "bytes", F.lit(side).alias("side"), short_id.alias("id"))
+
+    calls = calls.withColumn("depends_on", F.col("depends_on").cast("string"))
+    rows = (
+        with_ids(weighed(calls, "call_id", "tool", "arguments", "depends_on"), "call")
+        .union(with_ids(weighed(results, "call_id", "content"), "result"))
+        .unionByName(weighed(turns, "role", "text")["conv_id", "bytes"], allowMissingColumns=True)
+    )
+    fits = (F.sum("bytes") <= part_bytes) & (F.count_distinct("id") == F.count("side"))
+    measured = rows.groupBy("conv_id").agg(fits.alias("fits"))
+    return store(measured.where("NOT fits OR conv_id IS NULL").select("conv_id"))
+
+
+def _ordered_in_row(steps: Column) -> Column:
+    """Sort all steps of a conversation, and add the faults of their dependencies."""
+
+    def parents_among(call_ids: Column) -> Column:
+        def position(call_id: Column) -> Column:
+            return F.array_position(call_ids, call_id).cast("int") - 1
+
+        named = steps["depends_on"]
+        return F.transform(named, lambda ids: F.transform(F.coalesce(ids, F.array()), position))
+
+    def turn_at(position: Column) -> Column:
+        return F.get(steps, position)["turn"]
+
+    def by_depth(parents: Column) -> Column:
+        def in_own_turn(own: Column, at: Column) -> Column:
+            return F.filter(own, lambda parent: turn_at(parent) == turn_at(at))
+
+        def placed(depth: Column, at: Column) -> Column:
+            step = steps[at]
+            met = F.forall(parents[at], lambda parent: turn_at(parent) <= step["turn"])
+            faults = _with_dependency_faults(step["faults"], ~met.eqNullSafe(True), depth.isNull())
+            return F.struct(
+                step["turn"].alias("turn"),
+                F.coalesce(step["depth"], F.when(step["n_calls"] > 0, depth), F.lit(_LAST - 1)),
+                step["call_id"].alias("call_id"),
+                F.xxhash64(step["messages"]).alias("tie"),
+                step["messages"].alias("messages"),
+                faults.alias("faults"),
+            )
+
+        return F.transform(once(F.transform(parents, in_own_turn), depths_in_row), placed)
+
+    call_ids = F.transform(steps, lambda step: F.when(step["n_calls"] > 0, step["call_id"]))
+    return F.sort_array(once(once(call_ids, parents_among), by_depth))
+
+
+def _format_in_rows(
+    turns: DataFrame, calls: DataFrame, results: DataFrame, schemas: Mapping[str, Schema]
+) -> DataFrame:
+    calls, results = (rows.withColumn("ambiguous", F.lit(False)) for rows in (calls, results))
+    uses = _tool_steps(_paired(calls, results, schemas, "conv_id", "call_id"), F.col("depends_on"))
+    steps = uses.unionByName(_spoken_steps(turns), allowMissingColumns=True)
+    gathered = steps.groupBy("conv_id").agg(
+        F.collect_set(F.struct(*steps.drop("conv_id").columns)).alias("steps"),
+        F.sum("n_calls").alias("n_calls"),
+    )
+    return gathered.withColumn("steps", _ordered_in_row(F.col("steps"))).select(
+        "conv_id",
+        F.lit(0).cast("long").alias("part"),
+        *_part_columns(F.flatten("steps.messages"), F.col("n_calls"), F.col("steps.faults")),
+    )
+
+
+def _format_as_tables(
+    turns: DataFrame,
+    calls: DataFrame,
+    results: DataFrame,
+    schemas: Mapping[str, Schema],
+    part_bytes: int,
+) -> DataFrame:
+    depth = F.coalesce("depth", F.lit(_LAST - 1)).alias("depth")
+    uses = _tool_steps(link_calls(calls, results, schemas), depth)
+    steps = uses.unionByName(_spoken_steps(turns).distinct(), allowMissingColumns=True)
+    ties = {"tie": F.xxhash64("messages"), "last_tie": F.xxhash64("faults")}
+    order = ["turn", "depth", "call_id", *ties]
+    size = F.octet_length(F.array_join("messages", ","))
+    sliced = cut_into_slices(store(steps.withColumns(ties)), ["conv_id", *order])
+    placed = over_slices(sliced, ["conv_id"], order, end=RunningSum(size))
+    messages = F.flatten(F.sort_array(F.collect_list(F.struct("end", "messages")))["messages"])
+    parts = placed.groupBy("conv_id", F.floor((F.col("end") - size) / part_bytes).alias("part"))
+    return parts.agg(*_part_columns(messages, F.sum("n_calls"), F.collect_set("faults")))
 
 
 def format_chats(
@@ -202,16 +314,12 @@ def format_chats(
     further parts, cut between messages but never between a call and its result, so that no task
     holds all of it. Equal turns count once, and empty tables give no rows.
     """
-    order = ["turn", "depth", "call_id", "tie"]
-    steps = _steps(turns, link_calls(calls, results, schemas))
-    steps = store(steps.withColumn("tie", F.xxhash64("messages", "faults")))
-    size = F.octet_length(F.array_join("messages", ","))
-    sliced = cut_into_slices(steps, ["conv_id", *order])
-    placed = over_slices(sliced, ["conv_id"], order, end=RunningSum(size))
-    messages = F.flatten(F.sort_array(F.collect_list(F.struct("end", "messages")))["messages"])
-    return placed.groupBy("conv_id", F.floor((F.col("end") - size) / part_bytes).alias("part")).agg(
-        F.sum(F.size("messages")).alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults")))).alias("faults"),
-        F.concat(F.lit("["), F.array_join(messages, ","), F.lit("]")).alias("transcript"),
+    tables = [turns.select(*_TURN), calls.select(*_CALL), results.select(*_RESULT)]
+    unwieldy = _unwieldy(*tables, part_bytes)
+    if unwieldy.isEmpty():
+        return _format_in_rows(*tables, schemas)
+    small, others = (
+        [lookup(rows, unwieldy, "conv_id", how, null_safe=True) for rows in tables]
+        for how in ("anti", "semi")
     )
+    return _format_in_rows(*small, schemas).union(_format_as_tables(*others, schemas, part_bytes))

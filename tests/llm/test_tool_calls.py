@@ -148,5 +148,47 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_nothing(spark, like_a_c
     assert parts[-1]["faults"] == ["incomplete_turn"] and tied["n_messages"] == 2
 
 
+def random_chats(count):
+    """Turns, calls and results with cycles, ties, nulls and loose ends, but distinct call ids."""
+    chance = random.Random(2)
+    turns, calls, results = [], [], []
+    for conv_id in range(count):
+        ids = [f"c{number}" for number in range(chance.randint(1, 12))]
+        for call_id in ids:
+            parents = chance.sample([*ids, "nowhere", None], chance.randint(0, 2))
+            calls.append(ping(call_id, *parents, conv_id=conv_id, turn=chance.choice([1, 2, None])))
+        answered = chance.sample([*ids, "nowhere"], len(ids))
+        results += [(conv_id, call_id, chance.choice(["ok", None])) for call_id in answered]
+        for _ in range(4):
+            turn, text = chance.choice([1, 2, None]), chance.choice(["a", "b", None])
+            turns.append((conv_id, turn, "user", text))
+    return turns, calls, results
+
+
+def test_repeating_every_call_changes_no_transcript(spark):
+    turns, calls, results = random_chats(60)
+    plain = rows_of(chats(spark, turns, calls, results))
+    assert plain == rows_of(chats(spark, turns, calls * 2, results))
+    assert {fault for row in plain for fault in row[4]} == {
+        "circular_dependency",
+        "incomplete_turn",
+        "missing_call",
+        "missing_result",
+        "unmet_dependency",
+    }
+
+
+def test_a_chain_of_hundreds_of_calls_is_ordered(spark):
+    ids = [f"c{number}" for number in random.Random(3).sample(range(400), 400)]
+    calls = [ping(ids[0]), *map(ping, ids[1:], ids)]
+    (row,) = records_of(chats(spark, [], calls, []))
+    assert [message["call_id"] for message in json.loads(row["transcript"])] == ids
+
+
+def test_escapes_count_towards_the_size_of_a_part(spark):
+    turns = [(1, number, "user", "\x01" * 200) for number in range(3)]
+    assert rows_of(chats(spark, turns, [], [], part_bytes=1200), "part") == [(0,), (1,), (2,)]
+
+
 def test_empty_tables(spark):
     assert chats(spark, [], [], []).collect() == []
