@@ -108,13 +108,13 @@ class DigestIndex:
             return F.concat_ws(":", F.base64(digest), F.col(doc_id).cast("long"))
 
         kept = self.add(documents, id_col, text_col).where("kept")
-        keys = kept.select(row_key("doc_id", F.col("digest")).alias(key))
+        keys = store(kept.select(row_key("doc_id", F.col("digest")).alias(key)))
         # Rows that are equal in id and digest may differ elsewhere, and a retry must keep the same.
         others = F.struct(documents.colRegex(f"`(?!{re.escape(text_col)}$).*`"))
         repeats = Window.partitionBy(key).orderBy(F.xxhash64(text_col, F.to_json(others)))
+        keyed = documents.withColumn(key, row_key(id_col, text_digest(text_col)))
         return (
-            documents.withColumn(key, row_key(id_col, text_digest(text_col)))
-            .join(keys, key, "left_semi")
+            lookup(keyed, keys, key, "semi")
             .withColumn(rank, F.row_number().over(repeats))
             .where(F.col(rank) == 1)
             .drop(key, rank)

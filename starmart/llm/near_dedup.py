@@ -194,7 +194,7 @@ def _merged_representatives(
 ) -> DataFrame:
     members = store(_neighbourhoods(representatives))
     wanted = store(members.select("doc_id").distinct())
-    candidates = texts.join(wanted, "doc_id", "left_semi").distinct()
+    candidates = lookup(texts, wanted, "doc_id", "semi").distinct()
     candidates = store(_with_signatures(candidates, minhash))
 
     sizes = store(members.groupBy("hub").agg(F.ceil(F.sum("weight") / tile_bytes).alias("n_tiles")))
@@ -262,4 +262,5 @@ def drop_near_duplicates(
     groups, surplus_id = near_duplicate_groups(documents, id_col, text_col, minhash), unused_name()
     surplus = groups.groupBy(F.col("doc_id").alias(surplus_id)).agg(F.max("kept").alias("kept"))
     surplus = store(surplus.where("NOT kept").select(surplus_id))
-    return documents.join(surplus, F.col(id_col) == F.col(surplus_id), "left_anti")
+    keyed = documents.withColumn(surplus_id, F.col(id_col).cast("long"))
+    return lookup(keyed, surplus, surplus_id, "anti").drop(surplus_id)

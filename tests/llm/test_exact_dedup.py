@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from starmart.llm.exact_dedup import DigestIndex, text_digest
@@ -72,6 +74,14 @@ def test_one_row_of_each_text_stays_with_its_columns(spark, index):
     ]
 
 
+def test_repeats_of_one_row_are_spread_and_reduced_before_they_meet(spark, index, like_a_cluster):
+    ids = spark.range(6000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id) AS doc_id")
+    kept = index.drop_copies(ids.selectExpr("doc_id", "string(doc_id) AS text"))
+    plan = plan_of(kept)
+    assert "_salt" in plan and re.search(r"row_number\(\), 1, Partial", plan)
+    assert rows_of(kept, "doc_id") == [(0,), *((odd,) for odd in range(1, 6000, 2))]
+
+
 def test_an_empty_delivery_changes_nothing(spark, index):
     assert index.add(corpus(spark, []), instalments=2).collect() == []
     assert index.read().count() == 0
