@@ -10,14 +10,45 @@ from pyspark.sql import functions as F
 from starmart.llm.rows import once, store
 from starmart.operators.lookup import lookup
 
+MAX_EDGES_IN_ROW = 4096
+
 _ENDLESS = 2**63 - 1
 
 
-def depths_of_edges(edges: DataFrame) -> DataFrame:
-    """The ``depth`` of each ``link`` that ``waits`` for a ``parent``, in a graph of any size.
+def depths_of_edges(edges: DataFrame, max_in_row: int = MAX_EDGES_IN_ROW) -> DataFrame:
+    """The ``depth`` of each ``link`` that ``waits`` for a ``parent`` in its ``graph``.
 
-    This is Kahn's algorithm on all conversations at once. Each pass drops the edges from calls that
-    no longer wait for anything, so there are as many passes as the longest chain has edges.
+    A graph of up to ``max_in_row`` edges is gathered in a row, so its longest chain costs no Spark
+    passes. Larger ones stay spread over the cluster. The bound does not affect the result.
+    """
+    large = store(edges.groupBy("graph").count().where(F.col("count") > max_in_row).drop("count"))
+    depths = _gathered_depths(lookup(edges, large, "graph", "anti"))
+    if not large.isEmpty():
+        depths = depths.union(_spread_depths(lookup(edges, large, "graph", "semi")))
+    return depths.withColumn("waits", F.lit(True))
+
+
+def _gathered_depths(edges: DataFrame) -> DataFrame:
+    graphs = (
+        edges.repartition("graph")
+        .groupBy("graph", "link")
+        .agg(F.collect_list("parent").alias("parents"))
+        .groupBy("graph")
+        .agg(F.collect_list(F.struct("link", "parents")).alias("calls"))
+    )
+    # Calls that wait for nothing are not in the row, so all depths in it come out one too small.
+    links = F.col("calls.link")
+    parents = positions_among(links, F.col("calls.parents"))
+    depths = once(F.transform(parents, lambda own: F.array_remove(own, -1)), depths_in_row)
+    found = graphs.select(F.inline(F.arrays_zip(links, depths)).alias("link", "depth"))
+    return found.withColumn("depth", F.col("depth").cast("long") + 1)
+
+
+def _spread_depths(edges: DataFrame) -> DataFrame:
+    """Kahn's algorithm on all graphs at once.
+
+    Each pass drops the edges from calls that no longer wait for anything, so there are as many
+    passes as the longest chain has edges.
     """
     waiting, remaining = [edges.select("link", F.lit(1).alias("depth"))], edges.count()
     while remaining:
@@ -29,7 +60,19 @@ def depths_of_edges(edges: DataFrame) -> DataFrame:
             break
         waiting.append(edges.select("link", F.lit(len(waiting) + 1)))
     deepest = F.nullif(F.max("depth").cast("long"), F.lit(_ENDLESS)).alias("depth")
-    return reduce(DataFrame.union, waiting).groupBy("link").agg(deepest, F.lit(True).alias("waits"))
+    return reduce(DataFrame.union, waiting).groupBy("link").agg(deepest)
+
+
+def positions_among(ids: Column, named: Column) -> Column:
+    """For each list of ``named`` ids, where they stand in ``ids``: from 0, or -1 if nowhere."""
+
+    def find(known: Column) -> Column:
+        def position(wanted: Column) -> Column:
+            return F.array_position(known, wanted).cast("int") - 1
+
+        return F.transform(named, lambda own: F.transform(F.coalesce(own, F.array()), position))
+
+    return once(ids, find)
 
 
 def depths_in_row(parents: Column) -> Column:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.call_order import depths_in_row, depths_of_edges
+from starmart.llm.call_order import depths_in_row, depths_of_edges, positions_among
 from starmart.llm.json_values import Schema, violations
 from starmart.llm.rows import once, store
 from starmart.operators.lookup import lookup
@@ -71,11 +71,13 @@ def _with_links(calls: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFr
 def _ordered(calls: DataFrame) -> DataFrame:
     """Add each call's ``depth`` within its turn, and what is wrong with its dependencies."""
     edges = calls.select("link", "conv_id", "turn", F.explode("depends_on").alias("parent"))
-    edges = edges.select("link", "turn", _link(F.col("parent")).alias("parent"))
+    turn = F.coalesce("turn", F.lit(_LAST))
+    graph = F.xxhash64("conv_id", turn).alias("graph")
+    edges = edges.select(graph, "link", "turn", _link(F.col("parent")).alias("parent"))
     parents = calls.selectExpr("link AS parent", f"coalesce(turn, {_LAST}) AS parent_turn")
-    edges, turn = store(lookup(edges, parents, "parent")), F.coalesce("turn", F.lit(_LAST))
+    edges = store(lookup(edges, parents, "parent"))
     unmet = edges.where(F.isnull("parent_turn") | (F.col("parent_turn") > turn))
-    depths = depths_of_edges(edges.where(F.col("parent_turn") == turn).select("link", "parent"))
+    depths = depths_of_edges(edges.where(F.col("parent_turn") == turn)["graph", "link", "parent"])
     return (
         calls.join(unmet.select("link", F.lit(True).alias("unmet")).distinct(), "link", "left")
         .join(depths, "link", "left")
@@ -226,13 +228,6 @@ def _unwieldy(turns: DataFrame, calls: DataFrame, results: DataFrame, part_bytes
 def _ordered_in_row(steps: Column) -> Column:
     """Sort all steps of a conversation, and add the faults of their dependencies."""
 
-    def parents_among(call_ids: Column) -> Column:
-        def position(call_id: Column) -> Column:
-            return F.array_position(call_ids, call_id).cast("int") - 1
-
-        named = steps["depends_on"]
-        return F.transform(named, lambda ids: F.transform(F.coalesce(ids, F.array()), position))
-
     def turn_at(position: Column) -> Column:
         return F.get(steps, position)["turn"]
 
@@ -256,7 +251,7 @@ def _ordered_in_row(steps: Column) -> Column:
         return F.transform(once(F.transform(parents, in_own_turn), depths_in_row), placed)
 
     call_ids = F.transform(steps, lambda step: F.when(step["n_calls"] > 0, step["call_id"]))
-    return F.sort_array(once(once(call_ids, parents_among), by_depth))
+    return F.sort_array(once(positions_among(call_ids, steps["depends_on"]), by_depth))
 
 
 def _format_in_rows(

@@ -8,6 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm.call_order import depths_of_edges
 from starmart.llm.json_values import canonical, violations
 from starmart.llm.tool_calls import format_chats, link_calls
 from tests.support import frame, plan_of, records_of, rows_of
@@ -111,6 +112,15 @@ def test_depths_equal_the_longest_chains(spark):
     assert dict(rows_of(linked, "call_id", "depth")) == {call: depth(call) for call in parents}
 
 
+@pytest.mark.parametrize("max_in_row", [2, 100])
+def test_depths_do_not_depend_on_whether_a_graph_fits_a_row(spark, max_in_row):
+    edges = [(1, *pair) for pair in ("ba", "cb", "ca", "xy", "yx", "zx", "za")] + [(2, "q", "p")]
+    edges = frame(spark, edges, "graph int, link string, parent string")
+    found = depths_of_edges(edges, max_in_row)
+    expected = {"b": 1, "c": 2, "q": 1, "x": None, "y": None, "z": None}
+    assert dict(rows_of(found, "link", "depth")) == expected
+
+
 def test_faulty_calls_are_kept_and_named(spark, like_a_cluster):
     answered = [ping("x", "y"), ping("y", "x"), ping("below", "x"), ping("lost", "nowhere", None)]
     answered += [ping("early", "late"), ping("late", "lost", turn=2), ping("free", conv_id=None)]
@@ -178,9 +188,10 @@ def test_repeating_every_call_changes_no_transcript(spark):
     }
 
 
-def test_a_chain_of_hundreds_of_calls_is_ordered(spark):
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_chain_of_hundreds_of_calls_is_ordered(spark, conv_id):
     ids = [f"c{number}" for number in random.Random(3).sample(range(400), 400)]
-    calls = [ping(ids[0]), *map(ping, ids[1:], ids)]
+    calls = [ping(call_id, *ids[:at][-1:], conv_id=conv_id) for at, call_id in enumerate(ids)]
     (row,) = records_of(chats(spark, [], calls, []))
     assert [message["call_id"] for message in json.loads(row["transcript"])] == ids
 
