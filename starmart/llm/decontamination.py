@@ -47,14 +47,23 @@ def _keyed_texts(rows: DataFrame, text_col: str) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], sieve: BloomFilter | None) -> DataFrame:
-    """The template windows that pass the sieve, each with the values that fill its ``slots``."""
+    """The template windows that pass the sieve, each with the values that fill its ``slots``.
+
+    Without a sieve, the texts are the items that are sought.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in (batch[block] for batch in batches for block in blocks(batch["text"])):
             tokens = Tokens(part["text"].to_pylist())
-            views = ((width, view) for width in widths for view in tokens.windows(width))
+            views = (
+                (width, view)
+                for width in widths
+                for view in tokens.windows(width, sought=sieve is None)
+            )
             for width, view in views:
                 chosen = sieve.passing(view.hashes) if sieve else np.arange(len(view.hashes))
+                if not len(chosen):
+                    continue
                 starts = view.starts[chosen]
                 text, members = tokens.text[starts], starts[:, None] + np.arange(width)
                 is_slot = view.hidden[members]

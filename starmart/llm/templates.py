@@ -97,13 +97,18 @@ class Tokens:
         capitalised = (classes[starts] == LETTER | UPPER) & (classes[starts + 1] == LETTER)
         is_number = (kinds == DIGIT) | _listed(self.values, NUMERALS)
         after_number = np.roll(is_number, 1) & (np.arange(len(starts)) > self.bounds[self.text])
+        self.is_opener = _listed(self.values, OPENERS)
         self.types = np.full(len(starts), WORD, np.uint8)
-        self.types[capitalised & ~_listed(self.values, OPENERS)] = NAME
+        self.types[capitalised & ~self.is_opener] = NAME
         self.types[(kinds == _SIGN) | after_number & _listed(self.values, UNITS)] = UNIT
         self.types[is_number] = NUMBER
 
-    def windows(self, width: int) -> Iterator[Windows]:
-        """The windows of each view that differ from the view before and are half words or more."""
+    def windows(self, width: int, *, sought: bool) -> Iterator[Windows]:
+        """The windows of each view, in texts that are ``sought`` or in those that are searched.
+
+        A window of mostly slots would fit any table of figures, so its hash takes in the words
+        around it. Any other window is given only if it differs from the view before.
+        """
         if len(self.values) < width:
             return
         in_one_text = self.text[: len(self.text) - width + 1] == self.text[width - 1 :]
@@ -112,7 +117,42 @@ class Tokens:
             hidden = self.types <= view
             counts = offsets(hidden)
             slots = counts[width:] - counts[:-width]
-            starts = np.flatnonzero(in_one_text & (slots > slots_before) & (2 * slots <= width))
-            hashes = RangeHashes(np.where(hidden, self.types, self.values)).sliding(width)
-            yield Windows(starts, mix(hashes[starts]), hidden)
+            is_dense = 2 * slots > width
+            template = RangeHashes(np.where(hidden, self.types, self.values))
+            starts = np.flatnonzero(in_one_text & (slots > slots_before) & ~is_dense)
+            yield Windows(starts, mix(template.sliding(width)[starts]), hidden)
+            dense = np.flatnonzero(in_one_text & is_dense)
+            for starts, begins, ends in self._contexts(dense, width, view, sought):
+                place = ((starts - begins) << 32 | width).astype(np.uint64)
+                yield Windows(starts, mix(template.between(begins, ends) + place), hidden)
             slots_before = slots
+
+    def _contexts(
+        self, starts: np.ndarray, width: int, view: int, sought: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each way to widen windows to half a window of words: their starts, and the wider ranges.
+
+        So a stretch that two texts share is matched from end to end once it holds that many words,
+        wherever they stand. A sought text with fewer is known by all the words that it has, which
+        is why searched texts also give the narrower ranges.
+        """
+        if not len(starts):
+            return
+        words, text = np.flatnonzero(self.types > view), self.text[starts]
+        word_bounds = np.searchsorted(words, self.bounds)
+        low, high = word_bounds[text], word_bounds[text + 1]
+        first, beyond = np.searchsorted(words, [starts, starts + width])
+        enough = (width + 1) // 2
+        fewest = np.clip(high - low, 1, enough) if sought else 1
+        if sought and view == NAME:
+            # Of a text in title case only a "the" or an "of" is left, which any heading would fit.
+            worded = self.text[(self.types == WORD) & ~self.is_opener]
+            fewest[~np.isin(text, worded)] = enough
+        for before in range(enough + 1):
+            for after in range(enough + 1 - before):
+                left, right = first - before, beyond + after
+                held = right - left
+                fits = (left >= low) & (right <= high) & (held >= fewest) & (held <= enough)
+                own = starts[fits]
+                begins = words[left[fits]] if before else own
+                yield own, begins, words[right[fits] - 1] + 1 if after else own + width

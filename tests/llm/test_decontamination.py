@@ -58,6 +58,33 @@ def test_other_numbers_names_and_units_are_caught_if_they_are_consistent(spark,
     assert found_in(spark, list(cases), [(7, question())]) == list(cases.values())
 
 
+def test_questions_of_mostly_numbers_names_and_units_are_covered_whole(spark):
+    def figures(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    # Questions made up for the test, each with a copy that has other values.
+    race = "{} ran {} in {} minutes and {} ran {} in {} minutes. Who is faster?".format
+    pairs = [
+        (
+            race("Tom", "5 km", 30, "Ann", "8 km", 45),
+            race("Max", "7 miles", 50, "Eva", "9 miles", 65),
+        ),
+        (f"The mean of {figures(1, 40)} is what?", f"The mean of {figures(101, 40)} is what?"),
+        (f"Find the largest among {figures(1, 30)}", f"Find the largest among {figures(51, 30)}"),
+        (f"{figures(1, 30)}: which term is next?", f"{figures(51, 30)}: which term is next?"),
+        (f"Add {figures(1, 9)} and 10", f"Add {figures(21, 9)} and 30"),
+        ("Tom swam 5 km in 30 minutes", "Eva swam 2 miles in 3 hours"),
+    ]
+    items = [*(item for item, _ in pairs), figures(1, 12), "Name The Largest Moon Of Jupiter"]
+    clean = [race("Max", "7 miles", 7, "Max", "7 miles", 7), f"{prose(3, 9)} {figures(200, 5000)}"]
+    clean += [f"Rooms {figures(21, 9)} and 30", "Visit the National Gallery of London"]
+    copies = [text for _, copy in pairs for text in (copy, f"{prose(1, 9)} {copy} {prose(2, 9)}")]
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    result = find_benchmark_items(corpus(spark, copies + clean), benchmark).orderBy("doc_id")
+    found = [[tuple(hit.values()) for hit in row["benchmark_items"]] for row in records_of(result)]
+    assert found == [[(at // 2, 1.0, True)] for at in range(len(copies))] + [[]] * len(clean)
+
+
 def test_odd_texts_and_items(spark):
     passage, sums = prose(1, 100), "12 + 15 + 17 + 19 + 23 + 29 + 31 + 37 + 41"
     items = [(1, None), (2, ""), (3, "too short"), (4, "name the largest moon of it"), (5, passage)]
