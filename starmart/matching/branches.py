@@ -5,7 +5,7 @@ Two ids are taken for one site when their evidence adds up to ``SAME_SITE_POINTS
 * a name that both have gone by, or a nearly equal one, worth more the more both have used it;
 * a dealer that has sold through both;
 * a handover: one id starts selling about when the other stops, and goes on without it. The more
-  handovers there are under a name, the likelier each is chance, and the less it is worth.
+  handovers compete for either id, the likelier each is chance, and the less it is worth.
 
 So an equal name needs one more sign, and a nearly equal one needs both. The same rule holds however
 many ids bear a name: each id is set against one representative per dealer, and against the ids that
@@ -21,7 +21,7 @@ from starmart.functions.columns import names_of_true, or_zero
 from starmart.functions.dates import real_day
 from starmart.functions.text import tidy_name
 from starmart.operators.components import with_group_totals
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import Lookup, lookup, lookup_all
 from starmart.operators.similarity import close_texts
 from starmart.operators.stack import union_all
 from starmart.sources.scratch import materialize
@@ -32,7 +32,7 @@ SAME_SITE_POINTS = 5
 # Added in proportion to the share of their named sales that both ids made under the name.
 USAGE_POINTS = 1
 
-# Shared among all handovers under one name.
+# Shared among the possible handovers that have the same closing or the same opening id.
 HANDOVER_POINTS = 3
 
 # In a handover the new id's first sale falls in this range of days after the old id's last one.
@@ -41,6 +41,9 @@ HANDOVER_DAYS = (-14, 90)
 # And it sells this much longer. Otherwise the old id may only have reached the end of the data.
 OUTLIVING_DAYS = 30
 
+# Once an id has sold this long, only the day on which it opens or closes decides on a handover.
+_ESTABLISHED_DAYS = OUTLIVING_DAYS - HANDOVER_DAYS[0]
+
 _TOTALS = ("sum(sales) AS sales", "min(first_sale) AS first_sale", "max(last_sale) AS last_sale")
 
 
@@ -118,8 +121,9 @@ def _handover_blocks(names: DataFrame, run_by: DataFrame) -> DataFrame:
 def _nearest_handovers(members: DataFrame, *, for_openers: bool) -> DataFrame:
     """For each opening branch the closing one nearest in time, or the other way round.
 
-    The other side is reduced to one branch per day, the one that sold longest, and the two meet in
-    buckets of days. So a branch is compared with a few hundred others at most.
+    ``choices`` counts all that would fit. Of the other side, the established branches of a day are
+    counted and reduced to the one that sold longest, as are the others of equal periods. The two
+    sides meet in buckets of days, so the calendar bounds how many a branch is compared with.
     """
     sides = {
         "new": ("opens_in", "branch.sold.first_sale", 0),
@@ -127,35 +131,56 @@ def _nearest_handovers(members: DataFrame, *, for_openers: bool) -> DataFrame:
     }
     own, other = ("new", "old") if for_openers else ("old", "new")
 
-    def side(name: str, rows: DataFrame) -> DataFrame:
+    def side(name: str, rows: DataFrame, *kept: str) -> DataFrame:
         block, day, shift = sides[name]
         bucket = f"floor((unix_date({day}) + {shift}) / {HANDOVER_DAYS[1] - HANDOVER_DAYS[0] + 1})"
         buckets = f"array({bucket}, {bucket} + 1)" if name == "old" else f"array({bucket})"
         columns = (f"{block} AS block", f"explode({buckets}) AS bucket", f"branch AS {name}")
-        return rows.where(f"{day} IS NOT NULL").selectExpr("equal_name", *columns)
+        return rows.where(f"{day} IS NOT NULL").selectExpr("equal_name", *columns, *kept)
+
+    def days_sold(name: str) -> Column:
+        return F.datediff(f"{name}.sold.last_sale", f"{name}.sold.first_sale")
 
-    longest = "max((datediff(branch.sold.last_sale, branch.sold.first_sale), branch)).branch"
-    daily = members.groupBy("equal_name", *sides[other][:2]).agg(F.expr(longest).alias("branch"))
-    met = lookup(side(own, members), side(other, daily), ["equal_name", "block", "bucket"], "inner")
-    pause = F.abs(F.datediff("new.sold.first_sale", "old.sold.last_sale"))
+    block, day, _ = sides[other]
+    standing = F.least(days_sold("branch"), F.lit(_ESTABLISHED_DAYS))
+    daily = members.groupBy("equal_name", block, day, standing).agg(
+        F.max(F.struct(days_sold("branch"), "branch"))["branch"].alias("branch"),
+        F.count("*").alias("ids"),
+    )
+    keys = ["equal_name", "block", "bucket"]
+    met = lookup(side(own, members), side(other, daily, "ids"), keys, "inner")
+    pause = F.datediff("new.sold.first_sale", "old.sold.last_sale")
+    nearness = F.struct(F.abs(pause), f"{other}.sold.first_sale", -pause, -days_sold(other), other)
     return (
         met.where(_takes_over(F.col("old.sold"), F.col("new.sold")))
         .groupBy("equal_name", "block", own)
-        .agg(F.min(F.struct(pause, other))[other].alias(other))
+        .agg(F.min(nearness)[other].alias(other), F.sum("ids").alias("choices"))
+        .selectExpr(
+            "block",
+            "old.branch_id AS a",
+            "new.branch_id AS b",
+            "equal_name",
+            "least(old.usage, new.usage) AS usage",
+            "choices",
+        )
     )
 
 
 def _handovers(names: DataFrame, run_by: DataFrame) -> DataFrame:
-    """Pairs of a closing and an opening branch, and the number of ``rivals`` in their block."""
+    """Pairs of a closing and an opening branch, and their number of ``rivals``.
+
+    Those are the possible handovers of either branch in the block, the pair's own among them.
+    """
     members = materialize(_handover_blocks(names, run_by))
-    searches = (_nearest_handovers(members, for_openers=side) for side in (True, False))
-    pairs = materialize(union_all(searches).distinct())
-    return lookup(pairs, pairs.groupBy("block").count(), "block").selectExpr(
-        "old.branch_id AS a",
-        "new.branch_id AS b",
-        "equal_name",
-        "least(old.usage, new.usage) AS usage",
-        "count AS rivals",
+    of_openers = materialize(_nearest_handovers(members, for_openers=True))
+    of_closers = materialize(_nearest_handovers(members, for_openers=False))
+    pairs = union_all([of_openers, of_closers]).drop("choices").distinct()
+    counts = [
+        Lookup(of_closers.selectExpr("block", "a", "choices AS successors"), ["block", "a"]),
+        Lookup(of_openers.selectExpr("block", "b", "choices AS predecessors"), ["block", "b"]),
+    ]
+    return lookup_all(pairs, counts).selectExpr(
+        "a", "b", "equal_name", "usage", "successors + predecessors - 1 AS rivals"
     )
 
 

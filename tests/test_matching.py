@@ -83,6 +83,7 @@ def test_branches_are_one_site_only_on_enough_evidence(spark):
 @pytest.mark.parametrize("unrelated", [7, 100, 10_000])
 def test_matches_survive_any_number_of_unrelated_ids_of_their_name(spark, unrelated):
     first, last = "2021-01-01", "2024-01-01"
+    a_year_before = [(first, "2021-06-01"), ("2021-07-01", last)]
     # Made-up branches: id, dealer, selling period, and the site they should come out as.
     branches = [
         (1, 1, (first, last), 1),
@@ -91,8 +92,30 @@ def test_matches_survive_any_number_of_unrelated_ids_of_their_name(spark, unrela
         (4, 3, (first, "2022-06-10"), 3),
         (5, 4, ("2022-07-01", last), 3),
         (6, 5, ("2022-07-10", last), 3),
+        (7, 6, (first, "2023-03-01"), 7),
+        (8, 7, ("2023-03-20", last), 7),
         *((id_, id_, (first, last), id_) for id_ in range(10, 10 + unrelated)),
+        *((id_, id_, a_year_before[id_ % 2], id_) for id_ in range(20_000, 20_000 + unrelated)),
     ]
+    assert_sites_under_one_name(spark, branches)
+
+
+def test_rivals_are_all_the_ids_that_could_hand_over_and_no_others(spark, like_a_cluster):
+    first, last = "2020-01-01", "2025-01-01"
+    # Made-up branches: id, dealer, selling period, and the site they should come out as.
+    branches = [
+        # Ten close on one day, so none of them is the likely predecessor of the two that open.
+        *((id_, id_, (first, "2021-06-01"), id_) for id_ in range(10)),
+        *((id_, id_, ("2021-07-01", last), id_) for id_ in (10, 11)),
+        # Five open on the same day as the successor, but stop too soon to have taken over.
+        (20, 20, (first, "2023-06-01"), 20),
+        (21, 21, ("2023-05-18", "2023-07-01"), 20),
+        *((id_, id_, ("2023-05-18", "2023-06-30"), id_) for id_ in range(22, 27)),
+    ]
+    assert_sites_under_one_name(spark, branches)
+
+
+def assert_sites_under_one_name(spark, branches):
     sales = [
         sale(branch_id=id_, branch_name="Main Showroom", dealer_id=dealer, date_id=sold_on)
         for id_, dealer, period, _ in branches
