@@ -90,8 +90,8 @@ def _g_statistic(both: Column, with_word: Column, with_label: int, total: int) -
     return F.when(lifted, 2 * (cells - margins + mass(F.lit(total))))
 
 
-def _telling_words(sample: DataFrame, n_categories: int, max_words: int) -> Lexicon:
-    """The words that depend most on any of the labels, from counts over the whole sample."""
+def _telling_words(sample: DataFrame, n_categories: int) -> Lexicon:
+    """All the words that depend on any of the labels, from counts over the whole sample."""
     sums = [F.sum(F.col("labels")[at]).alias(f"with_{at}") for at in range(n_categories)]
     total, *with_labels = sample.agg(F.count("*"), *sums).first()
     words = per_text(
@@ -110,9 +110,8 @@ def _telling_words(sample: DataFrame, n_categories: int, max_words: int) -> Lexi
         .agg(F.count("*").alias("texts"), *sums)
         .select("word", F.array_max(F.array(*statistics)).alias("statistic"))
         .where(F.col("word").isNotNull() & (F.col("statistic") >= _SIGNIFICANT))
-        .orderBy(F.desc("statistic"), "word")
-        .limit(max_words)
         .toArrow()
+        .sort_by([("statistic", "descending"), ("word", "ascending")])
     )
     strengths = best["statistic"].to_numpy()
     return Lexicon(best["word"].combine_chunks(), np.sqrt(strengths / strengths.max(initial=1)))
@@ -133,17 +132,16 @@ class ToxicityClassifier:
         id_col: str = "doc_id",
         text_col: str = "text",
         max_rows: int = 50_000,
-        max_words: int = 2_000,
         how: Training = Training(),
     ) -> ToxicityClassifier:
         """Learn the label columns ``categories`` in their order; put specific ones before general.
 
         At most ``max_rows`` labelled documents are used; see ``labelled_sample`` for which. Spark
-        picks the ``max_words`` most telling words, and only their occurrences are collected.
+        finds all their telling words, and only their occurrences are collected.
         Without labelled documents, every probability is 0.5.
         """
         sample = store(labelled_sample(documents, labels, categories, id_col, text_col, max_rows))
-        lexicon = _telling_words(sample, len(categories), max_words)
+        lexicon = _telling_words(sample, len(categories))
         found = per_text(
             documents.sparkSession,
             lambda texts: {"known": lexicon.find(texts)},

@@ -34,6 +34,17 @@ def test_held_out_documents_are_classified(spark):
     assert np.mean(score[truth == 1] >= 0.5) > 0.9 and np.mean(score[truth == 0] < 0.5) > 0.99
 
 
+def test_the_rarest_words_of_a_large_abusive_vocabulary_still_count(spark):
+    # The abusive words are made up for the test: thousands of common ones, and one that is rarer.
+    texts = [prose(n % 30, 100) for n in range(600)] + ["blorf"] * 10 + ["kind words"] * 3000
+    labels = [(n, int(n < 610)) for n in range(len(texts))]
+    labels = frame(spark, labels, "doc_id long, toxic int")
+    fitted = ToxicityClassifier.fit(corpus(spark, texts), labels, ["toxic"])
+    scored = fitted.score(corpus(spark, ["You blorf!", prose(0, 100), "kind words", ""]))
+    found = [score >= 0.5 for _, score in rows_of(scored.select("doc_id", "toxicity.toxic"))]
+    assert found == [True, True, False, False]
+
+
 def test_a_later_link_learns_from_an_earlier_one_what_no_linear_model_can():
     matrix = np.random.default_rng(0).integers(0, 2, (2000, 2))
     both, just_one = matrix.all(axis=1), matrix.sum(axis=1) == 1
