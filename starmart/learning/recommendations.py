@@ -5,7 +5,7 @@ sold, by its share in their category and by how lately it sold them. A model's s
 the dealer's share in the category times the model's share of the category's votes.
 
 Dealers are never paired with each other or with all models. A dealer that has sold n models of a
-ranking finds its k best unsold ones among the first n + k, so looking at those gives the exact top.
+ranking finds its k best unsold ones among the first n + k. Scoring those k gives the exact top.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from starmart.functions.dates import utc_day
 from starmart.functions.sales import model_category
 from starmart.operators.lookup import lookup
 from starmart.operators.slices import number_rows
+from starmart.session import shuffle_partitions
 from starmart.sources.scratch import materialize
 
 RECOMMENDATIONS = 10
@@ -61,22 +62,32 @@ def _rank_models(sold: DataFrame) -> tuple[DataFrame, int]:
     return number_rows(votes, ["most_votes_first", "model_id"], "overall")
 
 
-def _candidates(sold: DataFrame, count: int) -> DataFrame:
-    """Scored models from the head of each of a dealer's categories and of the overall ranking."""
-    ranked, models = _rank_models(sold)
-    depth = F.least(F.col("count") + count, F.lit(models)).cast("int")
-    positions = F.explode(F.sequence(F.lit(1), depth)).alias("position")
-
-    tastes = sold.groupBy("dealer_id", "model_category", "share").count().select("*", positions)
-    by_taste = lookup(tastes, ranked, ["model_category", "position"], "inner")
+def _rankings(ranked: DataFrame) -> DataFrame:
+    """Each model twice: in the ``ranking`` of its category, and in the overall one, named null."""
+    shown = ("model_id", "overall")
+    return ranked.selectExpr(*shown, "model_category AS ranking", "position", "appeal").unionByName(
+        ranked.selectExpr(*shown, "NULL AS ranking", "int(overall) AS position", "0D AS appeal")
+    )
 
-    dealers = sold.groupBy("dealer_id").count().select("dealer_id", positions)
-    overall = ranked.selectExpr("int(overall) AS position", "overall", "model_id")
-    fillers = lookup(dealers, overall, "position")
 
-    shown = ("dealer_id", "model_id", "overall")
-    return by_taste.selectExpr(*shown, "share * appeal AS score").unionByName(
-        fillers.selectExpr(*shown, "0D AS score")
+def _candidates(sold: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` unsold models, scored, of each of a dealer's categories and overall."""
+    ranked, models = _rank_models(sold)
+    rankings = _rankings(ranked)
+    taken = lookup(sold, rankings.select("model_id", "ranking", "position"), "model_id", "inner")
+
+    head = F.sequence(F.lit(1), F.least(F.count("*") + count, F.lit(models)).cast("int"))
+    first_unsold = F.slice(F.array_except(head, F.collect_list("position")), 1, count)
+    # Without a stated number of tasks, Spark merges them by the size of their input and leaves a
+    # few to hold all the candidates that it unfolds into.
+    unsold = (
+        taken.repartition(shuffle_partitions(sold.sparkSession), "dealer_id")
+        .groupBy("dealer_id", "ranking")
+        .agg(F.max("share").alias("share"), first_unsold.alias("positions"))
+        .select("dealer_id", "ranking", "share", F.explode("positions").alias("position"))
+    )
+    return lookup(unsold, rankings, ["ranking", "position"], "inner", null_safe=True).selectExpr(
+        "dealer_id", "model_id", "overall", "share * appeal AS score"
     )
 
 
@@ -91,7 +102,6 @@ def recommend_models(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFram
         _candidates(sold, count)
         .groupBy("dealer_id", "model_id")
         .agg(F.max("score").alias("score"), F.max("overall").alias("overall"))
-        .join(sold, ["dealer_id", "model_id"], "anti")
         .select("dealer_id", F.row_number().over(best_first).alias("place"), "model_id")
         .where(F.col("place") <= count)
     )

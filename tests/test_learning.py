@@ -13,10 +13,11 @@ from starmart.learning import queries
 from starmart.learning.churn import churn_scores
 from starmart.learning.demand import forecast_demand
 from starmart.learning.price_index import price_index
+from starmart.learning.recommendations import recommend_models
 from starmart.learning.revenue import PriceModel
 from starmart.learning.segments import segment_dealers
 from starmart.sources.dataset import Dataset
-from tests.support import data_folder, day, frame, rows_of, run_sql, sale
+from tests.support import data_folder, day, frame, rows_of, run_sql, sale, settings
 
 
 @pytest.fixture(params=["sf0.001", "sf0.1", "awkward"])
@@ -222,3 +223,30 @@ def test_recommendations_are_unsold_and_beat_the_most_common_models(spark, folde
     assert offered.keys() == sold.keys()
     if len(common) > 100:
         assert hits > 3 * baseline
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_recommendations_skip_sold_models_and_fill_up_by_overall_votes(spark, broadcast_limit):
+    # The votes come to: Alfa-1 2.8, Beta-1 2.2, Alfa-2 1.8, Alfa-3 and Alfa-4 0.8 each.
+    sold = {
+        1: ["Alfa-1", "Alfa-2", "Alfa-3", "Alfa-4", "Beta-1"],
+        2: ["Alfa-1", "Alfa-2"],
+        3: ["Alfa-1", "Alfa-1", None],
+        4: ["Beta-1"],
+        5: ["Beta-1"],
+        None: ["Gamma-1"],
+    }
+    sales = frame(spark, [sale(dealer_id=n, model_id=model) for n in sold for model in sold[n]])
+    best_first = {
+        2: ["Alfa-3", "Alfa-4", "Beta-1"],
+        3: ["Alfa-2", "Alfa-3", "Alfa-4", "Beta-1"],
+        4: ["Alfa-1", "Alfa-2", "Alfa-3", "Alfa-4"],
+        5: ["Alfa-1", "Alfa-2", "Alfa-3", "Alfa-4"],
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for count in (2, 10):
+            assert rows_of(recommend_models(sales, count)) == [
+                (dealer, place, model)
+                for dealer, models in best_first.items()
+                for place, model in enumerate(models[:count], 1)
+            ]

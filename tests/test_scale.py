@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.learning.recommendations import recommend_models
 from starmart.operators.star import dimensions_for, with_keys
 from starmart.query_index import QUERIES
 from starmart.schema import BRANCH, DEALER
@@ -56,6 +57,18 @@ def test_a_small_delivery_does_not_shuffle_a_large_dimension(spark):
         assert rows_of(keyed, DEALER.key) == [(None,), (None,), (8,), (8,)]
 
 
+def test_recommendation_candidates_stay_spread_over_the_tasks_that_make_them(spark):
+    columns = (
+        "id % 1009 AS dealer_id",
+        "concat('Make', id % 7, '-', id % 31) AS model_id",
+        "timestamp'2024-03-05' AS ingested_at",
+    )
+    recommended = recommend_models(spark.range(5000).selectExpr(*columns))
+    assert largest_share(recommended, F.spark_partition_id()) < 0.25
+    assert plan_of(recommended).count("Exchange hashpartitioning") == 1
+    assert recommended.count() == 1009 * 10
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
